@@ -18,8 +18,8 @@ CLEAN_COLUMNS = (
     PROMISED_TIME,
 )
 
-# Rows that agree in these columns are copies of one event.
-EVENT_KEY = ("event_id", EVENT_TIME)
+# Rows that agree in these columns are copies of one event. Feeds are nearly sorted by the first already.
+EVENT_KEY = (EVENT_TIME, "event_id")
 
 
 def is_usable() -> Column:
@@ -32,13 +32,14 @@ def clean_events(raw: DataFrame) -> DataFrame:
 
     All other columns pass through as they are. Repeated and late events stay.
     """
+    zone = raw.sparkSession.conf.get("spark.sql.session.timeZone")
     return (
         raw.where(is_usable())
         .withColumns(
             {
                 "status": normalize_status(F.col("status")),
-                EVENT_TIME: read_as_utc(F.col("event_timestamp")),
-                PROMISED_TIME: parse_time(F.col("estimated_delivery_ts")),
+                EVENT_TIME: read_as_utc(F.col("event_timestamp"), zone),
+                PROMISED_TIME: parse_time(F.col("estimated_delivery_ts"), zone),
             }
         )
         .drop(*_TIME_TEXTS)

@@ -24,7 +24,7 @@ _BY_SHIPMENT = ["shipment_id"]
 def tracks(events: DataFrame, through: str = PROMISED_TIME) -> DataFrame:
     """One event per shipment and time, with the state values up to the column ``through``."""
     return (
-        events.groupBy("shipment_id", EVENT_TIME)
+        events.groupBy(EVENT_TIME, "shipment_id")
         .agg(latest_event(through).dropFields(EVENT_TIME, "seniority", "event_id").alias("winner"))
         .select("shipment_id", EVENT_TIME, "winner.*")
     )

@@ -19,8 +19,9 @@ def field_kinds(lines: DataFrame, *by: str) -> DataFrame:
         .agg(F.count("*").alias("line_count"))
     )
     later_names = F.slice("names", F.col("position") + 2, F.size("names"))
+    # The outer form keeps Spark from adding a filter on the names, which would parse each line again.
     return (
-        shapes.select("*", F.posexplode("names").alias("position", "field_name"))
+        shapes.select("*", F.posexplode_outer("names").alias("position", "field_name"))
         .where(~F.array_contains(later_names, F.col("field_name")))
         .select(*by, "field_name", F.get("kinds", "position").alias("value_kind"), "line_count")
     )

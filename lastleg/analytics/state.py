@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lastleg.functions.precedence import latest_event
+from lastleg.functions.precedence import LAST_VALUE, latest_event, state_values
 from lastleg.functions.statuses import has_status, is_active
 from lastleg.functions.times import hours_between, instant, plus_hours
 from lastleg.vocabulary import CREATED, EVENT_TIME, LAST_UPDATED, STATE_VALUES
@@ -13,10 +13,13 @@ from lastleg.vocabulary import CREATED, EVENT_TIME, LAST_UPDATED, STATE_VALUES
 INSERTED, UPDATED, IGNORED, UNTOUCHED = "inserted", "updated", "ignored", "untouched"
 
 
-def latest_per_shipment(events: DataFrame) -> DataFrame:
-    """The state that clean events lead to. All values of a row come from one event, nulls included."""
-    latest = events.groupBy("shipment_id").agg(latest_event().alias("latest"))
-    return latest.select("shipment_id", *(f"latest.{name}" for name in STATE_VALUES))
+def latest_per_shipment(events: DataFrame, through: str = LAST_VALUE) -> DataFrame:
+    """The state that clean events lead to. All values of a row come from one event, nulls included.
+
+    A caller that needs only the columns up to ``through`` saves reading the others.
+    """
+    latest = events.groupBy("shipment_id").agg(latest_event(through).alias("latest"))
+    return latest.select("shipment_id", *(f"latest.{name}" for name in state_values(through)))
 
 
 def state_as_of(events: DataFrame, moment: datetime) -> DataFrame:

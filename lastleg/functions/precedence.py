@@ -10,19 +10,25 @@ from pyspark.sql import functions as F
 
 from lastleg.vocabulary import EVENT_TIME, INGESTED_AT, STATE_VALUES
 
-_TIE_BREAKERS = tuple(name for name in STATE_VALUES if name != EVENT_TIME)
+LAST_VALUE = STATE_VALUES[-1]
 
 
-def ranked_event(through: str = _TIE_BREAKERS[-1]) -> Column:
+def state_values(through: str = LAST_VALUE) -> list[str]:
+    """The state values up to the column ``through``, and in any case the event time."""
+    wanted = {EVENT_TIME, *STATE_VALUES[: STATE_VALUES.index(through) + 1]}
+    return [name for name in STATE_VALUES if name in wanted]
+
+
+def ranked_event(through: str = LAST_VALUE) -> Column:
     """An event as a struct that compares greater the later the event is.
 
-    It holds the event time and the state values up to the column ``through``. Later values could
-    only decide between events that agree in these, so they need not be read or shuffled.
+    It holds the :func:`state_values` up to ``through``. Later values could only decide between
+    events that agree in these, so they need not be read or shuffled.
     """
-    values = _TIE_BREAKERS[: _TIE_BREAKERS.index(through) + 1]
+    values = (name for name in state_values(through) if name != EVENT_TIME)
     return F.struct(EVENT_TIME, (-F.unix_micros(INGESTED_AT)).alias("seniority"), "event_id", *values)
 
 
-def latest_event(through: str = _TIE_BREAKERS[-1]) -> Column:
+def latest_event(through: str = LAST_VALUE) -> Column:
     """Aggregate: the latest :func:`ranked_event`. Each task shuffles at most one per group."""
     return F.max(ranked_event(through))

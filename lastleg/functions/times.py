@@ -39,14 +39,14 @@ def is_valid_time(text: Column) -> Column:
     return text.try_cast("timestamp_ntz").isNotNull() & text.rlike(TIME_PATTERN)
 
 
-def read_as_utc(text: Column) -> Column:
-    """The timestamp of a text that has already passed :func:`is_valid_time`."""
-    return F.concat(text, F.lit("Z")).try_cast("timestamp")
+def read_as_utc(text: Column, session_zone: str | None = None) -> Column:
+    """The timestamp of a text that has passed :func:`is_valid_time`. A session known to be UTC is faster."""
+    return (text if session_zone in ("UTC", "Etc/UTC") else F.concat(text, F.lit("Z"))).try_cast("timestamp")
 
 
-def parse_time(text: Column) -> Column:
+def parse_time(text: Column, session_zone: str | None = None) -> Column:
     """The timestamp of a valid time text, and null for anything else."""
-    return F.when(text.rlike(TIME_PATTERN), read_as_utc(text))
+    return F.when(text.rlike(TIME_PATTERN), read_as_utc(text, session_zone))
 
 
 def floor_divide(number: Column, divisor: int) -> Column:
@@ -65,11 +65,6 @@ def week_start(time: Column | str) -> Column:
     return F.timestamp_micros(micros - F.pmod(micros - _FIRST_MONDAY, F.lit(WEEK)))
 
 
-def weekday_of(day_number: Column) -> Column:
-    """The weekday of a day counted from 1970, from 0 for Monday to 6 for Sunday."""
-    return F.pmod(day_number - _FIRST_MONDAY // DAY, F.lit(7))
-
-
 def micros_between(start: Column | str, end: Column | str) -> Column:
     """Microseconds from ``start`` to ``end``."""
     return F.unix_micros(end) - F.unix_micros(start)

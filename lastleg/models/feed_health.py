@@ -15,6 +15,9 @@ UNUSUAL_SCORE = 4.0
 # A silence is an outage if this many rows were expected during it. By chance that happens once in 160,000.
 OUTAGE_ROWS = 12
 
+# Fewer rows than this are stragglers, not a delayed feed.
+MIN_DELAYED_ROWS = 5
+
 _MEDIAN_ACCURACY = 1000
 _DEVIATIONS_PER_MAD = 1.4826
 
@@ -58,7 +61,7 @@ def feed_anomalies(raw: DataFrame) -> DataFrame:
         F.when((rows == 0) & (missed_rows >= OUTAGE_ROWS), "OUTAGE")
         .when(F.col("volume_score") > UNUSUAL_SCORE, "SURGE")
         .when(F.col("volume_score") < -UNUSUAL_SCORE, "LOW_VOLUME")
-        .when(F.col("delay_score") > UNUSUAL_SCORE, "DELAYED")
+        .when((F.col("delay_score") > UNUSUAL_SCORE) & (rows >= MIN_DELAYED_ROWS), "DELAYED")
         .when(F.col("bad_share_score") > UNUSUAL_SCORE, "BAD_ROWS")
     )
     return normal.withColumns(surprises).withColumns(scores).select(

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from lastleg.sources.scratch import scratch_folder, write_parquet
 
 HASHED_FEATURES = 2**14
-MAX_ITERATIONS = 60
+MAX_ITERATIONS = 25
 TOLERANCE = 1e-4
 
 # The ridge penalty on the summed loss. It is fixed, so it matters less the more examples there are.

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from lastleg.sources.scratch import materialize, materialize_counted
 
+_ENDS = ("source", "target")
+
 
 def connected_components(edges: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Label each ``node`` with a ``component``: one node of those that undirected edges connect it to.
@@ -24,9 +26,11 @@ def connected_components(edges: DataFrame, scope: Sequence[str] = ()) -> DataFra
     links = materialize(_undirected(edges, scope))
     labels = None
     for step in count():
-        ends = links.select(*scope, "source", "target", F.explode(F.array("source", "target")).alias("node"))
-        draws = [F.struct(F.xxhash64(F.lit(step), end).alias("draw"), F.col(end).alias("name")) for end in _ENDS]
-        names = materialize(ends.groupBy(*scope, "node").agg(F.min(F.least(*draws))["name"].alias("component")))
+        source, target = (F.struct(F.xxhash64(F.lit(step), end).alias("draw"), F.col(end).alias("name")) for end in _ENDS)
+        # At first no node may keep its own name, which folds all the spokes of a hub at once.
+        offer = F.least(source, target) if step else F.when(F.col("node") == F.col("source"), target).otherwise(source)
+        ends = links.withColumn("node", F.explode(F.array(*_ENDS)))
+        names = materialize(ends.groupBy(*scope, "node").agg(F.min(offer)["name"].alias("component")))
         labels = names if labels is None else _renamed(labels, "component", names, scope)
         contracted = _renamed(_renamed(links, "source", names, scope), "target", names, scope)
         links, remaining = materialize_counted(_undirected(contracted.where("source != target"), scope))
@@ -64,9 +68,6 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
             return paths.drop("improved")
 
 
-_ENDS = ("source", "target")
-
-
 def _undirected(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
     return edges.select(*scope, F.least(*_ENDS).alias("source"), F.greatest(*_ENDS).alias("target")).distinct()
 

@@ -5,14 +5,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from lastleg.analytics import cleaning
-from lastleg.analytics.cleaning import CLEAN_COLUMNS, EVENT_KEY
+from lastleg.analytics.cleaning import CLEAN_COLUMNS
 from lastleg.plans import inputs
 from lastleg.plans.inputs import CUTOFF
 from lastleg.sources.replay import replay_loads
 from lastleg.sources.scratch import output_folder, scratch_folder
 from lastleg.sources.tables import Table
 from lastleg.streaming.clean import stream_clean_events, stream_first_copies
-from lastleg.vocabulary import INGESTED_AT, SOURCE_FILE
+from lastleg.vocabulary import EVENT_TIME, INGESTED_AT, SOURCE_FILE
 
 
 def clean_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +36,7 @@ def clean_stream_bounded(spark: SparkSession, data_dir: str, cutoff: datetime =
     table = Table(folder / "table", cleaning.clean_events(raw).schema)
     for stream in replay_loads(raw, [cutoff]):
         stream_first_copies(stream, table, folder / "progress")
-    return table.read().select(*EVENT_KEY, "shipment_id", "carrier_id", "status")
+    return table.read().select("event_id", EVENT_TIME, "shipment_id", "carrier_id", "status")
 
 
 def rejected_events(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

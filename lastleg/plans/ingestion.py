@@ -9,6 +9,7 @@ from lastleg.analytics import landed_lines
 from lastleg.functions.times import instant
 from lastleg.plans import inputs
 from lastleg.plans.inputs import CUTOFF, REPORT_CLOCK
+from lastleg.sources.datasets import on_all_cores
 from lastleg.sources.event_schema import SchemaStore
 from lastleg.sources.replay import land_files, landed_batch_id, split_by_landing
 from lastleg.sources.scratch import output_folder
@@ -69,19 +70,19 @@ def run_all_layers(spark: SparkSession, data_dir: str, clock: datetime | None =
 def resolve_schema(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Infer the schema of all landed lines, apply the type hints, store it, and list its fields."""
     schemas = SchemaStore(output_folder(spark, output_dir) / "schema")
-    schemas.widen(inputs.landed_lines(spark, data_dir))
+    schemas.widen(on_all_cores(inputs.landed_lines(spark, data_dir)))
     return schemas.describe()
 
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show when each field appeared in the landed files, and with which kinds of value."""
-    return landed_lines.schema_drift(inputs.landed_lines(spark, data_dir))
+    return landed_lines.schema_drift(on_all_cores(inputs.landed_lines(spark, data_dir)))
 
 
 def malformed_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Quarantine the landed lines that cannot be read in full, so that their senders can correct them."""
     quarantine = Table(output_folder(spark, output_dir) / "malformed_lines")
-    quarantine.replace(landed_lines.malformed_lines(inputs.landed_lines(spark, data_dir)))
+    quarantine.replace(landed_lines.malformed_lines(on_all_cores(inputs.landed_lines(spark, data_dir))))
     return quarantine.read().select("batch_id", "line_no", "problem", "line_text")
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lastleg.analytics.cleaning import clean_events
 from lastleg.analytics.state import latest_per_shipment
+from lastleg.functions.precedence import LAST_VALUE
 from lastleg.sources.datasets import read_input, stream_input
 
 # Jobs default to fixed moments so that their results can be reproduced. Each is a parameter.
@@ -34,9 +35,9 @@ def event_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_events(raw_event_stream(spark, data_dir))
 
 
-def current_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The state that the whole event history leads to."""
-    return latest_per_shipment(events(spark, data_dir))
+def current_state(spark: SparkSession, data_dir: str, through: str = LAST_VALUE) -> DataFrame:
+    """The state that the whole event history leads to, with its columns up to ``through``."""
+    return latest_per_shipment(events(spark, data_dir), through)
 
 
 def stored_state(spark: SparkSession, data_dir: str) -> DataFrame:

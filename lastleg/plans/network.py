@@ -23,4 +23,4 @@ def fastest_relay_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def carrier_service_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each carrier's cities into the separate networks that its shipments connect."""
-    return network.service_areas(inputs.current_state(spark, data_dir))
+    return network.service_areas(inputs.current_state(spark, data_dir, "destination_city"))

@@ -46,7 +46,7 @@ def active_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def status_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count shipments by their current status."""
-    return state.status_distribution(inputs.current_state(spark, data_dir))
+    return state.status_distribution(inputs.current_state(spark, data_dir, "status"))
 
 
 def sample_shipment(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
@@ -58,7 +58,7 @@ def stalled_shipments(
     spark: SparkSession, data_dir: str, clock: datetime | None = REPORT_CLOCK, limit_hours: int = 24
 ) -> DataFrame:
     """List the active shipments that have gone without a scan for too long."""
-    return state.stalled_shipments(inputs.current_state(spark, data_dir), clock, limit_hours)
+    return state.stalled_shipments(inputs.current_state(spark, data_dir, "destination_city"), clock, limit_hours)
 
 
 def shipment_lookup(spark: SparkSession, data_dir: str) -> DataFrame:

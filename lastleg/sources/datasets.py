@@ -28,3 +28,9 @@ def file_stream(spark: SparkSession, batch_bytes: int | None) -> DataStreamReade
     # By default Spark silently skips a new file whose modification time is a week behind the others.
     reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
     return reader.option("maxBytesPerTrigger", batch_bytes) if batch_bytes else reader
+
+
+def on_all_cores(rows: DataFrame) -> DataFrame:
+    """Spread a table that has fewer splits than there are cores, ahead of costly work on each row."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows

@@ -61,6 +61,10 @@ class SchemaStore:
         """Store the fields that some lines bring for the first time, and return all fields."""
         revision = self._revisions.newest_number()
         stored = self._load(revision)
+        if stored:
+            # Listing a line's names costs far less than typing its values, and few lines have a new one.
+            new_names = F.array_except(F.json_object_keys("line_text"), F.lit(list(stored)))
+            lines = lines.where(F.size(new_names) > 0)
         seen = dict(infer_field_types(lines).orderBy("field_name").take(MAX_FIELDS + 1))
         fields = dict(stored)
         for name, data_type in (*self.hints.items(), *seen.items()):

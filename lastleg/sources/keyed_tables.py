@@ -1,8 +1,8 @@
 """Tables with one row per key, where an upsert writes only the rows that change.
 
 The first part is the base, and each later part holds the changes of one commit. Reading joins
-them. Once the changes grow large or many, they are folded into a new base, so that reads stay
-cheap while the table is rewritten only now and then.
+them. Only when the changes have grown large are they folded into a new base, so the cost of a
+batch follows its own size and not the table's.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -21,9 +21,15 @@ DELETED = "_deleted"
 _CHANGED_IN = "_changed_in"
 _BOOKKEEPING = (StructField(DELETED, BooleanType()), StructField(_CHANGED_IN, LongType()))
 
+# More parts of changes than this are combined into one.
 MAX_CHANGE_PARTS = 24
+
+# Changes are folded into the base once they are this many, and at least half as many as its rows.
 MIN_ROWS_TO_FOLD = 1_000_000
 
+# Filtering the table by a batch's keys pays only if it is this many times larger than the batch.
+NARROWING_RATIO = 5
+
 
 class KeyedTable(Table):
     """A versioned table with at most one row per key. Null is a key value like any other."""
@@ -50,7 +56,8 @@ class KeyedTable(Table):
         rows = self._with_bookkeeping(head.parts, widened(head.schema, self._empty.schema))
         if not head.stored_rows:
             return self._live(rows).limit(0)
-        rows = narrow_to_keys(rows, wanted, wanted_count)
+        if head.stored_rows > NARROWING_RATIO * wanted_count:
+            rows = narrow_to_keys(rows, wanted, wanted_count)
         return self._live(self._newest(rows) if len(head.parts) > 1 else rows)
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> Version:
@@ -72,14 +79,20 @@ class KeyedTable(Table):
             return head
         schema = widened(head.schema, changes.drop(DELETED).schema)
         written = self.write_part(changes.withColumn(_CHANGED_IN, F.lit(head.number + 1).cast("long")))
-        parts = [*head.parts, written] if written.rows else head.parts
-        if _is_due_for_folding(parts):
-            parts = [self.write_part(self.read_parts(parts, schema))]
+        parts = self._tidied([*head.parts, written], schema) if written.rows else head.parts
         if written not in parts:
             self._written.pop(written.folder).discard()
         figures = {"rows_written": written.rows, **metrics()}
         return self.commit(head, "upsert", parts, schema, batch, figures, committed_at)
 
+    def _tidied(self, parts: Sequence[Part], schema: StructType) -> Sequence[Part]:
+        base, *changes = parts
+        if sum(part.rows for part in changes) >= max(MIN_ROWS_TO_FOLD, base.rows / 2):
+            return [self.write_part(self.read_parts(parts, schema))]
+        if len(changes) > MAX_CHANGE_PARTS:
+            return [base, self.write_part(self._newest(self._with_bookkeeping(changes, schema)))]
+        return parts
+
     def _with_bookkeeping(self, parts: Sequence[Part], schema: StructType) -> DataFrame:
         return self.scan(parts, StructType([*schema, *_BOOKKEEPING]))
 
@@ -91,9 +104,3 @@ class KeyedTable(Table):
     @staticmethod
     def _live(rows: DataFrame) -> DataFrame:
         return rows.where(~F.col(DELETED).eqNullSafe(True)).drop(DELETED, _CHANGED_IN)
-
-
-def _is_due_for_folding(parts: Sequence[Part]) -> bool:
-    changes = parts[1:]
-    changed_rows = sum(part.rows for part in changes)
-    return len(changes) > MAX_CHANGE_PARTS or (changed_rows >= MIN_ROWS_TO_FOLD and 2 * changed_rows >= parts[0].rows)

@@ -15,6 +15,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # Spark's default encoding of timestamps has no statistics, so time filters could skip no file.
 _PARQUET_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+_NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 
 def shared_folder(spark: SparkSession) -> Location:
@@ -45,7 +46,7 @@ def write_parquet(rows: DataFrame, folder: Location, partition_by: tuple[str, ..
     written = Observation()
     with overridden(rows.sparkSession, _PARQUET_SETTINGS):
         counted = rows.observe(written, F.count("*").alias("rows"))
-        counted.write.partitionBy(*partition_by).parquet(folder.path)
+        counted.write.options(**_NO_SUCCESS_FILE).partitionBy(*partition_by).parquet(folder.path)
     return written.get["rows"]
 
 

@@ -143,9 +143,9 @@ class Table:
         part = self._publish(rows, batch)
         return self.commit(head, "append", [*head.parts, part], schema, batch, {"rows_written": part.rows})
 
-    def has_published(self, batch: Batch) -> bool:
-        """Whether the files of an appended batch are in place, committed or not."""
-        return (self.folder / _appended_folder(batch)).exists()
+    def has_taken(self, batch: Batch) -> bool:
+        """Whether a batch is already stored, so that offering it again would not even read its rows."""
+        return self.head().includes(batch) or (self.folder / _appended_folder(batch)).exists()
 
     def replace(self, rows: DataFrame) -> Version:
         """Replace all rows and the schema."""
@@ -221,7 +221,7 @@ class Table:
         """
         batch = batch or Batch(uuid4().hex, 0)
         name = _appended_folder(batch)
-        if self.has_published(batch):
+        if (self.folder / name).exists():
             return Part(name, self.scan([Part(name, 0)], rows.schema).count())
         draft = self.write_part(rows)
         (self.folder / "appended").make_folder()

@@ -47,10 +47,9 @@ def _keep_board(counts: DataFrame, keys: list[str], folder: Location) -> KeyedTa
     board = KeyedTable(folder / "board", counts.schema, keys)
 
     def update(totals: DataFrame, batch: Batch) -> None:
-        if board.head().includes(batch):
+        if board.has_taken(batch):
             consume(totals)
-        else:
-            board.upsert(totals, batch)
+        board.upsert(totals, batch)
 
     drain(counts, folder / "progress", update, "update")
     return board

@@ -16,6 +16,7 @@ _BOUNDED_STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # With a single stateful step, the limit can apply from the very next batch and not one later.
     "spark.sql.streaming.statefulOperator.allowMultiple": "false",
     # The next batch with data forgets old events too, so no empty batch is run just for that.
@@ -48,7 +49,7 @@ def stream_first_copies(
     )
 
     def append(events: DataFrame, batch: Batch) -> None:
-        if table.has_published(batch):
+        if table.has_taken(batch):
             consume(events)
         table.append(events, batch)
 

@@ -47,7 +47,7 @@ def stream_dispatch_outcomes(events: DataFrame, folder: Location, wait_hours: in
 def _moments(scans: DataFrame) -> DataFrame:
     """Per shipment and time: whether it was dispatched then, and its result. DELIVERED sorts first."""
     result = F.when(is_outcome(), F.struct(F.col(EVENT_TIME).alias("outcome_at"), F.col("status").alias("outcome")))
-    return scans.groupBy("shipment_id", F.col(EVENT_TIME).alias("time")).agg(
+    return scans.groupBy(F.col(EVENT_TIME).alias("time"), "shipment_id").agg(
         F.bool_or(has_status(OUT_FOR_DELIVERY)).alias("dispatched"), F.min(result).alias("result")
     )
 
@@ -73,7 +73,7 @@ def _changed_matches(news: DataFrame, earlier: DataFrame, wait: int) -> DataFram
     """The dispatches that are new, or now have an outcome that beats their stored one."""
     timelines = (
         news.unionByName(earlier, allowMissingColumns=True)
-        .groupBy("shipment_id", "time")
+        .groupBy("time", "shipment_id")
         .agg(F.bool_or("dispatched").alias("dispatched"), F.min("result").alias("result"), F.min("stored").alias("stored"))
     )
     found, stored = F.col("result"), F.col("stored")

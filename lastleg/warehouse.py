@@ -19,6 +19,8 @@ from lastleg.streaming.ingest import ingest_files
 from lastleg.streaming.state import StateTable, stream_current_state
 from lastleg.vocabulary import BRONZE_SCHEMA, EVENT_TIME
 
+TABLE_NAMES = ("bronze", "clean", "state", "sla_monitor", "carrier_performance")
+
 # The columns by which people look rows up, and by which compaction therefore clusters.
 CLEAN_CLUSTERING = ("shipment_id", EVENT_TIME)
 STATE_CLUSTERING = ("shipment_id", "status")
@@ -45,7 +47,7 @@ class Warehouse:
     @property
     def tables(self) -> dict[str, Table]:
         """The tables by name, in the order in which data reaches them."""
-        return {name: getattr(self, name) for name in ("bronze", "clean", "state", "sla_monitor", "carrier_performance")}
+        return {name: getattr(self, name) for name in TABLE_NAMES}
 
     def run(self, landing: Location, clock: datetime | None = None) -> None:
         """Take the new files of a landing folder through all layers, and replace both gold tables."""
