@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lastleg.functions.precedence import LAST_VALUE, latest_event, state_values
@@ -27,27 +27,26 @@ def state_as_of(events: DataFrame, moment: datetime) -> DataFrame:
     return latest_per_shipment(events.where(F.col(EVENT_TIME) <= instant(moment)))
 
 
-def merge_action(stored: Column, offered: Column, offer_wins: Column) -> Column:
-    """What a merge does with a shipment, given its stored and its offered row. Either may be null."""
-    return (
-        F.when(stored.isNull(), INSERTED).when(offered.isNull(), UNTOUCHED).when(offer_wins, UPDATED).otherwise(IGNORED)
-    )
-
-
 def merge_latest(target: DataFrame, source: DataFrame, updated_at: datetime | None = None) -> DataFrame:
     """Upsert state rows into a state table, and name each shipment's ``merge_action``.
 
     A stored row gives way only to a strictly later one, so merging the same source again changes
     nothing. ``_last_updated`` moves only on the rows that were inserted or updated.
     """
-    stored, offered, action = F.col("stored"), F.col("offered"), F.col("merge_action")
+    stored, offered = F.col("stored"), F.col("offered")
     stamp = instant(updated_at).alias(LAST_UPDATED)
     pairs = target.select("shipment_id", F.struct(*STATE_VALUES, LAST_UPDATED).alias("stored")).join(
         source.select("shipment_id", F.struct(*STATE_VALUES, stamp).alias("offered")), "shipment_id", "full"
     )
+    action = (
+        F.when(stored.isNull(), INSERTED)
+        .when(offered.isNull(), UNTOUCHED)
+        .when(offered[EVENT_TIME] > stored[EVENT_TIME], UPDATED)
+        .otherwise(IGNORED)
+    )
     return (
-        pairs.withColumn("merge_action", merge_action(stored, offered, offered[EVENT_TIME] > stored[EVENT_TIME]))
-        .withColumn("merged", F.when(action.isin(INSERTED, UPDATED), offered).otherwise(stored))
+        pairs.withColumn("merge_action", action)
+        .withColumn("merged", F.when(F.col("merge_action").isin(INSERTED, UPDATED), offered).otherwise(stored))
         .select("shipment_id", "merged.*", "merge_action")
     )
 

@@ -15,15 +15,17 @@ def is_blank(line: Column) -> Column:
     return line.rlike(r"\A[ \t]*\z")
 
 
-def is_single_value(line: Column) -> Column:
-    """Whether the line ends where its first JSON value does. Never null.
+def has_no_remainder(line: Column) -> Column:
+    """For a line that starts with a JSON object: whether nothing but white space follows it. Never null.
 
-    The line is put into an array in front of its own hash. The hash is the second element only if
-    the line is exactly one element, and a line cannot fake that by containing its own hash.
+    That is certain if the line's first closing brace is its last character, as in most lines. Any
+    other is put into an array in front of its own hash. The hash is the second element only if the
+    line is exactly one element, and a line cannot fake that by containing its own hash.
     """
+    is_flat = F.octet_length(F.substring_index(line, "}", 1)) == F.octet_length(line) - 1
     seal = F.xxhash64(line).cast("string")
     sealed = F.concat(F.lit("["), line, F.lit(","), seal, F.lit("]"))
-    return F.get_json_object(sealed, "$[1]").eqNullSafe(seal)
+    return is_flat.eqNullSafe(True) | F.get_json_object(sealed, "$[1]").eqNullSafe(seal)
 
 
 def object_members(line: Column) -> Column:
@@ -33,7 +35,7 @@ def object_members(line: Column) -> Column:
     line repeats is repeated in the map.
     """
     marked = F.regexp_replace(line, r':\s*"', "$0 ")
-    return F.when(is_single_value(line), F.from_json(marked, "map<string,string>", STRICT_JSON))
+    return F.when(has_no_remainder(line), F.from_json(marked, "map<string,string>", STRICT_JSON))
 
 
 def last_value(members: Column, name: str) -> Column:

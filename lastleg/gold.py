@@ -18,7 +18,6 @@ from lastleg.analytics.sla import sla_monitor
 from lastleg.operators.joins import look_up
 from lastleg.sources.folders import Location
 from lastleg.sources.keyed_tables import KeyedTable
-from lastleg.sources.scratch import cached
 from lastleg.sources.tables import Batch, Table
 
 MONITOR_ORDER = ("hours_until_sla", "shipment_id")
@@ -27,6 +26,7 @@ _PERFORMANCE_COLUMNS = (
     "week timestamp, carrier_id string, service_level string, "
     "delivered_count bigint, failed_count bigint, total_completed bigint, delivery_success_rate double"
 )
+_COUNTED_VERSION = "clean_version"
 
 _log = logging.getLogger(__name__)
 
@@ -53,8 +53,26 @@ class PerformanceTable(KeyedTable):
 
     def add(self, events: DataFrame, batch: Batch) -> None:
         """Count a batch of new clean events in, once. Only the rows that they touch are written."""
-        with cached(weekly_outcomes(events)) as news:
-            stored = self.rows_for(news.select(*WEEKLY_KEY), news.count())
+        self._count_in(events, batch, {})
+
+    def follow(self, clean: Table) -> None:
+        """Catch up with a clean table by reading only what was appended to it since the last call.
+
+        The table is rebuilt instead if that would not do, as after a restore of either table.
+        """
+        newest = clean.head().number
+        counted = self.head().metrics.get(_COUNTED_VERSION)
+        if counted == newest:
+            return
+        news = None if counted is None else clean.appended_since(counted)
+        if news is None:
+            self.replace(carrier_performance(clean.read(newest)).orderBy(*WEEKLY_KEY), {_COUNTED_VERSION: newest})
+        else:
+            self._count_in(news, None, {_COUNTED_VERSION: newest})
+
+    def _count_in(self, events: DataFrame, batch: Batch | None, metrics: dict[str, int]) -> None:
+        news = weekly_outcomes(events)
+        with self.rows_for(news) as stored:
             paired = look_up(news, stored.select(*WEEKLY_KEY, F.struct(*OUTCOME_COUNTS).alias("stored")), WEEKLY_KEY)
             totals = {name: F.col(name) + F.coalesce(f"stored.{name}", F.lit(0)) for name in OUTCOME_COUNTS}
-            self.upsert(with_success_rate(paired.withColumns(totals).drop("stored")), batch)
+            self.upsert(with_success_rate(paired.withColumns(totals).drop("stored")), batch, metrics.copy)

@@ -9,8 +9,12 @@ from itertools import count
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from lastleg.session import shuffle_partitions
 from lastleg.sources.scratch import materialize, materialize_counted
 
+# Paths are extended by this many hops between two writes.
+HOPS_PER_STEP = 4
+
 _ENDS = ("source", "target")
 
 
@@ -26,7 +30,9 @@ def connected_components(edges: DataFrame, scope: Sequence[str] = ()) -> DataFra
     links = materialize(_undirected(edges, scope))
     labels = None
     for step in count():
-        source, target = (F.struct(F.xxhash64(F.lit(step), end).alias("draw"), F.col(end).alias("name")) for end in _ENDS)
+        source, target = (
+            F.struct(F.xxhash64(F.lit(step), end).alias("draw"), F.col(end).alias("name")) for end in _ENDS
+        )
         # At first no node may keep its own name, which folds all the spokes of a hub at once.
         offer = F.least(source, target) if step else F.when(F.col("node") == F.col("source"), target).otherwise(source)
         ends = links.withColumn("node", F.explode(F.array(*_ENDS)))
@@ -41,33 +47,42 @@ def connected_components(edges: DataFrame, scope: Sequence[str] = ()) -> DataFra
 def shortest_paths(edges: DataFrame) -> DataFrame:
     """The least total ``cost`` from each ``source`` to every other ``target`` that it can reach.
 
-    Edges are directed, unique, and cost zero or more. Each step extends only the paths that the
-    step before improved (Bellman-Ford from all sources at once).
+    Edges are directed, unique, and cost zero or more. This is Bellman-Ford from all sources at once,
+    extending only the paths that the hop before improved. Paths are spread by their source, so while
+    Spark finds the edges small enough to broadcast, several hops run without a shuffle between them.
     """
-    hops = edges.select(F.col("source").alias("via"), "target", F.col("cost").alias("hop_cost"))
-    paths = edges.where("source != target").select("source", "target", "cost", F.lit(True).alias("improved"))
+    edges = edges.where("source != target").select(*_ENDS, "cost")
+    stays = edges.select("target", "target", F.lit(0)).distinct()
+    hops = materialize(edges.union(stays).toDF("target", "next", "hop_cost").withColumn("improved", F.lit(True)))
+    paths = edges.withColumn("improved", F.lit(True))
     while True:
-        extended = (
-            paths.where("improved")
-            .withColumnRenamed("target", "via")
-            .join(hops, "via")
-            .where("source != target")
-            .select("source", "target", (F.col("cost") + F.col("hop_cost")).alias("offer"))
-        )
-        best = (
-            paths.unionByName(extended, allowMissingColumns=True)
-            .groupBy("source", "target")
-            .agg(
-                F.least(F.min("cost"), F.min("offer")).alias("cost"),
-                (F.min("cost").isNull() | (F.min("offer") < F.min("cost"))).alias("improved"),
-            )
-        )
+        paths = paths.repartition(shuffle_partitions(edges.sparkSession), "source")
+        for _ in range(HOPS_PER_STEP):
+            paths = _one_hop_further(paths, hops)
         progress = Observation()
-        paths = materialize(best.observe(progress, F.count_if("improved").alias("improved")))
+        paths = materialize(paths.observe(progress, F.count_if("improved").alias("improved")))
         if not progress.get["improved"]:
             return paths.drop("improved")
 
 
+def _one_hop_further(paths: DataFrame, hops: DataFrame) -> DataFrame:
+    """A path survives by matching no hop, or through the free hop from its target to itself."""
+    reached = F.coalesce("next", "target")
+    known, best = F.min("known"), F.min("offer")
+    return (
+        paths.join(hops, ["target", "improved"], "left")
+        .select(
+            "source",
+            reached.alias("target"),
+            F.when(reached == F.col("target"), F.col("cost")).alias("known"),
+            (F.col("cost") + F.coalesce("hop_cost", F.lit(0))).alias("offer"),
+        )
+        .where("source != target")
+        .groupBy(*_ENDS)
+        .agg(best.alias("cost"), (known.isNull() | (best < known)).alias("improved"))
+    )
+
+
 def _undirected(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
     return edges.select(*scope, F.least(*_ENDS).alias("source"), F.greatest(*_ENDS).alias("target")).distinct()
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lastleg.sources.scratch import materialize
@@ -19,17 +19,22 @@ def with_range_numbers(rows: DataFrame, columns: Mapping[str, str], row_count: i
     """
     sample = rows.select(*columns.values()).sample(min(1.0, SAMPLE_ROWS / max(row_count, 1)), seed=0)
     ranges = 2**RANGE_BITS
-    evenly_spaced = F.transform(
-        F.sequence(F.lit(0), F.lit(ranges - 1)),
-        lambda index: F.get("values", (index / ranges * F.size("values")).cast("int")),
-    )
-    for name, column in columns.items():
-        boundaries = sample.agg(F.sort_array(F.collect_list(column)).alias("values")).select(evenly_spaced)
-        rows = rows.withColumns({"_boundaries": boundaries.scalar(), name: F.lit(0)})
-        # A binary search, unrolled so that it stays in generated code.
-        for bit in reversed(range(RANGE_BITS)):
-            higher = F.col(name) + 2**bit
-            rows = rows.withColumn(name, F.when(F.get("_boundaries", higher) < F.col(column), higher).otherwise(F.col(name)))
+
+    def evenly_spaced(values: str) -> Column:
+        starts = F.sequence(F.lit(0), F.lit(ranges - 1))
+        return F.transform(starts, lambda index: F.get(values, (index / ranges * F.size(values)).cast("int")))
+
+    in_order = sample.agg(*(F.sort_array(F.collect_list(column)).alias(name) for name, column in columns.items()))
+    boundaries = in_order.select(F.struct(*(evenly_spaced(name).alias(name) for name in columns)))
+    rows = rows.withColumns({"_boundaries": boundaries.scalar(), **dict.fromkeys(columns, F.lit(0))})
+
+    def searched(name: str, stride: int) -> Column:
+        higher = F.col(name) + stride
+        return F.when(F.get(f"_boundaries.{name}", higher) < F.col(columns[name]), higher).otherwise(F.col(name))
+
+    # A binary search, unrolled so that it stays in generated code.
+    for bit in reversed(range(RANGE_BITS)):
+        rows = rows.withColumns({name: searched(name, 2**bit) for name in columns})
     return rows.drop("_boundaries")
 
 

@@ -11,7 +11,7 @@ from lastleg.plans import inputs
 from lastleg.plans.inputs import CUTOFF, REPORT_CLOCK
 from lastleg.sources.datasets import on_all_cores
 from lastleg.sources.event_schema import SchemaStore
-from lastleg.sources.replay import land_files, landed_batch_id, split_by_landing
+from lastleg.sources.replay import landed_batch_id, replay_files
 from lastleg.sources.scratch import output_folder
 from lastleg.sources.tables import Table
 from lastleg.vocabulary import EVENT_FIELDS, INGESTED_AT, LAST_UPDATED, SOURCE_FILE
@@ -21,20 +21,20 @@ from lastleg.warehouse import Sandbox
 def ingest_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all archived files into a bronze table, and return its events with the file each came from."""
     sandbox = Sandbox(spark)
-    land_files(inputs.landed_lines(spark, data_dir), sandbox.landing)
+    replay_files(inputs.landed_lines(spark, data_dir)).deliver(sandbox.landing)
     sandbox.warehouse.ingest(sandbox.landing)
     bronze = sandbox.warehouse.bronze.read()
-    return bronze.select(*(_field(bronze, name) for name in EVENT_FIELDS), landed_batch_id(SOURCE_FILE).alias("batch_id"))
+    fields = (_field(bronze, name) for name in EVENT_FIELDS)
+    return bronze.select(*fields, landed_batch_id(SOURCE_FILE).alias("batch_id"))
 
 
 def ingest_restart(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
     """Ingest at the cutoff, after all files have landed, and once more; count each file's rows by run."""
-    sandbox = Sandbox(spark)
+    sandbox, files = Sandbox(spark), replay_files(inputs.landed_lines(spark, data_dir), cutoff)
     runs = []
-    for lines in split_by_landing(inputs.landed_lines(spark, data_dir), cutoff):
-        land_files(lines, sandbox.landing)
+    for _ in range(3):
+        files.deliver(sandbox.landing)
         runs.append(sandbox.warehouse.ingest(sandbox.landing))
-    runs.append(sandbox.warehouse.ingest(sandbox.landing))
 
     run_no = F.array_position(F.array(*map(instant, runs)), F.col(INGESTED_AT)).cast("int")
     return (
@@ -46,9 +46,9 @@ def ingest_restart(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF
 
 def ingest_schema_evolution(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
     """Load the files before and after the cutoff in two runs, and count both layers by the late field region."""
-    sandbox = Sandbox(spark)
-    for lines in split_by_landing(inputs.landed_lines(spark, data_dir), cutoff):
-        land_files(lines, sandbox.landing)
+    sandbox, files = Sandbox(spark), replay_files(inputs.landed_lines(spark, data_dir), cutoff)
+    for _ in range(2):
+        files.deliver(sandbox.landing)
         sandbox.warehouse.ingest(sandbox.landing)
         sandbox.warehouse.clean_new_events()
 
@@ -62,7 +62,7 @@ def ingest_schema_evolution(spark: SparkSession, data_dir: str, cutoff: datetime
 def run_all_layers(spark: SparkSession, data_dir: str, clock: datetime | None = REPORT_CLOCK) -> DataFrame:
     """Take all archived files through bronze, clean and state to both gold tables, and return the monitor."""
     sandbox = Sandbox(spark)
-    land_files(inputs.landed_lines(spark, data_dir), sandbox.landing)
+    replay_files(inputs.landed_lines(spark, data_dir)).deliver(sandbox.landing)
     sandbox.run(clock)
     return sandbox.warehouse.sla_monitor.read().drop(LAST_UPDATED)
 

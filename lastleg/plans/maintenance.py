@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from lastleg.analytics.cleaning import CLEAN_COLUMNS
 from lastleg.analytics.file_skipping import files_per_lookup
-from lastleg.functions.times import WEEK, week_start
+from lastleg.functions.times import week_start
 from lastleg.plans import inputs
+from lastleg.session import overridden, shuffle_partitions
 from lastleg.sources import compaction
 from lastleg.sources.scratch import materialize, scratch_folder
 from lastleg.sources.tables import Table
-from lastleg.vocabulary import EVENT_TIME, INGESTED_AT
+from lastleg.vocabulary import INGESTED_AT
 from lastleg.warehouse import CLEAN_CLUSTERING, STATE_CLUSTERING
 
 # A fragmented table has this many files for each shuffle partition, and never fewer than the minimum.
@@ -22,11 +23,7 @@ def table_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the clean table from weekly appends, and measure its files before and after compaction."""
     events = inputs.events(spark, data_dir)
     table = Table(scratch_folder(spark, "clean-events"), events.schema)
-    weeks = inputs.raw_events(spark, data_dir).select(F.unix_micros(week_start(INGESTED_AT))).distinct()
-    for (start,) in sorted(weeks.collect()):
-        first, last = (F.timestamp_micros(F.lit(micros)) for micros in (start, start + WEEK - 1))
-        table.append(events.where(F.col(INGESTED_AT).between(first, last)))
-
+    table.append_series(events, F.unix_seconds(week_start(INGESTED_AT)))
     before = compaction.table_detail(table).select(F.lit("before").alias("stage"), "*")
     compaction.compact(table)
     return before.union(compaction.table_detail(table).select(F.lit("after"), "*"))
@@ -34,31 +31,37 @@ def table_detail(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compact_clean_events(spark: SparkSession, data_dir: str, target_file_bytes: int | None = None) -> DataFrame:
     """Compact a fragmented clean table, clustered by shipment and event time, and read it back."""
-    table = _fragmented(inputs.events(spark, data_dir), INGESTED_AT)
+    table = _fragmented_events(spark, data_dir)
     compaction.compact(table, CLEAN_CLUSTERING, target_file_bytes)
     return table.read().select(*CLEAN_COLUMNS)
 
 
 def cluster_current_state(spark: SparkSession, data_dir: str, target_file_bytes: int | None = None) -> DataFrame:
     """Compact a fragmented state table, clustered by shipment and status, and read it back."""
-    table = _fragmented(inputs.current_state(spark, data_dir), EVENT_TIME)
+    table = Table(scratch_folder(spark, "fragments"))
+    table.append(inputs.current_state(spark, data_dir).repartition(_fragment_count(spark), "shipment_id"))
     compaction.compact(table, STATE_CLUSTERING, target_file_bytes)
     return table.read()
 
 
 def file_skipping_report(spark: SparkSession, data_dir: str, target_file_bytes: int | None = None) -> DataFrame:
     """Count the files that the disputes' lookups by shipment and by time read, before and after clustering."""
-    table = _fragmented(inputs.events(spark, data_dir), INGESTED_AT)
+    table = _fragmented_events(spark, data_dir)
     before = compaction.file_statistics(table, CLEAN_CLUSTERING)
     compaction.compact(table, CLEAN_CLUSTERING, target_file_bytes)
     after = compaction.file_statistics(table, CLEAN_CLUSTERING)
-    return files_per_lookup({"before": materialize(before), "after": materialize(after)}, inputs.disputes(spark, data_dir))
+    layouts = {"before": materialize(before), "after": materialize(after)}
+    return files_per_lookup(layouts, inputs.disputes(spark, data_dir))
 
 
-def _fragmented(rows: DataFrame, arrival: str) -> Table:
-    """The rows as a table of many small files in the order of their arrival, as frequent loads leave it."""
-    spark = rows.sparkSession
-    files = max(MIN_FRAGMENTS, FRAGMENTS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")))
+def _fragmented_events(spark: SparkSession, data_dir: str) -> Table:
+    """The clean events as many small files in the order of the bronze table, as frequent loads leave them."""
+    rows_per_file = inputs.raw_events(spark, data_dir).count() // _fragment_count(spark) + 1
     table = Table(scratch_folder(spark, "fragments"))
-    table.append(rows.repartitionByRange(files, arrival, F.xxhash64(*rows.columns)))
+    with overridden(spark, {"spark.sql.files.maxRecordsPerFile": str(rows_per_file)}):
+        table.append(inputs.events(spark, data_dir))
     return table
+
+
+def _fragment_count(spark: SparkSession) -> int:
+    return max(MIN_FRAGMENTS, FRAGMENTS_PER_PARTITION * shuffle_partitions(spark))

@@ -12,7 +12,7 @@ from lastleg.analytics.quality import repeated_keys
 from lastleg.plans import inputs
 from lastleg.plans.inputs import CUTOFF, REPORT_CLOCK
 from lastleg.sources.compaction import compact
-from lastleg.sources.replay import land_files, replay_loads, split_by_landing
+from lastleg.sources.replay import replay_files, replay_loads
 from lastleg.sources.scratch import scratch_folder
 from lastleg.sources.tables import Batch, Table
 from lastleg.streaming.clean import stream_clean_events
@@ -36,16 +36,15 @@ class _StoppingStateTable(StateTable):
 
 def resume_after_stop(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
     """Let a run die after a state write, run again with more files, and return the state with event counts."""
-    sandbox = Sandbox(spark)
-    earlier, later = split_by_landing(inputs.landed_lines(spark, data_dir), cutoff)
+    sandbox, files = Sandbox(spark), replay_files(inputs.landed_lines(spark, data_dir), cutoff)
 
-    land_files(earlier, sandbox.landing)
+    files.deliver(sandbox.landing)
     doomed = Warehouse(sandbox.warehouse.folder)
     doomed.state = _StoppingStateTable(doomed.state.folder)
     with suppress(_RehearsedStop):
         doomed.catch_up(sandbox.landing)
 
-    land_files(later, sandbox.landing)
+    files.deliver(sandbox.landing)
     sandbox.warehouse.catch_up(sandbox.landing)
     counts = sandbox.warehouse.clean.read().groupBy("shipment_id").agg(F.count("*").alias("event_count"))
     return sandbox.warehouse.state.read().select(*STATE_COLUMNS).join(counts, "shipment_id", "left")
@@ -55,12 +54,11 @@ def reset_and_reload(
     spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF, clock: datetime | None = REPORT_CLOCK
 ) -> DataFrame:
     """Load the files up to the cutoff, discard everything, load the others, and count each layer's rows."""
-    sandbox = Sandbox(spark)
-    earlier, later = split_by_landing(inputs.landed_lines(spark, data_dir), cutoff)
-    land_files(earlier, sandbox.landing)
+    sandbox, files = Sandbox(spark), replay_files(inputs.landed_lines(spark, data_dir), cutoff)
+    files.deliver(sandbox.landing)
     sandbox.run(clock)
     sandbox.reset()
-    land_files(later, sandbox.landing)
+    files.deliver(sandbox.landing)
     sandbox.run(clock)
     return sandbox.warehouse.row_counts()
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lastleg.operators.clustering import cluster
 from lastleg.sources.keyed_tables import KeyedTable
-from lastleg.sources.tables import Table, Version
+from lastleg.sources.tables import Part, Table, Version
 
 TARGET_FILE_BYTES = 128 * 2**20
 
@@ -43,25 +43,30 @@ def compact(
 ) -> Version:
     """Rewrite small files into files near the target size, optionally clustered, as a new version.
 
-    Unless ``full`` is set, parts that an earlier compaction left large and clustered the same way
-    stay, so that routine compaction costs what has arrived since, not the size of the table. A
-    keyed table with pending changes is always rewritten whole.
+    Unless ``full`` is set, parts whose files are large enough and clustered as asked stay, so that
+    routine compaction costs what has arrived since, not the size of the table. A keyed table with
+    pending changes is always rewritten whole.
     """
-    head = table.head()
-    sizes = {part.folder: (table.folder / part.folder).size_bytes() for part in head.parts}
-    target_file_bytes = target_file_bytes or _default_file_bytes(sum(sizes.values()), cluster_by)
-    compacted = [] if full else [part for part in head.parts if part.clustered_by == list(cluster_by)]
-    if len(compacted) == len(head.parts):
-        return head
-    large = [part for part in compacted if sizes[part.folder] >= target_file_bytes]
-    kept = [] if isinstance(table, KeyedTable) else large
+    head, cluster_by = table.head(), list(cluster_by)
+    usage = {part.folder: (table.folder / part.folder).usage() for part in head.parts}
+    target = target_file_bytes or _default_file_bytes(sum(each.size_bytes for each in usage.values()), cluster_by)
+
+    def is_in_shape(part: Part) -> bool:
+        files, size_bytes = usage[part.folder]
+        return 2 * size_bytes >= files * target and (not cluster_by or part.clustered_by == cluster_by)
+
+    rewrite_all = full or (isinstance(table, KeyedTable) and len(head.parts) > 1)
+    kept = [] if rewrite_all else [part for part in head.parts if is_in_shape(part)]
     loose = [part for part in head.parts if part not in kept]
+    is_last_result = len(loose) == 1 and loose[0].clustered_by == cluster_by
+    if not loose or (is_last_result and not full):
+        return head
 
     rows = table.read_parts(loose, head.schema)
-    files = math.ceil(sum(sizes[part.folder] for part in loose) / target_file_bytes)
+    files = max(1, math.ceil(sum(usage[part.folder].size_bytes for part in loose) / target))
     row_count = sum(part.rows for part in loose)
     arranged = cluster(rows, cluster_by, files, row_count) if cluster_by else rows.coalesce(files)
-    written = table.write_part(arranged)._replace(clustered_by=list(cluster_by))
+    written = table.write_part(arranged)._replace(clustered_by=cluster_by)
     metrics = {"rows_written": written.rows, "parts_replaced": len(loose)}
     return table.commit(head, "compact", [*kept, written], head.schema, metrics=metrics)
 

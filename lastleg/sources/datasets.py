@@ -1,8 +1,11 @@
 """The input tables of a dataset folder. Each is a Parquet file or folder called ``<name>.parquet``."""
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+from lastleg.session import overridden
 from lastleg.sources.folders import Location
 
 # A backlog is worked off in batches of about this much input, so a failure repeats only one.
@@ -30,6 +33,12 @@ def file_stream(spark: SparkSession, batch_bytes: int | None) -> DataStreamReade
     return reader.option("maxBytesPerTrigger", batch_bytes) if batch_bytes else reader
 
 
+def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, Spark lists many files with one task per core rather than one per file."""
+    tasks = str(spark.sparkContext.defaultParallelism)
+    return overridden(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks})
+
+
 def on_all_cores(rows: DataFrame) -> DataFrame:
     """Spread a table that has fewer splits than there are cores, ahead of costly work on each row."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, FloatType, LongType, StringType, StructField, StructType
 
 from lastleg.analytics.landed_lines import field_kinds
-from lastleg.functions.json_lines import STRICT_JSON, is_single_value
+from lastleg.functions.json_lines import STRICT_JSON, has_no_remainder
 from lastleg.sources.folders import Journal, Location
 from lastleg.vocabulary import EVENT_FIELDS, EVENT_TIME, PROMISED_TIME, RESCUED_LINE
 
@@ -108,7 +108,7 @@ def parse_lines(lines: DataFrame, fields: Mapping[str, str]) -> DataFrame:
     event = F.from_json(line, as_sent, {**STRICT_JSON, "columnNameOfCorruptRecord": unused_name}).cast(as_stored)
     rescued = F.when(F.col("_event").isNull(), line).otherwise(F.col("_event")[RESCUED_LINE])
     return (
-        lines.select(F.when(is_single_value(line), event).alias("_event"), "*")
+        lines.select(F.when(has_no_remainder(line), event).alias("_event"), "*")
         .select("_event.*", "*")
         .withColumn(RESCUED_LINE, rescued)
         .drop("_event", "line_text")

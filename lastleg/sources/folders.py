@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Sequence
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,13 @@ class ConcurrentWriteError(RuntimeError):
     """Another writer took a name first. Nothing of the losing write became visible."""
 
 
+class Usage(NamedTuple):
+    """The number and total size of the files below a folder."""
+
+    files: int
+    size_bytes: int
+
+
 class Location:
     """A file or folder, accessed through the session's Hadoop configuration."""
 
@@ -32,10 +40,10 @@ class Location:
         files, path = self._resolve()
         return files.isFile(path)
 
-    def size_bytes(self) -> int:
-        """The total size of the files below this folder."""
+    def usage(self) -> Usage:
         files, path = self._resolve()
-        return files.getContentSummary(path).getLength()
+        summary = files.getContentSummary(path)
+        return Usage(summary.getFileCount(), summary.getLength())
 
     def make_folder(self) -> None:
         files, path = self._resolve()

@@ -5,15 +5,18 @@ them. Only when the changes have grown large are they folded into a new base, so
 batch follows its own size and not the table's.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import datetime
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from lastleg.operators.joins import narrow_to_keys, same_keys
 from lastleg.sources.folders import Location
+from lastleg.sources.scratch import cached
 from lastleg.sources.tables import Batch, Part, Table, Version, widened
 
 # An upserted row in which this optional column is true removes its key.
@@ -27,10 +30,19 @@ MAX_CHANGE_PARTS = 24
 # Changes are folded into the base once they are this many, and at least half as many as its rows.
 MIN_ROWS_TO_FOLD = 1_000_000
 
-# Filtering the table by a batch's keys pays only if it is this many times larger than the batch.
+# Filtering by a batch's keys pays only for a table of this size, and this many times the batch's.
+MIN_ROWS_TO_NARROW = 1_000_000
 NARROWING_RATIO = 5
 
 
+class Load(NamedTuple):
+    """What the history says about one upsert."""
+
+    batch: Batch | None
+    metrics: Mapping[str, int]
+    committed_at: datetime | None = None
+
+
 class KeyedTable(Table):
     """A versioned table with at most one row per key. Null is a key value like any other."""
 
@@ -47,28 +59,36 @@ class KeyedTable(Table):
         untouched = base.join(changes, same_keys(base, changes, self.keys), "left_anti")
         return untouched.unionByName(self._live(self._newest(changes) if len(parts) > 2 else changes))
 
-    def rows_for(self, wanted: DataFrame, wanted_count: int) -> DataFrame:
-        """The current rows that match ``wanted``, and possibly others, for joining with a batch.
+    @contextmanager
+    def rows_for(self, news: DataFrame, keys: Sequence[str] | None = None) -> Iterator[DataFrame]:
+        """The current rows that agree with ``news`` in some or all key columns, and possibly others.
 
-        ``wanted`` has some or all of the key columns, and at most ``wanted_count`` rows.
+        A large table is filtered where it is scanned, so that joining a small batch does not shuffle
+        it. The news are then needed twice, and stay cached for the length of the block.
         """
         head = self.head()
         rows = self._with_bookkeeping(head.parts, widened(head.schema, self._empty.schema))
-        if not head.stored_rows:
-            return self._live(rows).limit(0)
-        if head.stored_rows > NARROWING_RATIO * wanted_count:
-            rows = narrow_to_keys(rows, wanted, wanted_count)
-        return self._live(self._newest(rows) if len(head.parts) > 1 else rows)
+
+        def current(rows: DataFrame) -> DataFrame:
+            return self._live(self._newest(rows) if len(head.parts) > 1 else rows)
+
+        if head.stored_rows < MIN_ROWS_TO_NARROW:
+            yield current(rows if head.stored_rows else rows.limit(0))
+            return
+        with cached(news):
+            count = news.count()
+            if head.stored_rows > NARROWING_RATIO * count:
+                rows = narrow_to_keys(rows, news.select(*(keys or self.keys)), count)
+            yield current(rows)
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> Version:
         raise TypeError("appending could repeat a key; use upsert")
 
+    def append_series(self, rows: DataFrame, load: Column) -> Version:
+        raise TypeError("appending could repeat a key; use upsert_series")
+
     def upsert(
-        self,
-        changes: DataFrame,
-        batch: Batch | None = None,
-        metrics: Callable[[], Mapping[str, int]] = dict,
-        committed_at: datetime | None = None,
+        self, changes: DataFrame, batch: Batch | None = None, metrics: Callable[[], Mapping[str, int]] = dict
     ) -> Version:
         """Insert or overwrite rows, given at most once per key. A batch that the table has is skipped.
 
@@ -79,11 +99,27 @@ class KeyedTable(Table):
             return head
         schema = widened(head.schema, changes.drop(DELETED).schema)
         written = self.write_part(changes.withColumn(_CHANGED_IN, F.lit(head.number + 1).cast("long")))
-        parts = self._tidied([*head.parts, written], schema) if written.rows else head.parts
-        if written not in parts:
+        return self._commit_changes(head, written, schema, Load(batch, metrics()))
+
+    def upsert_series(self, changes: DataFrame, by: str, loads: Sequence[Load]) -> Version:
+        """Commit several upserts in order, from a single write. Column ``by`` has each row's batch number."""
+        head = self.head()
+        if not loads:
+            return head
+        schema = widened(head.schema, changes.drop(DELETED, by).schema)
+        number = head.number + F.array_position(F.lit([load.batch.number for load in loads]), F.col(by))
+        written = self.write_parts(changes.withColumn(_CHANGED_IN, number).drop(by), F.col(_CHANGED_IN))
+        for load in loads:
+            head = self._commit_changes(head, written.get(head.number + 1), schema, load)
+        return head
+
+    def _commit_changes(self, head: Version, written: Part | None, schema: StructType, load: Load) -> Version:
+        count = written.rows if written else 0
+        parts = self._tidied([*head.parts, written], schema) if count else head.parts
+        if written and written not in parts:
             self._written.pop(written.folder).discard()
-        figures = {"rows_written": written.rows, **metrics()}
-        return self.commit(head, "upsert", parts, schema, batch, figures, committed_at)
+        metrics = {"rows_written": count, **load.metrics}
+        return self.commit(head, "upsert", parts, schema, load.batch, metrics, load.committed_at)
 
     def _tidied(self, parts: Sequence[Part], schema: StructType) -> Sequence[Part]:
         base, *changes = parts

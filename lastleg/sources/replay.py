@@ -1,60 +1,85 @@
 """Replaying an archived feed: its rows reach a folder again, unchanged and load by load.
 
 This is how restarts, schema changes and resets are rehearsed on real traffic before they matter.
+The archive is read once. Each load then appears whole, by a rename within scratch space.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from datetime import datetime
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lastleg.functions.times import instant
+from lastleg.operators.joins import look_up
+from lastleg.session import shuffle_partitions
 from lastleg.sources.datasets import file_stream
-from lastleg.sources.folders import Location
-from lastleg.sources.scratch import materialize, scratch_folder, write_parquet
+from lastleg.sources.folders import Location, OwnFolder
+from lastleg.sources.scratch import scratch_folder, write_parquet
 from lastleg.vocabulary import INGESTED_AT
 
 # A longer file is landed in pieces, so that no task has to write a large share of the feed.
-LINES_PER_PIECE = 100_000
+LINES_PER_PIECE = 10_000
 
+_LOAD = "_load"
 
-def land_files(lines: DataFrame, landing: Location) -> None:
-    """Write archived lines (batch_id, line_no, line_text) back as one JSON-lines file per batch_id."""
+
+class Replay:
+    """Loads that wait in scratch space, numbered from 0."""
+
+    def __init__(self, scratch: OwnFolder):
+        self.folder = scratch / "waiting"
+        self._numbers = count()
+
+    def deliver(self, target: Location) -> None:
+        """Let the next load appear below a folder. A load without rows leaves no trace."""
+        number = next(self._numbers)
+        load = self.folder / f"{_LOAD}={number}"
+        target.make_folder()
+        if load.exists():
+            load.publish_as(target / f"load-{number}")
+
+
+def replay_files(lines: DataFrame, cutoff: datetime | None = None) -> Replay:
+    """Turn archived lines back into one JSON-lines file per batch_id.
+
+    With a cutoff, the files that had begun to land by then are the first load and all others the second.
+    """
+    spark = lines.sparkSession
+    load = F.lit(0)
+    if cutoff:
+        files = lines.groupBy("batch_id").agg(F.min("landed_at").alias("first_landed_at"))
+        lines, load = look_up(lines, files, ["batch_id"]), (F.col("first_landed_at") > instant(cutoff)).cast("int")
+    replay = Replay(scratch_folder(spark, "replay"))
     piece = F.floor(F.col("line_no") / LINES_PER_PIECE)
-    tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
-        lines.repartition(tasks, "batch_id", piece)
-        .sortWithinPartitions("batch_id", "line_no")
-        .select("batch_id", "line_text")
-        .write.partitionBy("batch_id")
-        .mode("append")
-        .text(landing.path)
+        lines.withColumn(_LOAD, load)
+        .repartition(shuffle_partitions(spark), "batch_id", piece)
+        .sortWithinPartitions(_LOAD, "batch_id", "line_no")
+        .select(_LOAD, "batch_id", "line_text")
+        .write.partitionBy(_LOAD, "batch_id")
+        .text(replay.folder.path)
     )
+    return replay
 
 
 def landed_batch_id(source_file: str) -> Column:
-    """The batch_id behind the path of a file that :func:`land_files` wrote."""
+    """The batch_id behind the path of a file that :func:`replay_files` wrote."""
     return F.regexp_extract(source_file, r"/batch_id=(-?\d+)/[^/]*$", 1).cast("bigint")
 
 
-def split_by_landing(lines: DataFrame, cutoff: datetime) -> tuple[DataFrame, DataFrame]:
-    """The lines of the files that had begun to land by the cutoff, and the lines of all others."""
-    early_files = materialize(lines.where(F.col("landed_at") <= instant(cutoff)).select("batch_id").distinct())
-    return lines.join(early_files, "batch_id", "left_semi"), lines.join(early_files, "batch_id", "left_anti")
-
-
-def replay_loads(rows: DataFrame, cutoffs: list[datetime]) -> Iterator[DataFrame]:
+def replay_loads(rows: DataFrame, cutoffs: Sequence[datetime]) -> Iterator[DataFrame]:
     """Yield a stream of the rows once for each cutoff, and once more for the rest.
 
     Before each, the rows that had been ingested by then are added to the stream's folder. A reader
     that keeps its checkpoint gets every row once, with one batch per load.
     """
     spark = rows.sparkSession
-    feed = scratch_folder(spark, "feed")
-    pending = rows
-    for number, cutoff in enumerate([*sorted(cutoffs), None]):
-        is_due = F.col(INGESTED_AT) <= instant(cutoff) if cutoff else F.lit(True)
-        write_parquet(pending.where(is_due), feed / f"load-{number}")
-        pending = rows.where(~is_due)
+    scratch = scratch_folder(spark, "replay")
+    replay, feed = Replay(scratch), scratch / "feed"
+    cutoffs_passed = sum(((F.col(INGESTED_AT) > instant(cutoff)).cast("int") for cutoff in cutoffs), F.lit(0))
+    write_parquet(rows.withColumn(_LOAD, cutoffs_passed), replay.folder, partition_by=(_LOAD,))
+    for _ in range(len(cutoffs) + 1):
+        replay.deliver(feed)
         yield file_stream(spark, None).schema(rows.schema).parquet(feed.path)

@@ -13,8 +13,12 @@ from lastleg.sources.folders import Location, OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# Spark's default encoding of timestamps has no statistics, so time filters could skip no file.
-_PARQUET_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+_PARQUET_SETTINGS = {
+    # Spark's default encoding of timestamps has no statistics, so time filters could skip no file.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A task that fills only a few partition folders then need not sort its rows first.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
+}
 _NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 
@@ -69,6 +73,9 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors for the length of a block. Lost blocks are computed again."""
+    if rows.is_cached:
+        yield rows
+        return
     with overridden(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
         rows.persist()
     try:

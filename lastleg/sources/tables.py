@@ -17,7 +17,7 @@ from datetime import UTC, datetime
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -26,6 +26,8 @@ from lastleg.sources.datasets import file_stream
 from lastleg.sources.folders import Journal, Location, OwnFolder
 from lastleg.sources.scratch import write_parquet
 
+_LOAD = "_load"
+
 
 class VersionUnavailableError(LookupError):
     """The version that was asked for has expired or was never committed."""
@@ -62,6 +64,7 @@ class Version:
     parts: Sequence[Part] = ()
     progress: Mapping[str, int] = field(default_factory=dict)
     metrics: Mapping[str, int] = field(default_factory=dict)
+    operation: str = "create"
 
     @property
     def stored_rows(self) -> int:
@@ -134,24 +137,51 @@ class Table:
         appended.make_folder()
         return file_stream(self.spark, batch_bytes).schema(self.head().schema).parquet(appended.path)
 
+    def appended_since(self, number: int) -> DataFrame | None:
+        """The rows added after a version. None if it has expired, or if rows have changed in other ways too."""
+        readable = self.readable_versions()
+        if number not in readable:
+            return None
+        later = [self._load(each) for each in range(number + 1, readable.stop)]
+        if any(version.operation not in ("append", "compact") for version in later):
+            return None
+        return self.scan([version.parts[-1] for version in later if version.operation == "append"], self.head().schema)
+
     def append(self, rows: DataFrame, batch: Batch | None = None) -> Version:
-        """Add rows, and any columns that are new. A batch that the table already has is skipped."""
+        """Add rows, and any columns that are new. A batch that the table already has is skipped.
+
+        A batch always gets the same folder. If a run died between publishing and committing it,
+        streams may have read it already, so the next run adopts it and writes no second copy.
+        """
         head = self.head()
         if head.includes(batch):
             return head
         schema = widened(head.schema, rows.schema)
-        part = self._publish(rows, batch)
+        name = _appended_folder(batch)
+        if (self.folder / name).exists():
+            part = Part(name, self.scan([Part(name, 0)], schema).count())
+        else:
+            part = self._publish(self.write_part(rows), name)
         return self.commit(head, "append", [*head.parts, part], schema, batch, {"rows_written": part.rows})
 
+    def append_series(self, rows: DataFrame, load: Column) -> Version:
+        """Append rows with one commit for each integer value of ``load``, in rising order, from a single pass."""
+        head = self.head()
+        schema = widened(head.schema, rows.schema)
+        for draft in self.write_parts(rows, load).values():
+            part = self._publish(draft, _appended_folder(None))
+            head = self.commit(head, "append", [*head.parts, part], schema, metrics={"rows_written": part.rows})
+        return head
+
     def has_taken(self, batch: Batch) -> bool:
         """Whether a batch is already stored, so that offering it again would not even read its rows."""
         return self.head().includes(batch) or (self.folder / _appended_folder(batch)).exists()
 
-    def replace(self, rows: DataFrame) -> Version:
-        """Replace all rows and the schema."""
+    def replace(self, rows: DataFrame, metrics: Mapping[str, int] | None = None) -> Version:
+        """Replace all rows and the schema. ``metrics`` go into the history."""
         head = self.head()
         part = self.write_part(rows)
-        return self.commit(head, "replace", [part], rows.schema, metrics={"rows_written": part.rows})
+        return self.commit(head, "replace", [part], rows.schema, metrics={"rows_written": part.rows, **(metrics or {})})
 
     def restore(self, number: int) -> Version:
         """Commit the content of an earlier version again. No data is copied and no stream is rewound."""
@@ -182,11 +212,22 @@ class Table:
 
     def write_part(self, rows: DataFrame) -> Part:
         """Write a part. Nobody reads it until a commit lists it."""
-        folder = OwnFolder(self.folder / "parts", "part")
-        count = write_parquet(rows, folder)
-        name = folder.path.removeprefix(f"{self.folder}/")
-        self._written[name] = folder
-        return Part(name, count)
+        name, folder = self._new_part()
+        return Part(name, write_parquet(rows, folder))
+
+    def write_parts(self, rows: DataFrame, load: Column) -> dict[int, Part]:
+        """Write a part for each integer value of ``load`` in a single pass, and return them in that order."""
+        draft = OwnFolder(self.folder / "parts", "draft")
+        numbered = rows.withColumn(_LOAD, load.cast("long"))
+        write_parquet(numbered, draft, partition_by=(_LOAD,))
+        sizes = self.spark.read.schema(numbered.schema).parquet(draft.path).groupBy(_LOAD).count()
+        parts = {}
+        for number, count in sorted(sizes.collect()):
+            name, folder = self._new_part()
+            (draft / f"{_LOAD}={number}").publish_as(folder)
+            parts[number] = Part(name, count)
+        draft.discard()
+        return parts
 
     def commit(
         self,
@@ -200,7 +241,7 @@ class Table:
     ) -> Version:
         """Record the version that follows ``base``. Fails if another writer has done so."""
         progress = {**base.progress, **({batch.writer: batch.number} if batch else {})}
-        version = Version(base.number + 1, schema, tuple(parts), progress, metrics or {})
+        version = Version(base.number + 1, schema, tuple(parts), progress, metrics or {}, operation)
         record = {
             "version": version.number,
             "committed_at": to_micros(committed_at or datetime.now(UTC)),
@@ -213,28 +254,25 @@ class Table:
         self._versions.write(version.number, record)
         return version
 
-    def _publish(self, rows: DataFrame, batch: Batch | None) -> Part:
-        """Write a part and move it, complete, to where streams look.
+    def _new_part(self) -> tuple[str, OwnFolder]:
+        folder = OwnFolder(self.folder / "parts", "part")
+        name = folder.path.removeprefix(f"{self.folder}/")
+        self._written[name] = folder
+        return name, folder
 
-        A batch always gets the same folder. If a run died between publishing and committing it,
-        streams may have read it already, so the next run adopts it and writes no second copy.
-        """
-        batch = batch or Batch(uuid4().hex, 0)
-        name = _appended_folder(batch)
-        if (self.folder / name).exists():
-            return Part(name, self.scan([Part(name, 0)], rows.schema).count())
-        draft = self.write_part(rows)
+    def _publish(self, draft: Part, name: str) -> Part:
+        """Move a complete part to where streams look."""
         (self.folder / "appended").make_folder()
         self._written[draft.folder].publish_as(self.folder / name)
         self._written[name] = self._written.pop(draft.folder)
-        return Part(name, draft.rows)
+        return draft._replace(folder=name)
 
     def _load(self, number: int) -> Version:
         if number == 0:
             return self._empty
         record = self._versions.read(number)
-        parts = tuple(Part(**part) for part in record["parts"])
-        return Version(number, StructType.fromJson(record["schema"]), parts, record["progress"], record["metrics"])
+        schema, parts = StructType.fromJson(record["schema"]), tuple(Part(**part) for part in record["parts"])
+        return Version(number, schema, parts, record["progress"], record["metrics"], record["operation"])
 
     def _folders_of(self, numbers: range) -> set[str]:
         return {part.folder for number in numbers for part in self._load(number).parts}
@@ -250,5 +288,5 @@ def widened(schema: StructType, incoming: StructType) -> StructType:
     return StructType([*schema, *(column for column in incoming if column.name.lower() not in types)]).toNullable()
 
 
-def _appended_folder(batch: Batch) -> str:
-    return f"appended/{batch.writer}-{batch.number}"
+def _appended_folder(batch: Batch | None) -> str:
+    return f"appended/{batch.writer}-{batch.number}" if batch else f"appended/{uuid4().hex}"

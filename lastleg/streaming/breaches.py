@@ -30,17 +30,17 @@ def stream_breaches(events: DataFrame, folder: Location) -> KeyedTable:
     ledger = KeyedTable(folder / "ledger", schema, ["shipment_id"])
 
     def update(new_events: DataFrame, batch: Batch) -> None:
-        with cached(_news(new_events)) as news:
-            count, newest = news.agg(F.count("*"), F.unix_micros(F.max("newest"))).first()
-            if not count:
+        with cached(_news(new_events)) as news, ledger.rows_for(news) as entries:
+            (newest,) = news.agg(F.unix_micros(F.max("newest"))).first()
+            if newest is None:
                 return
             before = ledger.head().metrics.get("stream_time", newest)
             now = max(before, newest)
-            revised = _revised_entries(news, ledger.rows_for(news.select("shipment_id"), count), before)
-            of_revised = revised.where(_is_breached(now) | F.col("was_breached")).withColumn(DELETED, ~_is_breached(now))
+            revised, is_breached = _revised_entries(news, entries, before), _is_breached(now)
+            of_revised = revised.where(is_breached | F.col("was_breached")).withColumn(DELETED, ~is_breached)
             of_silent = (
                 ledger.read()
-                .where((F.col("deadline") >= F.timestamp_micros(F.lit(before))) & _is_breached(now))
+                .where((F.col("deadline") >= F.timestamp_micros(F.lit(before))) & is_breached)
                 .join(news, "shipment_id", "left_anti")
             )
             changes = of_revised.drop("was_breached").unionByName(of_silent, allowMissingColumns=True)

@@ -12,7 +12,6 @@ from lastleg.functions.times import MINUTE
 from lastleg.operators.sessions import join_pieces, session_pieces
 from lastleg.sources.folders import Location
 from lastleg.sources.keyed_tables import DELETED, KeyedTable
-from lastleg.sources.scratch import cached
 from lastleg.sources.tables import Batch
 from lastleg.streaming.runner import drain
 from lastleg.vocabulary import DELIVERED, EVENT_TIME, FAILED_DELIVERY, OUT_FOR_DELIVERY
@@ -36,11 +35,10 @@ def stream_delivery_rounds(events: DataFrame, folder: Location, pause_minutes: i
     table = KeyedTable(folder / "rounds", _pieces(scans, gap).schema, _KEY)
 
     def update(new_scans: DataFrame, batch: Batch) -> None:
-        with cached(_pieces(new_scans, gap)) as pieces:
-            if count := pieces.count():
-                stored = table.rows_for(pieces.select(*_AREA), count)
-                joined = join_pieces(stored.unionByName(pieces), _AREA, _SPAN, gap, _COUNTS)
-                table.upsert(_differences(stored, joined), batch)
+        pieces = _pieces(new_scans, gap)
+        with table.rows_for(pieces, _AREA) as stored:
+            joined = join_pieces(stored.unionByName(pieces), _AREA, _SPAN, gap, _COUNTS)
+            table.upsert(_differences(stored, joined), batch)
 
     drain(scans, folder / "progress", update)
     return table

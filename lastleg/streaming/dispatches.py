@@ -33,9 +33,10 @@ def stream_dispatch_outcomes(events: DataFrame, folder: Location, wait_hours: in
     outcomes = Table(folder / "outcomes", StructType.fromDDL(_OUTCOME_COLUMNS))
 
     def update(scans: DataFrame, batch: Batch) -> None:
-        with cached(_moments(scans)) as news:
+        with cached(_moments(scans)) as news, matches.rows_for(news, ["shipment_id"]) as matched:
             if count := news.count():
-                earlier = _earlier_moments(matches, outcomes, news, count, wait)
+                earlier = _stored_moments(matched, outcomes.read())
+                earlier = _near(earlier, news, count, wait) if matches.head().number else earlier.limit(0)
                 matches.upsert(_changed_matches(news, earlier, wait), batch)
                 outcomes.append(news.where(F.col("result").isNotNull()).drop("dispatched"), batch)
 
@@ -52,18 +53,21 @@ def _moments(scans: DataFrame) -> DataFrame:
     )
 
 
-def _earlier_moments(matches: KeyedTable, outcomes: Table, news: DataFrame, count: int, wait: int) -> DataFrame:
-    """The stored dispatches and outcomes that may lie within the waiting time of something new.
-
-    Narrowing by time as well spares the history of a placeholder id, which is in every batch.
-    """
-    dispatches = matches.rows_for(news.select("shipment_id"), count).select(
+def _stored_moments(matched: DataFrame, outcomes: DataFrame) -> DataFrame:
+    dispatches = matched.select(
         "shipment_id",
         F.col("dispatched_at").alias("time"),
         F.lit(True).alias("dispatched"),
         F.struct("outcome_at", "outcome").alias("stored"),
     )
-    moments = dispatches.unionByName(outcomes.read(), allowMissingColumns=True)
+    return dispatches.unionByName(outcomes, allowMissingColumns=True)
+
+
+def _near(moments: DataFrame, news: DataFrame, count: int, wait: int) -> DataFrame:
+    """The moments that may lie within the waiting time of something new about their shipment.
+
+    Narrowing by time as well spares the history of a placeholder id, which is in every batch.
+    """
     period = period_number("time", wait)
     nearby = news.select("shipment_id", F.explode(F.sequence(period - 1, period + 1)).alias("period"))
     return narrow_to_keys(moments.withColumn("period", period), nearby, 3 * count).drop("period")
@@ -74,7 +78,7 @@ def _changed_matches(news: DataFrame, earlier: DataFrame, wait: int) -> DataFram
     timelines = (
         news.unionByName(earlier, allowMissingColumns=True)
         .groupBy("time", "shipment_id")
-        .agg(F.bool_or("dispatched").alias("dispatched"), F.min("result").alias("result"), F.min("stored").alias("stored"))
+        .agg(F.bool_or("dispatched").alias("dispatched"), *(F.min(name).alias(name) for name in ("result", "stored")))
     )
     found, stored = F.col("result"), F.col("stored")
     return (

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lastleg.functions.json_lines import is_blank
 from lastleg.functions.times import instant
-from lastleg.sources.datasets import BATCH_BYTES, file_stream
+from lastleg.sources.datasets import BATCH_BYTES, batched_listing, file_stream
 from lastleg.sources.event_schema import SchemaStore, parse_lines
 from lastleg.sources.folders import Location
 from lastleg.sources.tables import Batch, Table
@@ -29,17 +29,18 @@ def ingest_files(
     files are never looked at again.
     """
     started_at = datetime.now(UTC)
-    landing.make_folder()
-    lines = (
-        file_stream(landing.spark, batch_bytes)
-        .text(landing.path, lineSep="\n")
-        .select(F.col("value").alias("line_text"), F.col("_metadata.file_path").alias(SOURCE_FILE))
-        .where(~is_blank(F.col("line_text")))
-    )
 
     def load(new_lines: DataFrame, batch: Batch) -> None:
         events = parse_lines(new_lines, schemas.widen(new_lines))
         bronze.append(events.withColumn(INGESTED_AT, instant(started_at)), batch)
 
-    drain(lines, progress, load)
+    landing.make_folder()
+    with batched_listing(landing.spark):
+        lines = (
+            file_stream(landing.spark, batch_bytes)
+            .text(landing.path, lineSep="\n")
+            .select(F.col("value").alias("line_text"), F.col("_metadata.file_path").alias(SOURCE_FILE))
+            .where(~is_blank(F.col("line_text")))
+        )
+        drain(lines, progress, load)
     return started_at

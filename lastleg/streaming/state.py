@@ -1,17 +1,15 @@
 """Silver: the stored current state, into which batches of clean events are merged."""
 
-from datetime import datetime
-
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
-from lastleg.analytics.state import IGNORED, INSERTED, UPDATED, merge_action
+from lastleg.analytics.state import IGNORED, INSERTED, UPDATED
 from lastleg.functions.precedence import latest_event, ranked_event
 from lastleg.functions.times import from_micros, instant, week_start
 from lastleg.sources.folders import Location
-from lastleg.sources.keyed_tables import KeyedTable
-from lastleg.sources.scratch import cached, scratch_folder, write_parquet
+from lastleg.sources.keyed_tables import KeyedTable, Load
+from lastleg.sources.scratch import cached
 from lastleg.sources.tables import Batch
 from lastleg.streaming.runner import drain
 from lastleg.vocabulary import EVENT_TIME, INGESTED_AT, LAST_UPDATED, STATE_SCHEMA, STATE_VALUES
@@ -20,6 +18,8 @@ from lastleg.vocabulary import EVENT_TIME, INGESTED_AT, LAST_UPDATED, STATE_SCHE
 _ORIGIN = (StructField("event_id", StringType()), StructField(INGESTED_AT, TimestampType()))
 _STORED_SCHEMA = StructType([*STATE_SCHEMA, *_ORIGIN])
 
+_ACTIONS = (INSERTED, UPDATED, IGNORED)
+_FIGURES = ("event_count", *(f"{action}_count" for action in _ACTIONS))
 _WEEKLY_WRITER = "weekly-loads"
 
 
@@ -34,63 +34,43 @@ class StateTable(KeyedTable):
 
     def merge(self, events: DataFrame, batch: Batch | None = None) -> None:
         """Merge clean events as one commit, unless there are none. Merging them again changes no row."""
-        if self.head().includes(batch):
+        if self.head().includes(batch) or events.isEmpty():
             return
-        with cached(_offers(events)) as offers:
-            if count := offers.count():
-                self._merge_offers(offers, count, batch)
+        offers, outcome = _offers(events), Observation()
+
+        def metrics() -> dict[str, int]:
+            figures = outcome.get
+            return {**figures, "row_count": self._row_count() + figures["inserted_count"]}
+
+        with self.rows_for(offers) as current:
+            judged = _judged(offers, current).observe(outcome, *_figures())
+            self.upsert(_changes(judged), batch, metrics)
 
     def merge_weekly(self, events: DataFrame) -> None:
-        """Load a history of clean events with one commit per week of ingestion, dated by its last load.
+        """Backfill a history of clean events with one commit per week of ingestion, dated by its last load.
 
-        The history is scanned once for all weeks. A second call skips the weeks already committed.
+        The versions are those that one :meth:`merge` per week would give. But each week's offer is
+        judged against the shipment's earlier ones in a single pass, so neither the history nor the
+        state is read again for every week. A second call skips the weeks already committed.
         """
-        folder = scratch_folder(self.spark, "weeks")
-        offers = _offers(events.withColumn("week", F.unix_seconds(week_start(INGESTED_AT))), "week")
-        write_parquet(offers, folder / "offers", partition_by=("week",))
-        offers = self.spark.read.schema(offers.schema).parquet(f"{folder}/offers")
-        weeks = offers.groupBy("week").agg(F.count("*"), F.unix_micros(F.max("last_load")))
-        for week, count, last_load in sorted(weeks.collect()):
-            of_week = offers.where(F.col("week") == week)
-            self._merge_offers(of_week, count, Batch(_WEEKLY_WRITER, week), from_micros(last_load))
-        folder.discard()
+        events = events.withColumn("week", F.unix_seconds(week_start(INGESTED_AT)))
+        if (done := self.head().progress.get(_WEEKLY_WRITER)) is not None:
+            events = events.where(F.col("week") > done)
+        offers = _offers(events, "week")
+        before = Window.partitionBy("shipment_id").orderBy("week").rowsBetween(Window.unboundedPreceding, -1)
+        with self.rows_for(offers) as current, cached(_judged(offers, current, F.max("offered").over(before))) as judged:
+            weeks = judged.groupBy("week").agg(F.unix_micros(F.max("last_load")).alias("last_load"), *_figures())
+            loads, row_count = [], self._row_count()
+            for week in sorted(weeks.collect()):
+                row_count += week.inserted_count
+                metrics = {**{name: week[name] for name in _FIGURES}, "row_count": row_count}
+                loads.append(Load(Batch(_WEEKLY_WRITER, week.week), metrics, from_micros(week.last_load)))
+            self.upsert_series(_changes(judged, "week"), "week", loads)
 
     def merge_history(self) -> DataFrame:
         """One row per merge: its events, what it did to shipments, and the table's size after it."""
-        figures = ("event_count", "inserted_count", "updated_count", "ignored_count")
         merges = self.history().where(F.col("operation") == "upsert")
-        return merges.select("version", "committed_at", *(f"metrics.{name}" for name in (*figures, "row_count")))
-
-    def _merge_offers(
-        self, offers: DataFrame, count: int, batch: Batch | None, committed_at: datetime | None = None
-    ) -> None:
-        stored, offered = F.col("stored"), F.col("offered")
-        # A row of unknown origin gives way only to a strictly later event, and never if it has no time.
-        wins = F.when(stored["seniority"].isNull(), offered[EVENT_TIME] > stored[EVENT_TIME]).otherwise(offered > stored)
-        current = self.rows_for(offers.select("shipment_id"), count).select("shipment_id", ranked_event().alias("stored"))
-        outcome = Observation()
-        changes = (
-            offers.join(current, "shipment_id", "left")
-            .withColumn("action", merge_action(stored, offered, wins))
-            .observe(
-                outcome,
-                F.sum("event_count").alias("event_count"),
-                *(F.count_if(F.col("action") == name).alias(f"{name}_count") for name in (INSERTED, UPDATED, IGNORED)),
-            )
-            .where(F.col("action") != IGNORED)
-            .select(
-                "shipment_id",
-                *(f"offered.{name}" for name in STATE_VALUES),
-                instant().alias(LAST_UPDATED),
-                "offered.event_id",
-                F.timestamp_micros(-offered["seniority"]).alias(INGESTED_AT),
-            )
-        )
-
-        def metrics() -> dict[str, int]:
-            return {**outcome.get, "row_count": self._row_count() + outcome.get["inserted_count"]}
-
-        self.upsert(changes, batch, metrics, committed_at)
+        return merges.select("version", "committed_at", *(f"metrics.{name}" for name in (*_FIGURES, "row_count")))
 
     def _row_count(self) -> int:
         head = self.head()
@@ -106,6 +86,33 @@ def stream_current_state(events: DataFrame, state: StateTable, progress: Locatio
 
 def _offers(events: DataFrame, *by: str) -> DataFrame:
     """The one event per shipment that a batch offers to the state."""
-    return events.groupBy(*by, "shipment_id").agg(
+    return events.groupBy("shipment_id", *by).agg(
         latest_event().alias("offered"), F.count("*").alias("event_count"), F.max(INGESTED_AT).alias("last_load")
     )
+
+
+def _judged(offers: DataFrame, current: DataFrame, earlier_offer: Column | None = None) -> DataFrame:
+    """Each offer as a row to store, with the ``action`` that it gets against the stored row and earlier offers."""
+    stored, offered = F.col("stored"), F.col("offered")
+    is_new = stored.isNull()
+    # A row of unknown origin gives way only to a strictly later event, and never if it has no time.
+    wins = is_new | (offered[EVENT_TIME] > stored[EVENT_TIME]) | (stored["seniority"].isNotNull() & (offered > stored))
+    if earlier_offer is not None:
+        is_first = earlier_offer.isNull()
+        is_new, wins = is_new & is_first, wins & (is_first | (offered > earlier_offer))
+    return offers.join(current.select("shipment_id", ranked_event().alias("stored")), "shipment_id", "left").select(
+        *(name for name in offers.columns if name != "offered"),
+        *(f"offered.{name}" for name in (*STATE_VALUES, "event_id")),
+        F.timestamp_micros(-offered["seniority"]).alias(INGESTED_AT),
+        instant().alias(LAST_UPDATED),
+        F.when(is_new, INSERTED).when(wins, UPDATED).otherwise(IGNORED).alias("action"),
+    )
+
+
+def _changes(judged: DataFrame, *extra: str) -> DataFrame:
+    return judged.where(F.col("action") != IGNORED).select(*_STORED_SCHEMA.names, *extra)
+
+
+def _figures() -> list[Column]:
+    counts = (F.count_if(F.col("action") == action).alias(f"{action}_count") for action in _ACTIONS)
+    return [F.sum("event_count").alias("event_count"), *counts]
