@@ -1,5 +1,7 @@
 """From raw events to clean events. The same code serves batches and streams."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -57,18 +59,22 @@ def rejected_events(raw: DataFrame) -> DataFrame:
     return raw.where(~is_usable()).withColumn("reason", reason)
 
 
+def first_copy(columns: Sequence[str]) -> Column:
+    """Aggregate: some columns of the copy that arrived first. A tie goes to their greatest values."""
+    return F.max(F.struct((-F.unix_micros(INGESTED_AT)).alias("_seniority"), *columns))
+
+
 def dedup_events(events: DataFrame) -> DataFrame:
-    """One row per event, with its ``copy_count``.
+    """One row per event, taken whole from its :func:`first_copy`, with its ``copy_count``.
 
-    The copy that arrived first is kept, and among those the one with the greatest values. Copies
-    are combined before the shuffle, so an event that was sent endlessly costs no more than others.
+    Copies are combined before the shuffle, so an event that was sent endlessly costs no more than others.
     """
+    standard = [name for name in CLEAN_COLUMNS if name in events.columns]
     added = [f"`{name.replace('`', '``')}`" for name in events.columns if name not in CLEAN_COLUMNS]
-    values = [name for name in CLEAN_COLUMNS if name not in EVENT_KEY]
-    copy = F.struct((-F.unix_micros(INGESTED_AT)).alias("_seniority"), *values, *added)
+    values = [name for name in standard if name not in EVENT_KEY]
     return (
         events.groupBy(*EVENT_KEY)
-        .agg(F.max(copy).alias("_first"), F.count("*").alias("copy_count"))
+        .agg(first_copy([*values, *added]).alias("_first"), F.count("*").alias("copy_count"))
         .select(*EVENT_KEY, "_first.*", "copy_count")
-        .select(*CLEAN_COLUMNS, *added, "copy_count")
+        .select(*standard, *added, "copy_count")
     )

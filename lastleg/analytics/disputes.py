@@ -12,14 +12,10 @@ from lastleg.vocabulary import EVENT_TIME, INGESTED_AT, STATE_VALUES
 _VIEWS = {"known": INGESTED_AT, "actual": EVENT_TIME}
 
 
-def of_disputed_shipments(rows: DataFrame, disputes: DataFrame) -> DataFrame:
-    """Only the rows of shipments that somebody asked about."""
-    return rows.join(disputes.select("shipment_id"), "shipment_id", "left_semi")
-
-
 def shipment_lookup(disputes: DataFrame, state: DataFrame) -> DataFrame:
     """Each dispute with the current state of its shipment, and whether one was ``found``."""
-    answers = look_up(disputes.select("dispute_id", "shipment_id"), state.withColumn("found", F.lit(True)), ["shipment_id"])
+    questions = disputes.select("dispute_id", "shipment_id")
+    answers = look_up(questions, state.withColumn("found", F.lit(True)), ["shipment_id"])
     return answers.select("dispute_id", "shipment_id", F.col("found").isNotNull().alias("found"), *STATE_VALUES)
 
 
@@ -29,7 +25,8 @@ def dispute_evidence(disputes: DataFrame, events: DataFrame) -> DataFrame:
     Questions and events are laid on one timeline per shipment and view, along which the latest
     event is carried. Many disputes about a shipment with many events cost their sum, not their product.
     """
-    facts = of_disputed_shipments(events, disputes).select(
+    disputed = disputes.select("shipment_id").distinct()
+    facts = look_up(events, disputed, ["shipment_id"], "left_semi").select(
         "shipment_id", ranked_event("status").alias("event"), _on_each_timeline(_VIEWS), F.lit(False).alias("asked")
     )
     questions = disputes.dropna(subset=["shipment_id", "disputed_at"]).select(

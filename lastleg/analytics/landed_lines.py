@@ -12,10 +12,10 @@ def field_kinds(lines: DataFrame, *by: str) -> DataFrame:
     Lines of the same shape are counted before their fields are unnested. Of a name that a line
     repeats, the last value counts.
     """
-    members = object_members(F.col("line_text"))
+    names, kinds = F.map_keys("members"), F.transform(F.map_values("members"), value_kind)
     shapes = (
-        lines.select(*by, members.alias("members"))
-        .groupBy(*by, F.map_keys("members").alias("names"), F.transform(F.map_values("members"), value_kind).alias("kinds"))
+        lines.select(*by, object_members(F.col("line_text")).alias("members"))
+        .groupBy(*by, names.alias("names"), kinds.alias("kinds"))
         .agg(F.count("*").alias("line_count"))
     )
     later_names = F.slice("names", F.col("position") + 2, F.size("names"))

@@ -35,9 +35,10 @@ def delivery_odds(track: DataFrame) -> DataFrame:
         total = F.element_at(steps, -1)
         return F.transform(steps, lambda n, at: F.when(at >= size, n).when(at == row, total - n).otherwise(-n) * 1.0)
 
+    solutions = F.map_from_arrays(F.lit(_UNDER_WAY), _solved("system", size))
     return (
         counts.withColumn("system", F.transform(F.lit(_UNDER_WAY), equation))
-        .select("*", F.explode(F.map_from_arrays(F.lit(_UNDER_WAY), _solved("system", size))).alias("status", "solution"))
+        .select("*", F.explode(solutions).alias("status", "solution"))
         .select(
             "carrier_id",
             "status",

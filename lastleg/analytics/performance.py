@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lastleg.analytics.cleaning import EVENT_KEY, first_copy
 from lastleg.analytics.sla import OVERDUE, hours_until_sla, sla_status
 from lastleg.functions.precedence import latest_event
 from lastleg.functions.statuses import first_time_of, has_status, is_active, is_outcome
@@ -33,6 +34,26 @@ def carrier_performance(events: DataFrame) -> DataFrame:
     return with_success_rate(weekly_outcomes(events))
 
 
+def redelivery_impact(events: DataFrame) -> DataFrame:
+    """The weekly figures as reported, beside what they would be if each event counted only once.
+
+    Of an event's copies the first decides, as in :func:`~lastleg.analytics.cleaning.dedup_events`.
+    """
+    deciding = ("shipment_id", "carrier_id", "status", "origin_city", "destination_city", "service_level")
+    copies = events.groupBy(*EVENT_KEY).agg(first_copy(deciding).alias("first")).select(EVENT_TIME, "first.*")
+
+    def figures(counted: DataFrame, prefix: str) -> DataFrame:
+        names = {"total_completed": f"{prefix}_completed", "delivery_success_rate": f"{prefix}_rate"}
+        return carrier_performance(counted).drop(*OUTCOME_COUNTS).withColumnsRenamed(names)
+
+    both = figures(events, "reported").unionByName(figures(copies, "distinct"), allowMissingColumns=True)
+    return (
+        both.groupBy(*WEEKLY_KEY)
+        .agg(*(F.max(name).alias(name) for name in both.columns if name not in WEEKLY_KEY))
+        .fillna(0, ["reported_completed", "distinct_completed"])
+    )
+
+
 def weekly_trend(outcomes: DataFrame) -> DataFrame:
     """Each week's success share beside the week before and the last four, and its rank among carriers."""
     weeks = Window.partitionBy("carrier_id", "service_level").orderBy("week_number")
@@ -56,7 +77,8 @@ def weekly_trend(outcomes: DataFrame) -> DataFrame:
 
 def regional_rollup(events: DataFrame) -> DataFrame:
     """Delivery success per region and carrier, per region, and in total, told apart by ``grain``."""
-    grain = F.when(F.grouping("region") == 1, "total").when(F.grouping("carrier_id") == 1, "region").otherwise("carrier")
+    all_regions, all_carriers = F.grouping("region") == 1, F.grouping("carrier_id") == 1
+    grain = F.when(all_regions, "total").when(all_carriers, "region").otherwise("carrier")
     return (
         events.where(is_outcome())
         .rollup("region", "carrier_id")

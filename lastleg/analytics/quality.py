@@ -9,15 +9,12 @@ from lastleg.analytics.cleaning import clean_events, is_usable
 from lastleg.analytics.sla import hours_until_sla, sla_status
 from lastleg.analytics.state import latest_per_shipment
 from lastleg.functions.statuses import has_status, normalize_status
-from lastleg.functions.times import MINUTE, instant, is_valid_time, micros_between
+from lastleg.functions.times import instant, is_valid_time
 from lastleg.operators.joins import look_up
-from lastleg.operators.quantiles import exact_quantiles
-from lastleg.operators.sequences import max_so_far, with_previous
-from lastleg.sources.scratch import materialize
-from lastleg.vocabulary import DELIVERED, EVENT_FIELDS, EVENT_TIME, INGESTED_AT, SOURCE_FILE, UNKNOWN
+from lastleg.vocabulary import EVENT_FIELDS, EVENT_TIME, INGESTED_AT, SOURCE_FILE, UNKNOWN
 
-# An event that is further than this behind the newest one of earlier loads counts as late.
-LATENESS_MINUTES = 30
+# Spaces, tabs and no-break spaces, with which carriers pad their values.
+_WHITE_SPACE = r"[ \t\u00a0]"
 
 
 def null_audit(raw: DataFrame) -> DataFrame:
@@ -110,27 +107,24 @@ def source_file_quality(raw: DataFrame) -> DataFrame:
     return files.join(redelivered, SOURCE_FILE, "left").fillna(0, "redelivered_count")
 
 
-def late_event_audit(events: DataFrame, limit_minutes: int = LATENESS_MINUTES) -> DataFrame:
-    """Per carrier: the median reporting delay, and the events that a lateness limit would lose."""
-    loads = events.groupBy(INGESTED_AT).agg(F.max(EVENT_TIME).alias("newest"))
-    shifted = with_previous(loads, [], INGESTED_AT, ["newest"]).select(INGESTED_AT, "previous.newest")
-    newest_before = materialize(max_so_far(shifted, [], INGESTED_AT, "newest", F.lit(True)))
+def city_spellings(raw: DataFrame) -> DataFrame:
+    """The spellings of a city that differ from its most frequent one only in case or outer white space.
 
-    is_late = micros_between(EVENT_TIME, "newest") > limit_minutes * MINUTE
-    counts = (
-        events.select("carrier_id", "status", EVENT_TIME, INGESTED_AT)
-        .join(newest_before, INGESTED_AT)
-        .groupBy("carrier_id")
-        .agg(
-            F.count("*").alias("event_count"),
-            F.count_if(is_late).alias("late_count"),
-            F.count_if(is_late & has_status(DELIVERED)).alias("late_delivered_count"),
-        )
+    Lanes and service areas compare names exactly, so each of these splits a city in two.
+    """
+    city = F.lower(F.regexp_replace("spelling", rf"\A{_WHITE_SPACE}+|(?<!{_WHITE_SPACE}){_WHITE_SPACE}+\z", ""))
+    spellings = (
+        raw.select(F.explode(F.array("origin_city", "destination_city")).alias("spelling"))
+        .dropna()
+        .groupBy("spelling")
+        .agg(F.count("*").alias("mention_count"))
+        .withColumn("city", city)
+    )
+    usual = spellings.groupBy("city").agg(
+        F.min(F.struct(-F.col("mention_count"), "spelling"))["spelling"].alias("usual_spelling"),
+        F.max("mention_count").alias("usual_mention_count"),
     )
-    lags = events.select("carrier_id", micros_between(EVENT_TIME, INGESTED_AT).alias("lag"))
-    medians = exact_quantiles(lags, ["carrier_id"], "lag", {"median": 0.5})
-    in_minutes = medians.select("carrier_id", (F.col("median") / MINUTE).alias("median_lag_minutes"))
-    return look_up(counts, in_minutes, ["carrier_id"])
+    return look_up(spellings, usual, ["city"]).where("spelling != usual_spelling").drop("city")
 
 
 def _key_census(rows: DataFrame, key: str, layers: dict[str, Column]) -> DataFrame:

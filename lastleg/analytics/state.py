@@ -51,6 +51,38 @@ def merge_latest(target: DataFrame, source: DataFrame, updated_at: datetime | No
     )
 
 
+def disagreements(stored: DataFrame, derived: DataFrame) -> DataFrame:
+    """Where a stored state differs from the one that the events lead to, with the ``finding``.
+
+    A merge mends a row that is MISSING or STALE. It leaves the others as they are, so somebody has
+    to look at them: NO_EVENTS in the history, UNDATED, AHEAD of every event, or in CONFLICT with the
+    latest event although it has the same time.
+    """
+    held, latest = F.col("held"), F.col("latest")
+    finding = (
+        F.when(held.isNull(), "MISSING")
+        .when(latest.isNull(), "NO_EVENTS")
+        .when(held[EVENT_TIME].isNull(), "UNDATED")
+        .when(held[EVENT_TIME] < latest[EVENT_TIME], "STALE")
+        .when(held[EVENT_TIME] > latest[EVENT_TIME], "AHEAD")
+        .otherwise("CONFLICT")
+    )
+    return (
+        stored.select("shipment_id", F.struct(*STATE_VALUES).alias("held"))
+        .join(derived.select("shipment_id", F.struct(*STATE_VALUES).alias("latest")), "shipment_id", "full")
+        .where(~held.eqNullSafe(latest))
+        .select(
+            "shipment_id",
+            finding.alias("finding"),
+            finding.isin("MISSING", "STALE").alias("mended_by_merge"),
+            held["status"].alias("stored_status"),
+            latest["status"].alias("latest_status"),
+            held[EVENT_TIME].alias("stored_event_time"),
+            latest[EVENT_TIME].alias("latest_event_time"),
+        )
+    )
+
+
 def state_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """The shipments that are new, or have another event time, in the second of two states."""
 

@@ -23,7 +23,7 @@ Options = argparse.Namespace
 def run(options: Options) -> DataFrame:
     """Take new files through all layers, and count the rows of each."""
     warehouse = _warehouse(options)
-    warehouse.run(Location(warehouse.folder.spark, options.landing), options.clock)
+    warehouse.run(Location(warehouse.folder.spark, options.landing), options.clock, options.incremental)
     return warehouse.row_counts()
 
 
@@ -113,7 +113,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="lastleg", description="Shipment tracking on Spark. Times are ISO 8601, in UTC.")
+    parser = argparse.ArgumentParser(prog="lastleg", description="Shipment tracking on Spark. Times are ISO 8601, UTC.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def add(command: Callable, *positionals: str) -> argparse.ArgumentParser:
@@ -126,7 +126,9 @@ def _parser() -> argparse.ArgumentParser:
             sub.add_argument("--save", metavar="FOLDER", help="write all rows as Parquet into a new folder instead")
         return sub
 
-    add(run, "warehouse", "landing").add_argument("--clock", type=datetime.fromisoformat, help="the monitor's now")
+    running = add(run, "warehouse", "landing")
+    running.add_argument("--clock", type=datetime.fromisoformat, help="the monitor's now")
+    running.add_argument("--incremental", action="store_true", help="add only new events to the weekly carrier table")
     add(watch, "warehouse", "landing").add_argument("--every", type=int, default=60, metavar="SECONDS")
     add(sql, "warehouse", "statement")
     reading = add(show, "warehouse", "table")

@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lastleg.functions.statuses import has_status
@@ -36,8 +36,8 @@ def daily_volume_forecast(events: DataFrame, start: datetime, history_weeks: int
         .groupBy("carrier_id")
         .agg(
             F.min(day).alias("first_day"),
-            F.array(*(F.sum(F.when(F.pmod(day, 7) == at, weight * volume).otherwise(0)) for at in _WEEKDAYS)).alias("past"),
-            F.array(*(F.sum(F.when(day == at, volume).otherwise(0)) for at in _WEEKDAYS)).alias("actual"),
+            _sums_by_weekday(F.pmod(day, 7), weight * volume).alias("past"),
+            _sums_by_weekday(day, volume).alias("actual"),
         )
         .where("first_day < 0")
         .withColumn("past_total", sum(F.col("past")[at] for at in _WEEKDAYS))
@@ -52,3 +52,7 @@ def daily_volume_forecast(events: DataFrame, start: datetime, history_weeks: int
         "actual_count",
         (level * blended / (F.col("past_total") + COMMON_PATTERN_WEIGHT)).alias("forecast_count"),
     )
+
+
+def _sums_by_weekday(weekday: Column, amount: Column) -> Column:
+    return F.array(*(F.sum(F.when(weekday == at, amount).otherwise(0)) for at in _WEEKDAYS))

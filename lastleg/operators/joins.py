@@ -25,7 +25,8 @@ def look_up(rows: DataFrame, details: DataFrame, keys: Sequence[str], how: str =
     (unless it finds them small enough to broadcast). It also makes null match null.
     """
     packed = F.struct(*keys)
-    return rows.withColumn("_key", packed).join(details.withColumn("_key", packed).drop(*keys), "_key", how).drop("_key")
+    packed_details = details.withColumn("_key", packed).drop(*keys)
+    return rows.withColumn("_key", packed).join(packed_details, "_key", how).drop("_key")
 
 
 def narrow_to_keys(rows: DataFrame, wanted: DataFrame, wanted_count: int) -> DataFrame:

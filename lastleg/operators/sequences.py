@@ -10,10 +10,11 @@ All operators expect at most one row per key and time, and no null time.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lastleg.functions.times import MINUTE, period_number
+from lastleg.operators.joins import look_up
 
 SLICE_LENGTH = 5 * MINUTE
 
@@ -79,17 +80,33 @@ def max_so_far(
 
     With questions and facts stacked in one table, this is an as-of join that never pairs them up.
     """
-    return _running(rows, keys, time, value, wanted, slice_length, F.asc(time), F.max, F.greatest)
+    return _running(rows, keys, time, value, wanted, slice_length, backward=False)
 
 
 def min_from_now(
     rows: DataFrame, keys: Sequence[str], time: str, value: str, wanted: Column, slice_length: int = SLICE_LENGTH
 ) -> DataFrame:
     """The ``wanted`` rows, with ``value`` replaced by the key's least value at or after their time."""
-    return _running(rows, keys, time, value, wanted, slice_length, F.desc(time), F.min, F.least)
+    return _running(rows, keys, time, value, wanted, slice_length, backward=True)
 
 
-def _running(rows, keys, time, value, wanted, slice_length, order, aggregate, combine) -> DataFrame:
+def max_before(rows: DataFrame, time: str, value: str, slice_length: int = SLICE_LENGTH) -> DataFrame:
+    """All rows as one timeline, with ``value`` replaced by the greatest value at any strictly earlier time."""
+
+    def greatest_before(column: str, window: WindowSpec) -> Column:
+        return F.max(column).over(window.rowsBetween(Window.unboundedPreceding, -1))
+
+    sliced = rows.withColumn("_slice", period_number(time, slice_length))
+    slices = sliced.groupBy("_slice").agg(F.max(value).alias("_carried"))
+    carried = slices.withColumn("_carried", greatest_before("_carried", Window.orderBy("_slice")))
+    local = sliced.withColumn(value, greatest_before(value, Window.partitionBy("_slice").orderBy(time)))
+    return look_up(local, carried, ["_slice"]).withColumn(value, F.greatest(value, "_carried")).select(*rows.columns)
+
+
+def _running(
+    rows: DataFrame, keys: Sequence[str], time: str, value: str, wanted: Column, slice_length: int, backward: bool
+) -> DataFrame:
+    order, aggregate, combine = (F.desc(time), F.min, F.least) if backward else (F.asc(time), F.max, F.greatest)
     inside = Window.partitionBy(*keys, "_slice").orderBy(order)
     up_to_here = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = (

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every job of this package by name."""
-    topics = (import_module(f"{__name__}.{module.name}") for module in iter_modules(__path__) if module.name != "inputs")
+    topics = (import_module(f"{__name__}.{name}") for _, name, _ in iter_modules(__path__) if name != "inputs")
     return {
         name: function
         for topic in topics

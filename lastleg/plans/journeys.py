@@ -20,7 +20,8 @@ def expand_status_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def booking_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find shipments that were never scanned, never booked, or carried differently than booked."""
-    return bookings.reconcile(inputs.bookings(spark, data_dir), inputs.current_state(spark, data_dir, "destination_city"))
+    state = inputs.current_state(spark, data_dir, "destination_city")
+    return bookings.reconcile(inputs.bookings(spark, data_dir), state)
 
 
 def shipment_milestones(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,6 +38,11 @@ def carrier_performance_refresh(spark: SparkSession, data_dir: str, cutoff: date
     return look_up(table.read(), before, WEEKLY_KEY).withColumn("refresh_action", action).drop("total_before")
 
 
+def redelivery_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how far redelivered events, which the weekly table counts again, move each of its rows."""
+    return performance.redelivery_impact(inputs.events(spark, data_dir))
+
+
 def carrier_weekly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank carriers by each week's delivery success, and set it against their earlier weeks."""
     return performance.weekly_trend(performance.weekly_outcomes(inputs.events(spark, data_dir)))

@@ -4,11 +4,13 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lastleg.analytics import estimates, quality
+from lastleg.analytics import estimates, lateness, quality
 from lastleg.models.feed_health import feed_anomalies
 from lastleg.plans import inputs
 from lastleg.plans.inputs import REPORT_CLOCK
 
+CANDIDATE_LIMITS_MINUTES = (5, 30, 2 * 60, 6 * 60, 24 * 60, 3 * 24 * 60, 7 * 24 * 60)
+
 
 def null_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count missing values in the critical columns before and after cleaning."""
@@ -35,9 +37,19 @@ def source_file_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.source_file_quality(inputs.raw_events(spark, data_dir))
 
 
-def late_event_audit(spark: SparkSession, data_dir: str, limit_minutes: int = quality.LATENESS_MINUTES) -> DataFrame:
+def late_event_audit(spark: SparkSession, data_dir: str, limit_minutes: int = lateness.LATENESS_MINUTES) -> DataFrame:
     """Measure per carrier how late events arrive, and how many a lateness limit would lose."""
-    return quality.late_event_audit(inputs.events(spark, data_dir), limit_minutes)
+    return lateness.late_event_audit(inputs.events(spark, data_dir), limit_minutes)
+
+
+def lateness_limit_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count what lateness limits from five minutes to a week would lose, to choose one for a stream."""
+    return lateness.losses_by_limit(inputs.events(spark, data_dir), CANDIDATE_LIMITS_MINUTES)
+
+
+def city_spelling_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the stray spellings of cities, which split lanes, each with its usual spelling."""
+    return quality.city_spellings(inputs.raw_events(spark, data_dir))
 
 
 def approx_heavy_keys(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:

@@ -59,7 +59,8 @@ def sla_alert_backtest(spark: SparkSession, data_dir: str, clock: datetime | Non
 
 def sla_breach_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the table of shipments whose deadline the stream has passed without a delivery."""
-    return stream_breaches(inputs.event_stream(spark, data_dir), output_folder(spark, output_dir) / "sla_breaches").read()
+    folder = output_folder(spark, output_dir) / "sla_breaches"
+    return stream_breaches(inputs.event_stream(spark, data_dir), folder).read()
 
 
 def live_sla_alerts(

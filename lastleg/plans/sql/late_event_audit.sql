@@ -1,10 +1,6 @@
--- uses: clean_events
-WITH judged AS (
-    SELECT *, event_timestamp_parsed + INTERVAL 30 MINUTE < max(event_timestamp_parsed) OVER (
-        ORDER BY _ingested_at RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING) AS late
-    FROM clean_events)
-SELECT carrier_id, count(*) AS event_count, count(*) FILTER (late) AS late_count,
-    count(*) FILTER (late AND status = 'DELIVERED') AS late_delivered_count,
+-- uses: events_behind
+SELECT carrier_id, count(*) AS event_count, count(*) FILTER (behind > 30 * 60e6) AS late_count,
+    count(*) FILTER (behind > 30 * 60e6 AND status = 'DELIVERED') AS late_delivered_count,
     quantile_cont(date_diff('microsecond', event_timestamp_parsed, _ingested_at), 0.5) / 60e6 AS median_lag_minutes
-FROM judged
+FROM events_behind
 GROUP BY ALL

@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from lastleg.analytics import disputes, state
+from lastleg.operators.joins import narrow_to_keys
 from lastleg.plans import inputs
 from lastleg.plans.inputs import CUTOFF, REPORT_CLOCK
 from lastleg.sources.scratch import materialize, output_folder
@@ -19,7 +20,8 @@ def latest_per_shipment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_latest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert all events into the stored state, write the result, and say what happened to each shipment."""
-    merged = materialize(state.merge_latest(inputs.stored_state(spark, data_dir), inputs.current_state(spark, data_dir)))
+    target, source = inputs.stored_state(spark, data_dir), inputs.current_state(spark, data_dir)
+    merged = materialize(state.merge_latest(target, source))
     StateTable(output_folder(spark, output_dir) / "merged_state").replace(merged.drop("merge_action"))
     return merged.drop(LAST_UPDATED)
 
@@ -34,6 +36,11 @@ def current_state_stream(spark: SparkSession, data_dir: str, output_dir: str | N
     return table.read().drop(LAST_UPDATED)
 
 
+def stored_state_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the shipments on which the stored state and the history disagree, and whether a merge mends each."""
+    return state.disagreements(inputs.stored_state(spark, data_dir), inputs.current_state(spark, data_dir))
+
+
 def state_as_of(spark: SparkSession, data_dir: str, moment: datetime = CUTOFF) -> DataFrame:
     """Reconstruct where every shipment really stood at a past moment."""
     return state.state_as_of(inputs.events(spark, data_dir), moment)
@@ -64,7 +71,7 @@ def stalled_shipments(
 def shipment_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the current state of every shipment that somebody has asked about."""
     asked = inputs.disputes(spark, data_dir)
-    events = disputes.of_disputed_shipments(inputs.events(spark, data_dir), asked)
+    events = narrow_to_keys(inputs.events(spark, data_dir), asked.select("shipment_id"), asked.count())
     return disputes.shipment_lookup(asked, state.latest_per_shipment(events))
 
 

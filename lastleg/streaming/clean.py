@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lastleg.analytics.cleaning import EVENT_KEY, clean_events
-from lastleg.analytics.quality import LATENESS_MINUTES
+from lastleg.analytics.lateness import LATENESS_MINUTES
 from lastleg.sources.folders import Location
 from lastleg.sources.tables import Batch, Table
 from lastleg.streaming.runner import consume, drain

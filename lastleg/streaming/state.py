@@ -58,7 +58,8 @@ class StateTable(KeyedTable):
             events = events.where(F.col("week") > done)
         offers = _offers(events, "week")
         before = Window.partitionBy("shipment_id").orderBy("week").rowsBetween(Window.unboundedPreceding, -1)
-        with self.rows_for(offers) as current, cached(_judged(offers, current, F.max("offered").over(before))) as judged:
+        earlier_offer = F.max("offered").over(before)
+        with self.rows_for(offers) as current, cached(_judged(offers, current, earlier_offer)) as judged:
             weeks = judged.groupBy("week").agg(F.unix_micros(F.max("last_load")).alias("last_load"), *_figures())
             loads, row_count = [], self._row_count()
             for week in sorted(weeks.collect()):

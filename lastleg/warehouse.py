@@ -49,11 +49,17 @@ class Warehouse:
         """The tables by name, in the order in which data reaches them."""
         return {name: getattr(self, name) for name in TABLE_NAMES}
 
-    def run(self, landing: Location, clock: datetime | None = None) -> None:
-        """Take the new files of a landing folder through all layers, and replace both gold tables."""
+    def run(self, landing: Location, clock: datetime | None = None, incremental: bool = False) -> None:
+        """Take the new files of a landing folder through all layers, and replace both gold tables.
+
+        With ``incremental``, the weekly carrier table gets the same rows without a scan of the history.
+        """
         self.catch_up(landing)
         self.sla_monitor.rebuild(self.state.read(), clock)
-        self.carrier_performance.rebuild(self.clean.read())
+        if incremental:
+            self.carrier_performance.follow(self.clean)
+        else:
+            self.carrier_performance.rebuild(self.clean.read())
 
     def catch_up(self, landing: Location) -> None:
         """Take the new files of a landing folder as far as the state table."""

@@ -2,7 +2,6 @@
 
 import math
 from collections.abc import Iterable
-from datetime import datetime
 from pathlib import Path
 
 import duckdb
@@ -28,6 +27,11 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     return list(zip(*(column.cast(_without_zone(column.type)).to_pylist() for column in table.columns), strict=True))
 
 
+def records_of(result: DataFrame | pa.Table) -> list[dict]:
+    """Like :func:`rows_of`, with the values under their column names."""
+    return [dict(zip(result.schema.names, row, strict=True)) for row in rows_of(result)]
+
+
 def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame | Iterable[tuple]) -> None:
     """The same rows as often, in any order. Floating-point numbers may differ in their last digits."""
     left, right = (
@@ -54,10 +58,7 @@ def _without_zone(data_type: pa.DataType) -> pa.DataType:
 
 
 def _sort_key(row: tuple) -> list[str]:
-    return [
-        f"{value + 0.0:.6g}" if isinstance(value, float) else value.isoformat() if isinstance(value, datetime) else repr(value)
-        for value in row
-    ]
+    return [f"{value + 0.0:.6g}" if isinstance(value, float) else repr(value) for value in row]
 
 
 def _same_value(left: object, right: object) -> bool:
