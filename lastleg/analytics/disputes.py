@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lastleg.functions.precedence import ranked_event
-from lastleg.operators.joins import look_up
+from lastleg.operators.joins import look_up, narrow_to_keys
 from lastleg.operators.sequences import max_so_far
 from lastleg.vocabulary import EVENT_TIME, INGESTED_AT, STATE_VALUES
 
@@ -25,8 +25,8 @@ def dispute_evidence(disputes: DataFrame, events: DataFrame) -> DataFrame:
     Questions and events are laid on one timeline per shipment and view, along which the latest
     event is carried. Many disputes about a shipment with many events cost their sum, not their product.
     """
-    disputed = disputes.select("shipment_id").distinct()
-    facts = look_up(events, disputed, ["shipment_id"], "left_semi").select(
+    disputed = disputes.select("shipment_id")
+    facts = look_up(narrow_to_keys(events, disputed), disputed.distinct(), ["shipment_id"], "left_semi").select(
         "shipment_id", ranked_event("status").alias("event"), _on_each_timeline(_VIEWS), F.lit(False).alias("asked")
     )
     questions = disputes.dropna(subset=["shipment_id", "disputed_at"]).select(

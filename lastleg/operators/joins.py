@@ -7,8 +7,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Keys are broadcast as 8-byte hashes, so this bounds the broadcast whatever their length.
-MAX_BROADCAST_KEYS = 2_000_000
+# A key filter has at most 2**22 words of 64 bits, however many keys go into it and however long they are.
+FILTER_ADDRESS_BITS = 22
+FILTER_BITS_PER_KEY = 3
 
 
 def same_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
@@ -29,14 +30,18 @@ def look_up(rows: DataFrame, details: DataFrame, keys: Sequence[str], how: str =
     return rows.withColumn("_key", packed).join(packed_details, "_key", how).drop("_key")
 
 
-def narrow_to_keys(rows: DataFrame, wanted: DataFrame, wanted_count: int) -> DataFrame:
+def narrow_to_keys(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """Drop rows that cannot match ``wanted`` in its columns, without shuffling them.
 
     All matching rows are kept, and others may be: this only saves work for a join that follows.
-    With more than ``MAX_BROADCAST_KEYS`` wanted rows, nothing is broadcast and that join does it all.
+    What is broadcast is a Bloom filter of bounded size, in which a key sets a few bits of one word.
+    It lets about 2% of the other rows through with 25 million keys, and a third with 100 million.
     """
-    if wanted_count > MAX_BROADCAST_KEYS:
-        return rows
     fingerprint = F.xxhash64(*wanted.columns)
-    fingerprints = F.broadcast(wanted.select(fingerprint.alias("_wanted")))
-    return rows.join(fingerprints, fingerprint == F.col("_wanted"), "left_semi")
+    address = F.shiftrightunsigned(fingerprint, 64 - FILTER_ADDRESS_BITS)
+    places = (F.shiftright(fingerprint, 6 * index).bitwiseAND(63).cast("int") for index in range(FILTER_BITS_PER_KEY))
+    bits = [F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places]
+    mask = reduce(lambda left, right: left.bitwiseOR(right), bits)
+    words = wanted.groupBy(address.alias("_address")).agg(F.bit_or(mask).alias("_word"))
+    may_match = (address == F.col("_address")) & (F.col("_word").bitwiseAND(mask) == mask)
+    return rows.join(F.broadcast(words), may_match, "left_semi")

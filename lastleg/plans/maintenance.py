@@ -7,9 +7,9 @@ from lastleg.analytics.cleaning import CLEAN_COLUMNS
 from lastleg.analytics.file_skipping import files_per_lookup
 from lastleg.functions.times import week_start
 from lastleg.plans import inputs
-from lastleg.session import overridden, shuffle_partitions
+from lastleg.session import shuffle_partitions
 from lastleg.sources import compaction
-from lastleg.sources.scratch import materialize, scratch_folder
+from lastleg.sources.scratch import materialize, scratch_folder, split_into_files
 from lastleg.sources.tables import Table
 from lastleg.vocabulary import INGESTED_AT
 from lastleg.warehouse import CLEAN_CLUSTERING, STATE_CLUSTERING
@@ -56,9 +56,8 @@ def file_skipping_report(spark: SparkSession, data_dir: str, target_file_bytes:
 
 def _fragmented_events(spark: SparkSession, data_dir: str) -> Table:
     """The clean events as many small files in the order of the bronze table, as frequent loads leave them."""
-    rows_per_file = inputs.raw_events(spark, data_dir).count() // _fragment_count(spark) + 1
     table = Table(scratch_folder(spark, "fragments"))
-    with overridden(spark, {"spark.sql.files.maxRecordsPerFile": str(rows_per_file)}):
+    with split_into_files(inputs.raw_events(spark, data_dir), _fragment_count(spark)):
         table.append(inputs.events(spark, data_dir))
     return table
 

@@ -71,7 +71,7 @@ def stalled_shipments(
 def shipment_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the current state of every shipment that somebody has asked about."""
     asked = inputs.disputes(spark, data_dir)
-    events = narrow_to_keys(inputs.events(spark, data_dir), asked.select("shipment_id"), asked.count())
+    events = narrow_to_keys(inputs.events(spark, data_dir), asked.select("shipment_id"))
     return disputes.shipment_lookup(asked, state.latest_per_shipment(events))
 
 

@@ -1,8 +1,8 @@
 """Tables with one row per key, where an upsert writes only the rows that change.
 
 The first part is the base, and each later part holds the changes of one commit. Reading joins
-them. Only when the changes have grown large are they folded into a new base, so the cost of a
-batch follows its own size and not the table's.
+them. Only when the changes have grown large are they folded into a new base, so what a batch
+writes follows its own size and not the table's.
 """
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
@@ -30,9 +30,8 @@ MAX_CHANGE_PARTS = 24
 # Changes are folded into the base once they are this many, and at least half as many as its rows.
 MIN_ROWS_TO_FOLD = 1_000_000
 
-# Filtering by a batch's keys pays only for a table of this size, and this many times the batch's.
+# Filtering by a batch's keys pays only for a table of at least this size.
 MIN_ROWS_TO_NARROW = 1_000_000
-NARROWING_RATIO = 5
 
 
 class Load(NamedTuple):
@@ -74,12 +73,9 @@ class KeyedTable(Table):
 
         if head.stored_rows < MIN_ROWS_TO_NARROW:
             yield current(rows if head.stored_rows else rows.limit(0))
-            return
-        with cached(news):
-            count = news.count()
-            if head.stored_rows > NARROWING_RATIO * count:
-                rows = narrow_to_keys(rows, news.select(*(keys or self.keys)), count)
-            yield current(rows)
+        else:
+            with cached(news):
+                yield current(narrow_to_keys(rows, news.select(*(keys or self.keys))))
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> Version:
         raise TypeError("appending could repeat a key; use upsert")

@@ -16,7 +16,7 @@ from lastleg.operators.joins import look_up
 from lastleg.session import shuffle_partitions
 from lastleg.sources.datasets import file_stream
 from lastleg.sources.folders import Location, OwnFolder
-from lastleg.sources.scratch import scratch_folder, write_parquet
+from lastleg.sources.scratch import scratch_folder, split_into_files, write_parquet
 from lastleg.vocabulary import INGESTED_AT
 
 # A longer file is landed in pieces, so that no task has to write a large share of the feed.
@@ -79,7 +79,8 @@ def replay_loads(rows: DataFrame, cutoffs: Sequence[datetime]) -> Iterator[DataF
     scratch = scratch_folder(spark, "replay")
     replay, feed = Replay(scratch), scratch / "feed"
     cutoffs_passed = sum(((F.col(INGESTED_AT) > instant(cutoff)).cast("int") for cutoff in cutoffs), F.lit(0))
-    write_parquet(rows.withColumn(_LOAD, cutoffs_passed), replay.folder, partition_by=(_LOAD,))
+    with split_into_files(rows, spark.sparkContext.defaultParallelism * (len(cutoffs) + 1)):
+        write_parquet(rows.withColumn(_LOAD, cutoffs_passed), replay.folder, partition_by=(_LOAD,))
     for _ in range(len(cutoffs) + 1):
         replay.deliver(feed)
         yield file_stream(spark, None).schema(rows.schema).parquet(feed.path)

@@ -2,7 +2,7 @@
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from pathlib import Path
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -28,7 +28,7 @@ def shared_folder(spark: SparkSession) -> Location:
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if configured:
         return Location(spark, configured)
-    if context.master.partition("[")[0] != "local":
+    if not context.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
     return Location(spark, f"file:{Path(tempfile.gettempdir()).as_posix()}")
 
@@ -54,6 +54,11 @@ def write_parquet(rows: DataFrame, folder: Location, partition_by: tuple[str, ..
     return written.get["rows"]
 
 
+def split_into_files(rows: DataFrame, files: int) -> AbstractContextManager[None]:
+    """Within the block, writing these rows gives at least so many files, in their order and without a shuffle."""
+    return overridden(rows.sparkSession, {"spark.sql.files.maxRecordsPerFile": str(rows.count() // files + 1)})
+
+
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """Like :func:`materialize`, with the number of rows."""
     folder = scratch_folder(rows.sparkSession, "step") / "rows"

@@ -34,11 +34,10 @@ def stream_dispatch_outcomes(events: DataFrame, folder: Location, wait_hours: in
 
     def update(scans: DataFrame, batch: Batch) -> None:
         with cached(_moments(scans)) as news, matches.rows_for(news, ["shipment_id"]) as matched:
-            if count := news.count():
-                earlier = _stored_moments(matched, outcomes.read())
-                earlier = _near(earlier, news, count, wait) if matches.head().number else earlier.limit(0)
-                matches.upsert(_changed_matches(news, earlier, wait), batch)
-                outcomes.append(news.where(F.col("result").isNotNull()).drop("dispatched"), batch)
+            earlier = _stored_moments(matched, outcomes.read())
+            earlier = _near(earlier, news, wait) if matches.head().number else earlier.limit(0)
+            matches.upsert(_changed_matches(news, earlier, wait), batch)
+            outcomes.append(news.where(F.col("result").isNotNull()).drop("dispatched"), batch)
 
     scans = events.where(has_status(OUT_FOR_DELIVERY) | is_outcome()).select("shipment_id", EVENT_TIME, "status")
     drain(scans, folder / "progress", update)
@@ -63,14 +62,14 @@ def _stored_moments(matched: DataFrame, outcomes: DataFrame) -> DataFrame:
     return dispatches.unionByName(outcomes, allowMissingColumns=True)
 
 
-def _near(moments: DataFrame, news: DataFrame, count: int, wait: int) -> DataFrame:
+def _near(moments: DataFrame, news: DataFrame, wait: int) -> DataFrame:
     """The moments that may lie within the waiting time of something new about their shipment.
 
     Narrowing by time as well spares the history of a placeholder id, which is in every batch.
     """
     period = period_number("time", wait)
     nearby = news.select("shipment_id", F.explode(F.sequence(period - 1, period + 1)).alias("period"))
-    return narrow_to_keys(moments.withColumn("period", period), nearby, 3 * count).drop("period")
+    return narrow_to_keys(moments.withColumn("period", period), nearby).drop("period")
 
 
 def _changed_matches(news: DataFrame, earlier: DataFrame, wait: int) -> DataFrame:

@@ -154,11 +154,14 @@ def test_look_up_matches_null_with_null(spark):
     assert_same_rows(joins.look_up(questions, answers, ["key"]), [("a", 1), ("a", 1), (None, 2), ("b", None)])
 
 
-def test_narrowing_broadcasts_only_up_to_its_limit(spark):
-    table = spark.createDataFrame([("a",), ("a",), (None,), ("b",)], "key string")
-    wanted = spark.createDataFrame([("a",), ("a",), (None,)], "key string")
-    assert_same_rows(joins.narrow_to_keys(table, wanted, 3), [("a",), ("a",), (None,)])
-    assert joins.narrow_to_keys(table, wanted, joins.MAX_BROADCAST_KEYS + 1) is table
+@pytest.mark.parametrize(("address_bits", "most_others"), [(joins.FILTER_ADDRESS_BITS, 5), (8, 400), (1, 9_000)])
+def test_narrowing_keeps_every_match_however_full_its_filter_is(spark, monkeypatch, address_bits, most_others):
+    monkeypatch.setattr(joins, "FILTER_ADDRESS_BITS", address_bits)
+    table = spark.range(10_000).withColumn("key", F.nullif("id", F.lit(0)).cast("string"))
+    wanted = table.where("id < 1000").select("key")
+    kept = sorted(number for number, _ in rows_of(joins.narrow_to_keys(table, wanted.union(wanted))))
+    assert kept[:1_000] == list(range(1_000))
+    assert len(kept) - 1_000 <= most_others
 
 
 def test_clustering_spreads_a_hot_value_and_keeps_every_row(spark):

@@ -80,12 +80,11 @@ def test_the_stored_state_follows_the_same_rule(folder, older_state, deliveries)
     assert_same_rows(state.merge_history().drop("committed_at"), [(2, 5, 1, 1, 3, 6), (3, 5, 0, 0, 5, 6)])
 
 
-@pytest.mark.parametrize("narrowing_ratio", [0, 10**6])
-def test_any_split_into_batches_gives_the_same_state(spark, folder, monkeypatch, narrowing_ratio):
-    monkeypatch.setattr(keyed_tables, "MIN_ROWS_TO_NARROW", 1)
-    monkeypatch.setattr(keyed_tables, "NARROWING_RATIO", narrowing_ratio)
+@pytest.mark.parametrize("rows_to_narrow", [1, keyed_tables.MIN_ROWS_TO_NARROW])
+def test_any_split_into_batches_gives_the_same_state(spark, folder, monkeypatch, rows_to_narrow):
+    monkeypatch.setattr(keyed_tables, "MIN_ROWS_TO_NARROW", rows_to_narrow)
     events = awkward_events()
-    random.Random(narrowing_ratio).shuffle(events)
+    random.Random(rows_to_narrow).shuffle(events)
     state = StateTable(folder)
     for batch in (events[:900], events[900:930], events[800:]):
         state.merge(clean(spark, batch))

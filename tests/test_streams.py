@@ -39,7 +39,6 @@ def after_three_loads(spark, tmp_path_factory):
             list(pool.map(lambda name: until_done(lambda: run(name)), RESUMABLE))
         write_dataset(data, {"shipment_events": events[600:900]})
         patch.setattr(keyed_tables, "MIN_ROWS_TO_NARROW", 1)
-        patch.setattr(keyed_tables, "NARROWING_RATIO", 0)
         return str(data), dict(zip(RESUMABLE, pool.map(run, RESUMABLE), strict=True))
 
 

@@ -31,7 +31,8 @@ def warehouse(folder) -> Warehouse:
 
 
 def test_a_newer_event_updates_a_shipment_and_an_older_one_does_not(inbox, landing, warehouse):
-    for status, hours, expected in [("created", 0, "CREATED"), ("delivered", 1, "DELIVERED"), ("lost", -5, "DELIVERED")]:
+    steps = [("created", 0, "CREATED"), ("delivered", 1, "DELIVERED"), ("in_transit", -5, "DELIVERED")]
+    for status, hours, expected in steps:
         land(inbox, event("s1", status, hours))
         warehouse.catch_up(landing)
         assert rows_of(warehouse.state.read().select("shipment_id", "status")) == [("s1", expected)]
