@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lastleg.functions.statuses import normalize_status
-from lastleg.functions.times import is_valid_time, parse_time, read_as_utc
+from lastleg.functions.times import is_valid_time, parse_time
 from lastleg.vocabulary import EVENT_FIELDS, EVENT_TIME, INGESTED_AT, PROMISED_TIME, SOURCE_FILE
 
 _TIME_TEXTS = ("event_timestamp", "estimated_delivery_ts")
@@ -26,7 +26,7 @@ EVENT_KEY = (EVENT_TIME, "event_id")
 
 def is_usable() -> Column:
     """Whether a raw event has what cannot be recovered: both ids and a valid event time."""
-    return F.col("shipment_id").isNotNull() & F.col("event_id").isNotNull() & is_valid_time(F.col("event_timestamp"))
+    return _has_ids() & is_valid_time(F.col("event_timestamp"))
 
 
 def clean_events(raw: DataFrame) -> DataFrame:
@@ -35,15 +35,15 @@ def clean_events(raw: DataFrame) -> DataFrame:
     All other columns pass through as they are. Repeated and late events stay.
     """
     zone = raw.sparkSession.conf.get("spark.sql.session.timeZone")
+    # A generator, unlike a plain column, is not computed again for the filter on it, and lets the
+    # caller's cheaper filters, such as on the status, run first.
+    event_time = F.explode(F.array(parse_time(F.col("event_timestamp"), zone)))
     return (
-        raw.where(is_usable())
-        .withColumns(
-            {
-                "status": normalize_status(F.col("status")),
-                EVENT_TIME: read_as_utc(F.col("event_timestamp"), zone),
-                PROMISED_TIME: parse_time(F.col("estimated_delivery_ts"), zone),
-            }
-        )
+        raw.where(_has_ids())
+        .withColumn(EVENT_TIME, event_time)
+        .where(F.col(EVENT_TIME).isNotNull())
+        .withColumn(PROMISED_TIME, parse_time(F.col("estimated_delivery_ts"), zone))
+        .withColumn("status", normalize_status(F.col("status")))
         .drop(*_TIME_TEXTS)
     )
 
@@ -78,3 +78,7 @@ def dedup_events(events: DataFrame) -> DataFrame:
         .select(*EVENT_KEY, "_first.*", "copy_count")
         .select(*standard, *added, "copy_count")
     )
+
+
+def _has_ids() -> Column:
+    return F.col("shipment_id").isNotNull() & F.col("event_id").isNotNull()

@@ -12,18 +12,15 @@ def field_kinds(lines: DataFrame, *by: str) -> DataFrame:
     Lines of the same shape are counted before their fields are unnested. Of a name that a line
     repeats, the last value counts.
     """
-    names, kinds = F.map_keys("members"), F.transform(F.map_values("members"), value_kind)
-    shapes = (
-        lines.select(*by, object_members(F.col("line_text")).alias("members"))
-        .groupBy(*by, names.alias("names"), kinds.alias("kinds"))
-        .agg(F.count("*").alias("line_count"))
-    )
-    later_names = F.slice("names", F.col("position") + 2, F.size("names"))
-    # The outer form keeps Spark from adding a filter on the names, which would parse each line again.
+    # Any second mention of the members would parse each line again, as would the filter that a plain explode adds.
+    kinds = F.transform_values(object_members(F.col("line_text")), lambda _, value: value_kind(value))
+    shapes = lines.groupBy(*by, F.map_entries(kinds).alias("shape")).agg(F.count("*").alias("line_count"))
+    later_names = F.slice("shape.key", F.col("position") + 2, F.size("shape"))
     return (
-        shapes.select("*", F.posexplode_outer("names").alias("position", "field_name"))
-        .where(~F.array_contains(later_names, F.col("field_name")))
-        .select(*by, "field_name", F.get("kinds", "position").alias("value_kind"), "line_count")
+        shapes.select("*", F.posexplode_outer("shape").alias("position", "field"))
+        .where(~F.array_contains(later_names, F.col("field.key")))
+        .select(*by, "field.*", "line_count")
+        .toDF(*by, "field_name", "value_kind", "line_count")
     )
 
 
@@ -42,12 +39,16 @@ def schema_drift(lines: DataFrame) -> DataFrame:
     )
 
 
+def weight_fits(members: Column) -> Column:
+    """Whether the weight among a line's members is a number, null or missing."""
+    return value_kind(last_value(members, "weight_kg")).isin("null", "integer", "number")
+
+
 def malformed_lines(lines: DataFrame) -> DataFrame:
     """The lines that cannot be read in full, with their ``problem``: NOT_AN_OBJECT or BAD_WEIGHT."""
 
     def problem(members: Column) -> Column:
-        weight_fits = value_kind(last_value(members, "weight_kg")).isin("null", "integer", "number")
-        return F.when(members.isNull(), "NOT_AN_OBJECT").when(~weight_fits, "BAD_WEIGHT")
+        return F.when(members.isNull(), "NOT_AN_OBJECT").when(~weight_fits(members), "BAD_WEIGHT")
 
     # A filter on a plain column would parse the line again for every mention of its members.
     problems = F.array_compact(F.transform(F.array(object_members(F.col("line_text"))), problem))

@@ -39,14 +39,10 @@ def is_valid_time(text: Column) -> Column:
     return text.try_cast("timestamp_ntz").isNotNull() & text.rlike(TIME_PATTERN)
 
 
-def read_as_utc(text: Column, session_zone: str | None = None) -> Column:
-    """The timestamp of a text that has passed :func:`is_valid_time`. A session known to be UTC is faster."""
-    return (text if session_zone in ("UTC", "Etc/UTC") else F.concat(text, F.lit("Z"))).try_cast("timestamp")
-
-
 def parse_time(text: Column, session_zone: str | None = None) -> Column:
-    """The timestamp of a valid time text, and null for anything else."""
-    return F.when(text.rlike(TIME_PATTERN), read_as_utc(text, session_zone))
+    """The timestamp of a valid time text, and null for anything else. A session known to be UTC is faster."""
+    in_utc = text if session_zone in ("UTC", "Etc/UTC") else F.concat(text, F.lit("Z"))
+    return F.when(text.rlike(TIME_PATTERN), in_utc.try_cast("timestamp"))
 
 
 def floor_divide(number: Column, divisor: int) -> Column:

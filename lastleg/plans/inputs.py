@@ -3,25 +3,38 @@
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructField, StructType
 
 from lastleg.analytics.cleaning import clean_events
 from lastleg.analytics.state import latest_per_shipment
 from lastleg.functions.precedence import LAST_VALUE
 from lastleg.sources.datasets import read_input, stream_input
+from lastleg.vocabulary import BRONZE_SCHEMA, STATE_SCHEMA
 
 # Jobs default to fixed moments so that their results can be reproduced. Each is a parameter.
 REPORT_CLOCK = datetime(2024, 1, 30, 12, tzinfo=UTC)
 CUTOFF = datetime(2024, 1, 15, 9, tzinfo=UTC)
 TRAINING_END = datetime(2024, 1, 22, tzinfo=UTC)
 
+# Stating the columns spares reading every file's footer, and a column that older files lack is null.
+_EVENTS = StructType([*BRONZE_SCHEMA, StructField("region", StringType())])
+_LINES = "batch_id bigint, line_no bigint, landed_at timestamp, line_text string"
+_BOOKINGS = "booking_id bigint, shipment_id string, service_level string, destination_city string, created_at timestamp"
+_DISPUTES = "dispute_id bigint, shipment_id string, disputed_at timestamp"
+
 
 def raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bronze table: every ingested line, not yet cleaned."""
+    """The standard columns of the bronze table: every ingested line, not yet cleaned."""
+    return read_input(spark, data_dir, "shipment_events", _EVENTS)
+
+
+def whole_raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bronze table with the columns that carriers have added, for jobs that pass whole rows on."""
     return read_input(spark, data_dir, "shipment_events")
 
 
-def raw_event_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bronze table as a stream."""
+def whole_raw_event_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same as a stream."""
     return stream_input(spark, data_dir, "shipment_events")
 
 
@@ -32,7 +45,7 @@ def events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean events as a stream."""
-    return clean_events(raw_event_stream(spark, data_dir))
+    return clean_events(stream_input(spark, data_dir, "shipment_events", _EVENTS))
 
 
 def current_state(spark: SparkSession, data_dir: str, through: str = LAST_VALUE) -> DataFrame:
@@ -42,19 +55,19 @@ def current_state(spark: SparkSession, data_dir: str, through: str = LAST_VALUE)
 
 def stored_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """A state table left by an earlier load, from which merges start."""
-    return read_input(spark, data_dir, "stored_state")
+    return read_input(spark, data_dir, "stored_state", STATE_SCHEMA)
 
 
 def landed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An archive of landed files: batch_id, line_no, landed_at and line_text."""
-    return read_input(spark, data_dir, "landing_lines")
+    """An archive of landed files, with one row per line. Each batch_id is a file."""
+    return read_input(spark, data_dir, "landing_lines", _LINES)
 
 
 def bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shipments as they were created, before any scan."""
-    return read_input(spark, data_dir, "shipment_bookings")
+    return read_input(spark, data_dir, "shipment_bookings", _BOOKINGS)
 
 
 def disputes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests to look up a shipment at a past time."""
-    return read_input(spark, data_dir, "shipment_disputes")
+    return read_input(spark, data_dir, "shipment_disputes", _DISPUTES)

@@ -12,9 +12,11 @@ from lastleg.sources.tables import Part, Table, Version
 
 TARGET_FILE_BYTES = 128 * 2**20
 
-# Skipping needs files to skip. So a small clustered table still gets this many, down to a least size.
-MIN_CLUSTERED_FILES = 16
-MIN_FILE_BYTES = 64 * 2**10
+# A small table still gets this many files, down to a least size, so that several tasks can work on it.
+# That size is lower for a clustered table, since skipping needs files to skip.
+MIN_FILES = 16
+MIN_FILE_BYTES = 16 * 2**20
+MIN_CLUSTERED_FILE_BYTES = 64 * 2**10
 
 
 def file_statistics(table: Table, columns: Sequence[str] = (), version: int | None = None) -> DataFrame:
@@ -72,6 +74,5 @@ def compact(
 
 
 def _default_file_bytes(table_bytes: int, cluster_by: Sequence[str]) -> int:
-    if not cluster_by:
-        return TARGET_FILE_BYTES
-    return min(TARGET_FILE_BYTES, max(MIN_FILE_BYTES, math.ceil(table_bytes / MIN_CLUSTERED_FILES)))
+    least = MIN_CLUSTERED_FILE_BYTES if cluster_by else MIN_FILE_BYTES
+    return min(TARGET_FILE_BYTES, max(least, math.ceil(table_bytes / MIN_FILES)))

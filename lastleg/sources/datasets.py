@@ -4,6 +4,7 @@ from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from lastleg.session import overridden
 from lastleg.sources.folders import Location
@@ -12,18 +13,21 @@ from lastleg.sources.folders import Location
 BATCH_BYTES = 256 * 2**30
 
 
-def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table with all the columns it has."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+def read_input(spark: SparkSession, data_dir: str, name: str, schema: StructType | str | None = None) -> DataFrame:
+    """An input table with the given columns, or else with all that any of its files has."""
+    reader = spark.read.schema(schema) if schema else spark.read.option("mergeSchema", True)
+    # All times are UTC, also in files that do not say so.
+    with overridden(spark, {"spark.sql.parquet.inferTimestampNTZ.enabled": "false"}):
+        return reader.parquet(f"{data_dir}/{name}.parquet")
 
 
-def stream_input(spark: SparkSession, data_dir: str, name: str, batch_bytes: int | None = BATCH_BYTES) -> DataFrame:
-    """An input table as a stream, read in place. Files added to it arrive in later batches."""
+def stream_input(spark: SparkSession, data_dir: str, name: str, schema: StructType | str | None = None) -> DataFrame:
+    """Like :func:`read_input`, as a stream that is read in place. Files added later arrive in later batches."""
     table = Location(spark, f"{data_dir}/{name}.parquet")
-    reader = file_stream(spark, batch_bytes).option("recursiveFileLookup", False)
+    reader = file_stream(spark, BATCH_BYTES).option("recursiveFileLookup", False)
     # The stream source takes folders and patterns only, so a single file is named by a pattern.
     path = f"{data_dir}/{{{name}}}.parquet" if table.is_file() else table.path
-    return reader.schema(spark.read.option("mergeSchema", True).parquet(table.path).schema).parquet(path)
+    return reader.schema(schema or read_input(spark, data_dir, name).schema).parquet(path)
 
 
 def file_stream(spark: SparkSession, batch_bytes: int | None) -> DataStreamReader:
@@ -33,10 +37,15 @@ def file_stream(spark: SparkSession, batch_bytes: int | None) -> DataStreamReade
     return reader.option("maxBytesPerTrigger", batch_bytes) if batch_bytes else reader
 
 
-def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
-    """Within the block, Spark lists many files with one task per core rather than one per file."""
-    tasks = str(spark.sparkContext.defaultParallelism)
-    return overridden(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks})
+def many_text_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """Settings for reading a folder of many small text files, for the length of a block."""
+    settings = {
+        # List with one task per core, and not with one per file.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
+        # Opening a file costs little next to parsing it, so balance the tasks by bytes and not by files.
+        "spark.sql.files.openCostInBytes": "128KB",
+    }
+    return overridden(spark, settings)
 
 
 def on_all_cores(rows: DataFrame) -> DataFrame:

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, FloatType, LongType, StringType, StructField, StructType
 
-from lastleg.analytics.landed_lines import field_kinds
-from lastleg.functions.json_lines import STRICT_JSON, has_no_remainder
+from lastleg.analytics.landed_lines import field_kinds, weight_fits
+from lastleg.functions.json_lines import STRICT_JSON, has_no_remainder, object_members
 from lastleg.sources.folders import Journal, Location
 from lastleg.vocabulary import EVENT_FIELDS, EVENT_TIME, PROMISED_TIME, RESCUED_LINE
 
@@ -105,12 +105,20 @@ def parse_lines(lines: DataFrame, fields: Mapping[str, str]) -> DataFrame:
     as_stored = StructType(list(map(StructField, names, types)))
 
     line = F.col("line_text")
-    event = F.from_json(line, as_sent, {**STRICT_JSON, "columnNameOfCorruptRecord": unused_name}).cast(as_stored)
-    rescued = F.when(F.col("_event").isNull(), line).otherwise(F.col("_event")[RESCUED_LINE])
+    parsed = F.from_json(line, as_sent, {**STRICT_JSON, "columnNameOfCorruptRecord": unused_name}).cast(as_stored)
+    event = F.col("_event")
+    is_flawed = event.isNull() | event[RESCUED_LINE].isNotNull()
+
+    # Spark keeps what it could read of a flawed line, even past a syntax error. Only such lines get a second look.
+    members, salvaged = object_members(line), event
+    if "weight_kg" in fields:
+        salvaged = event.withField("weight_kg", F.when(weight_fits(members), event["weight_kg"]))
+    checked = F.when(~is_flawed, event).when(members.isNotNull(), salvaged)
     return (
-        lines.select(F.when(has_no_remainder(line), event).alias("_event"), "*")
+        lines.select(F.when(has_no_remainder(line), parsed).alias("_event"), "*")
+        .withColumn("_event", checked)
         .select("_event.*", "*")
-        .withColumn(RESCUED_LINE, rescued)
+        .withColumn(RESCUED_LINE, F.when(is_flawed, line))
         .drop("_event", "line_text")
     )
 

@@ -5,11 +5,15 @@ from pyspark.sql import functions as F
 
 from lastleg.analytics.cleaning import EVENT_KEY, clean_events
 from lastleg.analytics.lateness import LATENESS_MINUTES
+from lastleg.functions.times import plus_hours
 from lastleg.sources.folders import Location
 from lastleg.sources.tables import Batch, Table
 from lastleg.streaming.runner import consume, drain
 from lastleg.vocabulary import EVENT_TIME, PROCESSED_AT
 
+# A watermark starts at 1970. Times are moved past that, so that no event of the first batch is late.
+_HEAD_START_HOURS = 2000 * 366 * 24
+
 _BOUNDED_STATE_SETTINGS = {
     # The state holds a batch's worth of events, which need not fit on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
@@ -43,6 +47,7 @@ def stream_first_copies(
     copies = (
         _stamped_clean_events(raw)
         .select(*EVENT_KEY, PROCESSED_AT, F.struct("*").alias("event"))
+        .withColumn(EVENT_TIME, plus_hours(EVENT_TIME, _HEAD_START_HOURS))
         .withWatermark(EVENT_TIME, f"{limit_minutes} minutes")
         .groupBy(*EVENT_KEY)
         .agg(F.first("event").alias("event"), (F.min(PROCESSED_AT) == F.max(PROCESSED_AT)).alias("is_new"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lastleg.functions.json_lines import is_blank
 from lastleg.functions.times import instant
-from lastleg.sources.datasets import BATCH_BYTES, batched_listing, file_stream
+from lastleg.sources.datasets import BATCH_BYTES, file_stream, many_text_files
 from lastleg.sources.event_schema import SchemaStore, parse_lines
 from lastleg.sources.folders import Location
 from lastleg.sources.tables import Batch, Table
@@ -35,7 +35,7 @@ def ingest_files(
         bronze.append(events.withColumn(INGESTED_AT, instant(started_at)), batch)
 
     landing.make_folder()
-    with batched_listing(landing.spark):
+    with many_text_files(landing.spark):
         lines = (
             file_stream(landing.spark, batch_bytes)
             .text(landing.path, lineSep="\n")

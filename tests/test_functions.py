@@ -4,6 +4,7 @@ import json
 import random
 from datetime import datetime, timedelta
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,6 +12,7 @@ from lastleg.analytics.landed_lines import field_kinds, malformed_lines
 from lastleg.functions.statuses import normalize_status
 from lastleg.functions.times import is_valid_time, parse_time, week_start
 from lastleg.session import overridden
+from lastleg.sources.event_schema import TYPE_HINTS, parse_lines
 from tests.comparison import assert_same_rows, rows_of
 from tests.samples import time_text
 
@@ -78,6 +80,7 @@ def odd_lines() -> list[str]:
     """Lines made up for the test, and copies that are cut or corrupted on purpose at random places."""
     sound = [
         '{"event_id": "e1", "weight_kg": 2.5, "note": null}',
+        '{"weight_kg": 12, "event_id": 7001, "status": "created"}',
         '{"weight_kg":"2.5","sealed":true,"count":-12}',
         '{"weight_kg": 1, "weight_kg": "heavy", "a": 1, "a": [2]}',
         '{"key:": 1, "text": "ends in:", "quote": "a\\": \\"b", "brace": "}"}',
@@ -86,9 +89,9 @@ def odd_lines() -> list[str]:
     ]
     draw = random.Random(4)
     damaged = []
-    for line in sound * 150:
+    for line in sound * 400:
         place = draw.randrange(len(line) + 1)
-        insert = draw.choice(["", "}", "{", "]", ",", '"', "'", ":", " ", "1", "{}", "\\"])
+        insert = draw.choice(["", "}", "{", "]", ",", '"', "'", ":", " ", "1", "{}", "\\", "\t", "\\q}", "\t}"])
         damaged.append(line[:place] + insert + draw.choice(["", line[place:], line[place + 1 :]]))
     return [*sound, *damaged, "{}", "{}{}", "{},{}", "[{}]", "1}", '"}', "null", "{'a': 1}", '{"a": NaN}', " \t"]
 
@@ -114,6 +117,18 @@ def test_malformed_lines_are_those_that_python_cannot_read(spark, odd_lines):
     assert_same_rows(malformed_lines(lines), [(line, problem(line)) for line in odd_lines if problem(line)])
 
 
+def test_lines_are_ingested_as_python_reads_them(spark, odd_lines):
+    def row(line: str) -> tuple:
+        members = _as_object(line) or {}
+        event_id, weight = members.get("event_id"), members.get("weight_kg")
+        has_weight = _kind(weight) in ("integer", "number")
+        return line, None if event_id is None else str(event_id), float(np.float32(weight)) if has_weight else None
+
+    lines = spark.createDataFrame([(line, line) for line in odd_lines], "line string, line_text string")
+    parsed = parse_lines(lines, {**TYPE_HINTS, "status": "string", "note": "string"})
+    assert_same_rows(parsed.select("line", "event_id", "weight_kg"), map(row, odd_lines))
+
+
 def _as_object(line: str) -> dict | None:
     try:
         value = json.loads(line, parse_constant=int)

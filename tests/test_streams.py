@@ -4,15 +4,17 @@ import random
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import functions as F
 
 from lastleg.plans import all_jobs, inputs
 from lastleg.plans.sql import equivalent_sql
 from lastleg.sources import keyed_tables
+from lastleg.sources.folders import Location
 from lastleg.sources.tables import Table
 from lastleg.streaming.clean import stream_first_copies
-from tests.comparison import assert_matches_sql, assert_same_rows, rows_of
+from tests.comparison import assert_matches_sql, assert_same_rows, rows_of, run_sql
 from tests.failures import failing_commits, until_done
-from tests.samples import at, awkward_tables, event, time_text, write_dataset
+from tests.samples import at, awkward_tables, event, raw, time_text, write_dataset
 
 JOBS = all_jobs()
 RESUMABLE = [name for name in JOBS if name.endswith("_stream")]
@@ -89,12 +91,34 @@ def test_bounded_cleaning_drops_copies_and_latecomers_and_forgets_old_events(spa
     def load(**hours: float) -> None:
         events = [event(event_id=name, hours=hour) for name, hour in hours.items()]
         data_dir = write_dataset(tmp_path / "data", {"shipment_events": events * 2})
-        until_done(lambda: stream_first_copies(inputs.raw_event_stream(spark, data_dir), table, progress))
+        until_done(lambda: stream_first_copies(inputs.whole_raw_event_stream(spark, data_dir), table, progress))
 
-    load(old=1, recent=9.75, newest=10)
+    load(old=-500_000, recent=9.75, newest=10)
     with failing_commits():
-        load(old=1, recent=9.75, too_late=9.25, just_in_time=9.6)
+        load(old=-500_000, recent=9.75, too_late=9.25, just_in_time=9.6)
     ids = ["old", "recent", "newest", "just_in_time"]
     assert_same_rows(table.read().select("event_id"), [(name,) for name in ids])
     remembered = spark.read.format("statestore").load(progress.path)
     assert_same_rows(remembered.select("key.event_id"), [(name,) for name in ids if name != "old"])
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "awkward"])
+def test_bounded_cleaning_keeps_one_copy_of_every_timely_event(spark, datasets, dataset):
+    copies = f"""
+        SELECT event_id, event_timestamp_parsed, shipment_id, carrier_id, status, behind >= 30 * 60e6 AS is_late
+        FROM ({equivalent_sql("events_behind")})"""
+    sent = rows_of(run_sql(copies, datasets[dataset]))
+    kept = rows_of(JOBS["clean_stream_bounded"](spark, datasets[dataset]))
+    events = {row[:2] for row in kept}
+    assert len(events) == len(kept)
+    assert events >= {row[:2] for row in sent if not row[-1]}
+    assert set(kept) <= {row[:-1] for row in sent}
+
+
+def test_the_clean_stream_passes_on_a_column_that_appears_later(spark, feed, tmp_path):
+    feed("clean_events_stream", event("old"))
+    widened = raw(spark, [event("new")]).withColumn("depot", F.lit(4))
+    widened.write.mode("append").parquet(str(tmp_path / "data/shipment_events.parquet"))
+    feed("clean_events_stream")
+    written = Table(Location(spark, tmp_path / "output/clean_events/table")).read()
+    assert_same_rows(written.select("shipment_id", "depot"), [("old", None), ("new", 4)])
