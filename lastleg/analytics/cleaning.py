@@ -7,13 +7,11 @@ from pyspark.sql import functions as F
 
 from lastleg.functions.statuses import normalize_status
 from lastleg.functions.times import is_valid_time, parse_time
-from lastleg.vocabulary import EVENT_FIELDS, EVENT_TIME, INGESTED_AT, PROMISED_TIME, SOURCE_FILE
-
-_TIME_TEXTS = ("event_timestamp", "estimated_delivery_ts")
+from lastleg.vocabulary import EVENT_FIELDS, EVENT_TIME, INGESTED_AT, PROMISED_TIME, SOURCE_FILE, TIME_TEXTS
 
 # The standard columns of a clean event. Fields that carriers add later come on top of these.
 CLEAN_COLUMNS = (
-    *(name for name in EVENT_FIELDS if name not in _TIME_TEXTS),
+    *(name for name in EVENT_FIELDS if name not in TIME_TEXTS),
     SOURCE_FILE,
     INGESTED_AT,
     EVENT_TIME,
@@ -24,6 +22,11 @@ CLEAN_COLUMNS = (
 EVENT_KEY = (EVENT_TIME, "event_id")
 
 
+def with_region(events: DataFrame) -> DataFrame:
+    """The events with a ``region``, which is null throughout if no file has brought that field yet."""
+    return events if "region" in events.columns else events.withColumn("region", F.lit(None).cast("string"))
+
+
 def is_usable() -> Column:
     """Whether a raw event has what cannot be recovered: both ids and a valid event time."""
     return _has_ids() & is_valid_time(F.col("event_timestamp"))
@@ -44,7 +47,7 @@ def clean_events(raw: DataFrame) -> DataFrame:
         .where(F.col(EVENT_TIME).isNotNull())
         .withColumn(PROMISED_TIME, parse_time(F.col("estimated_delivery_ts"), zone))
         .withColumn("status", normalize_status(F.col("status")))
-        .drop(*_TIME_TEXTS)
+        .drop(*TIME_TEXTS)
     )
 
 
@@ -69,14 +72,14 @@ def dedup_events(events: DataFrame) -> DataFrame:
 
     Copies are combined before the shuffle, so an event that was sent endlessly costs no more than others.
     """
-    standard = [name for name in CLEAN_COLUMNS if name in events.columns]
     added = [f"`{name.replace('`', '``')}`" for name in events.columns if name not in CLEAN_COLUMNS]
-    values = [name for name in standard if name not in EVENT_KEY]
+    values = [name for name in CLEAN_COLUMNS if name not in EVENT_KEY]
     return (
-        events.groupBy(*EVENT_KEY)
+        with_region(events)
+        .groupBy(*EVENT_KEY)
         .agg(first_copy([*values, *added]).alias("_first"), F.count("*").alias("copy_count"))
         .select(*EVENT_KEY, "_first.*", "copy_count")
-        .select(*standard, *added, "copy_count")
+        .select(*CLEAN_COLUMNS, *added, "copy_count")
     )
 
 

@@ -1,4 +1,4 @@
-"""The command line: operate a warehouse, or run a job over a dataset folder."""
+"""The command line: operate a warehouse, or run a job."""
 
 import argparse
 import inspect
@@ -33,6 +33,7 @@ def watch(options: Options) -> None:
 
     def current_state() -> DataFrame:
         warehouse.catch_up(Location(warehouse.folder.spark, options.landing))
+        warehouse.compact_when_due()
         return warehouse.state.read()
 
     SlaAlerts(warehouse.folder / "gold/sla_alerts").watch(current_state, options.every).awaitTermination()
@@ -85,7 +86,7 @@ def jobs(_: Options) -> None:
 
 
 def job(options: Options) -> DataFrame:
-    """Run a job over the Parquet tables of a dataset folder."""
+    """Run a job over a warehouse, or over a folder of Parquet tables."""
     function = all_jobs()[options.name]
     types = _parameters(function)
     values = {}

@@ -23,7 +23,7 @@ def clean_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_events_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the bronze rows that are new into the clean table, and return that table."""
     folder = output_folder(spark, output_dir) / "clean_events"
-    raw = inputs.whole_raw_event_stream(spark, data_dir)
+    raw = inputs.raw_event_stream(spark, data_dir, whole=True)
     table = Table(folder / "table", cleaning.clean_events(raw).schema)
     stream_clean_events(raw, table, folder / "progress")
     return table.read().select(*CLEAN_COLUMNS)
@@ -32,7 +32,7 @@ def clean_events_stream(spark: SparkSession, data_dir: str, output_dir: str | No
 def clean_stream_bounded(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
     """Drop redeliveries with bounded state from the events in arrival order, with a restart at the cutoff."""
     folder = scratch_folder(spark, "first-copies")
-    raw = inputs.whole_raw_events(spark, data_dir)
+    raw = inputs.raw_events(spark, data_dir, whole=True)
     table = Table(folder / "table", cleaning.clean_events(raw).schema)
     for stream in replay_loads(raw, [cutoff]):
         stream_first_copies(stream, table, folder / "progress")
@@ -42,7 +42,7 @@ def clean_stream_bounded(spark: SparkSession, data_dir: str, cutoff: datetime =
 def rejected_events(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Quarantine the whole bronze rows that cleaning drops, and list them with their reasons."""
     quarantine = Table(output_folder(spark, output_dir) / "rejected_events")
-    quarantine.replace(cleaning.rejected_events(inputs.whole_raw_events(spark, data_dir)))
+    quarantine.replace(cleaning.rejected_events(inputs.raw_events(spark, data_dir, whole=True)))
     return quarantine.read().select(
         "event_id", "shipment_id", "carrier_id", "status", "event_timestamp", SOURCE_FILE, INGESTED_AT, "reason"
     )
@@ -51,5 +51,5 @@ def rejected_events(spark: SparkSession, data_dir: str, output_dir: str | None =
 def dedup_events(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the clean history without redeliveries, keeping each event's first arrival."""
     table = Table(output_folder(spark, output_dir) / "distinct_events")
-    table.replace(cleaning.dedup_events(cleaning.clean_events(inputs.whole_raw_events(spark, data_dir))))
+    table.replace(cleaning.dedup_events(cleaning.clean_events(inputs.raw_events(spark, data_dir, whole=True))))
     return table.read().select(*CLEAN_COLUMNS, "copy_count")

@@ -2,10 +2,11 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lastleg.analytics import landed_lines
+from lastleg.analytics.cleaning import with_region
 from lastleg.functions.times import instant
 from lastleg.plans import inputs
 from lastleg.plans.inputs import CUTOFF, REPORT_CLOCK
@@ -23,9 +24,8 @@ def ingest_events(spark: SparkSession, data_dir: str) -> DataFrame:
     sandbox = Sandbox(spark)
     replay_files(inputs.landed_lines(spark, data_dir)).deliver(sandbox.landing)
     sandbox.warehouse.ingest(sandbox.landing)
-    bronze = sandbox.warehouse.bronze.read()
-    fields = (_field(bronze, name) for name in EVENT_FIELDS)
-    return bronze.select(*fields, landed_batch_id(SOURCE_FILE).alias("batch_id"))
+    bronze = with_region(sandbox.warehouse.bronze.read())
+    return bronze.select(*EVENT_FIELDS, landed_batch_id(SOURCE_FILE).alias("batch_id"))
 
 
 def ingest_restart(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
@@ -53,8 +53,7 @@ def ingest_schema_evolution(spark: SparkSession, data_dir: str, cutoff: datetime
         sandbox.warehouse.clean_new_events()
 
     def regions(layer: str) -> DataFrame:
-        rows = sandbox.warehouse.tables[layer].read()
-        return rows.select(F.lit(layer).alias("layer"), _field(rows, "region"))
+        return with_region(sandbox.warehouse.tables[layer].read()).select(F.lit(layer).alias("layer"), "region")
 
     return regions("bronze").union(regions("clean")).groupBy("layer", "region").agg(F.count("*").alias("row_count"))
 
@@ -84,8 +83,3 @@ def malformed_lines(spark: SparkSession, data_dir: str, output_dir: str | None =
     quarantine = Table(output_folder(spark, output_dir) / "malformed_lines")
     quarantine.replace(landed_lines.malformed_lines(on_all_cores(inputs.landed_lines(spark, data_dir))))
     return quarantine.read().select("batch_id", "line_no", "problem", "line_text")
-
-
-def _field(rows: DataFrame, name: str) -> Column:
-    """A text field, which is null throughout if no file has brought it yet."""
-    return F.col(name) if name in rows.columns else F.lit(None).cast("string").alias(name)

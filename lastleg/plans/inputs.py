@@ -1,15 +1,21 @@
-"""The tables that jobs read from a dataset folder, and the moments they report on by default."""
+"""The tables that jobs read from their data folder, and the moments they report on by default.
+
+The folder is either a dataset of plain Parquet tables or a warehouse. From a dataset, clean events
+and the current state are derived on the fly. A warehouse has them stored, so they are only read.
+"""
 
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
-from lastleg.analytics.cleaning import clean_events
+from lastleg.analytics.cleaning import clean_events, with_region
 from lastleg.analytics.state import latest_per_shipment
-from lastleg.functions.precedence import LAST_VALUE
-from lastleg.sources.datasets import read_input, stream_input
+from lastleg.functions.precedence import LAST_VALUE, state_values
+from lastleg.sources.datasets import BATCH_BYTES, read_input, stream_input
+from lastleg.sources.folders import Location
 from lastleg.vocabulary import BRONZE_SCHEMA, STATE_SCHEMA
+from lastleg.warehouse import Warehouse
 
 # Jobs default to fixed moments so that their results can be reproduced. Each is a parameter.
 REPORT_CLOCK = datetime(2024, 1, 30, 12, tzinfo=UTC)
@@ -23,38 +29,45 @@ _BOOKINGS = "booking_id bigint, shipment_id string, service_level string, destin
 _DISPUTES = "dispute_id bigint, shipment_id string, disputed_at timestamp"
 
 
-def raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The standard columns of the bronze table: every ingested line, not yet cleaned."""
-    return read_input(spark, data_dir, "shipment_events", _EVENTS)
-
-
-def whole_raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bronze table with the columns that carriers have added, for jobs that pass whole rows on."""
-    return read_input(spark, data_dir, "shipment_events")
+def raw_events(spark: SparkSession, data_dir: str, whole: bool = False) -> DataFrame:
+    """The bronze table: every ingested line, not yet cleaned. ``whole`` rows have the fields added later too."""
+    if warehouse := _warehouse(spark, data_dir):
+        return with_region(warehouse.bronze.read())
+    return with_region(read_input(spark, data_dir, "shipment_events", None if whole else _EVENTS))
 
 
-def whole_raw_event_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same as a stream."""
-    return stream_input(spark, data_dir, "shipment_events")
+def raw_event_stream(spark: SparkSession, data_dir: str, whole: bool = False) -> DataFrame:
+    """The bronze table as a stream."""
+    if warehouse := _warehouse(spark, data_dir):
+        return with_region(warehouse.bronze.read_stream(BATCH_BYTES))
+    return with_region(stream_input(spark, data_dir, "shipment_events", None if whole else _EVENTS))
 
 
 def events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean events."""
+    if warehouse := _warehouse(spark, data_dir):
+        return with_region(warehouse.clean.read())
     return clean_events(raw_events(spark, data_dir))
 
 
 def event_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean events as a stream."""
-    return clean_events(stream_input(spark, data_dir, "shipment_events", _EVENTS))
+    if warehouse := _warehouse(spark, data_dir):
+        return with_region(warehouse.clean.read_stream(BATCH_BYTES))
+    return clean_events(raw_event_stream(spark, data_dir))
 
 
 def current_state(spark: SparkSession, data_dir: str, through: str = LAST_VALUE) -> DataFrame:
-    """The state that the whole event history leads to, with its columns up to ``through``."""
+    """Each shipment's latest event, with the state's columns up to ``through``."""
+    if warehouse := _warehouse(spark, data_dir):
+        return warehouse.state.read().select("shipment_id", *state_values(through))
     return latest_per_shipment(events(spark, data_dir), through)
 
 
 def stored_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """A state table left by an earlier load, from which merges start."""
+    if warehouse := _warehouse(spark, data_dir):
+        return warehouse.state.read()
     return read_input(spark, data_dir, "stored_state", STATE_SCHEMA)
 
 
@@ -71,3 +84,8 @@ def bookings(spark: SparkSession, data_dir: str) -> DataFrame:
 def disputes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests to look up a shipment at a past time."""
     return read_input(spark, data_dir, "shipment_disputes", _DISPUTES)
+
+
+def _warehouse(spark: SparkSession, data_dir: str) -> Warehouse | None:
+    folder = Location(spark, data_dir)
+    return Warehouse(folder) if Warehouse.exists(folder) else None

@@ -15,12 +15,12 @@ from lastleg.vocabulary import LAST_UPDATED
 
 def latest_per_shipment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute each shipment's current state from the whole history in one batch."""
-    return inputs.current_state(spark, data_dir)
+    return state.latest_per_shipment(inputs.events(spark, data_dir))
 
 
 def merge_latest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert all events into the stored state, write the result, and say what happened to each shipment."""
-    target, source = inputs.stored_state(spark, data_dir), inputs.current_state(spark, data_dir)
+    target, source = inputs.stored_state(spark, data_dir), latest_per_shipment(spark, data_dir)
     merged = materialize(state.merge_latest(target, source))
     StateTable(output_folder(spark, output_dir) / "merged_state").replace(merged.drop("merge_action"))
     return merged.drop(LAST_UPDATED)
@@ -38,7 +38,7 @@ def current_state_stream(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def stored_state_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the shipments on which the stored state and the history disagree, and whether a merge mends each."""
-    return state.disagreements(inputs.stored_state(spark, data_dir), inputs.current_state(spark, data_dir))
+    return state.disagreements(inputs.stored_state(spark, data_dir), latest_per_shipment(spark, data_dir))
 
 
 def state_as_of(spark: SparkSession, data_dir: str, moment: datetime = CUTOFF) -> DataFrame:

@@ -16,8 +16,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _PARQUET_SETTINGS = {
     # Spark's default encoding of timestamps has no statistics, so time filters could skip no file.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # A task that fills only a few partition folders then need not sort its rows first.
-    "spark.sql.maxConcurrentOutputFileWriters": "4",
+    # A task that fills only one or two partition folders then need not sort its rows first.
+    "spark.sql.maxConcurrentOutputFileWriters": "3",
 }
 _NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 

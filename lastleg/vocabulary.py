@@ -47,6 +47,15 @@ BRONZE_SCHEMA = StructType(
     ]
 )
 
+# The columns that the clean table starts with. Parsed times take the place of the two time texts.
+TIME_TEXTS = ("event_timestamp", "estimated_delivery_ts")
+CLEAN_SCHEMA = StructType(
+    [
+        *(column for column in BRONZE_SCHEMA if column.name not in TIME_TEXTS),
+        *(StructField(name, TimestampType()) for name in (EVENT_TIME, PROMISED_TIME, PROCESSED_AT)),
+    ]
+)
+
 # The fixed columns of the current-state table.
 STATE_SCHEMA = StructType(
     [

@@ -6,7 +6,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lastleg.analytics.cleaning import clean_events
 from lastleg.gold import MonitorTable, PerformanceTable
 from lastleg.sources.compaction import compact
 from lastleg.sources.datasets import BATCH_BYTES
@@ -17,7 +16,7 @@ from lastleg.sources.tables import Table
 from lastleg.streaming.clean import stream_clean_events
 from lastleg.streaming.ingest import ingest_files
 from lastleg.streaming.state import StateTable, stream_current_state
-from lastleg.vocabulary import BRONZE_SCHEMA, EVENT_TIME
+from lastleg.vocabulary import BRONZE_SCHEMA, CLEAN_SCHEMA, EVENT_TIME
 
 TABLE_NAMES = ("bronze", "clean", "state", "sla_monitor", "carrier_performance")
 
@@ -25,6 +24,11 @@ TABLE_NAMES = ("bronze", "clean", "state", "sla_monitor", "carrier_performance")
 CLEAN_CLUSTERING = ("shipment_id", EVENT_TIME)
 STATE_CLUSTERING = ("shipment_id", "status")
 
+# A warehouse is due for compaction once it has taken this many loads since the last one.
+LOADS_PER_COMPACTION = 100
+
+_BRONZE = "bronze/shipment_events"
+
 
 class Warehouse:
     """All tables, the stored schema and every stage's progress below one folder.
@@ -37,13 +41,17 @@ class Warehouse:
         self.folder = folder
         self.batch_bytes = batch_bytes
         self.schemas = SchemaStore(folder / "bronze/schema")
-        self.bronze = Table(folder / "bronze/shipment_events", BRONZE_SCHEMA)
-        cleaned = clean_events(self.bronze.scan([], BRONZE_SCHEMA))
-        self.clean = Table(folder / "silver/shipment_events_clean", cleaned.schema)
+        self.bronze = Table(folder / _BRONZE, BRONZE_SCHEMA)
+        self.clean = Table(folder / "silver/shipment_events_clean", CLEAN_SCHEMA)
         self.state = StateTable(folder / "silver/shipment_current_state")
         self.sla_monitor = MonitorTable(folder / "gold/sla_monitor")
         self.carrier_performance = PerformanceTable(folder / "gold/carrier_performance")
 
+    @staticmethod
+    def exists(folder: Location) -> bool:
+        """Whether files have ever been loaded into a warehouse at this place."""
+        return (folder / _BRONZE).exists()
+
     @property
     def tables(self) -> dict[str, Table]:
         """The tables by name, in the order in which data reaches them."""
@@ -84,6 +92,12 @@ class Warehouse:
         for table, columns in ((self.bronze, ()), (self.clean, CLEAN_CLUSTERING), (self.state, STATE_CLUSTERING)):
             compact(table, columns, target_file_bytes, full)
 
+    def compact_when_due(self) -> None:
+        """Compact the two event tables if many loads have piled up. The state table limits its own parts."""
+        for table, columns in ((self.bronze, ()), (self.clean, CLEAN_CLUSTERING)):
+            if sum(part.clustered_by is None for part in table.head().parts) >= LOADS_PER_COMPACTION:
+                compact(table, columns)
+
     def row_counts(self) -> DataFrame:
         """The ``row_count`` of each ``layer``, counted from its files."""
         counts = (

@@ -6,6 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from lastleg.plans import all_jobs
 from lastleg.sources import event_schema
 from lastleg.sources.folders import Location
 from lastleg.vocabulary import INGESTED_AT, PROCESSED_AT, RESCUED_LINE, SOURCE_FILE
@@ -145,6 +146,25 @@ def test_streams_carry_on_after_compaction_and_expiry(inbox, landing, warehouse)
     assert dict(rows_of(warehouse.row_counts())) == counts
 
 
+def test_compaction_waits_until_it_is_due(inbox, landing, warehouse, monkeypatch):
+    monkeypatch.setattr("lastleg.warehouse.LOADS_PER_COMPACTION", 2)
+    for expected in ("append", "compact", "append"):
+        land(inbox, event())
+        warehouse.ingest(landing)
+        warehouse.compact_when_due()
+        assert warehouse.bronze.head().operation == expected
+
+
+def test_jobs_read_a_warehouse_as_they_read_a_dataset(spark, inbox, landing, warehouse, tmp_path):
+    land(inbox, event("s1", "created", 0), event("s1", "delivered", 1), event("s2", "???", 2), event(None))
+    warehouse.catch_up(landing)
+    warehouse.bronze.read().write.parquet(str(tmp_path / "dataset/shipment_events.parquet"))
+    jobs = all_jobs()
+    for name in ("clean_events", "clean_events_stream", "rejected_events", "most_urgent", "hourly_status_stream"):
+        assert_same_rows(jobs[name](spark, warehouse.folder.path), jobs[name](spark, str(tmp_path / "dataset")))
+    assert jobs["stored_state_audit"](spark, warehouse.folder.path).isEmpty()
+
+
 def test_a_reset_forgets_files_fields_and_progress_and_spares_its_neighbours(spark):
     sandbox, neighbour = Sandbox(spark), Sandbox(spark)
     (neighbour.landing / "feed.json").create_text("kept")
