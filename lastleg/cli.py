@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import typing
 from collections.abc import Callable, Sequence
 from datetime import datetime
@@ -101,6 +102,8 @@ def job(options: Options) -> DataFrame:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command, and print or save the rows that it returns."""
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("lastleg").setLevel(logging.INFO)
     try:
         rows = options.command(options)
     except VersionUnavailableError as error:

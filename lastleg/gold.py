@@ -1,6 +1,5 @@
 """Writing the gold tables that operations read."""
 
-import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -28,17 +27,13 @@ _PERFORMANCE_COLUMNS = (
 )
 _COUNTED_VERSION = "clean_version"
 
-_log = logging.getLogger(__name__)
-
 
 class MonitorTable(Table):
     """The shipments that were overdue or at risk at the last rebuild, most urgent first."""
 
     def rebuild(self, state: DataFrame, clock: datetime | None = None) -> int:
         """Replace the table for one clock value, by default now, and return the number of rows written."""
-        written = self.replace(sla_monitor(state, clock).orderBy(*MONITOR_ORDER)).stored_rows
-        _log.info("%s now lists %d shipments", self.folder, written)
-        return written
+        return self.replace(sla_monitor(state, clock).orderBy(*MONITOR_ORDER)).stored_rows
 
 
 class PerformanceTable(KeyedTable):

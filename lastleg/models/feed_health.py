@@ -18,6 +18,9 @@ OUTAGE_ROWS = 12
 # Fewer rows than this are stragglers, not a delayed feed.
 MIN_DELAYED_ROWS = 5
 
+# Fewer rows than this, as under a misspelled carrier id, do not show what is normal. Nothing is flagged for them.
+MIN_FEED_ROWS = 100
+
 _MEDIAN_ACCURACY = 1000
 _DEVIATIONS_PER_MAD = 1.4826
 
@@ -58,7 +61,8 @@ def feed_anomalies(raw: DataFrame) -> DataFrame:
     }
     missed_rows = F.sum(F.when(rows == 0, F.col("expected_rows"))).over(Window.partitionBy("carrier_id", "last_heard"))
     anomaly = (
-        F.when((rows == 0) & (missed_rows >= OUTAGE_ROWS), "OUTAGE")
+        F.when(F.sum(rows).over(carrier) < MIN_FEED_ROWS, None)
+        .when((rows == 0) & (missed_rows >= OUTAGE_ROWS), "OUTAGE")
         .when(F.col("volume_score") > UNUSUAL_SCORE, "SURGE")
         .when(F.col("volume_score") < -UNUSUAL_SCORE, "LOW_VOLUME")
         .when((F.col("delay_score") > UNUSUAL_SCORE) & (rows >= MIN_DELAYED_ROWS), "DELAYED")

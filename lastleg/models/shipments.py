@@ -39,21 +39,21 @@ def late_delivery(events: DataFrame, split: datetime, clock: datetime | None = N
 
     Only shipments whose deadline has come by the clock are used, since for others it is not known.
     """
-    shipments = events.where(has_status(CREATED, PICKED_UP, DELIVERED)).groupBy("shipment_id").agg(
-        _first_scan(PICKED_UP).alias("scan"),
-        _first_scan(CREATED).alias("creation"),
-        F.min(F.when(has_status(CREATED), F.col(PROMISED_TIME))).alias("deadline"),
-        first_time_of(DELIVERED).alias("delivered_at"),
-    )
-    hours_left = hours_between(f"scan.{EVENT_TIME}", _known(PROMISED_TIME))
-    examples = _examples(
-        shipments.where(F.col("deadline") <= instant(clock)),
-        split,
-        missed_deadline().alias("late"),
-        time_left=_amount(F.log2(_clamped(hours_left, 1, MAX_PLAUSIBLE_HOURS) / STANDARD_HOURS)),
-    )
-    scored = predict_chance(examples, F.col("late"))
-    return scored.select("shipment_id", "late", F.col("prediction").alias("late_probability"))
+    settled = _promised_shipments(events).where(F.col("deadline") <= instant(clock))
+    return _predict_lateness(settled, _scanned_before(split)).select("shipment_id", "late", "late_probability")
+
+
+def open_shipment_risk(events: DataFrame, clock: datetime | None = None) -> DataFrame:
+    """The ``late_probability`` of every shipment that is picked up, undelivered and not yet due at the clock.
+
+    This is :func:`late_delivery` put to use. It learns from all shipments whose deadline has come, and
+    knows only the events that had been ingested by the clock.
+    """
+    now = instant(clock)
+    is_settled = F.col("deadline") <= now
+    is_open = ~is_settled & F.col("delivered_at").isNull()
+    shipments = _promised_shipments(events.where(F.col(INGESTED_AT) <= now)).where(is_settled | is_open)
+    return _predict_lateness(shipments, is_settled).select("shipment_id", "deadline", "late_probability")
 
 
 def delivery_time(events: DataFrame, split: datetime) -> DataFrame:
@@ -61,13 +61,10 @@ def delivery_time(events: DataFrame, split: datetime) -> DataFrame:
 
     Carriers and service levels scale a duration rather than add to it, so its logarithm is modelled.
     """
-    shipments = events.where(has_status(CREATED, PICKED_UP, DELIVERED)).groupBy("shipment_id").agg(
-        _first_scan(PICKED_UP).alias("scan"),
-        _first_scan(CREATED).alias("creation"),
-        hours_between(first_time_of(PICKED_UP), first_time_of(DELIVERED)).alias("actual_hours"),
-    )
+    transit = hours_between(f"scan.{EVENT_TIME}", "delivered_at")
     hours = F.col("actual_hours")
-    examples = _examples(shipments.where(hours >= 0), split, hours)
+    delivered = _promised_shipments(events).withColumn("actual_hours", transit).where(hours >= 0)
+    examples = _examples(delivered, _scanned_before(split), [hours])
     scored = predict_amount(examples, F.when(hours <= MAX_PLAUSIBLE_HOURS, F.log1p(hours)), math.log1p(STANDARD_HOURS))
     predicted = _clamped(F.expm1("prediction"), 0, MAX_PLAUSIBLE_HOURS)
     return scored.select("shipment_id", hours, predicted.alias("predicted_hours"))
@@ -82,9 +79,8 @@ def failed_attempt(events: DataFrame, split: datetime) -> DataFrame:
     )
     dispatched_at = F.col(f"scan.{EVENT_TIME}")
     time_of_day = F.pmod(period_number(dispatched_at, HOUR), F.lit(24)) * (2 * math.pi / 24)
-    questions = _examples(
-        dispatches, split, dispatched_at.alias("dispatched_at"), night=F.cos(time_of_day), morning=F.sin(time_of_day)
-    )
+    daytime = {"night": F.cos(time_of_day), "morning": F.sin(time_of_day)}
+    questions = _examples(dispatches, _scanned_before(split), [dispatched_at.alias("dispatched_at")], **daytime)
     # At equal times DELIVERED sorts before FAILED_DELIVERY.
     examples = (
         look_up(events.where(is_outcome()), questions, ["shipment_id"], "inner")
@@ -98,6 +94,32 @@ def failed_attempt(events: DataFrame, split: datetime) -> DataFrame:
     return scored.select("shipment_id", "failed", F.col("prediction").alias("failure_probability"))
 
 
+def _promised_shipments(events: DataFrame) -> DataFrame:
+    """Per shipment: its pickup as the deciding ``scan``, its ``creation``, ``deadline`` and ``delivered_at``."""
+    return (
+        events.where(has_status(CREATED, PICKED_UP, DELIVERED))
+        .groupBy("shipment_id")
+        .agg(
+            _first_scan(PICKED_UP).alias("scan"),
+            _first_scan(CREATED).alias("creation"),
+            F.min(F.when(has_status(CREATED), F.col(PROMISED_TIME))).alias("deadline"),
+            first_time_of(DELIVERED).alias("delivered_at"),
+        )
+    )
+
+
+def _predict_lateness(shipments: DataFrame, is_training: Column) -> DataFrame:
+    hours_left = hours_between(f"scan.{EVENT_TIME}", _known(PROMISED_TIME))
+    time_left = _amount(F.log2(_clamped(hours_left, 1, MAX_PLAUSIBLE_HOURS) / STANDARD_HOURS))
+    kept = [F.col("deadline"), missed_deadline().alias("late")]
+    examples = _examples(shipments, is_training, kept, time_left=time_left)
+    return predict_chance(examples, F.col("late")).withColumnRenamed("prediction", "late_probability")
+
+
+def _scanned_before(split: datetime) -> Column:
+    return F.col(f"scan.{EVENT_TIME}") < instant(split)
+
+
 def _first_scan(status: str) -> Column:
     """Aggregate: the earliest scan with a status, in the form in which it first arrived."""
     return F.min(F.when(has_status(status), F.struct(EVENT_TIME, INGESTED_AT, *_SCAN_VALUES)))
@@ -109,7 +131,7 @@ def _known(column: str) -> Column:
     return F.coalesce(f"scan.{column}", F.when(created_before, F.col(f"creation.{column}")))
 
 
-def _examples(shipments: DataFrame, split: datetime, kept: Column, **amounts: Column) -> DataFrame:
+def _examples(shipments: DataFrame, is_training: Column, kept: list[Column], **amounts: Column) -> DataFrame:
     origin, destination, weight = _known("origin_city"), _known("destination_city"), _known("weight_kg")
     categories = {
         "carrier": _known("carrier_id"),
@@ -124,9 +146,8 @@ def _examples(shipments: DataFrame, split: datetime, kept: Column, **amounts: Co
         _amount(_clamped(kilograms, 0, MAX_PLAUSIBLE_KG) / 10).alias("weight"),
         *(value.alias(name) for name, value in amounts.items()),
     )
-    is_training = F.col(f"scan.{EVENT_TIME}") < instant(split)
     return shipments.where(F.col("scan").isNotNull()).select(
-        "shipment_id", kept, is_training.alias("is_training"), inputs.alias("inputs")
+        "shipment_id", *kept, is_training.alias("is_training"), inputs.alias("inputs")
     )
 
 

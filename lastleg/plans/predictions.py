@@ -16,6 +16,11 @@ def late_delivery_model(
     return shipments.late_delivery(inputs.events(spark, data_dir), split, clock)
 
 
+def open_shipment_risk(spark: SparkSession, data_dir: str, clock: datetime | None = REPORT_CLOCK) -> DataFrame:
+    """Give every shipment that is under way and not yet due its chance of being late, while that can be helped."""
+    return shipments.open_shipment_risk(inputs.events(spark, data_dir), clock)
+
+
 def delivery_time_model(spark: SparkSession, data_dir: str, split: datetime = TRAINING_END) -> DataFrame:
     """Predict at pickup how many hours delivery will take."""
     return shipments.delivery_time(inputs.events(spark, data_dir), split)

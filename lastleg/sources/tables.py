@@ -11,6 +11,7 @@ the next but never a mix, an unfinished write is never read, and old versions st
 A table takes one writer at a time. Like Spark's checkpoints, it needs atomic renames.
 """
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
@@ -28,6 +29,8 @@ from lastleg.sources.scratch import write_parquet
 
 _LOAD = "_load"
 
+_log = logging.getLogger(__name__)
+
 
 class VersionUnavailableError(LookupError):
     """The version that was asked for has expired or was never committed."""
@@ -252,6 +255,7 @@ class Table:
             "schema": schema.jsonValue(),
         }
         self._versions.write(version.number, record)
+        _log.info("%s is at version %d after %s: %s", self.folder, version.number, operation, version.metrics)
         return version
 
     def _new_part(self) -> tuple[str, OwnFolder]:

@@ -1,6 +1,9 @@
 """Models get the right cases and labels, beat a naive guess on later shipments, and never peek ahead."""
 
 import random
+from collections.abc import Sequence
+from datetime import timedelta
+from statistics import fmean
 
 import pandas as pd
 import pytest
@@ -27,6 +30,11 @@ CASES = {
 }
 
 
+def area_under_curve(outcomes: Sequence[bool], chances: Sequence[float]) -> float:
+    hits, misses = sum(outcomes), len(outcomes) - sum(outcomes)
+    return (pd.Series(chances).rank()[list(outcomes)].sum() - hits * (hits + 1) / 2) / (hits * misses)
+
+
 @pytest.mark.parametrize("job", CASES)
 def test_every_later_case_gets_its_outcome_and_a_prediction(spark, datasets, job):
     outcomes, greatest = CASES[job]
@@ -39,11 +47,16 @@ def test_every_later_case_gets_its_outcome_and_a_prediction(spark, datasets, job
 
 @pytest.mark.parametrize("job", ["late_delivery_model", "failed_attempt_model"])
 def test_chances_rank_later_shipments_well(spark, datasets, job):
-    scored = pd.DataFrame(rows_of(getattr(predictions, job)(spark, datasets["sf0.1"])), columns=["id", "hit", "chance"])
-    hits, misses = scored.hit.sum(), (~scored.hit).sum()
-    area_under_curve = (scored.chance.rank()[scored.hit].sum() - hits * (hits + 1) / 2) / (hits * misses)
-    assert area_under_curve >= 0.64
-    assert scored.chance.mean() == pytest.approx(scored.hit.mean(), abs=0.05)
+    _, outcomes, chances = zip(*rows_of(getattr(predictions, job)(spark, datasets["sf0.1"])), strict=True)
+    assert area_under_curve(outcomes, chances) >= 0.64
+    assert fmean(chances) == pytest.approx(fmean(outcomes), abs=0.05)
+
+
+def test_the_risk_of_open_shipments_foretells_what_became_of_them(spark, datasets):
+    scored = rows_of(predictions.open_shipment_risk(spark, datasets["sf0.1"], REPORT_CLOCK - timedelta(days=5)))
+    truth = sorted(rows_of(run_sql(equivalent_sql("open_shipment_outcomes"), datasets["sf0.1"])))
+    assert [row[:2] for row in sorted(scored)] == [row[:2] for row in truth]
+    assert area_under_curve([row[2] for row in truth], [row[2] for row in sorted(scored)]) >= 0.64
 
 
 def test_predicted_hours_beat_the_median(spark, datasets):
@@ -114,5 +127,6 @@ def test_planted_feed_incidents_are_flagged_and_nothing_else(spark):
             status, delay = "???" if incident == "BAD_ROWS" else "created", 9 if incident == "DELAYED" else 0
             lineage = {"carrier_id": carrier, "_ingested_at": at(hour)}
             events += [event("s1", status, hour - delay - draw.random(), **lineage) for _ in range(size)]
+    events += [event(carrier_id="SWIFT", _ingested_at=at(5))] * 30
     flagged = feed_anomalies(raw(spark, events)).select("carrier_id", "load_hour", "anomaly").dropna()
     assert_same_rows(flagged, [("swift", at(hour), incident) for hour, incident in planted.items()])
