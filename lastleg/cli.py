@@ -23,7 +23,7 @@ Options = argparse.Namespace
 
 def run(options: Options) -> DataFrame:
     """Take new files through all layers, and count the rows of each."""
-    warehouse = _warehouse(options)
+    warehouse = _warehouse(options, dict(options.hint))
     warehouse.run(Location(warehouse.folder.spark, options.landing), options.clock, options.incremental)
     return warehouse.row_counts()
 
@@ -91,8 +91,7 @@ def job(options: Options) -> DataFrame:
     function = all_jobs()[options.name]
     types = _parameters(function)
     values = {}
-    for setting in options.set:
-        name, _, text = setting.partition("=")
+    for name, text in options.set:
         if name not in types:
             raise SystemExit(f"{options.name} has no parameter {name!r}; it takes: {', '.join(types) or 'none'}")
         values[name] = None if text == "none" else _reader_of(types[name])(text)
@@ -130,9 +129,11 @@ def _parser() -> argparse.ArgumentParser:
             sub.add_argument("--save", metavar="FOLDER", help="write all rows as Parquet into a new folder instead")
         return sub
 
+    assignments = {"action": "append", "default": [], "type": _assignment}
     running = add(run, "warehouse", "landing")
     running.add_argument("--clock", type=datetime.fromisoformat, help="the monitor's now")
     running.add_argument("--incremental", action="store_true", help="add only new events to the weekly carrier table")
+    running.add_argument("--hint", **assignments, metavar="FIELD=TYPE", help="the type for a new field")
     add(watch, "warehouse", "landing").add_argument("--every", type=int, default=60, metavar="SECONDS")
     add(sql, "warehouse", "statement")
     reading = add(show, "warehouse", "table")
@@ -149,13 +150,20 @@ def _parser() -> argparse.ArgumentParser:
     add(expire, "warehouse", "table").add_argument("--keep", type=int, required=True, metavar="VERSIONS")
     add(jobs)
     add(job, "name", "data_dir").add_argument(
-        "--set", action="append", default=[], metavar="PARAMETER=VALUE", help="clock=none means the current time"
+        "--set", **assignments, metavar="PARAMETER=VALUE", help="clock=none means the current time"
     )
     return parser
 
 
-def _warehouse(options: Options) -> Warehouse:
-    return Warehouse(Location(build_session(), options.warehouse))
+def _assignment(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"{text!r} has no '='")
+    return name, value
+
+
+def _warehouse(options: Options, hints: dict[str, str] | None = None) -> Warehouse:
+    return Warehouse(Location(build_session(), options.warehouse), hints=hints)
 
 
 def _table(options: Options) -> Table:

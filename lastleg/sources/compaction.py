@@ -18,6 +18,9 @@ MIN_FILES = 16
 MIN_FILE_BYTES = 16 * 2**20
 MIN_CLUSTERED_FILE_BYTES = 64 * 2**10
 
+# A table is due for compaction once it has taken this many appends since the last one.
+APPENDS_PER_COMPACTION = 100
+
 
 def file_statistics(table: Table, columns: Sequence[str] = (), version: int | None = None) -> DataFrame:
     """One row per data file: path, size_bytes, row_count, and ``min_`` and ``max_`` of some columns."""
@@ -73,6 +76,12 @@ def compact(
     return table.commit(head, "compact", [*kept, written], head.schema, metrics=metrics)
 
 
+def compact_when_due(table: Table, cluster_by: Sequence[str] = ()) -> None:
+    """Compact a table if many appends have piled up. A writer that runs for long calls this after each."""
+    if sum(part.clustered_by is None for part in table.head().parts) >= APPENDS_PER_COMPACTION:
+        compact(table, cluster_by)
+
+
 def _default_file_bytes(table_bytes: int, cluster_by: Sequence[str]) -> int:
     least = MIN_CLUSTERED_FILE_BYTES if cluster_by else MIN_FILE_BYTES
     return min(TARGET_FILE_BYTES, max(least, math.ceil(table_bytes / MIN_FILES)))

@@ -40,6 +40,11 @@ class Location:
         files, path = self._resolve()
         return files.isFile(path)
 
+    def names(self) -> list[str]:
+        """What lies directly in this folder, if it exists."""
+        files, path = self._resolve()
+        return sorted(entry.getPath().getName() for entry in files.listStatus(path)) if files.exists(path) else []
+
     def usage(self) -> Usage:
         files, path = self._resolve()
         summary = files.getContentSummary(path)

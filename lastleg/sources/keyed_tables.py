@@ -97,15 +97,15 @@ class KeyedTable(Table):
         written = self.write_part(changes.withColumn(_CHANGED_IN, F.lit(head.number + 1).cast("long")))
         return self._commit_changes(head, written, schema, Load(batch, metrics()))
 
-    def upsert_series(self, changes: DataFrame, by: str, loads: Sequence[Load]) -> Version:
-        """Commit several upserts in order, from a single write. Column ``by`` has each row's batch number."""
+    def upsert_series(self, changes: DataFrame, by: str, loads: Mapping[int, Load]) -> Version:
+        """Commit several upserts in order, from a single write. Column ``by`` says which load a row is in."""
         head = self.head()
         if not loads:
             return head
         schema = widened(head.schema, changes.drop(DELETED, by).schema)
-        number = head.number + F.array_position(F.lit([load.batch.number for load in loads]), F.col(by))
+        number = head.number + F.array_position(F.lit(list(loads)), F.col(by))
         written = self.write_parts(changes.withColumn(_CHANGED_IN, number).drop(by), F.col(_CHANGED_IN))
-        for load in loads:
+        for load in loads.values():
             head = self._commit_changes(head, written.get(head.number + 1), schema, load)
         return head
 

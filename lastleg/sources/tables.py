@@ -12,6 +12,7 @@ A table takes one writer at a time. Like Spark's checkpoints, it needs atomic re
 """
 
 import logging
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
@@ -192,10 +193,10 @@ class Table:
         return self.commit(self.head(), "restore", earlier.parts, earlier.schema, metrics={"restored_version": number})
 
     def expire(self, keep: int) -> Expiry:
-        """Make all but the newest ``keep`` versions unreadable, and free the parts only they need.
+        """Make all but the newest ``keep`` versions unreadable, and free the parts that these do not need.
 
-        Only parts that this object wrote are deleted. Those from other runs are returned for their
-        owner to remove. Let the table's streams catch up first: they read the uncompacted parts.
+        Only parts that this object wrote are deleted. Those from other runs, failed ones included, are
+        returned for their owner to remove. Let the streams catch up first: they read uncompacted parts.
         """
         if keep < 1:
             raise ValueError("at least the current version must be kept")
@@ -205,11 +206,11 @@ class Table:
             self._expiries.write(self._expiries.newest_number() + 1, {"oldest_kept": kept.start})
 
         expiry = Expiry([], [])
-        for name in sorted(self._folders_of(range(kept.start)) - self._folders_of(kept)):
+        for name in self._unneeded_folders(kept):
             if own := self._written.pop(name, None):
                 own.discard()
                 expiry.removed.append(own.path)
-            elif (self.folder / name).exists():
+            else:
                 expiry.left.append(f"{self.folder}/{name}")
         return expiry
 
@@ -278,8 +279,16 @@ class Table:
         schema, parts = StructType.fromJson(record["schema"]), tuple(Part(**part) for part in record["parts"])
         return Version(number, schema, parts, record["progress"], record["metrics"], record["operation"])
 
-    def _folders_of(self, numbers: range) -> set[str]:
-        return {part.folder for number in numbers for part in self._load(number).parts}
+    def _unneeded_folders(self, kept: range) -> list[str]:
+        versions = [self._load(number) for number in kept]
+
+        def awaits_adoption(name: str) -> bool:
+            batch = re.fullmatch(r"appended/(.+?)-(-?\d+)", name)
+            return bool(batch) and not versions[-1].includes(Batch(batch[1], int(batch[2])))
+
+        needed = {part.folder for version in versions for part in version.parts}
+        present = (f"{area}/{name}" for area in ("appended", "parts") for name in (self.folder / area).names())
+        return [name for name in present if name not in needed and not awaits_adoption(name)]
 
 
 def widened(schema: StructType, incoming: StructType) -> StructType:

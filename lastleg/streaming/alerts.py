@@ -9,7 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from lastleg.analytics.sla import sla_monitor
-from lastleg.functions.times import instant, to_micros
+from lastleg.functions.times import from_micros, instant, to_micros
+from lastleg.sources.compaction import compact_when_due
 from lastleg.sources.folders import Location
 from lastleg.sources.keyed_tables import DELETED, KeyedTable
 from lastleg.sources.tables import Batch, Table
@@ -55,10 +56,14 @@ class SlaAlerts:
 
     def _publish_last_check(self) -> None:
         """Copy the last check's findings to the outbox, unless done. This also finishes a check that died."""
-        checked_at = self.open_alerts.head().progress.get(_CHECKS)
-        if checked_at is not None and not self.outbox.head().includes(batch := Batch(_CHECKS, checked_at)):
-            findings = self.open_alerts.read().where(F.col("alerted_at") == F.timestamp_micros(F.lit(checked_at)))
+        last = self.open_alerts.head()
+        if not last.metrics.get("rows_written"):
+            return
+        checked_at = last.progress[_CHECKS]
+        if not self.outbox.head().includes(batch := Batch(_CHECKS, checked_at)):
+            findings = self.open_alerts.read().where(F.col("alerted_at") == instant(from_micros(checked_at)))
             self.outbox.append(findings, batch)
+            compact_when_due(self.outbox)
 
 
 def _alert_changes(told: DataFrame, monitor: DataFrame, clock: datetime) -> DataFrame:

@@ -13,6 +13,7 @@ from lastleg.functions.statuses import has_status, is_outcome
 from lastleg.functions.times import HOUR, micros_between, period_number
 from lastleg.operators.joins import narrow_to_keys
 from lastleg.operators.sequences import min_from_now
+from lastleg.sources.compaction import compact_when_due
 from lastleg.sources.folders import Location
 from lastleg.sources.keyed_tables import KeyedTable
 from lastleg.sources.scratch import cached
@@ -38,6 +39,7 @@ def stream_dispatch_outcomes(events: DataFrame, folder: Location, wait_hours: in
             earlier = _near(earlier, news, wait) if matches.head().number else earlier.limit(0)
             matches.upsert(_changed_matches(news, earlier, wait), batch)
             outcomes.append(news.where(F.col("result").isNotNull()).drop("dispatched"), batch)
+        compact_when_due(outcomes)
 
     scans = events.where(has_status(OUT_FOR_DELIVERY) | is_outcome()).select("shipment_id", EVENT_TIME, "status")
     drain(scans, folder / "progress", update)

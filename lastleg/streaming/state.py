@@ -51,21 +51,20 @@ class StateTable(KeyedTable):
 
         The versions are those that one :meth:`merge` per week would give. But each week's offer is
         judged against the shipment's earlier ones in a single pass, so neither the history nor the
-        state is read again for every week. A second call skips the weeks already committed.
+        state is read again for every week. A later call takes only what was ingested since.
         """
-        events = events.withColumn("week", F.unix_seconds(week_start(INGESTED_AT)))
         if (done := self.head().progress.get(_WEEKLY_WRITER)) is not None:
-            events = events.where(F.col("week") > done)
-        offers = _offers(events, "week")
+            events = events.where(F.col(INGESTED_AT) > instant(from_micros(done)))
+        offers = _offers(events.withColumn("week", F.unix_seconds(week_start(INGESTED_AT))), "week")
         before = Window.partitionBy("shipment_id").orderBy("week").rowsBetween(Window.unboundedPreceding, -1)
         earlier_offer = F.max("offered").over(before)
         with self.rows_for(offers) as current, cached(_judged(offers, current, earlier_offer)) as judged:
             weeks = judged.groupBy("week").agg(F.unix_micros(F.max("last_load")).alias("last_load"), *_figures())
-            loads, row_count = [], self._row_count()
+            loads, row_count = {}, self._row_count()
             for week in sorted(weeks.collect()):
                 row_count += week.inserted_count
                 metrics = {**{name: week[name] for name in _FIGURES}, "row_count": row_count}
-                loads.append(Load(Batch(_WEEKLY_WRITER, week.week), metrics, from_micros(week.last_load)))
+                loads[week.week] = Load(Batch(_WEEKLY_WRITER, week.last_load), metrics, from_micros(week.last_load))
             self.upsert_series(_changes(judged, "week"), "week", loads)
 
     def merge_history(self) -> DataFrame:

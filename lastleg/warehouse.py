@@ -1,5 +1,6 @@
 """The bronze, silver and gold tables of one deployment, and the run that takes files through them."""
 
+from collections.abc import Mapping
 from datetime import datetime
 from functools import reduce
 
@@ -7,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lastleg.gold import MonitorTable, PerformanceTable
-from lastleg.sources.compaction import compact
+from lastleg.sources.compaction import compact, compact_when_due
 from lastleg.sources.datasets import BATCH_BYTES
-from lastleg.sources.event_schema import SchemaStore
+from lastleg.sources.event_schema import TYPE_HINTS, SchemaStore
 from lastleg.sources.folders import Location
 from lastleg.sources.scratch import scratch_folder
 from lastleg.sources.tables import Table
@@ -24,9 +25,6 @@ TABLE_NAMES = ("bronze", "clean", "state", "sla_monitor", "carrier_performance")
 CLEAN_CLUSTERING = ("shipment_id", EVENT_TIME)
 STATE_CLUSTERING = ("shipment_id", "status")
 
-# A warehouse is due for compaction once it has taken this many loads since the last one.
-LOADS_PER_COMPACTION = 100
-
 _BRONZE = "bronze/shipment_events"
 
 
@@ -35,12 +33,14 @@ class Warehouse:
 
     Missing tables count as empty. Each stage takes what is new since its last run, returns only when
     it has caught up, and raises an error if it fails. After a failure, just run again.
+
+    ``hints`` give the types of fields that carriers are about to add, which are otherwise inferred.
     """
 
-    def __init__(self, folder: Location, batch_bytes: int | None = BATCH_BYTES):
+    def __init__(self, folder: Location, batch_bytes: int | None = BATCH_BYTES, hints: Mapping[str, str] | None = None):
         self.folder = folder
         self.batch_bytes = batch_bytes
-        self.schemas = SchemaStore(folder / "bronze/schema")
+        self.schemas = SchemaStore(folder / "bronze/schema", {**TYPE_HINTS, **(hints or {})})
         self.bronze = Table(folder / _BRONZE, BRONZE_SCHEMA)
         self.clean = Table(folder / "silver/shipment_events_clean", CLEAN_SCHEMA)
         self.state = StateTable(folder / "silver/shipment_current_state")
@@ -94,9 +94,8 @@ class Warehouse:
 
     def compact_when_due(self) -> None:
         """Compact the two event tables if many loads have piled up. The state table limits its own parts."""
-        for table, columns in ((self.bronze, ()), (self.clean, CLEAN_CLUSTERING)):
-            if sum(part.clustered_by is None for part in table.head().parts) >= LOADS_PER_COMPACTION:
-                compact(table, columns)
+        compact_when_due(self.bronze)
+        compact_when_due(self.clean, CLEAN_CLUSTERING)
 
     def row_counts(self) -> DataFrame:
         """The ``row_count`` of each ``layer``, counted from its files."""

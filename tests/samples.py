@@ -188,7 +188,7 @@ def _awkward_lines(draw: random.Random) -> list[dict]:
         {"event_id": 7000000000001},
         {"weight_kg": "2.5"},
         {"weight_kg": 3},
-        {"attempt": 1, "sealed": True, "reference": None},
+        {"attempt": 1, "sealed": True, "remark": None},
         {"depot": 4, "temperature": 2},
         {"depot": "D4", "temperature": 2.0},
         {"parcel": {"size": [1, 2]}, "tags": ["a"], "huge": 2**63},

@@ -23,7 +23,8 @@ def test_operating_a_warehouse(lastleg, tmp_path):
     assert "AT_RISK" in lastleg("sql", warehouse, "SELECT sla_status, count(*) FROM sla_monitor GROUP BY 1")
 
     land(landing, event("s1", "delivered", 1))
-    lastleg("run", warehouse, landing, "--incremental")
+    lastleg("run", warehouse, landing, "--incremental", "--hint", "depot=string")
+    assert "depot" in lastleg("show", warehouse, "clean")
     lastleg("compact", warehouse)
     assert "num_files" in lastleg("detail", warehouse, "clean")
     assert "DELIVERED" in lastleg("show", warehouse, "state", "--where", "shipment_id = 's1'")

@@ -129,3 +129,4 @@ def test_watching_checks_against_the_wall_clock(spark, folder):
     finally:
         query.stop()
     assert rows_of(alerts.outbox.read().select("shipment_id", "alert")) == [("late", "OVERDUE")]
+    assert alerts.outbox.head().number == 1

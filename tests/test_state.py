@@ -116,6 +116,15 @@ def test_a_backfill_gives_the_versions_of_one_merge_per_week(spark, folder, olde
         assert_same_rows(backfilled.read(version).drop(LAST_UPDATED), merged.read(version).drop(LAST_UPDATED))
 
 
+def test_a_later_backfill_takes_the_rest_of_a_week(spark, folder):
+    monday, friday = event("s1", "created", 1, _ingested_at=at(2)), event("s1", "delivered", 99, _ingested_at=at(100))
+    state = StateTable(folder)
+    state.merge_weekly(clean(spark, [monday]))
+    state.merge_weekly(clean(spark, [monday, friday]))
+    assert statuses(state.read()) == {"s1": "DELIVERED"}
+    assert_same_rows(state.merge_history().select("committed_at", "event_count"), [(at(2), 1), (at(100), 1)])
+
+
 def test_the_spot_check_depends_on_the_seed_alone(spark):
     shipments = [("a", "CREATED"), ("b", "CREATED"), ("c", "CREATED"), ("d", "DELIVERED")]
     state = spark.createDataFrame(as_table("stored_state", [{"shipment_id": s, "status": t} for s, t in shipments]))

@@ -13,6 +13,7 @@ from lastleg.sources.folders import ConcurrentWriteError, Journal
 from lastleg.sources.keyed_tables import DELETED, KeyedTable
 from lastleg.sources.tables import Batch, Table, VersionUnavailableError
 from tests.comparison import assert_same_rows, rows_of
+from tests.failures import InjectedFailure, failing_commits
 
 
 def ids(rows) -> list[int]:
@@ -116,6 +117,14 @@ def test_expiry_leaves_the_files_of_other_runs_to_their_owner(folder, numbers):
     assert not removed and list(Path(left).glob("*.parquet"))
 
 
+def test_expiry_reports_abandoned_writes_but_not_a_batch_that_awaits_its_commit(folder, numbers):
+    table = Table(folder)
+    abandoned = table.write_part(numbers(1))
+    with failing_commits(), pytest.raises(InjectedFailure):
+        table.append(numbers(2), Batch("hourly-loads", 0))
+    assert Table(folder).expire(keep=1) == ([], [f"{folder}/{abandoned.folder}"])
+
+
 def test_a_journal_finds_its_newest_record(folder):
     journal = Journal(folder / "journal")
     for number in range(12):

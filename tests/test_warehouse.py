@@ -87,6 +87,15 @@ def test_values_that_do_not_fit_are_rescued(inbox, landing, warehouse):
     )
 
 
+def test_a_hint_decides_the_type_of_a_new_field(inbox, landing, folder):
+    land(inbox, event(temperature=4))
+    warehouse = Warehouse(folder / "warehouse", hints={"temperature": "double"})
+    warehouse.ingest(landing)
+    assert warehouse.bronze.read().select("temperature").dtypes == [("temperature", "double")]
+    with pytest.raises(ValueError, match="cannot hint"):
+        Warehouse(folder, hints={"temperature": "celsius"})
+
+
 def test_no_field_name_can_displace_a_column(inbox, landing, warehouse):
     hostile = {"Status": "a", "a.b": "b", "a b": "c", INGESTED_AT: "d", "": "e", "line_text": "f", "`": "g"}
     land(inbox, event("s1", "delivered", **hostile))
@@ -147,7 +156,7 @@ def test_streams_carry_on_after_compaction_and_expiry(inbox, landing, warehouse)
 
 
 def test_compaction_waits_until_it_is_due(inbox, landing, warehouse, monkeypatch):
-    monkeypatch.setattr("lastleg.warehouse.LOADS_PER_COMPACTION", 2)
+    monkeypatch.setattr("lastleg.sources.compaction.APPENDS_PER_COMPACTION", 2)
     for expected in ("append", "compact", "append"):
         land(inbox, event())
         warehouse.ingest(landing)
