@@ -10,7 +10,8 @@ from lastleg.analytics.sla import hours_until_sla, sla_status
 from lastleg.analytics.state import latest_per_shipment
 from lastleg.functions.statuses import has_status, normalize_status
 from lastleg.functions.times import instant, is_valid_time
-from lastleg.operators.joins import look_up
+from lastleg.operators.joins import look_up, narrow_to_keys
+from lastleg.sources.scratch import materialize
 from lastleg.vocabulary import EVENT_FIELDS, EVENT_TIME, INGESTED_AT, SOURCE_FILE, UNKNOWN
 
 # Spaces, tabs and no-break spaces, with which carriers pad their values.
@@ -56,10 +57,12 @@ def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
 def duplicate_event_ids(raw: DataFrame) -> DataFrame:
     """The event ids in several rows. A ``variant_count`` of 1 is a redelivery; more is a conflict.
 
-    The ids are found first, so whole events are compared only for the few that repeat.
+    The ids are found first, so whole events are shuffled and compared only for the few that repeat.
     """
+    repeated = materialize(repeated_keys(raw, "event_id").select("event_id"))
     return (
-        look_up(raw, repeated_keys(raw, "event_id"), ["event_id"], "left_semi")
+        narrow_to_keys(raw, repeated)
+        .join(repeated, "event_id", "left_semi")
         .groupBy("event_id")
         .agg(
             F.count("*").alias("row_count"),

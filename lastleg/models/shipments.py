@@ -1,7 +1,7 @@
 """Predictions about single shipments, made at pickup or at dispatch.
 
-Each model learns from the shipments that reached that point before a split date and scores all
-others. Its inputs come only from the scan at that point and from scans before it.
+Each model learns from earlier shipments and scores the later ones. Its inputs come only from the
+scan at that point and from scans before it.
 """
 
 import math

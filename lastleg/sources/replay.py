@@ -16,7 +16,7 @@ from lastleg.operators.joins import look_up
 from lastleg.session import shuffle_partitions
 from lastleg.sources.datasets import file_stream
 from lastleg.sources.folders import Location, OwnFolder
-from lastleg.sources.scratch import scratch_folder, split_into_files, write_parquet
+from lastleg.sources.scratch import materialize, scratch_folder, split_into_files, write_parquet
 from lastleg.vocabulary import INGESTED_AT
 
 # A longer file is landed in pieces, so that no task has to write a large share of the feed.
@@ -49,7 +49,7 @@ def replay_files(lines: DataFrame, cutoff: datetime | None = None) -> Replay:
     spark = lines.sparkSession
     load = F.lit(0)
     if cutoff:
-        files = lines.groupBy("batch_id").agg(F.min("landed_at").alias("first_landed_at"))
+        files = materialize(lines.groupBy("batch_id").agg(F.min("landed_at").alias("first_landed_at")))
         lines, load = look_up(lines, files, ["batch_id"]), (F.col("first_landed_at") > instant(cutoff)).cast("int")
     replay = Replay(scratch_folder(spark, "replay"))
     piece = F.floor(F.col("line_no") / LINES_PER_PIECE)
