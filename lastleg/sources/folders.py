@@ -36,6 +36,11 @@ class Location:
         files, path = self._resolve()
         return files.exists(path)
 
+    def uri(self) -> str:
+        """The path with its file system spelled out, for readers that lack the session's configuration."""
+        files, path = self._resolve()
+        return files.makeQualified(path).toUri().toString()
+
     def is_file(self) -> bool:
         files, path = self._resolve()
         return files.isFile(path)
@@ -63,12 +68,15 @@ class Location:
             stream.close()
 
     def create_text(self, text: str) -> None:
-        """Create this file, which must not exist yet. Readers see all of the text or no file."""
+        self.create_bytes(text.encode())
+
+    def create_bytes(self, content: bytes) -> None:
+        """Create this file, which must not exist yet. Readers see all of the content or no file."""
         draft = Location(self.spark, f"{self.path.rpartition('/')[0]}/.draft-{uuid4().hex}")
         files, path = draft._resolve()
         stream = files.create(path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         draft.publish_as(self)
