@@ -4,6 +4,7 @@ import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cache
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -42,7 +43,12 @@ def map_batches(
 
 
 def with_computed(
-    rows: DataFrame, inputs: Sequence[Column], function: Callable[..., Sequence], schema: str, drop: Sequence[str] = ()
+    rows: DataFrame,
+    inputs: Sequence[Column],
+    function: Callable[..., Sequence],
+    schema: str,
+    drop: Sequence[str] = (),
+    slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Add the columns of ``schema``, which ``function`` computes from one array for each of ``inputs``.
 
@@ -54,7 +60,7 @@ def with_computed(
     count = len(inputs)
 
     def compute(batches: Batches) -> Iterator[list]:
-        for batch in slices(batches, "_0"):
+        for batch in slices(batches, "_0", slice_bytes):
             yield [*batch.columns[count:], *function(*batch.columns[:count])]
 
     return map_batches(packed, compute, StructType([*(rows.schema[name] for name in kept), *added]))
@@ -65,9 +71,7 @@ def slices(batches: Batches, column: str, limit: int = SLICE_BYTES) -> Batches:
     for batch in batches:
         values = batch[column]
         lengths = pc.list_value_length(values) if pa.types.is_list(values.type) else pc.binary_length(values)
-        starts = run_starts(np.cumsum(lengths.fill_null(0).to_numpy(), dtype=np.int64) // limit)
-        for start, length in zip(starts, np.diff(starts, append=len(batch))):
-            yield batch.slice(start, length)
+        yield from runs(batch, np.cumsum(lengths.fill_null(0).to_numpy(), dtype=np.int64) // limit)
 
 
 def whole_groups(batches: Batches, column: str) -> Batches:
@@ -84,6 +88,18 @@ def whole_groups(batches: Batches, column: str) -> Batches:
         yield pa.concat_batches(held)
 
 
+def each_group(batches: Batches, column: str) -> Batches:
+    """Like :func:`whole_groups`, with one batch for each value."""
+    for batch in whole_groups(batches, column):
+        yield from runs(batch, batch[column].to_numpy())
+
+
+def runs(batch: pa.RecordBatch, *keys: np.ndarray) -> Batches:
+    """Cut a batch wherever a key changes."""
+    for start, end in pairwise([*run_starts(*keys), len(batch)]):
+        yield batch.slice(start, end - start)
+
+
 def run_starts(*columns: np.ndarray) -> np.ndarray:
     """The positions at which any of the columns differs from the position before, and the first."""
     changes = np.zeros(len(columns[0]), bool)
@@ -117,6 +133,11 @@ def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
+def as_one_list(values: pa.Array | np.ndarray) -> pa.Array:
+    """A column of one row that holds all the values."""
+    return pa.ListArray.from_arrays([0, len(values)], values)
+
+
 def _as_array(values: pa.Array | Sequence, kind: pa.DataType) -> pa.Array:
     return values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)
 

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lastleg.llm.batches import Batches, map_batches, run_starts, whole_groups
+from lastleg.llm.batches import Batches, as_one_list, map_batches, run_starts, runs, whole_groups
 from lastleg.llm.rows import stored, stored_counted
 
 # Rounding must never decide what is skipped. A chord near zero is the root of a rounded cosine, and so is less exact.
@@ -104,8 +104,7 @@ def _halves(start: int, end: int) -> tuple[tuple[int, int], tuple[int, int]]:
 
 
 def _runs(batch: pa.RecordBatch, *keys: np.ndarray) -> Batches:
-    starts = run_starts(batch["shard"].to_numpy(), batch["dimension"].to_numpy(), *keys)
-    return (batch.slice(start, length) for start, length in zip(starts, np.diff(starts, append=len(batch))))
+    return runs(batch, batch["shard"].to_numpy(), batch["dimension"].to_numpy(), *keys)
 
 
 def _trees(batches: Batches, leaf_rows: int) -> Iterator[list]:
@@ -126,7 +125,7 @@ def _trees(batches: Batches, leaf_rows: int) -> Iterator[list]:
                     nodes += [near, far]
             rows = rows.take(order)
             arrays = (rows["vec_id"], rows["vectors"].flatten(), radii, rows["count"])
-            yield [rows["shard"][:1], rows["dimension"][:1], *(pa.ListArray.from_arrays([0, len(a)], a) for a in arrays)]
+            yield [rows["shard"][:1], rows["dimension"][:1], *map(as_one_list, arrays)]
 
 
 class _Tree:

@@ -1,4 +1,4 @@
-"""The words of a batch of texts as flat arrays, and 64-bit hashes of word sequences."""
+"""A batch of texts as flat arrays of words or bytes, and 64-bit hashes of sequences of them."""
 
 from dataclasses import dataclass
 
@@ -45,6 +45,32 @@ class Words:
         encoded = binary_array(self.data, self.starts).dictionary_encode()
         return encoded.dictionary, encoded.indices.to_numpy()
 
+    def symbols(self) -> np.ndarray:
+        """A number for each word, which is the same in every batch."""
+        spellings, codes = self.distinct()
+        return hash_strings(spellings)[codes]
+
+    def byte_offsets(self, positions: np.ndarray) -> np.ndarray:
+        return self.starts[positions]
+
+
+@dataclass(frozen=True)
+class Bytes:
+    """Like :class:`Words`, for work whose unit is the byte."""
+
+    data: np.ndarray
+    text_starts: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Array) -> "Bytes":
+        return cls(*bytes_of(texts))
+
+    def symbols(self) -> np.ndarray:
+        return self.data
+
+    def byte_offsets(self, positions: np.ndarray) -> np.ndarray:
+        return positions
+
 
 def hash_strings(strings: pa.Array) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, strings.to_numpy(zero_copy_only=False)), np.uint64, len(strings))
