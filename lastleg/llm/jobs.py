@@ -7,7 +7,7 @@ The jobs return figures and digests for every row, by which two runs or two corp
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lastleg.llm import bpe, exact_dedup, mixing, neighbours, simhash
+from lastleg.llm import bpe, exact_dedup, kneser_ney, mixing, neighbours, simhash, substring_dedup, suffix_dedup
 from lastleg.sources.datasets import read_input
 
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
@@ -34,6 +34,26 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove every run of 35 words that occurs twice, and return the counts and a digest of what is left."""
+    return substring_dedup.remove_repeated_words(_texts(spark, data_dir), window=35).select(
+        "doc_id",
+        (F.col("n_kept") + F.col("n_removed")).alias("n_words"),
+        "n_removed",
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str, order: int = 3) -> DataFrame:
+    """Learn a Kneser-Ney model from six sevenths of the documents, and score all of them."""
+    docs = _texts(spark, data_dir).withColumn("held_out", in_fold(2, of=7))
+    model = kneser_ney.train(docs.where(~F.col("held_out")), order)
+    train_tokens = F.lit(model.tokens).cast("long").alias("train_tokens")
+    return model.score(docs).select(
+        "doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score", "perplexity"
+    )
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report how many words the standard mix takes of every document."""
     return standard_mix(_texts(spark, data_dir, "source")).usage()
@@ -55,5 +75,21 @@ def nearest_neighbours(spark: SparkSession, data_dir: str, relaxation: float = 4
     return neighbours.build_index(embeddings).search(embeddings.where(F.col("vec_id") % 50 == 0), 5, relaxation)
 
 
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove every string of 200 bytes that occurs twice, and return the counts and a digest of what is left."""
+    return suffix_dedup.remove_repeated_bytes(_texts(spark, data_dir), length=200).select(
+        "doc_id",
+        (F.col("n_kept") + F.col("n_removed")).alias("n_bytes"),
+        "n_removed",
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def in_fold(fold: int, of: int) -> Column:
+    """Whether the CRC-32 of the decimal ``doc_id`` leaves this remainder. A null id is in no fold."""
+    return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
+
+
 def _texts(spark: SparkSession, data_dir: str, *more: str) -> DataFrame:
     return read_input(spark, data_dir, "documents").select("doc_id", "text", *more)
