@@ -7,7 +7,20 @@ The jobs return figures and digests for every row, by which two runs or two corp
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lastleg.llm import bpe, exact_dedup, kneser_ney, mixing, neighbours, simhash, substring_dedup, suffix_dedup
+from lastleg.llm import (
+    bpe,
+    exact_dedup,
+    kneser_ney,
+    mixing,
+    neighbours,
+    pii,
+    simhash,
+    substring_dedup,
+    suffix_dedup,
+    toxicity,
+)
+from lastleg.llm.pii_candidates import KINDS
+from lastleg.llm.pii_examples import annotated_examples
 from lastleg.sources.datasets import read_input
 
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
@@ -34,6 +47,37 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and digest each text's certain e-mail addresses, IP addresses, cards and phones, and list all spans."""
+
+    def of_kind(spans: Column, kind: str) -> Column:
+        return F.filter(spans, lambda span: span["kind"] == kind)
+
+    def listed(spans: Column) -> Column:
+        by_kind = F.concat(*(of_kind(spans, kind) for kind in KINDS))
+        return F.concat_ws(",", F.transform(by_kind, lambda one: F.concat_ws(":", one.kind, one.start, one.end)))
+
+    certain = F.filter("spans", lambda span: span["certain"])
+    return pii.train(annotated_examples(spark)).find(_texts(spark, data_dir)).select(
+        "doc_id",
+        *(F.size(of_kind(certain, kind)).cast("long").alias(f"n_{kind}") for kind in KINDS),
+        F.sha2(listed(certain), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn toxicity from the labels of four fifths of the documents, and score all of them."""
+    scored = toxicity_model(spark, data_dir).score(_texts(spark, data_dir))
+    predicted = (F.col("score") >= toxicity.THRESHOLD).cast("int")
+    return scored.select("doc_id", in_fold(0, of=5).alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    """A model of the dataset's labels that has seen none of the held-out fifth."""
+    return toxicity.train(_texts(spark, data_dir), read_input(spark, data_dir, "labels").where(~in_fold(0, of=5)))
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove every run of 35 words that occurs twice, and return the counts and a digest of what is left."""
     return substring_dedup.remove_repeated_words(_texts(spark, data_dir), window=35).select(
