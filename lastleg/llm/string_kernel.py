@@ -23,6 +23,7 @@ _FEATURE_BITS = 22
 _HASH_MULTIPLIER = np.uint32(0x9E3779B1)
 _EDGE = ord("\n")
 _BEYOND_UNICODE = 0x110000
+_LONG_WORD = 20
 _TERMS_AT_ONCE = 2**13
 _NEWTON_STEPS = 12
 
@@ -79,9 +80,13 @@ class Terms:
         return np.repeat(np.arange(len(self)), np.diff(self.starts))
 
     def norms(self) -> np.ndarray:
+        """The length of a term's feature vector if no subsequence recurs. Longer terms than words may be one
+        syllable over and over, so their norm grows in proportion, as such a vector does.
+        """
         lengths, of_term = np.unique(np.diff(self.starts), return_inverse=True)
         ways = [(picked + skipped, GAP_DECAY**skipped) for _, _, picked, skipped in self[:0].subsequences()]
-        return np.sqrt(sum(np.maximum(lengths - span + 1, 0) * weight**2 for span, weight in ways))[of_term]
+        squares = sum(np.maximum(lengths - span + 1, 0) * weight**2 for span, weight in ways)
+        return np.sqrt(squares * np.maximum(lengths / _LONG_WORD, 1))[of_term]
 
     def features(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The kernel's feature vectors, as the term, the subsequence and the weight of every entry."""
@@ -91,7 +96,9 @@ class Terms:
             for numbers, inside, _, skipped in self.subsequences()
         )
         terms, numbers, weights = map(np.concatenate, zip(*entries))
-        return terms, numbers, weights / self.norms()[terms]
+        cells, of_entry = np.unique(terms << _FEATURE_BITS | numbers, return_inverse=True)
+        terms, numbers = np.divmod(cells, 2**_FEATURE_BITS)
+        return terms, numbers, np.bincount(of_entry, weights) / self.norms()[terms]
 
 
 @dataclass(frozen=True)
