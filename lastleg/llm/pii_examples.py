@@ -37,7 +37,7 @@ FAMILIES = [
     (None, ["#######", "########", "1############", "## ### ###", "###.######", "##.###.###"], _PLAIN + _AMOUNTS),
     (None, ["978##########", "1#################", "## ## ## ## ## ## ## ##", "####.#####"], _PLAIN + _BUSINESS),
     (None, ["3##.###.##.###", "##.7##.###.##", "10.0.#####.####", "###.###.9##.###"], _PLAIN + _HOSTS + _AMOUNTS),
-    (None, ["###-#### ################", "+# (###) ###-#### ################", "+#.##", "+## ###"], _PLAIN),
+    (None, ["###-####################", "+# (###) ###-####################", "+#.##", "+## ###"], _PLAIN),
     (None, ["1#:3#:0#", "#:#:#", "0#:1#:2#:##", "::", "a::b", "%%:%%:%%"], _PLAIN + _AMOUNTS + _HOSTS),
     (None, ["look at ?????.com", "????? at ????.??????", "???? at #.##", "sold at www.?????.org"], _PLAIN + _MAILS),
 ]
