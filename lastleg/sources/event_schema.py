@@ -15,8 +15,8 @@ from lastleg.vocabulary import EVENT_FIELDS, EVENT_TIME, PROMISED_TIME, RESCUED_
 # The fields whose type is fixed, whatever their values look like.
 TYPE_HINTS = {"weight_kg": "float", "event_id": "string", "shipment_id": "string"}
 
-# More fields than this mean that a feed uses data as field names. Ingestion then stops, losing nothing.
-MAX_FIELDS = 2_000
+# The type of a field that has only been null so far. It is read as text, and may still become any type.
+_UNDECIDED = "null"
 
 # Objects and arrays are stored as their JSON text, so their inner shape is free to change.
 _COLUMN_TYPES = {
@@ -31,10 +31,11 @@ _COLUMN_TYPES = {
 
 
 def infer_field_types(lines: DataFrame) -> DataFrame:
-    """Per ``field_name`` in ``line_text``: the narrowest ``data_type`` that fits all its non-null values."""
+    """Per ``field_name`` in ``line_text``: the narrowest ``data_type`` that fits all its non-null values, if any."""
     kind = F.nullif("value_kind", F.lit("null"))
     data_type = (
-        F.when(F.every(kind == "integer"), "bigint")
+        F.when(F.count(kind) == 0, _UNDECIDED)
+        .when(F.every(kind == "integer"), "bigint")
         .when(F.every(kind.isin("integer", "number")), "double")
         .when(F.every(kind == "boolean"), "boolean")
         .when(F.every(kind == "object"), "struct")
@@ -45,7 +46,11 @@ def infer_field_types(lines: DataFrame) -> DataFrame:
 
 
 class SchemaStore:
-    """The fields seen so far, by name with their type. Fields are only added, and keep their type."""
+    """The fields seen so far, by name with their type. Fields are only added, and types only widen.
+
+    A field with a hint is stored in that type. Any other is stored as the text that was sent and is cast when it is
+    read, so its type can widen from bigint to double to string, and no value depends on which files came first.
+    """
 
     def __init__(self, folder: Location, hints: Mapping[str, str] = TYPE_HINTS):
         if unknown := set(hints.values()) - set(_COLUMN_TYPES):
@@ -55,37 +60,55 @@ class SchemaStore:
 
     def load(self) -> dict[str, str]:
         """The stored fields in the order of their columns, or nothing before the first :meth:`widen`."""
-        return self._load(self._revisions.newest_number())
+        fields, _ = self._load(self._revisions.newest_number())
+        return {name: "string" if data_type == _UNDECIDED else data_type for name, data_type in fields.items()}
 
     def widen(self, lines: DataFrame) -> dict[str, str]:
-        """Store the fields that some lines bring for the first time, and return all fields."""
+        """Make the schema fit some lines, and return all fields with the types in which they are stored."""
         revision = self._revisions.newest_number()
-        stored = self._load(revision)
+        stored, hinted = self._load(revision)
+        new_hints = {name: data_type for name, data_type in self.hints.items() if name not in stored}
+        fields, hinted = stored | new_hints, [*hinted, *new_hints]
         if stored:
-            # Listing a line's names costs far less than typing its values, and few lines have a new one.
-            new_names = F.array_except(F.json_object_keys("line_text"), F.lit(list(stored)))
-            lines = lines.where(F.size(new_names) > 0)
-        seen = dict(infer_field_types(lines).orderBy("field_name").take(MAX_FIELDS + 1))
-        fields = dict(stored)
-        for name, data_type in (*self.hints.items(), *seen.items()):
-            fields.setdefault(name, data_type)
-        if len(fields) > MAX_FIELDS:
-            raise ValueError(f"the landed files have more than {MAX_FIELDS} different fields")
+            # Listing a line's names costs far less than typing its values, and most fields can widen no further.
+            settled = [name for name in EVENT_FIELDS if fields.get(name) == "string"] + hinted
+            lines = lines.where(F.size(F.array_except(F.json_object_keys("line_text"), F.lit(settled))) > 0)
+        for name, data_type in sorted(infer_field_types(lines).collect()):
+            if name not in hinted:
+                fields[name] = _common_type(fields.get(name, _UNDECIDED), data_type)
         if fields != stored:
-            self._revisions.write(revision + 1, {"fields": fields})
-        return fields
+            self._revisions.write(revision + 1, {"fields": fields, "hinted": hinted})
+        return {name: data_type if name in hinted else "string" for name, data_type in fields.items()}
+
+    def typed(self, events: DataFrame) -> DataFrame:
+        """Stored events with each further field in the type that all its values so far fit."""
+        fields = self.load()
+        types = {name: _COLUMN_TYPES[kind] for name, kind in zip(column_names(fields), fields.values(), strict=True)}
+        further = [name for name in events.columns if name in types and name not in EVENT_FIELDS]
+        casts = {name: F.col(name).cast(types[name]) for name in further if types[name] != StringType()}
+        return events.withColumns(casts) if casts else events
 
     def describe(self) -> DataFrame:
         """The stored fields as rows of field_name, data_type and hinted."""
         revision = self._revisions.newest_number()
         return (
-            self._revisions.as_rows("fields map<string,string>", [revision] if revision else [])
-            .select(F.explode("fields").alias("field_name", "data_type"))
-            .withColumn("hinted", F.col("field_name").isin(*self.hints))
+            self._revisions.as_rows("fields map<string,string>, hinted array<string>", [revision] if revision else [])
+            .select(F.explode("fields").alias("field_name", "data_type"), "hinted")
+            .replace(_UNDECIDED, "string", "data_type")
+            .withColumn("hinted", F.array_contains("hinted", F.col("field_name")))
         )
 
-    def _load(self, revision: int) -> dict[str, str]:
-        return self._revisions.read(revision)["fields"] if revision else {}
+    def _load(self, revision: int) -> tuple[dict[str, str], list[str]]:
+        record = self._revisions.read(revision) if revision else {"fields": {}}
+        # A record that does not say which fields have hints is of a table that stores every field in its type.
+        return record["fields"], record.get("hinted", list(record["fields"]))
+
+
+def _common_type(left: str, right: str) -> str:
+    types = {left, right} - {_UNDECIDED}
+    if len(types) < 2:
+        return types.pop() if types else _UNDECIDED
+    return "double" if types == {"bigint", "double"} else "string"
 
 
 def parse_lines(lines: DataFrame, fields: Mapping[str, str]) -> DataFrame:
@@ -129,7 +152,7 @@ def column_names(fields: Mapping[str, str]) -> list[str]:
     JSON allows any name, while Spark ignores case, reads dots as paths, and the layers add columns
     of their own, most of them with a leading underscore.
     """
-    taken = {*EVENT_FIELDS, EVENT_TIME, PROMISED_TIME, "line_text"}
+    taken = {*EVENT_FIELDS, EVENT_TIME, PROMISED_TIME, "line_text", "reason"}
     names = []
     for field in fields:
         name = field
