@@ -1,9 +1,10 @@
 """Window calculations along each key's timeline that never put a whole key into one task.
 
 A plain ``Window.partitionBy(key)`` sorts all rows of a key in one task, and a placeholder id can
-hold a third of a table. Here the timeline is cut into short slices. A first window works inside
-each slice. A second one links the slices of a key and sees at most two rows of each, so its size
-follows the calendar, not the volume. Results are exact for any slice length.
+hold a third of a table. Here windows work on ever longer slices of the timeline, and finally on all
+of it. Each sees at most two rows of a slice of the level below, and the shortest slices have room
+for only so many microseconds. So no window grows with the volume, not even in a burst. Results are
+exact for any slice lengths of which each divides the next.
 
 All operators expect at most one row per key and time, and no null time.
 """
@@ -13,84 +14,83 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from lastleg.functions.times import MINUTE, period_number
+from lastleg.functions.times import MINUTE, SECOND, period_number
 from lastleg.operators.joins import look_up
 
-SLICE_LENGTH = 5 * MINUTE
+SLICE_LENGTHS = (SECOND // 50, 5 * MINUTE)
+
+_SCOPE = ("_slice", "_settled_in")
 
 
 def with_previous(
-    rows: DataFrame, keys: Sequence[str], time: str, columns: Sequence[str], slice_length: int = SLICE_LENGTH
+    rows: DataFrame, keys: Sequence[str], time: str, columns: Sequence[str], slices: Sequence[int] = SLICE_LENGTHS
 ) -> DataFrame:
     """Add the struct ``previous`` with some columns of the key's row before. It is null for the first."""
-    value = F.struct(*columns)
-    inside = Window.partitionBy(*keys, "_slice").orderBy(time)
-    local = rows.withColumn("_slice", period_number(time, slice_length)).withColumns(
-        {"previous": F.lag(value).over(inside), "_next_time": F.lead(time).over(inside)}
-    )
-    is_inner = F.col("previous").isNotNull() & F.col("_next_time").isNotNull()
-    across = Window.partitionBy(*keys, _stay_in_slice(is_inner)).orderBy(time)
-    return local.withColumn("previous", F.coalesce("previous", F.lag(value).over(across))).drop("_slice", "_next_time")
-
-
-def runs(rows: DataFrame, keys: Sequence[str], time: str, value: str, slice_length: int = SLICE_LENGTH) -> DataFrame:
+    value, along = F.struct(*columns), Window.partitionBy(*keys, *_SCOPE).orderBy(time)
+    linked = rows.withColumns({"previous": F.lit(None), "_next_time": F.lit(None)})
+    is_settled = F.col("previous").isNotNull() & F.col("_next_time").isNotNull()
+    neighbours = {
+        "previous": F.coalesce("previous", F.lag(value).over(along)),
+        "_next_time": F.coalesce("_next_time", F.lead(time).over(along)),
+    }
+    for level in range(len(slices) + 1):
+        linked = linked.withColumns(_scope(time, slices, level, is_settled)).withColumns(neighbours)
+    return linked.drop("_next_time", *_SCOPE)
+
+
+def runs(
+    rows: DataFrame, keys: Sequence[str], time: str, value: str, slices: Sequence[int] = SLICE_LENGTHS
+) -> DataFrame:
     """Collapse consecutive rows with the same value.
 
     Returns the keys, the value, ``run_start``, ``run_end`` (the next run's start, null for the last
     run) and ``run_length`` in rows.
     """
-    inside = Window.partitionBy(*keys, "_slice").orderBy(time)
-    numbered = rows.select(*keys, time, value, period_number(time, slice_length).alias("_slice")).withColumns(
-        {
-            "_position": F.row_number().over(inside),
-            "_size": F.count("*").over(inside.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
-            "_repeats": F.col(value).eqNullSafe(F.lag(value).over(inside)),
-        }
-    )
-    opens_slice = F.col("_position") == 1
-    pieces = numbered.where(opens_slice | ~F.col("_repeats")).withColumns(
-        {
-            "_length": F.coalesce(F.lead("_position").over(inside), F.col("_size") + 1) - F.col("_position"),
-            "_end": F.lead(time).over(inside),
-        }
+    pieces = rows.select(*keys, value, F.col(time).alias("run_start")).withColumns(
+        {"run_end": F.lit(None), "run_length": F.lit(1), "_follows": F.lit(False)}
     )
-
-    across = Window.partitionBy(*keys, "_inner").orderBy(time)
-    continues = opens_slice & F.col(value).eqNullSafe(F.lag(value).over(across))
-    linked = (
-        pieces.withColumn("_inner", _stay_in_slice(~opens_slice & F.col("_end").isNotNull()))
-        .withColumns({"_starts_run": ~continues, "_end": F.coalesce("_end", F.lead(time).over(across))})
-        .withColumn("_run", F.count_if("_starts_run").over(across))
-    )
-    return (
-        linked.groupBy(*keys, "_inner", "_run", value)
-        .agg(
-            F.min(time).alias("run_start"),
-            F.max_by("_end", time).alias("run_end"),
-            F.sum("_length").alias("run_length"),
+    along = Window.partitionBy(*keys, *_SCOPE).orderBy("run_start")
+    is_settled = F.col("_follows") & F.col("run_end").isNotNull()
+    follows = F.lag("run_start").over(along).isNotNull()
+    neighbours = {
+        "_starts_run": F.col("_follows") | ~F.col(value).eqNullSafe(F.lag(value).over(along)),
+        "_follows": F.col("_follows") | follows,
+        "run_end": F.coalesce("run_end", F.lead("run_start").over(along)),
+    }
+    for level in range(len(slices) + 1):
+        pieces = (
+            pieces.withColumns(_scope("run_start", slices, level, is_settled))
+            .withColumns(neighbours)
+            .withColumn("_run", F.count_if("_starts_run").over(along))
+            .groupBy(*keys, *_SCOPE, "_run", value)
+            .agg(
+                F.min("run_start").alias("run_start"),
+                F.max_by("run_end", "run_start").alias("run_end"),
+                F.sum("run_length").alias("run_length"),
+                F.every("_follows").alias("_follows"),
+            )
         )
-        .drop("_inner", "_run")
-    )
+    return pieces.drop("_run", "_follows", *_SCOPE)
 
 
 def max_so_far(
-    rows: DataFrame, keys: Sequence[str], time: str, value: str, wanted: Column, slice_length: int = SLICE_LENGTH
+    rows: DataFrame, keys: Sequence[str], time: str, value: str, wanted: Column, slices: Sequence[int] = SLICE_LENGTHS
 ) -> DataFrame:
     """The ``wanted`` rows, with ``value`` replaced by the key's greatest value up to and at their time.
 
     With questions and facts stacked in one table, this is an as-of join that never pairs them up.
     """
-    return _running(rows, keys, time, value, wanted, slice_length, backward=False)
+    return _running(rows, keys, time, value, wanted, slices, backward=False)
 
 
 def min_from_now(
-    rows: DataFrame, keys: Sequence[str], time: str, value: str, wanted: Column, slice_length: int = SLICE_LENGTH
+    rows: DataFrame, keys: Sequence[str], time: str, value: str, wanted: Column, slices: Sequence[int] = SLICE_LENGTHS
 ) -> DataFrame:
     """The ``wanted`` rows, with ``value`` replaced by the key's least value at or after their time."""
-    return _running(rows, keys, time, value, wanted, slice_length, backward=True)
+    return _running(rows, keys, time, value, wanted, slices, backward=True)
 
 
-def max_before(rows: DataFrame, time: str, value: str, slice_length: int = SLICE_LENGTH) -> DataFrame:
+def max_before(rows: DataFrame, time: str, value: str, slice_length: int = SLICE_LENGTHS[-1]) -> DataFrame:
     """All rows as one timeline, with ``value`` replaced by the greatest value at any strictly earlier time."""
 
     def greatest_before(column: str, window: WindowSpec) -> Column:
@@ -104,31 +104,38 @@ def max_before(rows: DataFrame, time: str, value: str, slice_length: int = SLICE
 
 
 def _running(
-    rows: DataFrame, keys: Sequence[str], time: str, value: str, wanted: Column, slice_length: int, backward: bool
+    rows: DataFrame, keys: Sequence[str], time: str, value: str, wanted: Column, slices: Sequence[int], backward: bool
 ) -> DataFrame:
     order, aggregate, combine = (F.desc(time), F.min, F.least) if backward else (F.asc(time), F.max, F.greatest)
-    inside = Window.partitionBy(*keys, "_slice").orderBy(order)
-    up_to_here = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = (
-        rows.withColumns({"_slice": period_number(time, slice_length), "_wanted": wanted})
-        .withColumns(
-            {
-                value: aggregate(value).over(up_to_here),
-                "_slice_wanted": F.max("_wanted").over(up_to_here),
-                "_closes": F.lead(time).over(inside).isNull(),
-            }
-        )
-        .where(F.col("_wanted") | F.col("_closes"))
-    )
-
-    # The row that closes a slice fetches the result of all earlier slices and brings it back.
-    across = Window.partitionBy(*keys, _stay_in_slice(~F.col("_closes"))).orderBy(order)
-    earlier = aggregate(value).over(across.rowsBetween(Window.unboundedPreceding, -1))
-    fetched = local.withColumn("_carried", F.when(F.col("_closes"), earlier)).where("_slice_wanted")
-    carried = aggregate("_carried").over(Window.partitionBy(*keys, "_slice"))
-    return fetched.withColumn(value, combine(F.col(value), carried)).where("_wanted").select(*rows.columns)
-
-
-def _stay_in_slice(is_settled: Column) -> Column:
-    """A partition column that keeps settled rows spread by slice, and lets a key's other rows meet."""
-    return F.when(is_settled, F.col("_slice"))
+    whole = Window.partitionBy(*keys, *_SCOPE)
+    along = whole.orderBy(order)
+    earlier = aggregate(value).over(along.rowsBetween(Window.unboundedPreceding, -1))
+    reached = F.col("_level")
+
+    # On the way up, the row that closes a slice takes the slice's result to the next level, and notes what precedes it.
+    climbing = rows.withColumns({"_wanted": wanted, "_needed": wanted, "_level": F.lit(0)})
+    for level in range(len(slices) + 1):
+        takes_part, before = reached == level, f"_before_{level}"
+        found = {
+            before: F.when(takes_part, earlier),
+            "_needed": F.max("_needed").over(along),
+            "_level": reached + (takes_part & F.lead(time).over(along).isNull()).cast("int"),
+        }
+        climbing = climbing.withColumns(_scope(time, slices, level, ~takes_part)).withColumns(found)
+        climbing = climbing.withColumn(value, combine(value, before)).where(F.col("_wanted") | (reached > 0))
+
+    # On the way down, it shares that with the rest of its slice.
+    falling = climbing.where("_needed")
+    for level in reversed(range(len(slices))):
+        carried = combine(f"_before_{level}", aggregate(f"_before_{level + 1}").over(whole))
+        falling = falling.withColumns(_scope(time, slices, level, reached < level))
+        falling = falling.withColumn(f"_before_{level}", carried)
+    return falling.withColumn(value, combine(value, "_before_0")).where("_wanted").select(*rows.columns)
+
+
+def _scope(time: str, slices: Sequence[int], level: int, is_settled: Column) -> dict[str, Column]:
+    """The columns by which a key's rows meet at a level. Settled rows stay spread over the shortest slices."""
+    return {
+        "_slice": period_number(time, slices[level]) if level < len(slices) else F.lit(0),
+        "_settled_in": F.when(is_settled, period_number(time, slices[0])),
+    }

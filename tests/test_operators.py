@@ -20,6 +20,7 @@ from tests.comparison import assert_same_rows, rows_of
 
 # From a slice for every row to one slice for all.
 SLICE_LENGTHS = [1, 25, 10**6]
+LEVELS = [*((length,) for length in SLICE_LENGTHS), (5, 50), (2, 16, 128)]
 
 
 @pytest.fixture(scope="module")
@@ -39,37 +40,37 @@ def rows(spark, timelines):
     return table.withColumn("time", F.timestamp_micros("micros"))
 
 
-@pytest.mark.parametrize("slice_length", SLICE_LENGTHS)
-def test_previous_row(rows, timelines, slice_length):
-    linked = with_previous(rows, ["key"], "time", ["micros", "value"], slice_length)
+@pytest.mark.parametrize("slices", LEVELS)
+def test_previous_row(rows, timelines, slices):
+    linked = with_previous(rows, ["key"], "time", ["micros", "value"], slices)
     expected = [
         (key, time, *before) for key, line in timelines.items() for before, (time, _) in pairwise([(None, None), *line])
     ]
     assert_same_rows(linked.select("key", F.unix_micros("time"), "previous.*"), expected)
 
 
-@pytest.mark.parametrize("slice_length", SLICE_LENGTHS)
-def test_runs_of_equal_values(rows, timelines, slice_length):
+@pytest.mark.parametrize("slices", LEVELS)
+def test_runs_of_equal_values(rows, timelines, slices):
     expected = []
     for key, line in timelines.items():
         stretches = [list(stretch) for _, stretch in groupby(line, lambda row: row[1])]
         for stretch, following in pairwise([*stretches, [(None, None)]]):
             expected.append((key, stretch[0][1], stretch[0][0], following[0][0], len(stretch)))
-    found = runs(rows, ["key"], "time", "value", slice_length)
+    found = runs(rows, ["key"], "time", "value", slices)
     spans = F.unix_micros("run_start"), F.unix_micros("run_end")
     assert_same_rows(found.select("key", "value", *spans, "run_length"), expected)
 
 
-@pytest.mark.parametrize("slice_length", SLICE_LENGTHS)
+@pytest.mark.parametrize("slices", LEVELS)
 @pytest.mark.parametrize(("operator", "best", "direction"), [(max_so_far, max, -1), (min_from_now, min, 1)])
-def test_running_extremes(rows, timelines, slice_length, operator, best, direction):
+def test_running_extremes(rows, timelines, slices, operator, best, direction):
     expected = [
         (key, now, best((v for time, v in line if v is not None and (time - now) * direction >= 0), default=None))
         for key, line in timelines.items()
         for now, _ in line
         if now % 7 == 0
     ]
-    found = operator(rows, ["key"], "time", "value", F.col("micros") % 7 == 0, slice_length)
+    found = operator(rows, ["key"], "time", "value", F.col("micros") % 7 == 0, slices)
     assert_same_rows(found.drop("time"), expected)
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from lastleg.analytics import bookings, disputes, journeys, network, performance, quality, sla
 from lastleg.analytics.cleaning import clean_events, dedup_events
 from lastleg.analytics.state import latest_per_shipment
+from lastleg.operators.sequences import max_so_far, min_from_now
 from lastleg.plans import all_jobs
 from lastleg.session import overridden
 from lastleg.sources import keyed_tables
@@ -93,6 +94,26 @@ def test_no_task_gets_a_hot_key_whole(spark, skewed, report):
     assert max(map(max, shuffles)) < 0.15 * max(map(sum, shuffles))
 
 
+TIMELINES = {
+    "runs": lambda events: journeys.status_intervals(journeys.tracks(events)),
+    "previous": lambda events: journeys.sequence_violations(journeys.tracks(events)),
+    "revisions": lambda events: journeys.promise_revisions(journeys.tracks(events)),
+    "so far": lambda events: max_so_far(journeys.tracks(events), ["shipment_id"], EVENT_TIME, "status", F.lit(True)),
+    "ahead": lambda events: min_from_now(journeys.tracks(events), ["shipment_id"], EVENT_TIME, "status", F.lit(True)),
+}
+
+
+@pytest.mark.parametrize("timeline", TIMELINES)
+def test_no_task_gets_a_burst_whole(spark, skewed, timeline):
+    within_a_minute = F.timestamp_micros(1_704_067_200_000_000 + F.pmod(F.xxhash64("id"), F.lit(60_000_000)))
+    time = F.when(F.col("shipment_id") == "placeholder", within_a_minute).otherwise(F.col(EVENT_TIME))
+    with overridden(spark, AS_ON_A_CLUSTER):
+        result = TIMELINES[timeline](clean_events(skewed).withColumn(EVENT_TIME, time))
+        result.toArrow()
+    shuffles = list(shuffles_of(result._jdf.queryExecution().executedPlan()))
+    assert max(map(max, shuffles)) < 0.15 * max(map(sum, shuffles))
+
+
 @pytest.mark.parametrize("join", JOINS)
 def test_spark_can_split_a_join_on_a_hot_key(spark, skewed, join):
     small_enough_to_count_as_skew = {
