@@ -31,42 +31,43 @@ _DISPUTES = "dispute_id bigint, shipment_id string, disputed_at timestamp"
 
 def raw_events(spark: SparkSession, data_dir: str, whole: bool = False) -> DataFrame:
     """The bronze table: every ingested line, not yet cleaned. ``whole`` rows have the fields added later too."""
-    if warehouse := _warehouse(spark, data_dir):
+    if warehouse := warehouse_at(spark, data_dir):
         return with_region(warehouse.bronze.read())
     return with_region(read_input(spark, data_dir, "shipment_events", None if whole else _EVENTS))
 
 
-def raw_event_stream(spark: SparkSession, data_dir: str, whole: bool = False) -> DataFrame:
-    """The bronze table as a stream."""
-    if warehouse := _warehouse(spark, data_dir):
-        return with_region(warehouse.bronze.read_stream(BATCH_BYTES))
+def raw_event_stream(spark: SparkSession, data_dir: str, progress: Location, whole: bool = False) -> DataFrame:
+    """The bronze table as a stream, for the reader whose checkpoint is ``progress``."""
+    if warehouse := warehouse_at(spark, data_dir):
+        return with_region(warehouse.bronze.read_stream(progress, BATCH_BYTES))
     return with_region(stream_input(spark, data_dir, "shipment_events", None if whole else _EVENTS))
 
 
 def events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean events."""
-    if warehouse := _warehouse(spark, data_dir):
+    if warehouse := warehouse_at(spark, data_dir):
         return with_region(warehouse.clean.read())
     return clean_events(raw_events(spark, data_dir))
 
 
-def event_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean events as a stream."""
-    if warehouse := _warehouse(spark, data_dir):
-        return with_region(warehouse.clean.read_stream(BATCH_BYTES))
-    return clean_events(raw_event_stream(spark, data_dir))
+def event_stream(spark: SparkSession, data_dir: str, job: Location) -> DataFrame:
+    """The clean events as a stream, for the job that keeps its ``progress`` in the given folder."""
+    progress = job / "progress"
+    if warehouse := warehouse_at(spark, data_dir):
+        return with_region(warehouse.clean.read_stream(progress, BATCH_BYTES))
+    return clean_events(raw_event_stream(spark, data_dir, progress))
 
 
 def current_state(spark: SparkSession, data_dir: str, through: str = LAST_VALUE) -> DataFrame:
     """Each shipment's latest event, with the state's columns up to ``through``."""
-    if warehouse := _warehouse(spark, data_dir):
+    if warehouse := warehouse_at(spark, data_dir):
         return warehouse.state.read().select("shipment_id", *state_values(through))
     return latest_per_shipment(events(spark, data_dir), through)
 
 
 def stored_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """A state table left by an earlier load, from which merges start."""
-    if warehouse := _warehouse(spark, data_dir):
+    if warehouse := warehouse_at(spark, data_dir):
         return warehouse.state.read()
     return read_input(spark, data_dir, "stored_state", STATE_SCHEMA)
 
@@ -86,6 +87,7 @@ def disputes(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "shipment_disputes", _DISPUTES)
 
 
-def _warehouse(spark: SparkSession, data_dir: str) -> Warehouse | None:
+def warehouse_at(spark: SparkSession, data_dir: str) -> Warehouse | None:
+    """The warehouse in the data folder, if it is one."""
     folder = Location(spark, data_dir)
     return Warehouse(folder) if Warehouse.exists(folder) else None

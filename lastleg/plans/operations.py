@@ -12,22 +12,22 @@ from lastleg.streaming.dispatches import stream_dispatch_outcomes
 def hourly_status_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep running counts of events per hour, carrier and status."""
     folder = output_folder(spark, output_dir) / "hourly_statuses"
-    return stream_hourly_statuses(inputs.event_stream(spark, data_dir), folder).read()
+    return stream_hourly_statuses(inputs.event_stream(spark, data_dir, folder), folder).read()
 
 
 def failure_spike_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Watch each carrier's failed attempts in sliding windows, and flag spikes."""
     folder = output_folder(spark, output_dir) / "failure_spikes"
-    return stream_failure_spikes(inputs.event_stream(spark, data_dir), folder).read()
+    return stream_failure_spikes(inputs.event_stream(spark, data_dir, folder), folder).read()
 
 
 def delivery_rounds_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Group each carrier's last-mile scans in a city into delivery rounds."""
     folder = output_folder(spark, output_dir) / "delivery_rounds"
-    return stream_delivery_rounds(inputs.event_stream(spark, data_dir), folder).read()
+    return stream_delivery_rounds(inputs.event_stream(spark, data_dir, folder), folder).read()
 
 
 def dispatch_outcome_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Match dispatches with their outcomes, exposing those that got none."""
     folder = output_folder(spark, output_dir) / "dispatch_outcomes"
-    return stream_dispatch_outcomes(inputs.event_stream(spark, data_dir), folder).read()
+    return stream_dispatch_outcomes(inputs.event_stream(spark, data_dir, folder), folder).read()

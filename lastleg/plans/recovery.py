@@ -77,7 +77,8 @@ def compaction_between_runs(spark: SparkSession, data_dir: str, cutoff: datetime
 
     def run(raw: DataFrame) -> None:
         stream_clean_events(raw, warehouse.clean, folder / "progress/clean")
-        drain(warehouse.clean.read_stream(warehouse.batch_bytes), folder / "progress/state", merge_and_tally)
+        progress = folder / "progress/state"
+        drain(warehouse.clean.read_stream(progress, warehouse.batch_bytes), progress, merge_and_tally)
 
     receipts = Table(folder / "receipts", tally(warehouse.clean.read()).schema)
     loads = replay_loads(inputs.raw_events(spark, data_dir), [cutoff])

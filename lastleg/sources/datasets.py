@@ -37,6 +37,12 @@ def file_stream(spark: SparkSession, batch_bytes: int | None) -> DataStreamReade
     return reader.option("maxBytesPerTrigger", batch_bytes) if batch_bytes else reader
 
 
+def files_taken(progress: Location) -> DataFrame:
+    """The ``path`` of every file that the file stream with this checkpoint has been given."""
+    log = progress / "sources/0"
+    return progress.spark.read.schema("path string").json([log.path] if log.exists() else []).dropna()
+
+
 def many_text_files(spark: SparkSession) -> AbstractContextManager[None]:
     """Settings for reading a folder of many small text files, for the length of a block."""
     settings = {

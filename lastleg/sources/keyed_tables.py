@@ -2,17 +2,18 @@
 
 The first part is the base, and each later part holds the changes of one commit. Reading joins
 them. Only when the changes have grown large are they folded into a new base, so what a batch
-writes follows its own size and not the table's.
+writes follows its own size and not the table's. Files are sorted, so that what it reads does too.
 """
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from dataclasses import replace
 from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StructField, StructType
+from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
 from lastleg.operators.joins import narrow_to_keys, same_keys
 from lastleg.sources.folders import Location
@@ -31,7 +32,10 @@ MAX_CHANGE_PARTS = 24
 MIN_ROWS_TO_FOLD = 1_000_000
 
 # Filtering by a batch's keys pays only for a table of at least this size.
-MIN_ROWS_TO_NARROW = 1_000_000
+MIN_ROWS_TO_NARROW = 100_000
+
+# Up to this many keys are handed to the Parquet reader, which then skips the pages without them.
+MAX_PUSHED_KEYS = 5_000
 
 
 class Load(NamedTuple):
@@ -43,10 +47,13 @@ class Load(NamedTuple):
 
 
 class KeyedTable(Table):
-    """A versioned table with at most one row per key. Null is a key value like any other."""
+    """A versioned table with at most one row per key. Null is a key value like any other.
+
+    Upserted rows are stored in the ``order`` of the column by which batches look them up, by default the first key.
+    """
 
-    def __init__(self, folder: Location, schema: StructType, keys: Sequence[str]):
-        super().__init__(folder, schema)
+    def __init__(self, folder: Location, schema: StructType, keys: Sequence[str], order: str | None = None):
+        super().__init__(folder, schema, order or keys[0])
         self.keys = tuple(keys)
 
     def read_parts(self, parts: Sequence[Part], schema: StructType) -> DataFrame:
@@ -59,13 +66,16 @@ class KeyedTable(Table):
         return untouched.unionByName(self._live(self._newest(changes) if len(parts) > 2 else changes))
 
     @contextmanager
-    def rows_for(self, news: DataFrame, keys: Sequence[str] | None = None) -> Iterator[DataFrame]:
+    def rows_for(
+        self, news: DataFrame, keys: Sequence[str] | None = None, within: Callable[[], Column] | None = None
+    ) -> Iterator[DataFrame]:
         """The current rows that agree with ``news`` in some or all key columns, and possibly others.
 
-        A large table is filtered where it is scanned, so that joining a small batch does not shuffle
-        it. The news are then needed twice, and stay cached for the length of the block.
+        A large table is filtered where it is scanned, so that a small batch reads and shuffles little of it. The news
+        are then needed again, and stay cached for the length of the block. ``within`` may give a further condition for
+        the scan, which must hold for every later row of a key once it holds for one.
         """
-        head = self.head()
+        head, keys = self.head(), keys or self.keys
         rows = self._with_bookkeeping(head.parts, widened(head.schema, self._empty.schema))
 
         def current(rows: DataFrame) -> DataFrame:
@@ -73,9 +83,16 @@ class KeyedTable(Table):
 
         if head.stored_rows < MIN_ROWS_TO_NARROW:
             yield current(rows if head.stored_rows else rows.limit(0))
-        else:
-            with cached(news):
-                yield current(narrow_to_keys(rows, news.select(*(keys or self.keys))))
+            return
+        with cached(news):
+            if within:
+                rows = rows.where(within())
+            if self.order in keys:
+                rows = rows.where(_among(news.select(self.order)))
+            yield current(narrow_to_keys(rows, news.select(*keys)))
+
+    def remove(self, unwanted: DataFrame) -> Version:
+        raise TypeError(f"removing a change could bring an older row back; upsert with {DELETED}")
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> Version:
         raise TypeError("appending could repeat a key; use upsert")
@@ -94,7 +111,7 @@ class KeyedTable(Table):
         if head.includes(batch):
             return head
         schema = widened(head.schema, changes.drop(DELETED).schema)
-        written = self.write_part(changes.withColumn(_CHANGED_IN, F.lit(head.number + 1).cast("long")))
+        written = self._write_sorted(changes.withColumn(_CHANGED_IN, F.lit(head.number + 1).cast("long")))
         return self._commit_changes(head, written, schema, Load(batch, metrics()))
 
     def upsert_series(self, changes: DataFrame, by: str, loads: Mapping[int, Load]) -> Version:
@@ -120,11 +137,33 @@ class KeyedTable(Table):
     def _tidied(self, parts: Sequence[Part], schema: StructType) -> Sequence[Part]:
         base, *changes = parts
         if sum(part.rows for part in changes) >= max(MIN_ROWS_TO_FOLD, base.rows / 2):
-            return [self.write_part(self.read_parts(parts, schema))]
+            return [self._write_sorted(self.read_parts(parts, schema))]
         if len(changes) > MAX_CHANGE_PARTS:
-            return [base, self.write_part(self._newest(self._with_bookkeeping(changes, schema)))]
+            return [base, self._write_sorted(self._newest(self._with_bookkeeping(changes, schema)))]
         return parts
 
+    def _detach(self, kept: range) -> None:
+        """Give the oldest kept version a base of its own, without the rows that it and earlier ones have overwritten.
+
+        Records of versions never change, so the expiry's record says which parts the new base stands for.
+        """
+        oldest, *later = map(self._load, kept)
+        folders = [part.folder for part in oldest.parts]
+        others = (version.parts for version in later if version.parts[: len(folders)] != oldest.parts)
+        if len(folders) < 2 or any(part.folder in folders for parts in others for part in parts):
+            return
+        base = self._write_sorted(self.read_parts(oldest.parts, oldest.schema))
+        in_use = [each for each in self._last_expiry().get("bases", []) if each["through"] >= kept.start]
+        self._record_expiry(bases=[*in_use, {"base": base._asdict(), "stands_for": folders, "through": kept[-1]}])
+
+    def _load(self, number: int) -> Version:
+        version = super()._load(number)
+        for each in self._last_expiry().get("bases", []) if len(version.parts) > 1 else ():
+            count = len(each["stands_for"])
+            if [part.folder for part in version.parts[:count]] == each["stands_for"]:
+                version = replace(version, parts=(Part(**each["base"]), *version.parts[count:]))
+        return version
+
     def _with_bookkeeping(self, parts: Sequence[Part], schema: StructType) -> DataFrame:
         return self.scan(parts, StructType([*schema, *_BOOKKEEPING]))
 
@@ -136,3 +175,11 @@ class KeyedTable(Table):
     @staticmethod
     def _live(rows: DataFrame) -> DataFrame:
         return rows.where(~F.col(DELETED).eqNullSafe(True)).drop(DELETED, _CHANGED_IN)
+
+
+def _among(values: DataFrame) -> Column:
+    """A condition that a column's values meet. With many, few pages could be skipped, and every row meets it."""
+    column, listed = F.col(values.columns[0]), [row[0] for row in values.distinct().take(MAX_PUSHED_KEYS + 1)]
+    if len(listed) > MAX_PUSHED_KEYS or not isinstance(values.schema[0].dataType, StringType):
+        return F.lit(True)
+    return column.isin([value for value in listed if value is not None]) | (column.isNull() & F.lit(None in listed))

@@ -24,11 +24,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lastleg.functions.times import instant, to_micros
-from lastleg.sources.datasets import file_stream
+from lastleg.session import overridden
+from lastleg.sources.datasets import file_stream, files_taken
 from lastleg.sources.folders import Journal, Location, OwnFolder
 from lastleg.sources.scratch import write_parquet
 
 _LOAD = "_load"
+_SMALL_PAGES = {"parquet.page.row.count.limit": "2000"}
 
 _log = logging.getLogger(__name__)
 
@@ -79,10 +81,14 @@ class Version:
 
 
 class Table:
-    """A table that is appended to or replaced. Before its first commit it is at the empty version 0."""
+    """A table that is appended to or replaced. Before its first commit it is at the empty version 0.
 
-    def __init__(self, folder: Location, schema: StructType | None = None):
+    With an ``order``, each appended file is sorted by that column, so that a filter on it skips most pages.
+    """
+
+    def __init__(self, folder: Location, schema: StructType | None = None, order: str | None = None):
         self.folder = folder
+        self.order = order
         self.spark = folder.spark
         self._empty = Version(0, schema or StructType())
         self._versions = Journal(folder / "versions")
@@ -107,9 +113,7 @@ class Table:
 
     def readable_versions(self) -> range:
         """The numbers of the versions that have not expired."""
-        expiry = self._expiries.newest_number()
-        oldest = self._expiries.read(expiry)["oldest_kept"] if expiry else 0
-        return range(oldest, self._versions.newest_number() + 1)
+        return range(self._last_expiry()["oldest_kept"], self._versions.newest_number() + 1)
 
     def version_at(self, moment: datetime) -> int:
         """The number of the newest version that was committed at or before a moment."""
@@ -135,8 +139,21 @@ class Table:
         """The rows in the files of some parts. Columns that a part lacks are null."""
         return self.spark.read.schema(schema).parquet(*(f"{self.folder}/{part.folder}" for part in parts))
 
-    def read_stream(self, batch_bytes: int | None = None) -> DataFrame:
-        """The appended rows as a stream with today's columns. Compacted copies are not delivered."""
+    def read_stream(self, progress: Location, batch_bytes: int | None = None) -> DataFrame:
+        """The appended rows as a stream with today's columns, for the reader whose checkpoint is ``progress``.
+
+        Compacted copies are not delivered. So if loads that this reader has not had are gone after an expiry, it
+        could only miss their rows, and this raises an error instead.
+        """
+        if self._expiries.newest_number():
+            released = self._expiries.as_rows("released array<string>").select(F.explode("released").alias("part"))
+            taken = files_taken(progress).select(_part_of(F.col("path")))
+            for (part,) in released.where(F.col("part").startswith("appended/")).subtract(taken).toLocalIterator():
+                if not (self.folder / part).exists():
+                    raise VersionUnavailableError(
+                        f"the stream at {progress} has not read {self.folder}/{part}, which has expired; "
+                        "copy the table's rows to a new table and stream that"
+                    )
         appended = self.folder / "appended"
         appended.make_folder()
         return file_stream(self.spark, batch_bytes).schema(self.head().schema).parquet(appended.path)
@@ -165,7 +182,7 @@ class Table:
         if (self.folder / name).exists():
             part = Part(name, self.scan([Part(name, 0)], schema).count())
         else:
-            part = self._publish(self.write_part(rows), name)
+            part = self._publish(self._write_sorted(rows), name)
         return self.commit(head, "append", [*head.parts, part], schema, batch, {"rows_written": part.rows})
 
     def append_series(self, rows: DataFrame, load: Column) -> Version:
@@ -187,6 +204,26 @@ class Table:
         part = self.write_part(rows)
         return self.commit(head, "replace", [part], rows.schema, metrics={"rows_written": part.rows, **(metrics or {})})
 
+    def replace_annotated(self, rows: DataFrame, *notes: str) -> DataFrame:
+        """Replace all rows, and return them as written, with the columns ``notes`` that readers do not see."""
+        head, part = self.head(), self.write_part(rows)
+        self.commit(head, "replace", [part], rows.drop(*notes).schema, metrics={"rows_written": part.rows})
+        return self.scan([part], rows.schema)
+
+    def remove(self, unwanted: DataFrame) -> Version:
+        """Remove the rows that match ``unwanted`` in all its columns, if any. Only their parts are written again."""
+        head = self.head()
+        located = self.scan(head.parts, head.schema).select(*unwanted.columns, _part_of(F.col("_metadata.file_path")))
+        matching = located.join(unwanted, unwanted.columns, "left_semi")
+        folders = {row.part for row in matching.select("part").distinct().collect()}
+        if not folders:
+            return head
+        touched = [part for part in head.parts if part.folder in folders]
+        rest = self.write_part(self.scan(touched, head.schema).join(unwanted, unwanted.columns, "left_anti"))
+        metrics = {"rows_written": rest.rows, "rows_removed": sum(part.rows for part in touched) - rest.rows}
+        kept = [part for part in head.parts if part not in touched]
+        return self.commit(head, "remove", [*kept, rest], head.schema, metrics=metrics)
+
     def restore(self, number: int) -> Version:
         """Commit the content of an earlier version again. No data is copied and no stream is rewound."""
         earlier = self.version(number)
@@ -196,17 +233,20 @@ class Table:
         """Make all but the newest ``keep`` versions unreadable, and free the parts that these do not need.
 
         Only parts that this object wrote are deleted. Those from other runs, failed ones included, are
-        returned for their owner to remove. Let the streams catch up first: they read uncompacted parts.
+        returned for their owner to remove. Let the streams catch up first: one that needs a deleted part fails.
         """
         if keep < 1:
             raise ValueError("at least the current version must be kept")
         readable = self.readable_versions()
         kept = readable[-keep:]
         if kept.start > readable.start:
-            self._expiries.write(self._expiries.newest_number() + 1, {"oldest_kept": kept.start})
+            self._record_expiry(oldest_kept=kept.start)
+        self._detach(kept)
+        if released := self._unneeded_folders(kept):
+            self._record_expiry(released=released)
 
         expiry = Expiry([], [])
-        for name in self._unneeded_folders(kept):
+        for name in released:
             if own := self._written.pop(name, None):
                 own.discard()
                 expiry.removed.append(own.path)
@@ -259,6 +299,22 @@ class Table:
         _log.info("%s is at version %d after %s: %s", self.folder, version.number, operation, version.metrics)
         return version
 
+    def _write_sorted(self, rows: DataFrame) -> Part:
+        if not self.order:
+            return self.write_part(rows)
+        with overridden(rows.sparkSession, _SMALL_PAGES):
+            return self.write_part(rows.sortWithinPartitions(self.order))
+
+    def _detach(self, kept: range) -> None:
+        """Let the kept versions do without rows that only expired ones show. Here parts hold no such rows."""
+
+    def _last_expiry(self) -> dict:
+        number = self._expiries.newest_number()
+        return self._expiries.read(number) if number else {"oldest_kept": 0}
+
+    def _record_expiry(self, **changes: object) -> None:
+        self._expiries.write(self._expiries.newest_number() + 1, {**self._last_expiry(), "released": [], **changes})
+
     def _new_part(self) -> tuple[str, OwnFolder]:
         folder = OwnFolder(self.folder / "parts", "part")
         name = folder.path.removeprefix(f"{self.folder}/")
@@ -301,5 +357,9 @@ def widened(schema: StructType, incoming: StructType) -> StructType:
     return StructType([*schema, *(column for column in incoming if column.name.lower() not in types)]).toNullable()
 
 
+def _part_of(file_path: Column) -> Column:
+    return F.regexp_extract(file_path, r"([^/]+/[^/]+)/[^/]+$", 1).alias("part")
+
+
 def _appended_folder(batch: Batch | None) -> str:
     return f"appended/{batch.writer}-{batch.number}" if batch else f"appended/{uuid4().hex}"

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lastleg.plans.versions import expire_versions
 from lastleg.sources import keyed_tables
 from lastleg.sources.folders import ConcurrentWriteError, Journal
 from lastleg.sources.keyed_tables import DELETED, KeyedTable
@@ -125,6 +126,25 @@ def test_expiry_reports_abandoned_writes_but_not_a_batch_that_awaits_its_commit(
     assert Table(folder).expire(keep=1) == ([], [f"{folder}/{abandoned.folder}"])
 
 
+def test_expiry_frees_the_overwritten_rows_of_a_keyed_table(spark, folder):
+    table = KeyedTable(folder, StructType.fromDDL("id bigint, value int"), ["id"])
+    for value in range(5):
+        table.upsert(spark.range(value, value + 10).withColumn("value", F.lit(value)))
+    contents = [rows_of(table.read(version)) for version in range(6)]
+    for keep, stored_rows in [(3, 32), (2, 23), (1, 14)]:
+        assert table.expire(keep).removed and not table.expire(keep).removed
+        assert spark.read.parquet(f"{folder}/parts/*").count() == stored_rows
+        reopened = KeyedTable(folder, table.head().schema, ["id"])
+        for version in range(6 - keep, 6):
+            assert_same_rows(reopened.read(version), contents[version])
+
+
+def test_the_expiry_job_leaves_only_live_rows(spark, folder, datasets):
+    versions = expire_versions(spark, datasets["sf0.001"], 1, folder.path)
+    stored = spark.read.parquet(f"{folder}/weekly_state/*/parts/*")
+    assert rows_of(versions.where("kept").select("row_count")) == [(stored.count(),)]
+
+
 def test_a_journal_finds_its_newest_record(folder):
     journal = Journal(folder / "journal")
     for number in range(12):
