@@ -3,10 +3,16 @@
 import operator
 from collections.abc import Sequence
 from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lastleg.functions.times import HOUR, period_number
+
+# A time filter names at most this many stretches of time. Beyond that, the shortest pauses between them are included.
+MAX_STRETCHES = 32
+
 # A key filter has at most 2**22 words of 64 bits, however many keys go into it and however long they are.
 FILTER_ADDRESS_BITS = 22
 FILTER_BITS_PER_KEY = 3
@@ -30,6 +36,24 @@ def look_up(rows: DataFrame, details: DataFrame, keys: Sequence[str], how: str =
     return rows.withColumn("_key", packed).join(packed_details, "_key", how).drop("_key")
 
 
+def near_times(news: DataFrame, time: str, reach: int, span: tuple[str, str]) -> Column:
+    """A condition met by all rows whose ``span`` comes within ``reach`` microseconds of a time in ``news``.
+
+    It compares with constants, so Parquet skips the files of other times. It is exact to the hour, and what is
+    collected for it grows with the calendar only.
+    """
+    hours = sorted(row[0] for row in news.select(period_number(time, HOUR)).distinct().collect())
+    pauses = sorted(sorted(pairwise(hours), key=lambda pause: pause[0] - pause[1])[: MAX_STRETCHES - 1])
+    edges = [*hours[:1], *(hour for pause in pauses if pause[1] - pause[0] > 1 for hour in pause), *hours[-1:]]
+    start, end = map(F.col, span)
+    near = (
+        (end >= F.timestamp_micros(F.lit(first * HOUR - reach)))
+        & (start < F.timestamp_micros(F.lit((last + 1) * HOUR + reach)))
+        for first, last in zip(edges[::2], edges[1::2], strict=True)
+    )
+    return reduce(operator.or_, near, F.lit(False))
+
+
 def narrow_to_keys(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """Drop rows that cannot match ``wanted`` in its columns, without shuffling them.
 

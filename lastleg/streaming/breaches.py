@@ -6,10 +6,11 @@ from pyspark.sql.types import StructType
 
 from lastleg.analytics.sla import missed_deadline
 from lastleg.functions.statuses import first_time_of
+from lastleg.sources.compaction import compact_when_due
 from lastleg.sources.folders import Location
 from lastleg.sources.keyed_tables import DELETED, KeyedTable
 from lastleg.sources.scratch import cached
-from lastleg.sources.tables import Batch
+from lastleg.sources.tables import Batch, Table
 from lastleg.streaming.runner import drain
 from lastleg.vocabulary import DELIVERED, EVENT_TIME, PROMISED_TIME
 
@@ -21,31 +22,33 @@ def stream_breaches(events: DataFrame, folder: Location) -> KeyedTable:
     """Keep a table of the shipments that were not delivered by their earliest promised time.
 
     The stream's time is the greatest event time so far. A ledger holds every shipment's deadline and
-    first delivery, so a breach is raised even for a shipment that has gone silent, and is withdrawn
-    when a late event proves a timely delivery. Both tables are derived from the ledger as it was
-    before the batch, and the ledger is committed last, which makes a repeated batch safe.
+    first delivery, so a breach is withdrawn when a late event proves a timely delivery. An agenda lists
+    the open deadlines in their order, so one is raised even for a shipment that has gone silent. A batch
+    looks up only its own shipments and those that fall due. All tables are derived from the ledger as it
+    was before the batch, and the ledger is committed last, which makes a repeated batch safe.
     """
     schema = StructType.fromDDL(_COLUMNS)
     breaches = KeyedTable(folder / "breaches", schema, ["shipment_id"])
     ledger = KeyedTable(folder / "ledger", schema, ["shipment_id"])
+    agenda = Table(folder / "agenda", schema[:2], order="deadline")
 
     def update(new_events: DataFrame, batch: Batch) -> None:
-        with cached(_news(new_events)) as news, ledger.rows_for(news) as entries:
+        with cached(_news(new_events)) as news:
             (newest,) = news.agg(F.unix_micros(F.max("newest"))).first()
             if newest is None:
                 return
             before = ledger.head().metrics.get("stream_time", newest)
             now = max(before, newest)
-            revised, is_breached = _revised_entries(news, entries, before), _is_breached(now)
-            of_revised = revised.where(is_breached | F.col("was_breached")).withColumn(DELETED, ~is_breached)
-            of_silent = (
-                ledger.read()
-                .where((F.col("deadline") >= F.timestamp_micros(F.lit(before))) & is_breached)
-                .join(news, "shipment_id", "left_anti")
-            )
-            changes = of_revised.drop("was_breached").unionByName(of_silent, allowMissingColumns=True)
-            breaches.upsert(changes, batch)
-            ledger.upsert(revised.drop("was_breached"), batch, lambda: {"stream_time": now})
+            due = agenda.read().where(_has_passed(now) & ~_has_passed(before)).select("shipment_id").distinct()
+            concerned = news.join(due, "shipment_id", "full") if now > before else news
+            with ledger.rows_for(concerned) as entries, cached(_revised_entries(concerned, entries, before)) as revised:
+                is_breached = _is_breached(now)
+                changes = revised.where(is_breached | F.col("was_breached")).withColumn(DELETED, ~is_breached)
+                breaches.upsert(changes.drop("was_breached"), batch)
+                still_open = revised.where(~_has_passed(now) & missed_deadline()).select("shipment_id", "deadline")
+                agenda.append(still_open, batch)
+                ledger.upsert(revised.drop("was_breached"), batch, lambda: {"stream_time": now})
+        compact_when_due(agenda, ["deadline"])
 
     drain(events.select("shipment_id", "status", EVENT_TIME, PROMISED_TIME), folder / "progress", update)
     return breaches
@@ -68,4 +71,8 @@ def _revised_entries(news: DataFrame, entries: DataFrame, stream_time: int) -> D
 
 
 def _is_breached(stream_time: int) -> Column:
-    return (F.col("deadline") < F.timestamp_micros(F.lit(stream_time))) & missed_deadline()
+    return _has_passed(stream_time) & missed_deadline()
+
+
+def _has_passed(stream_time: int) -> Column:
+    return F.col("deadline") < F.timestamp_micros(F.lit(stream_time))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lastleg.functions.statuses import has_status
 from lastleg.functions.times import MINUTE
+from lastleg.operators.joins import near_times
 from lastleg.operators.sessions import join_pieces, session_pieces
 from lastleg.sources.folders import Location
 from lastleg.sources.keyed_tables import DELETED, KeyedTable
@@ -32,11 +33,12 @@ def stream_delivery_rounds(events: DataFrame, folder: Location, pause_minutes: i
         .select(*_AREA, EVENT_TIME, has_status(DELIVERED).alias("delivered"))
         .dropna(subset=_AREA)
     )
-    table = KeyedTable(folder / "rounds", _pieces(scans, gap).schema, _KEY)
+    table = KeyedTable(folder / "rounds", _pieces(scans, gap).schema, _KEY, order="round_start")
 
     def update(new_scans: DataFrame, batch: Batch) -> None:
         pieces = _pieces(new_scans, gap)
-        with table.rows_for(pieces, _AREA) as stored:
+        # A piece lasts at most one gap, and can join only rounds within another. A round's end never moves back.
+        with table.rows_for(pieces, _AREA, lambda: near_times(pieces, "round_start", 2 * gap, _SPAN)) as stored:
             joined = join_pieces(stored.unionByName(pieces), _AREA, _SPAN, gap, _COUNTS)
             table.upsert(_differences(stored, joined), batch)
 
@@ -51,9 +53,10 @@ def _pieces(scans: DataFrame, gap: int) -> DataFrame:
 
 def _differences(stored: DataFrame, joined: DataFrame) -> DataFrame:
     """The rounds that are new or gained scans, and deletions for those that another has absorbed."""
+    before = stored.select(*_KEY, F.struct("event_count", "round_end").alias("stored"))
     return (
-        joined.join(stored.select(*_KEY, F.col("event_count").alias("stored_count")), _KEY, "full")
-        .where(~F.col("event_count").eqNullSafe(F.col("stored_count")))
-        .withColumn(DELETED, F.col("event_count").isNull())
-        .drop("stored_count")
+        joined.join(before, _KEY, "full")
+        .where(~F.col("event_count").eqNullSafe(F.col("stored.event_count")))
+        .withColumns({DELETED: F.col("event_count").isNull(), "round_end": F.coalesce("round_end", "stored.round_end")})
+        .drop("stored")
     )

@@ -5,13 +5,13 @@ need a watermark. Here both are kept in tables and laid on one timeline, so noth
 either may arrive first, however late.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lastleg.functions.statuses import has_status, is_outcome
 from lastleg.functions.times import HOUR, micros_between, period_number
-from lastleg.operators.joins import narrow_to_keys
+from lastleg.operators.joins import narrow_to_keys, near_times
 from lastleg.operators.sequences import min_from_now
 from lastleg.sources.compaction import compact_when_due
 from lastleg.sources.folders import Location
@@ -30,16 +30,25 @@ _OUTCOME_COLUMNS = "shipment_id string, time timestamp, result struct<outcome_at
 def stream_dispatch_outcomes(events: DataFrame, folder: Location, wait_hours: int = WAIT_HOURS) -> KeyedTable:
     """Keep a table of all dispatches, each with its earliest outcome within ``wait_hours``, if any."""
     wait = wait_hours * HOUR
-    matches = KeyedTable(folder / "matches", StructType.fromDDL(_MATCH_COLUMNS), ["shipment_id", "dispatched_at"])
-    outcomes = Table(folder / "outcomes", StructType.fromDDL(_OUTCOME_COLUMNS))
+    key = ["shipment_id", "dispatched_at"]
+    matches = KeyedTable(folder / "matches", StructType.fromDDL(_MATCH_COLUMNS), key, order="dispatched_at")
+    outcomes = Table(folder / "outcomes", StructType.fromDDL(_OUTCOME_COLUMNS), order="time")
 
     def update(scans: DataFrame, batch: Batch) -> None:
-        with cached(_moments(scans)) as news, matches.rows_for(news, ["shipment_id"]) as matched:
-            earlier = _stored_moments(matched, outcomes.read())
-            earlier = _near(earlier, news, wait) if matches.head().number else earlier.limit(0)
+        def near(time: str) -> Column:
+            return near_times(news, "time", wait, (time, time))
+
+        with (
+            cached(_moments(scans)) as news,
+            matches.rows_for(news, ["shipment_id"], lambda: near("dispatched_at")) as matched,
+        ):
+            if matches.head().number:
+                earlier = _near(_stored_moments(matched, outcomes.read().where(near("time"))), news, wait)
+            else:
+                earlier = _stored_moments(matched, outcomes.read()).limit(0)
             matches.upsert(_changed_matches(news, earlier, wait), batch)
             outcomes.append(news.where(F.col("result").isNotNull()).drop("dispatched"), batch)
-        compact_when_due(outcomes)
+        compact_when_due(outcomes, ["time"])
 
     scans = events.where(has_status(OUT_FOR_DELIVERY) | is_outcome()).select("shipment_id", EVENT_TIME, "status")
     drain(scans, folder / "progress", update)
