@@ -1,17 +1,13 @@
 """Jobs that turn raw events into clean ones."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 
 from lastleg.analytics import cleaning
 from lastleg.analytics.cleaning import CLEAN_COLUMNS
 from lastleg.plans import inputs
-from lastleg.plans.inputs import CUTOFF
-from lastleg.sources.replay import replay_loads
-from lastleg.sources.scratch import output_folder, scratch_folder
+from lastleg.sources.scratch import output_folder
 from lastleg.sources.tables import Table
-from lastleg.streaming.clean import stream_clean_events, stream_first_copies
+from lastleg.streaming.clean import stream_backlog, stream_clean_events
 from lastleg.vocabulary import EVENT_TIME, INGESTED_AT, SOURCE_FILE
 
 
@@ -23,19 +19,20 @@ def clean_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_events_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the bronze rows that are new into the clean table, and return that table."""
     folder = output_folder(spark, output_dir) / "clean_events"
-    raw = inputs.raw_event_stream(spark, data_dir, whole=True)
+    raw = inputs.raw_event_stream(spark, data_dir, folder / "progress", whole=True)
     table = Table(folder / "table", cleaning.clean_events(raw).schema)
     stream_clean_events(raw, table, folder / "progress")
     return table.read().select(*CLEAN_COLUMNS)
 
 
-def clean_stream_bounded(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
-    """Drop redeliveries with bounded state from the events in arrival order, with a restart at the cutoff."""
-    folder = scratch_folder(spark, "first-copies")
-    raw = inputs.raw_events(spark, data_dir, whole=True)
+def clean_stream_bounded(
+    spark: SparkSession, data_dir: str, batch_rows: int = 5_000, output_dir: str | None = None
+) -> DataFrame:
+    """Drop redeliveries with bounded state from the events in arrival order, in batches of whole loads."""
+    folder = output_folder(spark, output_dir) / "first_copies"
+    raw = inputs.raw_event_stream(spark, data_dir, folder / "arrivals", whole=True)
     table = Table(folder / "table", cleaning.clean_events(raw).schema)
-    for stream in replay_loads(raw, [cutoff]):
-        stream_first_copies(stream, table, folder / "progress")
+    stream_backlog(raw, table, folder, batch_rows)
     return table.read().select("event_id", EVENT_TIME, "shipment_id", "carrier_id", "status")
 
 

@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from lastleg.functions.times import instant
 from lastleg.operators.joins import look_up
+from lastleg.operators.ranges import with_running_totals
 from lastleg.session import shuffle_partitions
 from lastleg.sources.datasets import file_stream
 from lastleg.sources.folders import Location, OwnFolder
-from lastleg.sources.scratch import materialize, scratch_folder, split_into_files, write_parquet
+from lastleg.sources.scratch import materialize, materialize_counted, scratch_folder, split_into_files, write_parquet
 from lastleg.vocabulary import INGESTED_AT
 
 # A longer file is landed in pieces, so that no task has to write a large share of the feed.
@@ -84,3 +85,22 @@ def replay_loads(rows: DataFrame, cutoffs: Sequence[datetime]) -> Iterator[DataF
     for _ in range(len(cutoffs) + 1):
         replay.deliver(feed)
         yield file_stream(spark, None).schema(rows.schema).parquet(feed.path)
+
+
+def replay_in_batches(rows: DataFrame, batch_rows: int, feed: Location) -> Iterator[tuple[DataFrame, bool]]:
+    """Let rows appear in ``feed`` in batches of whole loads, and yield its stream after each, with whether more follow.
+
+    A batch ends with the load that takes it to ``batch_rows``. Its files are removed once the reader asks for the next.
+    """
+    loads, load_count = materialize_counted(rows.groupBy(INGESTED_AT).count())
+    totals = with_running_totals(loads, INGESTED_AT, {"so_far": "count"}, load_count)
+    batches = materialize(totals.select(INGESTED_AT, F.expr(f"(so_far - count) div {batch_rows}").alias(_LOAD)))
+    waiting = OwnFolder(feed, "_waiting")
+    write_parquet(look_up(rows, batches, [INGESTED_AT]), waiting, partition_by=(_LOAD,))
+    numbers = sorted(int(name.removeprefix(f"{_LOAD}=")) for name in waiting.names())
+    for number in numbers:
+        batch = OwnFolder(feed, "batch")
+        (waiting / f"{_LOAD}={number}").publish_as(batch)
+        yield file_stream(feed.spark, None).schema(rows.schema).parquet(feed.path), number < numbers[-1]
+        batch.discard()
+    waiting.discard()

@@ -7,6 +7,7 @@ from lastleg.analytics.cleaning import EVENT_KEY, clean_events
 from lastleg.analytics.lateness import LATENESS_MINUTES
 from lastleg.functions.times import plus_hours
 from lastleg.sources.folders import Location
+from lastleg.sources.replay import replay_in_batches
 from lastleg.sources.tables import Batch, Table
 from lastleg.streaming.runner import consume, drain
 from lastleg.vocabulary import EVENT_TIME, PROCESSED_AT
@@ -23,8 +24,6 @@ _BOUNDED_STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # With a single stateful step, the limit can apply from the very next batch and not one later.
     "spark.sql.streaming.statefulOperator.allowMultiple": "false",
-    # The next batch with data forgets old events too, so no empty batch is run just for that.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
 
@@ -34,12 +33,13 @@ def stream_clean_events(raw: DataFrame, table: Table, progress: Location) -> Non
 
 
 def stream_first_copies(
-    raw: DataFrame, table: Table, progress: Location, limit_minutes: int = LATENESS_MINUTES
+    raw: DataFrame, table: Table, progress: Location, limit_minutes: int = LATENESS_MINUTES, more_follows: bool = False
 ) -> None:
     """Append each usable event once, remembering only those within the lateness limit.
 
     The price of the bounded state: a row that is further than the limit behind the newest event
-    time of earlier batches is dropped, even if it is no copy.
+    time of earlier batches is dropped, even if it is no copy. Each batch forgets what the one before
+    has left behind the limit. Unless ``more_follows``, a last batch without data does so at the end.
 
     This is an aggregation and not ``dropDuplicates``, which would shuffle every copy of an event to
     one task. An event is new if its first copy and its last were processed in the same batch.
@@ -48,7 +48,8 @@ def stream_first_copies(
         _stamped_clean_events(raw)
         .select(*EVENT_KEY, PROCESSED_AT, F.struct("*").alias("event"))
         .withColumn(EVENT_TIME, plus_hours(EVENT_TIME, _HEAD_START_HOURS))
-        .withWatermark(EVENT_TIME, f"{limit_minutes} minutes")
+        # Spark also drops a row that is exactly at the watermark, but one exactly at the limit is in time.
+        .withWatermark(EVENT_TIME, f"{limit_minutes} minutes 1 millisecond")
         .groupBy(*EVENT_KEY)
         .agg(F.first("event").alias("event"), (F.min(PROCESSED_AT) == F.max(PROCESSED_AT)).alias("is_new"))
     )
@@ -58,7 +59,23 @@ def stream_first_copies(
             consume(events)
         table.append(events, batch)
 
-    drain(copies.where("is_new").select("event.*"), progress, append, "update", _BOUNDED_STATE_SETTINGS)
+    settings = {**_BOUNDED_STATE_SETTINGS, "spark.sql.streaming.noDataMicroBatches.enabled": str(not more_follows)}
+    drain(copies.where("is_new").select("event.*"), progress, append, "update", settings)
+
+
+def stream_backlog(raw: DataFrame, table: Table, folder: Location, batch_rows: int) -> None:
+    """Like :func:`stream_first_copies`, for a stream whose files hold many loads in any order.
+
+    What is new is put in the order of loading and fed in batches of whole loads, each with at most ``batch_rows``
+    rows besides its last load. The progress through ``raw`` is kept in ``arrivals``, and the state in ``progress``.
+    """
+
+    def feed(backlog: DataFrame, _: Batch) -> None:
+        # Feeding rows again after a failure is harmless: each is by then either remembered or too late.
+        for stream, more_follows in replay_in_batches(backlog, batch_rows, folder / "feed"):
+            stream_first_copies(stream, table, folder / "progress", more_follows=more_follows)
+
+    drain(raw, folder / "arrivals", feed)
 
 
 def _stamped_clean_events(raw: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import random
 from concurrent.futures import ThreadPoolExecutor
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -91,11 +92,11 @@ def test_bounded_cleaning_drops_copies_and_latecomers_and_forgets_old_events(spa
     def load(**hours: float) -> None:
         events = [event(event_id=name, hours=hour) for name, hour in hours.items()]
         data_dir = write_dataset(tmp_path / "data", {"shipment_events": events * 2})
-        until_done(lambda: stream_first_copies(inputs.raw_event_stream(spark, data_dir), table, progress))
+        until_done(lambda: stream_first_copies(inputs.raw_event_stream(spark, data_dir, progress), table, progress))
 
     load(old=-500_000, recent=9.75, newest=10)
     with failing_commits():
-        load(old=-500_000, recent=9.75, too_late=9.25, just_in_time=9.6)
+        load(old=-500_000, recent=9.75, too_late=9.25, just_in_time=9.5)
     ids = ["old", "recent", "newest", "just_in_time"]
     assert_same_rows(table.read().select("event_id"), [(name,) for name in ids])
     remembered = spark.read.format("statestore").load(progress.path)
@@ -103,17 +104,22 @@ def test_bounded_cleaning_drops_copies_and_latecomers_and_forgets_old_events(spa
 
 
 @pytest.mark.parametrize("dataset", ["sf0.01", "awkward"])
-def test_bounded_cleaning_keeps_one_copy_of_every_timely_event(spark, datasets, dataset):
+def test_bounded_cleaning_keeps_one_copy_of_every_timely_event(spark, datasets, folder, dataset):
     copies = f"""
-        SELECT event_id, event_timestamp_parsed, shipment_id, carrier_id, status, behind >= 30 * 60e6 AS is_late
+        SELECT event_id, event_timestamp_parsed, shipment_id, carrier_id, status, behind > 30 * 60e6 AS is_late
         FROM ({equivalent_sql("events_behind")})"""
     sent = rows_of(run_sql(copies, datasets[dataset]))
-    kept = rows_of(JOBS["clean_stream_bounded"](spark, datasets[dataset]))
+    kept = rows_of(JOBS["clean_stream_bounded"](spark, datasets[dataset], output_dir=folder.path))
     events = {row[:2] for row in kept}
     assert len(events) == len(kept)
     assert events >= {row[:2] for row in sent if not row[-1]}
     assert set(kept) <= {row[:-1] for row in sent}
 
+    limit = max(row[1] for row in sent) - timedelta(minutes=30, milliseconds=2)
+    remembered = spark.read.format("statestore").load(f"{folder}/first_copies/progress")
+    assert set(rows_of(remembered.select("key.event_id"))) <= {row[:1] for row in sent if row[1] >= limit}
+    assert Table(folder / "first_copies/table").head().number > len(sent) // 5_000
+
 
 def test_the_clean_stream_passes_on_a_column_that_appears_later(spark, feed, tmp_path):
     feed("clean_events_stream", event("old"))
