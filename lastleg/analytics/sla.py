@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from lastleg.functions.precedence import latest_event
 from lastleg.functions.statuses import first_time_of, is_active
 from lastleg.functions.times import DAY, HOUR, SECOND, floor_divide, instant, period_number, plus_hours
+from lastleg.operators.joins import look_up, narrow_to_keys
 from lastleg.sources.scratch import materialize
-from lastleg.vocabulary import DELIVERED, INGESTED_AT, LAST_UPDATED, PROMISED_TIME
+from lastleg.vocabulary import DELIVERED, EVENT_TIME, INGESTED_AT, LAST_UPDATED, PROMISED_TIME
 
 AT_RISK, OVERDUE = "AT_RISK", "OVERDUE"
 
@@ -34,6 +35,12 @@ def sla_status(hours: Column) -> Column:
     return F.when(is_active(), F.when(hours < 0, OVERDUE).when(hours <= WARNING_HOURS, AT_RISK))
 
 
+def turning_points(promised_time: str) -> tuple[Column, Column]:
+    """The first microseconds at which :func:`sla_status` finds an active shipment at risk, and overdue."""
+    promise = F.unix_seconds(promised_time) * SECOND
+    return promise - WARNING_HOURS * HOUR - _ROUNDED_AWAY, promise + _ROUNDED_AWAY + SECOND
+
+
 def sla_monitor(state: DataFrame, clock: datetime | None = None) -> DataFrame:
     """The active shipments that are overdue or at risk at the clock, by default now. Not sorted."""
     now = instant(clock)
@@ -65,6 +72,29 @@ def most_urgent(monitor: DataFrame, count: int) -> DataFrame:
     return monitor.orderBy(*order).limit(count).select(rank.alias("urgency_rank"), "*")
 
 
+def monitor_report(monitor: DataFrame, state: DataFrame) -> DataFrame:
+    """A stored monitor's rows, most urgent first, with their groups' sizes and the shipments' current state.
+
+    A row is ``outdated`` if the state's row has been replaced or removed since the monitor was written.
+    """
+    current = state.select(
+        "shipment_id",
+        F.col("status").alias("current_status"),
+        F.col(EVENT_TIME).alias("current_event_time"),
+        F.col(LAST_UPDATED).alias("current_stamp"),
+    )
+    report = monitor.join(narrow_to_keys(current, monitor.select("shipment_id")), "shipment_id", "left")
+    for name, group in {"status_count": ["sla_status"], "carrier_count": ["sla_status", "carrier_id"]}.items():
+        report = look_up(report, monitor.groupBy(*group).agg(F.count("*").alias(name)), group)
+    return report.select(
+        *("shipment_id", "carrier_id", "status", "hours_until_sla", "sla_status", "status_count", "carrier_count"),
+        F.col("hours_until_sla").between(0, 1).alias("expiring"),
+        "current_status",
+        "current_event_time",
+        (~F.col(LAST_UPDATED).eqNullSafe(F.col("current_stamp"))).alias("outdated"),
+    ).orderBy("hours_until_sla", "shipment_id")
+
+
 def daily_backfill(events: DataFrame, clock_hour: int = 12) -> DataFrame:
     """Per day and carrier, the shipments that were active, at risk and overdue by what was known then.
 
@@ -73,12 +103,8 @@ def daily_backfill(events: DataFrame, clock_hour: int = 12) -> DataFrame:
     So the work follows the number of events, not shipments times days.
     """
     counts = ("active_count", "warned_count", "overdue_count")
-    promise = F.unix_seconds(f"known.{PROMISED_TIME}") * SECOND
-    first_days = (
-        F.col("since"),
-        _first_day_reaching(promise - WARNING_HOURS * HOUR - _ROUNDED_AWAY, clock_hour),
-        _first_day_reaching(promise + _ROUNDED_AWAY + SECOND, clock_hour),
-    )
+    turns = turning_points(f"known.{PROMISED_TIME}")
+    first_days = (F.col("since"), *(_first_day_reaching(turn, clock_hour) for turn in turns))
 
     def step(day: Column, count: str, change: int) -> Column:
         return F.struct(day.alias("day"), F.lit(count).alias("count"), F.lit(change).alias("change"))

@@ -1,21 +1,23 @@
-"""Jobs that watch promised delivery times."""
+"""Jobs that watch promised delivery times.
 
-from datetime import datetime, timedelta
+In a warehouse, the summaries of the monitor read its gold table as last written, unless they are given a clock.
+"""
+
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lastleg.analytics import sla
-from lastleg.analytics.cleaning import clean_events
 from lastleg.functions.times import instant
 from lastleg.gold import MONITOR_ORDER, MonitorTable
 from lastleg.plans import inputs
 from lastleg.plans.inputs import CUTOFF, REPORT_CLOCK
-from lastleg.sources.replay import replay_loads
 from lastleg.sources.scratch import output_folder, scratch_folder
 from lastleg.streaming.alerts import SlaAlerts
 from lastleg.streaming.breaches import stream_breaches
-from lastleg.streaming.state import StateTable, stream_current_state
-from lastleg.vocabulary import LAST_UPDATED
+from lastleg.vocabulary import INGESTED_AT, LAST_UPDATED
+from lastleg.warehouse import Warehouse
 
 
 def sla_monitor(
@@ -23,7 +25,10 @@ def sla_monitor(
 ) -> DataFrame:
     """Rebuild the gold table of active shipments that are overdue or within four hours of it."""
     table = MonitorTable(output_folder(spark, output_dir) / "sla_monitor")
-    table.rebuild(inputs.current_state(spark, data_dir).withColumn(LAST_UPDATED, instant()), clock)
+    if warehouse := inputs.warehouse_at(spark, data_dir):
+        table.rebuild(warehouse.state.read(), clock)
+    else:
+        table.rebuild(inputs.current_state(spark, data_dir).withColumn(LAST_UPDATED, instant()), clock)
     return table.read().drop(LAST_UPDATED).orderBy(*MONITOR_ORDER)
 
 
@@ -47,6 +52,19 @@ def most_urgent(spark: SparkSession, data_dir: str, clock: datetime | None = REP
     return sla.most_urgent(_monitor(spark, data_dir, clock), count)
 
 
+def stored_monitor_report(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
+    """Report on the monitor as last written, and show which of its rows newer events have overtaken.
+
+    A dataset has no stored tables. Its monitor is written at the cutoff, and then only its state moves on.
+    """
+    if not (warehouse := inputs.warehouse_at(spark, data_dir)):
+        warehouse, events = Warehouse(scratch_folder(spark, "report")), inputs.events(spark, data_dir)
+        warehouse.state.merge(events.where(F.col(INGESTED_AT) <= instant(cutoff)))
+        warehouse.sla_monitor.follow(warehouse.state, cutoff)
+        warehouse.state.merge(events.where(F.col(INGESTED_AT) > instant(cutoff)))
+    return sla.monitor_report(warehouse.sla_monitor.read(), warehouse.state.read())
+
+
 def sla_daily_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover what the monitor would have counted per carrier at noon of every past day."""
     return sla.daily_backfill(inputs.events(spark, data_dir))
@@ -60,26 +78,24 @@ def sla_alert_backtest(spark: SparkSession, data_dir: str, clock: datetime | Non
 def sla_breach_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the table of shipments whose deadline the stream has passed without a delivery."""
     folder = output_folder(spark, output_dir) / "sla_breaches"
-    return stream_breaches(inputs.event_stream(spark, data_dir), folder).read()
+    return stream_breaches(inputs.event_stream(spark, data_dir, folder), folder).read()
 
 
 def live_sla_alerts(
-    spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF, clock: datetime = REPORT_CLOCK
+    spark: SparkSession, data_dir: str, clock: datetime | None = REPORT_CLOCK, output_dir: str | None = None
 ) -> DataFrame:
-    """Replay the feed through the live monitor, and return the notifications that it sends.
+    """Notify once whenever a shipment becomes at risk, overdue or resolved, and return all notifications so far.
 
-    It checks at the cutoff, at the clock, and an hour later, when nothing but time has moved. On a
-    live feed, ``SlaAlerts.watch`` makes the same check against the wall clock.
+    The monitor is checked after every load since the last run, and at the clock. On a live feed,
+    ``SlaAlerts.watch`` goes on from there against the wall clock.
     """
-    folder = scratch_folder(spark, "alerts")
-    state, alerts = StateTable(folder / "state"), SlaAlerts(folder / "alerts")
-    loads = replay_loads(inputs.raw_events(spark, data_dir), [cutoff])
-    for raw, now in zip(loads, (cutoff, clock), strict=True):
-        stream_current_state(clean_events(raw), state, folder / "progress")
-        alerts.check(state.read(), now)
-    alerts.check(state.read(), clock + timedelta(hours=1))
+    alerts = SlaAlerts(output_folder(spark, output_dir) / "sla_alerts")
+    alerts.catch_up(inputs.events(spark, data_dir), clock)
     return alerts.outbox.read()
 
 
 def _monitor(spark: SparkSession, data_dir: str, clock: datetime | None) -> DataFrame:
+    warehouse = inputs.warehouse_at(spark, data_dir)
+    if warehouse and clock is REPORT_CLOCK and warehouse.sla_monitor.head().number:
+        return warehouse.sla_monitor.read().drop(LAST_UPDATED)
     return sla.sla_monitor(inputs.current_state(spark, data_dir), clock)

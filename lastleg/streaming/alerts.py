@@ -8,45 +8,37 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from lastleg.analytics.sla import sla_monitor
-from lastleg.functions.times import from_micros, instant, to_micros
+from lastleg.analytics.alerts import ALERT_COLUMNS, RESOLVED, alerts_at, alerts_over_loads
+from lastleg.functions.times import from_micros, to_micros
 from lastleg.sources.compaction import compact_when_due
 from lastleg.sources.folders import Location
 from lastleg.sources.keyed_tables import DELETED, KeyedTable
 from lastleg.sources.tables import Batch, Table
-from lastleg.vocabulary import PROMISED_TIME
-
-RESOLVED = "RESOLVED"
 
 _CHECKS = "checks"
-_CONTEXT = ("carrier_id", "customer_id", "destination_city", PROMISED_TIME)
-_COLUMNS = (
-    "alerted_at timestamp, shipment_id string, alert string, previous_alert string, hours_until_sla double, "
-    f"carrier_id string, customer_id string, destination_city string, {PROMISED_TIME} timestamp"
-)
 
 
 class SlaAlerts:
     """Compares the monitor with what operations were last told, and records every change once.
 
-    Notifications are appended to ``outbox``; a sender follows ``outbox.read_stream()``. A shipment
-    is resolved when it leaves the monitor, through a delivery attempt or a later promise.
+    Notifications are appended to ``outbox``, which a sender follows as a stream. A shipment is
+    resolved when it leaves the monitor, through a delivery attempt or a later promise.
     """
 
     def __init__(self, folder: Location):
-        schema = StructType.fromDDL(_COLUMNS)
+        schema = StructType.fromDDL(ALERT_COLUMNS)
         self.folder = folder
         self.outbox = Table(folder / "outbox", schema)
         self.open_alerts = KeyedTable(folder / "open", schema, ["shipment_id"])
+        self._findings = Table(folder / "findings", schema)
 
     def check(self, state: DataFrame, clock: datetime | None = None) -> None:
         """Notify of what has changed by the clock, by default now. A clock that has not advanced does nothing."""
-        clock = clock or datetime.now(UTC)
-        self._publish_last_check()
-        batch = Batch(_CHECKS, to_micros(clock))
-        changes = _alert_changes(self.open_alerts.read(), sla_monitor(state, clock), clock)
-        self.open_alerts.upsert(changes.withColumn(DELETED, F.col("alert").isNull()), batch)
-        self._publish_last_check()
+        self._notify(lambda told, _, now: alerts_at(state, told, now), clock)
+
+    def catch_up(self, events: DataFrame, clock: datetime | None = None) -> None:
+        """Notify as if there had been a :meth:`check` after every load since the last one, and at the clock."""
+        self._notify(lambda told, last_check, now: alerts_over_loads(events, told, last_check, now), clock)
 
     def watch(self, current_state: Callable[[], DataFrame], every_seconds: int = 60) -> StreamingQuery:
         """Check against the wall clock until the returned query is stopped, with or without new events."""
@@ -54,34 +46,24 @@ class SlaAlerts:
         sink = ticks.writeStream.foreachBatch(lambda _tick, _number: self.check(current_state()))
         return sink.trigger(processingTime=f"{every_seconds} seconds").start(checkpointLocation=f"{self.folder}/ticks")
 
-    def _publish_last_check(self) -> None:
-        """Copy the last check's findings to the outbox, unless done. This also finishes a check that died."""
-        last = self.open_alerts.head()
-        if not last.metrics.get("rows_written"):
-            return
-        checked_at = last.progress[_CHECKS]
-        if not self.outbox.head().includes(batch := Batch(_CHECKS, checked_at)):
-            findings = self.open_alerts.read().where(F.col("alerted_at") == instant(from_micros(checked_at)))
-            self.outbox.append(findings, batch)
-            compact_when_due(self.outbox)
+    def _notify(
+        self, find: Callable[[DataFrame, datetime | None, datetime], DataFrame], clock: datetime | None
+    ) -> None:
+        now = to_micros(clock or datetime.now(UTC))
+        last = self._publish_findings()
+        if last is None or last < now:
+            alerts = find(self.open_alerts.read(), None if last is None else from_micros(last), from_micros(now))
+            self._findings.replace(alerts, {"checked_at": now})
+            self._publish_findings()
+            self._findings.expire(keep=1)
 
-
-def _alert_changes(told: DataFrame, monitor: DataFrame, clock: datetime) -> DataFrame:
-    """Shipments whose alert differs from the last one. It is null for one whose resolution has been told."""
-    before = told.select("shipment_id", F.col("alert").alias("previous_alert"), F.struct(*_CONTEXT).alias("then"))
-    now = monitor.select("shipment_id", "sla_status", "hours_until_sla", F.struct(*_CONTEXT).alias("now"))
-    still_open = F.nullif("previous_alert", F.lit(RESOLVED))
-    alert = F.coalesce("sla_status", F.when(still_open.isNotNull(), RESOLVED))
-    return (
-        now.join(before, "shipment_id", "full")
-        .where(~alert.eqNullSafe(F.col("previous_alert")))
-        .withColumn("context", F.coalesce("now", "then"))
-        .select(
-            instant(clock).alias("alerted_at"),
-            "shipment_id",
-            alert.alias("alert"),
-            still_open.alias("previous_alert"),
-            "hours_until_sla",
-            "context.*",
-        )
-    )
+    def _publish_findings(self) -> int | None:
+        """Pass the last check's findings on, unless done, and return its time. This finishes a check that died."""
+        last = self._findings.head()
+        if last.stored_rows:
+            batch, alerts = Batch(_CHECKS, last.metrics["checked_at"]), self._findings.read()
+            self.outbox.append(alerts, batch)
+            latest = alerts.groupBy("shipment_id").agg(F.max(F.struct("*")).alias("alert")).select("alert.*")
+            self.open_alerts.upsert(latest.withColumn(DELETED, F.col("alert") == RESOLVED), batch)
+            compact_when_due(self.outbox)
+        return last.metrics.get("checked_at")
