@@ -12,15 +12,9 @@ from lastleg.vocabulary import INGESTED_AT, UNKNOWN
 # An hour is unusual if it is this many robust standard deviations from normal.
 UNUSUAL_SCORE = 4.0
 
-# A silence is an outage if this many rows were expected during it. By chance that happens once in 160,000.
+# A silence is an outage if it is as unlikely as missing this many independent rows: one chance in 160,000.
 OUTAGE_ROWS = 12
 
-# Fewer rows than this are stragglers, not a delayed feed.
-MIN_DELAYED_ROWS = 5
-
-# Fewer rows than this, as under a misspelled carrier id, do not show what is normal. Nothing is flagged for them.
-MIN_FEED_ROWS = 100
-
 _MEDIAN_ACCURACY = 1000
 _DEVIATIONS_PER_MAD = 1.4826
 
@@ -32,6 +26,8 @@ def feed_anomalies(raw: DataFrame) -> DataFrame:
     week. Delay and the share of bad rows (unusable, or of unknown status) are compared with the
     carrier's own. Medians keep the incidents themselves from distorting what is learned. All
     windows run over hourly totals, so they grow with the calendar and not with the traffic.
+
+    Feeds of any size are judged. The less a feed's other hours say about its normal, the smaller its scores.
     """
     hours = _every_hour(materialize(_hourly_totals(raw))).withColumn("hour_of_week", F.pmod("hour", WEEK // HOUR))
     weekly_rhythm = (
@@ -50,22 +46,27 @@ def feed_anomalies(raw: DataFrame) -> DataFrame:
             "usual_bad_share": F.sum("bad_count").over(carrier) / F.sum(rows).over(carrier),
         }
     )
+    # One late row is a straggler. Only the rows beside it speak for a delay of the feed.
+    witnesses = F.greatest(rows - 1, F.lit(0))
     surprises = {
         "volume_score": _count_surprise(rows, F.col("expected_rows")),
-        "delay_score": (_log_hours(delay) - _log_hours(F.col("usual_delay_minutes"))) * F.sqrt(rows),
+        "delay_score": (_log_hours(delay) - _log_hours(F.col("usual_delay_minutes"))) * F.sqrt(witnesses),
         "bad_share_score": _count_surprise(F.col("bad_count"), rows * F.col("usual_bad_share")),
     }
+    hours_heard = F.count_if(rows > 0).over(carrier)
+    certainty = F.sqrt(1 - 1 / hours_heard)
     scores = {
-        name: F.col(name) / F.greatest(_DEVIATIONS_PER_MAD * F.median(F.abs(name)).over(carrier), F.lit(1))
+        name: certainty * F.col(name) / F.greatest(_DEVIATIONS_PER_MAD * F.median(F.abs(name)).over(carrier), F.lit(1))
         for name in surprises
     }
     missed_rows = F.sum(F.when(rows == 0, F.col("expected_rows"))).over(Window.partitionBy("carrier_id", "last_heard"))
+    # The negative binomial law of a silence, at a rate that is known from only so many hours.
+    unlikelihood = hours_heard * F.log1p(missed_rows / hours_heard)
     anomaly = (
-        F.when(F.sum(rows).over(carrier) < MIN_FEED_ROWS, None)
-        .when((rows == 0) & (missed_rows >= OUTAGE_ROWS), "OUTAGE")
+        F.when((rows == 0) & (unlikelihood >= OUTAGE_ROWS), "OUTAGE")
         .when(F.col("volume_score") > UNUSUAL_SCORE, "SURGE")
         .when(F.col("volume_score") < -UNUSUAL_SCORE, "LOW_VOLUME")
-        .when((F.col("delay_score") > UNUSUAL_SCORE) & (rows >= MIN_DELAYED_ROWS), "DELAYED")
+        .when(F.col("delay_score") > UNUSUAL_SCORE, "DELAYED")
         .when(F.col("bad_share_score") > UNUSUAL_SCORE, "BAD_ROWS")
     )
     return normal.withColumns(surprises).withColumns(scores).select(

@@ -1,4 +1,4 @@
-"""Predictions about single shipments, made at pickup or at dispatch.
+"""Predictions about single shipments, made at pickup, at dispatch, or while they are under way.
 
 Each model learns from earlier shipments and scores the later ones. Its inputs come only from the
 scan at that point and from scans before it.
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from lastleg.analytics.bookings import STANDARD_HOURS
 from lastleg.analytics.sla import missed_deadline
 from lastleg.functions.statuses import first_time_of, has_status, is_outcome
-from lastleg.functions.times import HOUR, hours_between, instant, period_number
+from lastleg.functions.times import HOUR, hours_between, instant, period_number, plus_hours
 from lastleg.models.linear import predict_amount, predict_chance
 from lastleg.operators.joins import look_up
 from lastleg.vocabulary import (
@@ -22,6 +22,7 @@ from lastleg.vocabulary import (
     EVENT_TIME,
     FAILED_DELIVERY,
     INGESTED_AT,
+    KNOWN_STATUSES,
     OUT_FOR_DELIVERY,
     PICKED_UP,
     PROMISED_TIME,
@@ -31,6 +32,9 @@ from lastleg.vocabulary import (
 MAX_PLAUSIBLE_HOURS = 60 * 24
 MAX_PLAUSIBLE_KG = 100
 
+# The risk of open shipments is learned at past clocks this many hours apart, which fall on every hour of the day.
+PAST_CLOCK_HOURS = 5
+
 _SCAN_VALUES = ("carrier_id", "service_level", "origin_city", "destination_city", "weight_kg", PROMISED_TIME)
 
 
@@ -46,14 +50,45 @@ def late_delivery(events: DataFrame, split: datetime, clock: datetime | None = N
 def open_shipment_risk(events: DataFrame, clock: datetime | None = None) -> DataFrame:
     """The ``late_probability`` of every shipment that is picked up, undelivered and not yet due at the clock.
 
-    This is :func:`late_delivery` put to use. It learns from all shipments whose deadline has come, and
-    knows only the events that had been ingested by the clock.
+    It learns from the shipments whose deadline has come, each as it was known at the past clocks at which it was
+    still open: with the hours left, the latest status, and the hours since that was reached. It knows only the events
+    that had been ingested by the clock.
     """
-    now = instant(clock)
+    now, moment = instant(clock), F.col("moment")
+    known = events.where(F.col(INGESTED_AT) <= now)
+    scan = F.struct(INGESTED_AT, EVENT_TIME, "status")
+    arrival = {status: F.min(F.when(has_status(status), scan)) for status in KNOWN_STATUSES}
+    shipments = known.groupBy("shipment_id").agg(
+        *_promise_and_outcome(),
+        F.array(*arrival.values()).alias("arrivals"),
+        F.greatest(arrival[CREATED], arrival[PICKED_UP])[INGESTED_AT].alias("open_from"),
+        arrival[DELIVERED][INGESTED_AT].alias("open_until"),
+    )
+
+    def clocks_back(time: str) -> Column:
+        return F.floor(hours_between(time, now) / PAST_CLOCK_HOURS)
+
     is_settled = F.col("deadline") <= now
-    is_open = ~is_settled & F.col("delivered_at").isNull()
-    shipments = _promised_shipments(events.where(F.col(INGESTED_AT) <= now)).where(is_settled | is_open)
-    return _predict_lateness(shipments, is_settled).select("shipment_id", "deadline", "late_probability")
+    steps = F.when(is_settled, F.sequence(clocks_back("deadline"), clocks_back("open_from"))).otherwise(F.lit([0]))
+    cases = shipments.where("open_from < deadline").withColumn("steps", F.explode(steps))
+    cases = cases.withColumn("moment", plus_hours(now, -PAST_CLOCK_HOURS * F.col("steps")))
+    arrived = F.filter("arrivals", lambda scan: scan[INGESTED_AT] <= moment)
+    latest = F.array_max(F.transform(arrived, lambda scan: scan.dropFields(INGESTED_AT)))
+    left, silent = (
+        F.log2(1 + _clamped(hours, 0, MAX_PLAUSIBLE_HOURS))
+        for hours in (hours_between(moment, "deadline"), hours_between(latest[EVENT_TIME], moment))
+    )
+    examples = _examples(
+        cases.where(moment < F.least("deadline", "open_until")),
+        is_settled,
+        [F.col("deadline"), missed_deadline().alias("late")],
+        time_left=_amount(left),
+        silence=_amount(silent),
+        status_and_time_left=F.concat_ws(" ", latest["status"], F.floor(2 * left)),
+        status_and_silence=F.concat_ws(" ", latest["status"], F.floor(2 * silent)),
+    )
+    scored = predict_chance(examples, F.col("late"))
+    return scored.select("shipment_id", "deadline", F.col("prediction").alias("late_probability"))
 
 
 def delivery_time(events: DataFrame, split: datetime) -> DataFrame:
@@ -95,17 +130,17 @@ def failed_attempt(events: DataFrame, split: datetime) -> DataFrame:
 
 
 def _promised_shipments(events: DataFrame) -> DataFrame:
-    """Per shipment: its pickup as the deciding ``scan``, its ``creation``, ``deadline`` and ``delivered_at``."""
-    return (
-        events.where(has_status(CREATED, PICKED_UP, DELIVERED))
-        .groupBy("shipment_id")
-        .agg(
-            _first_scan(PICKED_UP).alias("scan"),
-            _first_scan(CREATED).alias("creation"),
-            F.min(F.when(has_status(CREATED), F.col(PROMISED_TIME))).alias("deadline"),
-            first_time_of(DELIVERED).alias("delivered_at"),
-        )
-    )
+    return events.where(has_status(CREATED, PICKED_UP, DELIVERED)).groupBy("shipment_id").agg(*_promise_and_outcome())
+
+
+def _promise_and_outcome() -> list[Column]:
+    """Aggregates: a shipment's pickup as the deciding ``scan``, its ``creation``, ``deadline`` and ``delivered_at``."""
+    return [
+        _first_scan(PICKED_UP).alias("scan"),
+        _first_scan(CREATED).alias("creation"),
+        F.min(F.when(has_status(CREATED), F.col(PROMISED_TIME))).alias("deadline"),
+        first_time_of(DELIVERED).alias("delivered_at"),
+    ]
 
 
 def _predict_lateness(shipments: DataFrame, is_training: Column) -> DataFrame:

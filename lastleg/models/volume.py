@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lastleg.functions.statuses import has_status
@@ -16,25 +16,33 @@ WEEKLY_DECAY = 0.6
 # A carrier's own weekday pattern counts as much as the common one once it rests on this many shipments.
 COMMON_PATTERN_WEIGHT = 2_000
 
+# After a pause of more days than this, a carrier is back in service, or its earlier volume came from a reset clock.
+LONGEST_LULL = 28
+
 _WEEKDAYS = range(7)
 
 
-def daily_volume_forecast(events: DataFrame, start: datetime, history_weeks: int = 3) -> DataFrame:
+def daily_volume_forecast(events: DataFrame, start: datetime) -> DataFrame:
     """The ``forecast_count`` for seven days from ``start``, beside the ``actual_count`` so far.
 
-    A carrier's weekly level is a decaying average of the weeks before the start. It is spread over
+    A carrier's weekly level is a decaying average over all its days in service. It is spread over
     the days by the carrier's weekday pattern, blended with that of all carriers so that the noise
     in a small carrier's history is not forecast again.
     """
     first_day = to_micros(start) // DAY
     day, volume = F.col("day"), F.col("volume")
-    weight = F.when(day.between(-7 * history_weeks, -1), F.pow(WEEKLY_DECAY, F.floor((-day - 1) / 7))).otherwise(0)
+    weight = F.when(day < 0, F.pow(WEEKLY_DECAY, F.floor((-day - 1) / 7))).otherwise(0)
+    # A day with volume stands for itself and the days without any that follow it.
+    next_day = F.least(F.lead(day).over(Window.partitionBy("carrier_id").orderBy(day)), F.lit(0))
+    in_service_until = F.when((next_day < 0) & (next_day - day > LONGEST_LULL), day + 1).otherwise(next_day)
     carriers = materialize(
         events.where(has_status(CREATED) & F.col("carrier_id").isNotNull())
         .groupBy("carrier_id", (period_number(EVENT_TIME, DAY) - first_day).alias("day"))
         .agg(F.count_distinct("shipment_id").alias("volume"))
+        .withColumn("weeks", F.when(day < 0, _weighted_weeks_since(day) - _weighted_weeks_since(in_service_until)))
         .groupBy("carrier_id")
         .agg(
+            F.sum("weeks").alias("weeks"),
             F.min(day).alias("first_day"),
             _sums_by_weekday(F.pmod(day, 7), weight * volume).alias("past"),
             _sums_by_weekday(day, volume).alias("actual"),
@@ -44,7 +52,7 @@ def daily_volume_forecast(events: DataFrame, start: datetime, history_weeks: int
     )
 
     common = carriers.agg(F.array(*((F.sum(F.col("past")[at]) + 1) / (F.sum("past_total") + 7) for at in _WEEKDAYS)))
-    level = F.col("past_total") / sum(WEEKLY_DECAY**age for age in range(history_weeks))
+    level = F.col("past_total") / F.col("weeks")
     blended = F.get("past", day) + COMMON_PATTERN_WEIGHT * F.get(common.scalar(), day)
     return carriers.select("*", F.posexplode("actual").alias("day", "actual_count")).select(
         "carrier_id",
@@ -54,5 +62,11 @@ def daily_volume_forecast(events: DataFrame, start: datetime, history_weeks: int
     )
 
 
+def _weighted_weeks_since(day: Column) -> Column:
+    """The weight, in weeks, of the days from this one up to the start."""
+    oldest_weight = F.pow(WEEKLY_DECAY, F.floor(-day / 7))
+    return (1 - oldest_weight) / (1 - WEEKLY_DECAY) + oldest_weight * (-day % 7) / 7
+
+
 def _sums_by_weekday(weekday: Column, amount: Column) -> Column:
     return F.array(*(F.sum(F.when(weekday == at, amount).otherwise(0)) for at in _WEEKDAYS))

@@ -19,7 +19,7 @@ from lastleg.plans.inputs import REPORT_CLOCK, TRAINING_END
 from lastleg.plans.sql import equivalent_sql
 from lastleg.vocabulary import EVENT_TIME, OUT_FOR_DELIVERY, PICKED_UP
 from tests.comparison import assert_matches_sql, assert_same_rows, rows_of, run_sql
-from tests.samples import at, clean, event, raw
+from tests.samples import NOON, at, clean, event, raw
 
 # For each job: the SQL for its cases with their true outcomes, and the greatest possible prediction.
 CASES = {
@@ -57,6 +57,10 @@ def test_the_risk_of_open_shipments_foretells_what_became_of_them(spark, dataset
     truth = sorted(rows_of(run_sql(equivalent_sql("open_shipment_outcomes"), datasets["sf0.1"])))
     assert [row[:2] for row in sorted(scored)] == [row[:2] for row in truth]
     assert area_under_curve([row[2] for row in truth], [row[2] for row in sorted(scored)]) >= 0.64
+    for hours, tolerance in [(10**6, 0.05), (4, 0.10)]:
+        due_by = NOON - timedelta(days=5) + timedelta(hours=hours)
+        predicted, observed = (fmean(row[2] for row in rows if row[1] <= due_by) for rows in (scored, truth))
+        assert predicted == pytest.approx(observed, abs=tolerance)
 
 
 def test_predicted_hours_beat_the_median(spark, datasets):
@@ -111,6 +115,27 @@ def test_the_forecast_does_not_see_the_week_it_forecasts(spark, datasets):
     assert_same_rows(*(daily_volume_forecast(rows, TRAINING_END).drop("actual_count") for rows in (events, past)))
 
 
+def test_the_forecast_uses_all_history_and_only_the_days_in_service(spark):
+    days_back = {"new": range(1, 8), "newer": range(1, 4), "reset clock": [*range(1, 8), 8000], "gone": range(29, 36)}
+    events = [
+        event(f"s{number}", hours=24 * (21 - back), carrier_id=carrier)
+        for carrier, days in days_back.items()
+        for back in days
+        for number in range(20)
+    ]
+    forecast = daily_volume_forecast(clean(spark, events), TRAINING_END)
+    weekly = dict(rows_of(forecast.groupBy("carrier_id").sum("forecast_count")))
+    assert 0 < weekly.pop("gone") < 14
+    assert weekly == pytest.approx(dict.fromkeys(weekly, 140))
+
+
+def test_a_small_feed_is_judged_too(spark):
+    events = [event(carrier_id="large", hours=hour, _ingested_at=at(hour)) for hour in range(120)] * 5
+    events += [event(carrier_id="small", hours=hour, _ingested_at=at(hour)) for hour in range(80)]
+    flagged = feed_anomalies(raw(spark, events)).select("carrier_id", "load_hour", "anomaly").dropna()
+    assert_same_rows(flagged, [("small", at(hour), "OUTAGE") for hour in range(80, 120)])
+
+
 def test_with_nothing_to_learn_from_the_standard_promise_is_predicted(spark):
     events = clean(spark, [event("s1", "picked_up", 600), event("s1", "delivered", 610)])
     assert_same_rows(shipments.delivery_time(events, TRAINING_END), [("s1", 10.0, 48.0)])
