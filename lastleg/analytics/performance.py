@@ -24,8 +24,8 @@ def weekly_outcomes(events: DataFrame) -> DataFrame:
 
 def with_success_rate(outcomes: DataFrame) -> DataFrame:
     """Add ``total_completed`` and the percentage of it that was delivered, to two decimals."""
-    # Multiplying first keeps halves exact: 23 / 160 * 100 falls just short of 14.375 in floating point.
-    percent = 100 * F.col("delivered_count") / _completed()
+    # The published rate divides first, in floating point. So 23 of 160 falls just short of 14.375 and gives 14.37.
+    percent = F.col("delivered_count") / _completed() * 100
     return outcomes.withColumns({"total_completed": _completed(), "delivery_success_rate": F.round(percent, 2)})
 
 

@@ -3,7 +3,7 @@ SELECT date_trunc('week', event_timestamp_parsed)::TIMESTAMP AS week, carrier_id
     count(*) FILTER (status = 'DELIVERED') AS delivered_count,
     count(*) FILTER (status = 'FAILED_DELIVERY') AS failed_count,
     count(*) AS total_completed,
-    ((20000 * delivered_count + total_completed) // (2 * total_completed)) / 100 AS delivery_success_rate
+    round((delivered_count / total_completed * 100)::VARCHAR::DECIMAL(38, 30), 2)::DOUBLE AS delivery_success_rate
 FROM clean_events
 WHERE status IN ('DELIVERED', 'FAILED_DELIVERY')
 GROUP BY 1, 2, 3

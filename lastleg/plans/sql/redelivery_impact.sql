@@ -9,6 +9,7 @@ WITH counts AS (
     WHERE status IN ('DELIVERED', 'FAILED_DELIVERY')
     GROUP BY ALL)
 SELECT week, carrier_id, service_level, reported AS reported_completed,
-    ((20000 * reported_deliveries + reported) // nullif(2 * reported, 0)) / 100 AS reported_rate,
-    once AS distinct_completed, ((20000 * deliveries_once + once) // nullif(2 * once, 0)) / 100 AS distinct_rate
+    round((reported_deliveries / nullif(reported, 0) * 100)::VARCHAR::DECIMAL(38, 30), 2)::DOUBLE AS reported_rate,
+    once AS distinct_completed,
+    round((deliveries_once / nullif(once, 0) * 100)::VARCHAR::DECIMAL(38, 30), 2)::DOUBLE AS distinct_rate
 FROM counts

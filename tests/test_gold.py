@@ -8,13 +8,14 @@ import pytest
 
 from lastleg.analytics.performance import carrier_performance
 from lastleg.analytics.sla import sla_monitor
+from lastleg.analytics.state import latest_per_shipment
 from lastleg.gold import MonitorTable, PerformanceTable
 from lastleg.sources.compaction import compact
 from lastleg.sources.tables import Batch, Table
 from lastleg.streaming.alerts import SlaAlerts
 from lastleg.vocabulary import LAST_UPDATED, PROMISED_TIME
 from tests.comparison import assert_same_rows, rows_of
-from tests.samples import NOON, START, as_table, at, clean, event
+from tests.samples import NOON, START, as_table, at, clean, event, time_text
 
 
 def state_of(spark, promises: dict[str, datetime | None], **statuses: str):
@@ -53,9 +54,9 @@ def test_the_monitor_is_stored_most_urgent_first_and_defaults_to_now(spark, fold
     assert table.rebuild(state, START) == table.read().count() == 0
 
 
-def test_success_rates_round_exact_halves_up(spark):
+def test_success_rates_are_divided_in_floating_point_before_they_are_rounded(spark):
     events = [event(status="delivered")] * 23 + [event(status="failed_delivery")] * 137
-    assert rows_of(carrier_performance(clean(spark, events)).select("delivery_success_rate")) == [(14.38,)]
+    assert rows_of(carrier_performance(clean(spark, events)).select("delivery_success_rate")) == [(14.37,)]
 
 
 def test_a_refresh_writes_only_touched_rows_and_counts_once(spark, folder):
@@ -105,6 +106,34 @@ def test_each_change_is_told_once(spark, folder):
     )
 
 
+def test_catching_up_tells_what_a_check_after_every_load_would_have(spark, folder):
+    def loaded(hour: int, *arguments, **fields) -> dict:
+        return event(*arguments, hours=hour, _ingested_at=at(hour), **fields)
+
+    events = [
+        *(loaded(1, name) for name in ("late", "saved", "postponed")),
+        loaded(45, "other", "delivered"),
+        loaded(46, "saved", "delivered"),
+        loaded(46, "postponed", "in_transit", estimated_delivery_ts=time_text(at(60))),
+        loaded(49, "other", "delivered"),
+    ]
+    alerts = SlaAlerts(folder)
+    for hour in (47, 57, 57):
+        alerts.catch_up(clean(spark, events), at(hour))
+    alerts.check(latest_per_shipment(clean(spark, events)), at(61))
+    alerts.catch_up(clean(spark, events), None)
+    assert_same_rows(
+        alerts.outbox.read().select("alerted_at", "shipment_id", "previous_alert", "alert"),
+        [
+            *((at(45), name, None, "AT_RISK") for name in ("late", "saved", "postponed")),
+            *((at(46), name, "AT_RISK", "RESOLVED") for name in ("saved", "postponed")),
+            (at(49), "late", "AT_RISK", "OVERDUE"),
+            (at(57), "postponed", None, "AT_RISK"),
+            (at(61), "postponed", "AT_RISK", "OVERDUE"),
+        ],
+    )
+
+
 def test_a_check_that_died_is_finished_by_the_next(spark, folder, monkeypatch):
     state, doomed = state_of(spark, {"late": at(10)}), SlaAlerts(folder)
 
