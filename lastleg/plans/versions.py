@@ -10,9 +10,21 @@ from lastleg.analytics.state import state_changes
 from lastleg.plans import inputs
 from lastleg.plans.inputs import CUTOFF
 from lastleg.sources.scratch import output_folder
-from lastleg.streaming.state import StateTable
+from lastleg.sources.time_travel import run_sql
+from lastleg.streaming.state import StateTable, weekly_history
 from lastleg.vocabulary import STATE_COLUMNS
 
+DISPUTED_STATES = """
+SELECT dispute_id, shipment_id,
+    v.status AS version_status, v.event_timestamp_parsed AS version_event_time,
+    m.status AS moment_status, m.event_timestamp_parsed AS moment_event_time,
+    c.status AS current_status, c.event_timestamp_parsed AS current_event_time
+FROM shipment_disputes
+LEFT JOIN state VERSION AS OF 3 v USING (shipment_id)
+LEFT JOIN state TIMESTAMP AS OF '2024-01-15 09:00:00' m USING (shipment_id)
+LEFT JOIN state c USING (shipment_id)
+"""
+
 
 def state_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """List what each commit changed."""
@@ -42,6 +54,15 @@ def state_version_changes(
     return state_changes(table.read(min(version, table.head().number)), table.read())
 
 
+def sql_over_versions(
+    spark: SparkSession, data_dir: str, statement: str = DISPUTED_STATES, output_dir: str | None = None
+) -> DataFrame:
+    """Run SQL over the disputes and any versions of the state; by default, set past states beside the current one."""
+    table = _weekly_versions(spark, data_dir, output_dir)
+    inputs.disputes(spark, data_dir).createOrReplaceTempView("shipment_disputes")
+    return run_sql(spark, {"state": table}, statement, future_is_empty=True)
+
+
 def restore_version(spark: SparkSession, data_dir: str, version: int = 3, output_dir: str | None = None) -> DataFrame:
     """Roll the state back to a version, or to the newest if there are fewer, and read it as it then is."""
     table = _weekly_versions(spark, data_dir, output_dir)
@@ -62,9 +83,7 @@ def expire_versions(spark: SparkSession, data_dir: str, keep: int = 2, output_di
 
 
 def _weekly_versions(spark: SparkSession, data_dir: str, output_dir: str | None) -> StateTable:
-    table = StateTable(output_folder(spark, output_dir) / "weekly_state")
-    table.merge_weekly(inputs.events(spark, data_dir))
-    return table
+    return weekly_history(inputs.events(spark, data_dir), output_folder(spark, output_dir) / "weekly_state")
 
 
 def _version_column(number: int) -> Column:

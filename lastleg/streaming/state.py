@@ -7,8 +7,9 @@ from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 from lastleg.analytics.state import IGNORED, INSERTED, UPDATED
 from lastleg.functions.precedence import latest_event, ranked_event
 from lastleg.functions.times import from_micros, instant, week_start
-from lastleg.sources.folders import Location
-from lastleg.sources.keyed_tables import KeyedTable, Load
+from lastleg.operators.joins import narrow_to_keys
+from lastleg.sources.folders import Journal, Location
+from lastleg.sources.keyed_tables import DELETED, KeyedTable, Load
 from lastleg.sources.scratch import cached
 from lastleg.sources.tables import Batch
 from lastleg.streaming.runner import drain
@@ -23,6 +24,10 @@ _FIGURES = ("event_count", *(f"{action}_count" for action in _ACTIONS))
 _WEEKLY_WRITER = "weekly-loads"
 
 
+class HistoryChangedError(ValueError):
+    """Weeks that a state table has already taken have gained or lost events."""
+
+
 class StateTable(KeyedTable):
     """One row per shipment, where the latest event wins. ``replace`` takes over an existing state."""
 
@@ -32,8 +37,11 @@ class StateTable(KeyedTable):
     def read(self, version: int | None = None) -> DataFrame:
         return super().read(version).select(*STATE_SCHEMA.names)
 
-    def merge(self, events: DataFrame, batch: Batch | None = None) -> None:
-        """Merge clean events as one commit, unless there are none. Merging them again changes no row."""
+    def merge(self, events: DataFrame, batch: Batch | None = None, only_later: bool = False) -> None:
+        """Merge clean events as one commit, unless there are none. Merging them again changes no row.
+
+        With ``only_later``, a stored row wins every tie in event time.
+        """
         if self.head().includes(batch) or events.isEmpty():
             return
         offers, outcome = _offers(events), Observation()
@@ -43,19 +51,40 @@ class StateTable(KeyedTable):
             return {**figures, "row_count": self._row_count() + figures["inserted_count"]}
 
         with self.rows_for(offers) as current:
+            if only_later:
+                current = current.withColumn(INGESTED_AT, F.lit(None).cast("timestamp"))
             judged = _judged(offers, current).observe(outcome, *_figures())
             self.upsert(_changes(judged), batch, metrics)
 
+    def rederive(self, shipments: DataFrame, events: DataFrame) -> None:
+        """Set some shipments to the latest of these events, even if it is older, and remove those without any."""
+        stored, offered = F.col("stored"), F.col("offered")
+        with self.rows_for(shipments) as current:
+            held = current.select("shipment_id", ranked_event().alias("stored"), LAST_UPDATED)
+            paired = shipments.join(_offers(narrow_to_keys(events, shipments)), "shipment_id", "left")
+            changed = paired.join(held, "shipment_id", "left").where(~stored.eqNullSafe(offered))
+            # A row that now only stems from another copy of its event keeps its stamp.
+            looks_the_same = stored.dropFields("seniority", "event_id") == offered.dropFields("seniority", "event_id")
+            stamp = F.when(looks_the_same, F.col(LAST_UPDATED)).otherwise(instant())
+            self.upsert(changed.select("shipment_id", *_offered_row(stamp), offered.isNull().alias(DELETED)))
+
     def merge_weekly(self, events: DataFrame) -> None:
         """Backfill a history of clean events with one commit per week of ingestion, dated by its last load.
 
         The versions are those that one :meth:`merge` per week would give. But each week's offer is
         judged against the shipment's earlier ones in a single pass, so neither the history nor the
-        state is read again for every week. A later call takes only what was ingested since.
+        state is read again for every week.
+
+        A later call adds the weeks that are new. If the others are no longer what their versions counted, it raises
+        :class:`HistoryChangedError` and commits nothing.
         """
+        events = events.withColumn("week", F.unix_seconds(week_start(INGESTED_AT)))
         if (done := self.head().progress.get(_WEEKLY_WRITER)) is not None:
-            events = events.where(F.col(INGESTED_AT) > instant(from_micros(done)))
-        offers = _offers(events.withColumn("week", F.unix_seconds(week_start(INGESTED_AT))), "week")
+            counted = self.history().select("metrics.week", "metrics.event_count").dropna()
+            if set(counted.collect()) != set(events.where(F.col("week") <= done).groupBy("week").count().collect()):
+                raise HistoryChangedError(f"the events of weeks that {self.folder} has taken have changed")
+            events = events.where(F.col("week") > done)
+        offers = _offers(events, "week")
         before = Window.partitionBy("shipment_id").orderBy("week").rowsBetween(Window.unboundedPreceding, -1)
         earlier_offer = F.max("offered").over(before)
         with self.rows_for(offers) as current, cached(_judged(offers, current, earlier_offer)) as judged:
@@ -63,13 +92,13 @@ class StateTable(KeyedTable):
             loads, row_count = {}, self._row_count()
             for week in sorted(weeks.collect()):
                 row_count += week.inserted_count
-                metrics = {**{name: week[name] for name in _FIGURES}, "row_count": row_count}
-                loads[week.week] = Load(Batch(_WEEKLY_WRITER, week.last_load), metrics, from_micros(week.last_load))
+                metrics = {**{name: week[name] for name in ("week", *_FIGURES)}, "row_count": row_count}
+                loads[week.week] = Load(Batch(_WEEKLY_WRITER, week.week), metrics, from_micros(week.last_load))
             self.upsert_series(_changes(judged, "week"), "week", loads)
 
     def merge_history(self) -> DataFrame:
         """One row per merge: its events, what it did to shipments, and the table's size after it."""
-        merges = self.history().where(F.col("operation") == "upsert")
+        merges = self.history().where(F.col("metrics.event_count").isNotNull())
         return merges.select("version", "committed_at", *(f"metrics.{name}" for name in (*_FIGURES, "row_count")))
 
     def _row_count(self) -> int:
@@ -79,6 +108,22 @@ class StateTable(KeyedTable):
         return head.stored_rows if len(head.parts) <= 1 else self.read().count()
 
 
+def weekly_history(events: DataFrame, folder: Location) -> StateTable:
+    """A state table with exactly one version for each week of loading, resumed from an earlier call if possible.
+
+    Versions never change. So if events have come for a week that already has its version, whatever their load time,
+    the history is built again as a new edition. The old one stays for its readers.
+    """
+    editions = Journal(folder / "editions")
+    number = editions.newest_number()
+    try:
+        (table := StateTable(folder / f"edition-{number}")).merge_weekly(events)
+    except HistoryChangedError as error:
+        editions.write(number + 1, {"reason": str(error)})
+        (table := StateTable(folder / f"edition-{number + 1}")).merge_weekly(events)
+    return table
+
+
 def stream_current_state(events: DataFrame, state: StateTable, progress: Location) -> None:
     """Merge a stream of clean events into the state, with one commit per batch."""
     drain(events, progress, state.merge)
@@ -102,13 +147,16 @@ def _judged(offers: DataFrame, current: DataFrame, earlier_offer: Column | None
         is_new, wins = is_new & is_first, wins & (is_first | (offered > earlier_offer))
     return offers.join(current.select("shipment_id", ranked_event().alias("stored")), "shipment_id", "left").select(
         *(name for name in offers.columns if name != "offered"),
-        *(f"offered.{name}" for name in (*STATE_VALUES, "event_id")),
-        F.timestamp_micros(-offered["seniority"]).alias(INGESTED_AT),
-        instant().alias(LAST_UPDATED),
+        *_offered_row(instant()),
         F.when(is_new, INSERTED).when(wins, UPDATED).otherwise(IGNORED).alias("action"),
     )
 
 
+def _offered_row(stamp: Column) -> list[Column]:
+    values = (F.col(f"offered.{name}") for name in (*STATE_VALUES, "event_id"))
+    return [*values, F.timestamp_micros(-F.col("offered.seniority")).alias(INGESTED_AT), stamp.alias(LAST_UPDATED)]
+
+
 def _changes(judged: DataFrame, *extra: str) -> DataFrame:
     return judged.where(F.col("action") != IGNORED).select(*_STORED_SCHEMA.names, *extra)
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from lastleg.analytics.cleaning import dedup_events
 from lastleg.analytics.state import latest_per_shipment, merge_latest, sample_shipment
 from lastleg.sources import keyed_tables
-from lastleg.streaming.state import StateTable
+from lastleg.streaming.state import StateTable, weekly_history
 from lastleg.vocabulary import EVENT_TIME, LAST_UPDATED, STATE_SCHEMA
 from tests.comparison import assert_same_rows, rows_of
 from tests.samples import START, as_table, at, awkward_events, clean, event
@@ -116,13 +116,15 @@ def test_a_backfill_gives_the_versions_of_one_merge_per_week(spark, folder, olde
         assert_same_rows(backfilled.read(version).drop(LAST_UPDATED), merged.read(version).drop(LAST_UPDATED))
 
 
-def test_a_later_backfill_takes_the_rest_of_a_week(spark, folder):
+def test_events_that_come_for_a_week_already_loaded_count_and_the_week_keeps_one_version(spark, folder):
     monday, friday = event("s1", "created", 1, _ingested_at=at(2)), event("s1", "delivered", 99, _ingested_at=at(100))
-    state = StateTable(folder)
-    state.merge_weekly(clean(spark, [monday]))
-    state.merge_weekly(clean(spark, [monday, friday]))
-    assert statuses(state.read()) == {"s1": "DELIVERED"}
-    assert_same_rows(state.merge_history().select("committed_at", "event_count"), [(at(2), 1), (at(100), 1)])
+    next_week, straggler = event("s2", _ingested_at=at(200)), event("s3", _ingested_at=at(2))
+    weekly_history(clean(spark, [monday]), folder)
+    resumed = weekly_history(clean(spark, [monday, friday]), folder)
+    assert weekly_history(clean(spark, [monday, friday, next_week]), folder).folder.path == resumed.folder.path
+    state = weekly_history(clean(spark, [monday, friday, next_week, straggler]), folder)
+    assert statuses(state.read(1)) == {"s1": "DELIVERED", "s3": "CREATED"}
+    assert_same_rows(state.merge_history().select("committed_at", "event_count"), [(at(100), 3), (at(200), 1)])
 
 
 def test_the_spot_check_depends_on_the_seed_alone(spark):
