@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lastleg.functions.statuses import normalize_status
-from lastleg.functions.times import is_valid_time, parse_time
+from lastleg.functions.times import is_valid_time, parse_loose_time, parse_time
 from lastleg.vocabulary import EVENT_FIELDS, EVENT_TIME, INGESTED_AT, PROMISED_TIME, SOURCE_FILE, TIME_TEXTS
 
 # The standard columns of a clean event. Fields that carriers add later come on top of these.
@@ -32,15 +32,16 @@ def is_usable() -> Column:
     return _has_ids() & is_valid_time(F.col("event_timestamp"))
 
 
-def clean_events(raw: DataFrame) -> DataFrame:
+def clean_events(raw: DataFrame, time: Column | None = None) -> DataFrame:
     """Keep the usable events, with parsed times and a normalized status.
 
-    All other columns pass through as they are. Repeated and late events stay.
+    All other columns pass through as they are. Repeated and late events stay. ``time`` takes the place of the
+    strictly parsed event time.
     """
     zone = raw.sparkSession.conf.get("spark.sql.session.timeZone")
     # A generator, unlike a plain column, is not computed again for the filter on it, and lets the
     # caller's cheaper filters, such as on the status, run first.
-    event_time = F.explode(F.array(parse_time(F.col("event_timestamp"), zone)))
+    event_time = F.explode(F.array(parse_time(F.col("event_timestamp"), zone) if time is None else time))
     return (
         raw.where(_has_ids())
         .withColumn(EVENT_TIME, event_time)
@@ -62,6 +63,11 @@ def rejected_events(raw: DataFrame) -> DataFrame:
     return raw.where(~is_usable()).withColumn("reason", reason)
 
 
+def repaired_time() -> Column:
+    """The event time of a rejected row whose only fault is the form of that time, and null for any other."""
+    return F.when(F.col("reason") == "BAD_EVENT_TIME", parse_loose_time(F.col("event_timestamp")))
+
+
 def first_copy(columns: Sequence[str]) -> Column:
     """Aggregate: some columns of the copy that arrived first. A tie goes to their greatest values."""
     return F.max(F.struct((-F.unix_micros(INGESTED_AT)).alias("_seniority"), *columns))

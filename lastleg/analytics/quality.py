@@ -1,18 +1,20 @@
-"""Audits of the raw events: what is missing, misspelled, repeated or late, and where it came from."""
+"""Audits of raw events and stored tables: what is missing, misspelled, repeated or stale, and where it came from."""
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lastleg.analytics.cleaning import clean_events, is_usable
+from lastleg.analytics.cleaning import CLEAN_COLUMNS, clean_events, is_usable, with_region
+from lastleg.analytics.performance import OUTCOME_COUNTS, WEEKLY_KEY, weekly_outcomes
 from lastleg.analytics.sla import hours_until_sla, sla_status
 from lastleg.analytics.state import latest_per_shipment
 from lastleg.functions.statuses import has_status, normalize_status
 from lastleg.functions.times import instant, is_valid_time
 from lastleg.operators.joins import look_up, narrow_to_keys
 from lastleg.sources.scratch import materialize
-from lastleg.vocabulary import EVENT_FIELDS, EVENT_TIME, INGESTED_AT, SOURCE_FILE, UNKNOWN
+from lastleg.vocabulary import EVENT_FIELDS, EVENT_TIME, INGESTED_AT, PROMISED_TIME, SOURCE_FILE, UNKNOWN
 
 # Spaces, tabs and no-break spaces, with which carriers pad their values.
 _WHITE_SPACE = r"[ \t\u00a0]"
@@ -20,13 +22,7 @@ _WHITE_SPACE = r"[ \t\u00a0]"
 
 def null_audit(raw: DataFrame) -> DataFrame:
     """Missing ids and unreadable times before and after cleaning, from a single scan."""
-    flaws = {
-        "row_count": F.lit(True),
-        "null_event_ids": F.col("event_id").isNull(),
-        "null_shipment_ids": F.col("shipment_id").isNull(),
-        "null_timestamps": ~is_valid_time(F.col("event_timestamp")),
-        "null_promised_times": ~is_valid_time(F.col("estimated_delivery_ts")),
-    }
+    flaws = _flaws(*(~is_valid_time(F.col(name)) for name in ("event_timestamp", "estimated_delivery_ts")))
 
     def audit(layer: str, belongs: Column) -> Column:
         return F.struct(F.lit(layer).alias("layer"), *(F.count_if(belongs & F.col(name)).alias(name) for name in flaws))
@@ -35,6 +31,12 @@ def null_audit(raw: DataFrame) -> DataFrame:
     return raw.withColumns({**flaws, "usable": is_usable()}).agg(layers.alias("layers")).select(F.inline("layers"))
 
 
+def stored_null_audit(raw: DataFrame, clean: DataFrame) -> DataFrame:
+    """Like :func:`null_audit`, with the clean layer as it is stored and not as it should be."""
+    flaws = _flaws(F.col(EVENT_TIME).isNull(), F.col(PROMISED_TIME).isNull())
+    return null_audit(raw).where("layer = 'bronze'").union(clean.agg(F.lit("clean"), *map(F.count_if, flaws.values())))
+
+
 def unknown_status_audit(raw: DataFrame) -> DataFrame:
     """The spellings that became UNKNOWN, per carrier, with how often and since when."""
     return (
@@ -83,6 +85,38 @@ def layer_row_counts(raw: DataFrame, clock: datetime | None = None) -> DataFrame
     return of_events.unionByName(of_shipments)
 
 
+def stored_row_counts(bronze: DataFrame, clean: DataFrame, state: DataFrame, monitor: DataFrame) -> DataFrame:
+    """Like :func:`layer_row_counts`, of the layers as they are stored."""
+    layers = {"bronze": bronze, "clean": clean, "state": state, "sla_monitor": monitor}
+    keys = ("event_id", "event_id", "shipment_id", "shipment_id")
+    counts = (_key_census(layers[name], key, {name: F.lit(True)}) for name, key in zip(layers, keys, strict=True))
+    return reduce(DataFrame.unionByName, counts)
+
+
+def stored_table_findings(bronze: DataFrame, clean: DataFrame, state: DataFrame, weekly: DataFrame) -> DataFrame:
+    """Per ``check_name``: the ``row_count`` of the stored table that it names, and its ``finding_count``.
+
+    NULLS are rows without a shipment or event time, and UNKNOWN those of that status. MISSING and SURPLUS compare the
+    clean table, copy for copy, with what cleaning bronze gives. REPEATED counts shipments in several rows, and STALE
+    the weekly groups whose counts are not those of the stored clean table.
+    """
+    clean, lacks_key = with_region(clean), F.col("shipment_id").isNull() | F.col(EVENT_TIME).isNull()
+    stored, excess = F.col("stored"), F.col("stored") - F.col("expected")
+    of_clean = {
+        "CLEAN_NULLS": F.when(lacks_key, stored),
+        "CLEAN_UNKNOWN": F.when(has_status(UNKNOWN), stored),
+        "CLEAN_MISSING": F.when(excess < 0, -excess),
+        "CLEAN_SURPLUS": F.when(excess > 0, excess),
+    }
+    events = _copies(clean, clean_events(with_region(bronze)), CLEAN_COLUMNS)
+    shipments = state.groupBy("shipment_id").agg(F.count("*").alias("stored"), F.count_if(lacks_key).alias("nulls"))
+    of_state = {"STATE_NULLS": F.col("nulls"), "STATE_REPEATED": F.col("shipment_id").isNotNull() & (stored > 1)}
+    counts = _copies(weekly, weekly_outcomes(clean), (*WEEKLY_KEY, *OUTCOME_COUNTS))
+    weeks = counts.groupBy(*WEEKLY_KEY).agg(F.sum(stored).alias("stored"), F.bool_or(excess != 0).alias("stale"))
+    tables = ((events, of_clean), (shipments, of_state), (weeks, {"WEEKLY_STALE": F.col("stale")}))
+    return reduce(DataFrame.unionByName, (_findings(groups, checks) for groups, checks in tables))
+
+
 def source_file_quality(raw: DataFrame) -> DataFrame:
     """Per source file: its rows, and how many were rejected, incomplete or seen in an earlier load."""
     usable = F.col("usable")
@@ -130,6 +164,34 @@ def city_spellings(raw: DataFrame) -> DataFrame:
     return look_up(spellings, usual, ["city"]).where("spelling != usual_spelling").drop("city")
 
 
+def _flaws(lacks_time: Column, lacks_promise: Column) -> dict[str, Column]:
+    return {
+        "row_count": F.lit(True),
+        "null_event_ids": F.col("event_id").isNull(),
+        "null_shipment_ids": F.col("shipment_id").isNull(),
+        "null_timestamps": lacks_time,
+        "null_promised_times": lacks_promise,
+    }
+
+
+def _copies(stored: DataFrame, expected: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+    """Each distinct row, with how often it is ``stored`` and how often ``expected``."""
+    sides = stored.select(*columns, F.lit(True).alias("side")).union(expected.select(*columns, F.lit(False)))
+    return sides.groupBy(*columns).agg(F.count_if("side").alias("stored"), F.count_if(~F.col("side")).alias("expected"))
+
+
+def _findings(groups: DataFrame, checks: dict[str, Column]) -> DataFrame:
+    def total(amount: Column) -> Column:
+        return F.coalesce(F.sum(amount.cast("long")), F.lit(0))
+
+    size = total(F.col("stored")).alias("row_count")
+    rows = (
+        F.struct(F.lit(name).alias("check_name"), size, total(found).alias("finding_count"))
+        for name, found in checks.items()
+    )
+    return groups.agg(F.array(*rows).alias("checks")).select(F.inline("checks"))
+
+
 def _key_census(rows: DataFrame, key: str, layers: dict[str, Column]) -> DataFrame:
     """Count rows and keys for several subsets of one table, with one shuffle for all of them."""
     per_key = rows.groupBy(key).agg(*(F.count_if(belongs).alias(layer) for layer, belongs in layers.items()))

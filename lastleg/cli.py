@@ -9,6 +9,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from lastleg.corrections import replay_rejected, withdraw_files
 from lastleg.plans import all_jobs
 from lastleg.session import build_session
 from lastleg.sources.compaction import table_detail
@@ -24,7 +25,7 @@ Options = argparse.Namespace
 def run(options: Options) -> DataFrame:
     """Take new files through all layers, and count the rows of each."""
     warehouse = _warehouse(options, dict(options.hint))
-    warehouse.run(Location(warehouse.folder.spark, options.landing), options.clock, options.incremental)
+    warehouse.run(Location(warehouse.folder.spark, options.landing), options.clock, not options.rebuild)
     return warehouse.row_counts()
 
 
@@ -41,10 +42,24 @@ def watch(options: Options) -> None:
 
 
 def sql(options: Options) -> DataFrame:
-    """Query the tables, and their histories as <table>_history, with Spark SQL."""
+    """Query the tables with Spark SQL, also with VERSION AS OF or TIMESTAMP AS OF, and each <table>_history."""
+    return _warehouse(options).sql(options.statement)
+
+
+def check(options: Options) -> DataFrame:
+    """Look for lost or doubled loads, repeated shipments and stale totals in the stored tables."""
+    return _warehouse(options).check()
+
+
+def withdraw(options: Options) -> DataFrame:
+    """Take wrongly loaded files out of every table, and list what that does to each shipment."""
     warehouse = _warehouse(options)
-    warehouse.register_views()
-    return warehouse.folder.spark.sql(options.statement)
+    return withdraw_files(warehouse, warehouse.bronze.read().where(options.condition), options.clock)
+
+
+def replay(options: Options) -> DataFrame:
+    """Recover the rejected events whose time is only in another form, and list what that does to each shipment."""
+    return replay_rejected(_warehouse(options), options.clock)
 
 
 def show(options: Options) -> DataFrame:
@@ -132,10 +147,15 @@ def _parser() -> argparse.ArgumentParser:
     assignments = {"action": "append", "default": [], "type": _assignment}
     running = add(run, "warehouse", "landing")
     running.add_argument("--clock", type=datetime.fromisoformat, help="the monitor's now")
-    running.add_argument("--incremental", action="store_true", help="add only new events to the weekly carrier table")
+    running.add_argument("--rebuild", action="store_true", help="count the weekly carrier table from all history")
     running.add_argument("--hint", **assignments, metavar="FIELD=TYPE", help="the type for a new field")
     add(watch, "warehouse", "landing").add_argument("--every", type=int, default=60, metavar="SECONDS")
     add(sql, "warehouse", "statement")
+    add(check, "warehouse")
+    withdrawing = add(withdraw, "warehouse")
+    withdrawing.add_argument("condition", metavar="CONDITION", help="SQL; each file with such a bronze row goes whole")
+    for correcting in (withdrawing, add(replay, "warehouse")):
+        correcting.add_argument("--clock", type=datetime.fromisoformat, help="the monitor's now")
     reading = add(show, "warehouse", "table")
     reading.add_argument("--where", metavar="CONDITION", help="a SQL condition on the rows")
     past = reading.add_mutually_exclusive_group()

@@ -14,6 +14,10 @@ WEEK = 7 * DAY
 # The only form in which carriers may write a time: yyyy-MM-ddTHH:mm:ss, a dot and 1 to 6 digits.
 TIME_PATTERN = r"\A(?!0000)\d\d\d\d-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{1,6}\z"
 
+# The forms from which a time can still be recovered: a space for the T, no fraction or up to 9 digits, and a zone.
+_LOOSE_TIME = r"\A(?!0000)\d\d\d\d-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d{1,9})?"
+_ZONE = r"(Z|[+-]\d\d:\d\d)"
+
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 _FIRST_MONDAY = 4 * DAY
 
@@ -45,6 +49,12 @@ def parse_time(text: Column, session_zone: str | None = None) -> Column:
     return F.when(text.rlike(TIME_PATTERN), in_utc.try_cast("timestamp"))
 
 
+def parse_loose_time(text: Column) -> Column:
+    """The timestamp of a time in a recoverable form, cut to microseconds, or else null. No zone means UTC."""
+    zoned = F.when(text.rlike(rf"{_LOOSE_TIME}{_ZONE}\z"), text)
+    return zoned.when(text.rlike(rf"{_LOOSE_TIME}\z"), F.concat(text, F.lit("Z"))).try_cast("timestamp")
+
+
 def floor_divide(number: Column, divisor: int) -> Column:
     """Exact integer division that rounds down, also below zero."""
     return F.call_function("div", number - F.pmod(number, F.lit(divisor)), F.lit(divisor))

@@ -1,6 +1,6 @@
 """Writing the gold tables that operations read."""
 
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,13 +14,20 @@ from lastleg.analytics.performance import (
     with_success_rate,
 )
 from lastleg.analytics.sla import sla_monitor
+from lastleg.functions.times import to_micros
 from lastleg.operators.joins import look_up
 from lastleg.sources.folders import Location
 from lastleg.sources.keyed_tables import KeyedTable
 from lastleg.sources.tables import Batch, Table
+from lastleg.vocabulary import LAST_UPDATED, PROMISED_TIME
 
 MONITOR_ORDER = ("hours_until_sla", "shipment_id")
 
+_MONITOR_COLUMNS = (
+    "shipment_id string, carrier_id string, status string, service_level string, destination_city string, "
+    f"customer_id string, {PROMISED_TIME} timestamp, hours_until_sla double, sla_status string, "
+    f"{LAST_UPDATED} timestamp"
+)
 _PERFORMANCE_COLUMNS = (
     "week timestamp, carrier_id string, service_level string, "
     "delivered_count bigint, failed_count bigint, total_completed bigint, delivery_success_rate double"
@@ -31,6 +38,16 @@ _COUNTED_VERSION = "clean_version"
 class MonitorTable(Table):
     """The shipments that were overdue or at risk at the last rebuild, most urgent first."""
 
+    def __init__(self, folder: Location):
+        super().__init__(folder, StructType.fromDDL(_MONITOR_COLUMNS))
+
+    def follow(self, state: Table, clock: datetime | None = None) -> None:
+        """Rebuild the table from a state table, unless it already shows that version at that clock."""
+        clock = clock or datetime.now(UTC)
+        source = {"state_version": state.head().number, "clock": to_micros(clock)}
+        if not source.items() <= self.head().metrics.items():
+            self.replace(sla_monitor(state.read(source["state_version"]), clock).orderBy(*MONITOR_ORDER), source)
+
     def rebuild(self, state: DataFrame, clock: datetime | None = None) -> int:
         """Replace the table for one clock value, by default now, and return the number of rows written."""
         return self.replace(sla_monitor(state, clock).orderBy(*MONITOR_ORDER)).stored_rows

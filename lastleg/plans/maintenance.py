@@ -45,9 +45,12 @@ def cluster_current_state(spark: SparkSession, data_dir: str, target_file_bytes:
 
 
 def file_skipping_report(spark: SparkSession, data_dir: str, target_file_bytes: int | None = None) -> DataFrame:
-    """Count the files that the disputes' lookups by shipment and by time read, before and after clustering."""
-    table = _fragmented_events(spark, data_dir)
-    before = compaction.file_statistics(table, CLEAN_CLUSTERING)
+    """Count the files that the disputes' lookups by shipment and by time read, before and after clustering.
+
+    In a warehouse, "before" describes the real files of the clean table. Only a copy is clustered.
+    """
+    table, warehouse = _fragmented_events(spark, data_dir), inputs.warehouse_at(spark, data_dir)
+    before = compaction.file_statistics(warehouse.clean if warehouse else table, CLEAN_CLUSTERING)
     compaction.compact(table, CLEAN_CLUSTERING, target_file_bytes)
     after = compaction.file_statistics(table, CLEAN_CLUSTERING)
     layouts = {"before": materialize(before), "after": materialize(after)}

@@ -14,6 +14,8 @@ CANDIDATE_LIMITS_MINUTES = (5, 30, 2 * 60, 6 * 60, 24 * 60, 3 * 24 * 60, 7 * 24
 
 def null_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count missing values in the critical columns before and after cleaning."""
+    if warehouse := inputs.warehouse_at(spark, data_dir):
+        return quality.stored_null_audit(warehouse.bronze.read(), warehouse.clean.read())
     return quality.null_audit(inputs.raw_events(spark, data_dir))
 
 
@@ -28,7 +30,10 @@ def duplicate_event_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def layer_row_counts(spark: SparkSession, data_dir: str, clock: datetime | None = REPORT_CLOCK) -> DataFrame:
-    """Reconcile rows and keys across the layers."""
+    """Reconcile rows and keys across the layers. Those of a warehouse are counted as stored, whatever the clock."""
+    if warehouse := inputs.warehouse_at(spark, data_dir):
+        layers = (warehouse.bronze, warehouse.clean, warehouse.state, warehouse.sla_monitor)
+        return quality.stored_row_counts(*(table.read() for table in layers))
     return quality.layer_row_counts(inputs.raw_events(spark, data_dir), clock)
 
 

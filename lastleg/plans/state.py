@@ -8,7 +8,7 @@ from lastleg.analytics import disputes, state
 from lastleg.operators.joins import narrow_to_keys
 from lastleg.plans import inputs
 from lastleg.plans.inputs import CUTOFF, REPORT_CLOCK
-from lastleg.sources.scratch import materialize, output_folder
+from lastleg.sources.scratch import output_folder
 from lastleg.streaming.state import StateTable, stream_current_state
 from lastleg.vocabulary import LAST_UPDATED
 
@@ -21,9 +21,8 @@ def latest_per_shipment(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_latest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert all events into the stored state, write the result, and say what happened to each shipment."""
     target, source = inputs.stored_state(spark, data_dir), latest_per_shipment(spark, data_dir)
-    merged = materialize(state.merge_latest(target, source))
-    StateTable(output_folder(spark, output_dir) / "merged_state").replace(merged.drop("merge_action"))
-    return merged.drop(LAST_UPDATED)
+    table = StateTable(output_folder(spark, output_dir) / "merged_state")
+    return table.replace_annotated(state.merge_latest(target, source), "merge_action").drop(LAST_UPDATED)
 
 
 def current_state_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -32,7 +31,7 @@ def current_state_stream(spark: SparkSession, data_dir: str, output_dir: str | N
     table = StateTable(folder / "table")
     if table.head().number == 0:
         table.replace(inputs.stored_state(spark, data_dir))
-    stream_current_state(inputs.event_stream(spark, data_dir), table, folder / "progress")
+    stream_current_state(inputs.event_stream(spark, data_dir, folder), table, folder / "progress")
     return table.read().drop(LAST_UPDATED)
 
 
@@ -71,6 +70,8 @@ def stalled_shipments(
 def shipment_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the current state of every shipment that somebody has asked about."""
     asked = inputs.disputes(spark, data_dir)
+    if warehouse := inputs.warehouse_at(spark, data_dir):
+        return disputes.shipment_lookup(asked, narrow_to_keys(warehouse.state.read(), asked.select("shipment_id")))
     events = narrow_to_keys(inputs.events(spark, data_dir), asked.select("shipment_id"))
     return disputes.shipment_lookup(asked, state.latest_per_shipment(events))
 

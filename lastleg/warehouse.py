@@ -6,18 +6,24 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
+from lastleg.analytics.cleaning import rejected_events
+from lastleg.analytics.quality import stored_table_findings
 from lastleg.gold import MonitorTable, PerformanceTable
 from lastleg.sources.compaction import compact, compact_when_due
 from lastleg.sources.datasets import BATCH_BYTES
 from lastleg.sources.event_schema import TYPE_HINTS, SchemaStore
+from lastleg.sources.event_tables import EventTable
 from lastleg.sources.folders import Location
 from lastleg.sources.scratch import scratch_folder
 from lastleg.sources.tables import Table
+from lastleg.sources.time_travel import run_sql
 from lastleg.streaming.clean import stream_clean_events
 from lastleg.streaming.ingest import ingest_files
+from lastleg.streaming.runner import drain
 from lastleg.streaming.state import StateTable, stream_current_state
-from lastleg.vocabulary import BRONZE_SCHEMA, CLEAN_SCHEMA, EVENT_TIME
+from lastleg.vocabulary import BRONZE_SCHEMA, CLEAN_SCHEMA, EVENT_TIME, SOURCE_FILE
 
 TABLE_NAMES = ("bronze", "clean", "state", "sla_monitor", "carrier_performance")
 
@@ -26,6 +32,7 @@ CLEAN_CLUSTERING = ("shipment_id", EVENT_TIME)
 STATE_CLUSTERING = ("shipment_id", "status")
 
 _BRONZE = "bronze/shipment_events"
+_QUARANTINE_SCHEMA = StructType([*BRONZE_SCHEMA, StructField("reason", StringType())])
 
 
 class Warehouse:
@@ -41,8 +48,11 @@ class Warehouse:
         self.folder = folder
         self.batch_bytes = batch_bytes
         self.schemas = SchemaStore(folder / "bronze/schema", {**TYPE_HINTS, **(hints or {})})
-        self.bronze = Table(folder / _BRONZE, BRONZE_SCHEMA)
-        self.clean = Table(folder / "silver/shipment_events_clean", CLEAN_SCHEMA)
+        self.withdrawn_files = Table(folder / "bronze/withdrawn_files", StructType([BRONZE_SCHEMA[SOURCE_FILE]]))
+        shared = (self.schemas, self.withdrawn_files)
+        self.bronze = EventTable(folder / _BRONZE, BRONZE_SCHEMA, *shared)
+        self.clean = EventTable(folder / "silver/shipment_events_clean", CLEAN_SCHEMA, *shared)
+        self.quarantine = EventTable(folder / "silver/rejected_events", _QUARANTINE_SCHEMA, *shared)
         self.state = StateTable(folder / "silver/shipment_current_state")
         self.sla_monitor = MonitorTable(folder / "gold/sla_monitor")
         self.carrier_performance = PerformanceTable(folder / "gold/carrier_performance")
@@ -57,18 +67,23 @@ class Warehouse:
         """The tables by name, in the order in which data reaches them."""
         return {name: getattr(self, name) for name in TABLE_NAMES}
 
-    def run(self, landing: Location, clock: datetime | None = None, incremental: bool = False) -> None:
-        """Take the new files of a landing folder through all layers, and replace both gold tables.
+    def run(self, landing: Location, clock: datetime | None = None, incremental: bool = True) -> None:
+        """Take the new files of a landing folder through all layers, as far as both gold tables.
 
-        With ``incremental``, the weekly carrier table gets the same rows without a scan of the history.
+        Without ``incremental``, the weekly carrier table is rebuilt from the whole history, which gives the same rows.
         """
         self.catch_up(landing)
-        self.sla_monitor.rebuild(self.state.read(), clock)
         if incremental:
-            self.carrier_performance.follow(self.clean)
+            self.refresh_gold(clock)
         else:
+            self.sla_monitor.rebuild(self.state.read(), clock)
             self.carrier_performance.rebuild(self.clean.read())
 
+    def refresh_gold(self, clock: datetime | None = None) -> None:
+        """Bring both gold tables up to date with the state and the clean table."""
+        self.sla_monitor.follow(self.state, clock)
+        self.carrier_performance.follow(self.clean)
+
     def catch_up(self, landing: Location) -> None:
         """Take the new files of a landing folder as far as the state table."""
         self.ingest(landing)
@@ -81,11 +96,18 @@ class Warehouse:
 
     def clean_new_events(self) -> None:
         """Append the usable new bronze rows to the clean table."""
-        stream_clean_events(self.bronze.read_stream(self.batch_bytes), self.clean, self.folder / "progress/clean")
+        progress = self.folder / "progress/clean"
+        stream_clean_events(self.bronze.read_stream(progress, self.batch_bytes), self.clean, progress)
+
+    def quarantine_new_rejects(self) -> None:
+        """Append the new bronze rows that cleaning drops to the quarantine, with their reasons."""
+        progress = self.folder / "progress/quarantine"
+        drain(rejected_events(self.bronze.read_stream(progress, self.batch_bytes)), progress, self.quarantine.append)
 
     def merge_new_events(self) -> None:
         """Merge the new clean events into the state table."""
-        stream_current_state(self.clean.read_stream(self.batch_bytes), self.state, self.folder / "progress/state")
+        progress = self.folder / "progress/state"
+        stream_current_state(self.clean.read_stream(progress, self.batch_bytes), self.state, progress)
 
     def compact(self, target_file_bytes: int | None = None, full: bool = False) -> None:
         """Compact the tables that grow by small writes. The stages carry on as if nothing had happened."""
@@ -105,11 +127,14 @@ class Warehouse:
         )
         return reduce(DataFrame.unionByName, counts)
 
-    def register_views(self) -> None:
-        """Make the current version of each table, and its ``<name>_history``, available to Spark SQL."""
-        for name, table in self.tables.items():
-            table.read().createOrReplaceTempView(name)
-            table.history().createOrReplaceTempView(f"{name}_history")
+    def check(self) -> DataFrame:
+        """Count lost and doubled loads, repeated shipments and stale totals in the tables as they are stored."""
+        checked = (self.bronze, self.clean, self.state, self.carrier_performance)
+        return stored_table_findings(*(table.read() for table in checked))
+
+    def sql(self, statement: str) -> DataFrame:
+        """Run Spark SQL over the tables, their past versions and their histories; see :func:`run_sql`."""
+        return run_sql(self.folder.spark, {**self.tables, "quarantine": self.quarantine}, statement)
 
 
 class Sandbox:

@@ -23,7 +23,10 @@ def test_operating_a_warehouse(lastleg, tmp_path):
     assert "AT_RISK" in lastleg("sql", warehouse, "SELECT sla_status, count(*) FROM sla_monitor GROUP BY 1")
 
     land(landing, event("s1", "delivered", 1))
-    lastleg("run", warehouse, landing, "--incremental", "--hint", "depot=string")
+    assert "STATE_REPEATED" in lastleg("check", warehouse)
+    assert "merge_action" in lastleg("replay", warehouse)
+    assert "state_action" in lastleg("withdraw", warehouse, "carrier_id = 'nobody'")
+    lastleg("run", warehouse, landing, "--rebuild", "--hint", "depot=string")
     assert "depot" in lastleg("show", warehouse, "clean")
     lastleg("compact", warehouse)
     assert "num_files" in lastleg("detail", warehouse, "clean")

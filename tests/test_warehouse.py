@@ -2,18 +2,19 @@
 
 import json
 import os
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from lastleg.plans import all_jobs
-from lastleg.sources import event_schema
 from lastleg.sources.folders import Location
-from lastleg.vocabulary import INGESTED_AT, PROCESSED_AT, RESCUED_LINE, SOURCE_FILE
+from lastleg.sources.tables import Table, VersionUnavailableError
+from lastleg.vocabulary import INGESTED_AT, LAST_UPDATED, PROCESSED_AT, RESCUED_LINE, SOURCE_FILE
 from lastleg.warehouse import Sandbox, Warehouse
 from tests.comparison import assert_same_rows, records_of, rows_of
 from tests.failures import failing_commits, until_done
-from tests.samples import NOON, event, land
+from tests.samples import NOON, at, event, land, write_dataset
 
 
 @pytest.fixture
@@ -70,7 +71,8 @@ def test_new_fields_reach_both_layers_without_reloading(inbox, landing, warehous
     assert warehouse.clean.read().where(F.col(PROCESSED_AT).isNull()).isEmpty()
 
 
-def test_values_that_do_not_fit_are_rescued(inbox, landing, warehouse):
+def test_values_that_do_not_fit_their_hint_are_rescued(inbox, landing, folder):
+    warehouse = Warehouse(folder / "warehouse", hints={"attempt": "bigint"})
     land(inbox, event("fine", attempt=1, event_id=70001, weight_kg=3))
     warehouse.ingest(landing)
     misfits = [json.dumps(event("weight", weight_kg="2.5")), json.dumps(event("type", attempt="second")), '{"cut']
@@ -105,15 +107,24 @@ def test_no_field_name_can_displace_a_column(inbox, landing, warehouse):
     assert set(hostile.values()) <= set(row.values())
 
 
-def test_a_runaway_feed_stops_ingestion_and_loses_nothing(inbox, landing, warehouse, monkeypatch):
-    land(inbox, event(**{f"scan_{number}": number for number in range(30)}))
-    with monkeypatch.context() as strict:
-        strict.setattr(event_schema, "MAX_FIELDS", 20)
-        with pytest.raises(ValueError, match="more than 20 different fields"):
-            warehouse.run(landing, NOON)
-    assert all(table.head().number == 0 for table in warehouse.tables.values())
-    warehouse.ingest(landing)
-    assert rows_of(warehouse.bronze.read().select("scan_29")) == [(29,)]
+def test_a_line_with_thousands_of_fields_passes_all_layers(inbox, landing, warehouse):
+    land(inbox, event(**{f"scan_{number}": number for number in range(2001)}))
+    warehouse.run(landing, NOON)
+    assert rows_of(warehouse.clean.read().select("scan_2000")) == [(2000,)]
+    assert warehouse.sla_monitor.read().count() == 1
+
+
+@pytest.mark.parametrize("batch_bytes", [None, 1])
+def test_types_widen_so_that_no_value_depends_on_the_batches(inbox, landing, folder, batch_bytes):
+    land(inbox, event("first", temperature=4, depot=17, customs=None, sealed=True))
+    land(inbox, event("second", temperature=4.5, depot="D-9", customs=7, sealed=1.5))
+    warehouse = Warehouse(folder / "warehouse", batch_bytes)
+    warehouse.catch_up(landing)
+    warehouse.compact()
+    for table in (warehouse.bronze, warehouse.clean):
+        rows = table.read().select("temperature", "depot", "customs", "sealed", RESCUED_LINE)
+        assert [kind for _, kind in rows.dtypes] == ["double", "string", "bigint", "string", "string"]
+        assert_same_rows(rows, [(4.0, "17", None, "true", None), (4.5, "D-9", 7, "1.5", None)])
 
 
 def test_a_backlog_is_worked_off_in_batches(inbox, landing, folder):
@@ -155,6 +166,61 @@ def test_streams_carry_on_after_compaction_and_expiry(inbox, landing, warehouse)
     assert dict(rows_of(warehouse.row_counts())) == counts
 
 
+def test_a_stream_that_needs_expired_loads_fails_clearly(spark, inbox, landing, warehouse, tmp_path):
+    def board(name: str):
+        return all_jobs()["hourly_status_stream"](spark, warehouse.folder.path, str(tmp_path / name))
+
+    for name in ("lagging", "current"):
+        land(inbox, event(carrier_id=name))
+        warehouse.catch_up(landing)
+        board(name)
+    warehouse.compact()
+    warehouse.clean.expire(keep=1)
+    assert board("current").count() == 2
+    for name in ("lagging", "new"):
+        with pytest.raises(VersionUnavailableError, match="has expired"):
+            board(name)
+
+
+def test_jobs_on_a_warehouse_report_what_is_stored(spark, inbox, landing, warehouse, folder):
+    def job(name: str, **options):
+        return all_jobs()[name](spark, warehouse.folder.path, **options)
+
+    land(inbox, *(event(f"s{number}") for number in range(40)))
+    warehouse.run(landing, at(47))
+    dispute = {"dispute_id": 1, "shipment_id": "s1", "disputed_at": at(1)}
+    write_dataset(Path(warehouse.folder.path), {"shipment_disputes": [dispute]})
+    job("sla_monitor", output_dir=folder.path)
+    stamped = (Table(folder / "sla_monitor"), warehouse.state)
+    assert_same_rows(*(table.read().select("shipment_id", LAST_UPDATED) for table in stamped))
+    assert rows_of(job("sla_status_counts")) == [("AT_RISK", 40)]
+    assert rows_of(job("sla_status_counts", clock=NOON)) == [("OVERDUE", 40)]
+    assert {row["num_files"] for row in records_of(job("file_skipping_report")) if row["stage"] == "before"} == {1}
+    assert {findings for *_, findings in rows_of(warehouse.check())} == {0}
+
+    stored = warehouse.state.read()
+    warehouse.state.replace(stored.union(stored.where("shipment_id = 's2'")).withColumn("status", F.lit("PLANTED")))
+    warehouse.clean.append(warehouse.clean.read().limit(1).withColumn("event_id", F.lit(None).cast("string")))
+    assert ("state", 41, 40, 1) in rows_of(job("layer_row_counts"))
+    assert ("clean", 41, 1, 0, 0, 0) in rows_of(job("null_audit"))
+    assert rows_of(job("shipment_lookup").select("status")) == [("PLANTED",)]
+    findings = warehouse.check().where("finding_count > 0")
+    assert_same_rows(findings, [("CLEAN_SURPLUS", 41, 1), ("STATE_REPEATED", 41, 1)])
+
+
+def test_sql_reads_several_versions_in_one_statement(inbox, landing, warehouse):
+    for hours, status in enumerate(["created", "delivered"]):
+        land(inbox, event("s1", status, hours))
+        warehouse.catch_up(landing)
+    statement = """
+        SELECT a.status, b.status, 'state VERSION AS OF 9' -- state VERSION AS OF 9
+        FROM State version as of 1 a JOIN state TIMESTAMP AS OF '2999-01-01' b USING (shipment_id)"""
+    assert rows_of(warehouse.sql(statement).toDF("a", "b", "c")) == [("CREATED", "DELIVERED", "state VERSION AS OF 9")]
+    warehouse.state.expire(keep=1)
+    with pytest.raises(VersionUnavailableError, match="has expired"):
+        warehouse.sql(statement)
+
+
 def test_compaction_waits_until_it_is_due(inbox, landing, warehouse, monkeypatch):
     monkeypatch.setattr("lastleg.sources.compaction.APPENDS_PER_COMPACTION", 2)
     for expected in ("append", "compact", "append"):
