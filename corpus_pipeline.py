@@ -48,7 +48,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a dataset's ``documents``. Each result is written to the shared folder and read from there."""
+    """Apply the stages to a dataset's ``documents``. Each result is written to the shared folder and read back."""
     docs = read_input(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
