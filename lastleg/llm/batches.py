@@ -133,6 +133,11 @@ def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
+def rows_as_strings(matrix: np.ndarray) -> pa.Array:
+    """The rows of a contiguous matrix as binary strings, which Arrow can hash and compare whole."""
+    return pa.Array.from_buffers(pa.binary(matrix[0].nbytes), len(matrix), [None, pa.py_buffer(matrix)])
+
+
 def as_one_list(values: pa.Array | np.ndarray) -> pa.Array:
     """A column of one row that holds all the values."""
     return pa.ListArray.from_arrays([0, len(values)], values)

@@ -51,7 +51,9 @@ class BoostedTrees:
         return " + ".join(map(spelled, self.trees))
 
 
-def _grown(features: np.ndarray, residuals: np.ndarray, curvatures: np.ndarray, depth: int, rate: float) -> Split | float:
+def _grown(
+    features: np.ndarray, residuals: np.ndarray, curvatures: np.ndarray, depth: int, rate: float
+) -> Split | float:
     """Split where the loss falls most. The 1 in each denominator shrinks the leaves that few examples support."""
     residual, curvature = residuals.sum(), curvatures.sum()
     best_gain, best = residual**2 / (curvature + 1) + 1e-3, None
@@ -70,4 +72,5 @@ def _grown(features: np.ndarray, residuals: np.ndarray, curvatures: np.ndarray,
 def _leaves(node: Split | float, features: np.ndarray) -> np.ndarray | float:
     if not isinstance(node, Split):
         return node
-    return np.where(features[:, node.feature] <= node.at_most, _leaves(node.low, features), _leaves(node.high, features))
+    is_low = features[:, node.feature] <= node.at_most
+    return np.where(is_low, _leaves(node.low, features), _leaves(node.high, features))

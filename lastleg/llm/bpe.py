@@ -114,7 +114,7 @@ class _Codec:
         self._tokens_of = _PieceTokens(MergeTransducer(ranks)).__getitem__
         self._unknown = max(ranks.values()) + 1
         spellings = {rank: token for token, rank in ranks.items()}
-        self._spellings = pa.array([spellings.get(rank, "�".encode()) for rank in range(self._unknown + 1)])
+        self._spellings = pa.array([spellings.get(rank, "\ufffd".encode()) for rank in range(self._unknown + 1)])
 
     def encode(self, texts: pa.Array) -> pa.Array:
         pieces = (self._split(text.decode(errors="replace"), concurrent=False) for text in texts.to_pylist())

@@ -135,7 +135,8 @@ def _child_pairs(pairs: np.ndarray, ones_before: np.ndarray, budgets: np.ndarray
         for right_bit, right in enumerate(rights):
             spent = errors + (left_bit != right_bit)
             # The last test drops a leaf paired with itself, and the mirror image of a pair of siblings.
-            alive = (spent <= budgets[depth + 1]) & (left[0] < left[1]) & (right[0] < right[1]) & (left[0] + 1 < right[1])
+            exist = (left[0] < left[1]) & (right[0] < right[1]) & (left[0] + 1 < right[1])
+            alive = exist & (spent <= budgets[depth + 1])
             found.append(np.stack([column[alive] for column in (*left, *right, depth + 1, spent)]))
     return np.hstack(found)
 

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem, LocalFileSystem
 
-from lastleg.llm.batches import as_one_list, offsets_of, run_starts
+from lastleg.llm.batches import as_one_list, offsets_of, rows_as_strings, run_starts
 
 # Operating systems limit the maps of a process, commonly to 65,530.
 _OPEN_SHARDS = 4096
@@ -36,7 +36,7 @@ class HashTable:
         prefix_bits = max(1, len(hashes).bit_length() - 3)
         prefixes, keys = _parted(hashes, prefix_bits, key_type)
         rows = np.ascontiguousarray(values.T, np.int64)
-        coded = pa.Array.from_buffers(pa.binary(rows[0].nbytes), len(rows), [None, pa.py_buffer(rows)]).dictionary_encode()
+        coded = rows_as_strings(rows).dictionary_encode()
         arrays = {
             "directory": offsets_of(np.bincount(prefixes, minlength=2**prefix_bits)).astype(np.int32),
             "keys": keys,

@@ -27,7 +27,7 @@ class PiiDetector:
     thresholds: dict[str, float]
 
     def find(self, docs: DataFrame) -> DataFrame:
-        """Add the ``spans`` of personal data in each ``text``: ``kind``, ``start``, ``end``, ``certain``, ``probability``.
+        """Add the ``spans`` of personal data in each ``text``, with the fields kind, start, end, certain, probability.
 
         Spans are in the order of the text and count code points, with exclusive ends. Certain spans are always there.
         Another one is there if it reaches its kind's threshold and does not lie within a span that is.
@@ -57,7 +57,8 @@ def train(annotated: DataFrame, precision: float = 0.98, max_candidates: int = 5
     threshold, as without any annotations, only the certain spans of that kind are found.
     """
     proposed = annotated.select("spans", F.xxhash64("text").alias("draw"), F.inline(candidates(text_or_empty())))
-    same = F.exists("spans", lambda span: F.struct(span["kind"], span["start"], span["end"]) == F.struct("kind", "start", "end"))
+    own = F.struct("kind", "start", "end")
+    same = F.exists("spans", lambda span: F.struct(span["kind"], span["start"], span["end"]) == own)
     labelled = proposed.select("draw", "kind", "features", F.coalesce(same, F.lit(False)).alias("label"))
     sample = labelled.orderBy(*labelled.columns).limit(max_candidates).collect()
     if not sample:
@@ -105,7 +106,7 @@ def _redacted(text: Column, spans: Column) -> Column:
         def between(start: Column, end: Column) -> Column:
             # A byte order mark goes first, since the decoder would take one at the start of the piece for its own.
             piece = F.substring(parts["wide"], 4 * start + 1, 4 * (end - start))
-            return F.decode(F.concat(F.lit("﻿".encode("utf-32-be")), piece), "UTF-32")
+            return F.decode(F.concat(F.lit("\ufeff".encode("utf-32-be")), piece), "UTF-32")
 
         def up_to_mark(span: Column, at: Column) -> Column:
             mark = F.concat(between(covered[at], span["start"]), F.lit("["), F.upper(span["kind"]), F.lit("]"))

@@ -50,7 +50,10 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
         earlier = F.slice(F.concat(padding, so_far), 1, F.size(so_far))
         return F.zip_with(so_far, earlier, lambda own, other: combine(own, other))
 
-    return let(values, lambda all_: F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(all_) + 1))), all_, reach_back))
+    def levels(array: Column) -> Column:
+        return F.sequence(F.lit(0), F.floor(F.log2(F.size(array) + 1)))
+
+    return let(values, lambda array: F.aggregate(levels(array), array, reach_back))
 
 
 def digits_of(text: Column) -> Column:
@@ -101,7 +104,8 @@ GENERATORS = (
     Generator("card", r"[0-9](?<![\w+.-].)[0-9]{3}(?:[ .-]?[0-9]){9,15}(?!\w|\.[0-9])", r"[0-9]{4}"),
     Generator(
         "phone",
-        r"(?=[+(0-9])(?<![\w+.-])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{1,5}\)|[0-9]{2,4})(?:[ ./-]?[0-9]){5,10}(?!\w|\.[0-9])",
+        r"(?=[+(0-9])(?<![\w+.-])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{1,5}\)|[0-9]{2,4})"
+        r"(?:[ ./-]?[0-9]){5,10}(?!\w|\.[0-9])",
         r"[0-9](?:[ ./-]?[0-9]){4}",
     ),
 )

@@ -12,7 +12,7 @@ from lastleg.llm.pii_candidates import digits_of, luhn_remainder
 _PLAIN = ["{}", "It was {} in the end.", "Siehe {} und weiter.", "Voir {} pour la suite.", "Notes: {}, as agreed."]
 _BUSINESS = ["Order {} has shipped.", "Invoice no. {}", "ISBN {}", "Serial {}", "tracking id: {}", "Bestellung {}"]
 _AMOUNTS = ["A total of {}.", "It costs ${}.", "About {} people came.", "size={}", "{} EUR", "Timestamp {}", "build {}"]
-_CALLS = ["Call me on {}.", "Phone: {}", "Tel. {}", "Mobile {} after six", "Fax {}", "Telefon: {}", "Mi teléfono es {}."]
+_CALLS = ["Call me on {}.", "Phone: {}", "Tel. {}", "Mobile {} after six", "Fax {}", "Telefon: {}", "Teléfono {}."]
 _PAYMENTS = ["Card number {}", "Paid by Visa {}.", "amex: {}", "Kreditkarte {}", "Ma carte {} expire.", "tarjeta {}"]
 _MAILS = ["Write to {}.", "E-mail: {}", "Contact {} for details.", "Correo {}"]
 _HOSTS = ["Login from {} failed.", "The server {} is down.", "IPv6 address: {}"]
@@ -57,7 +57,11 @@ def annotated_examples(spark: SparkSession, count: int = 6000) -> DataFrame:
 
     families = F.array(
         *(
-            F.struct(F.lit(kind).cast("string").alias("kind"), _texts(formats).alias("formats"), _texts(around).alias("around"))
+            F.struct(
+                F.lit(kind).cast("string").alias("kind"),
+                _texts(formats).alias("formats"),
+                _texts(around).alias("around"),
+            )
             for kind, formats, around in FAMILIES
         )
     )

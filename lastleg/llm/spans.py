@@ -69,4 +69,5 @@ def _cut(texts: pa.Array, spans: pa.Array, unit: type[Words] | type[Bytes]) -> l
     lengths = np.diff(edges, prepend=0, append=len(sequence.data))
     kept = sequence.data[np.repeat(np.arange(len(lengths)) % 2 == 0, lengths)]
     offsets = sequence.byte_offsets(begins) - offsets_of(lengths[1::2])[first_span]
-    return [pa.ListArray.from_arrays(first_span, listed), removed, np.diff(begins) - removed, binary_array(kept, offsets)]
+    by_text = pa.ListArray.from_arrays(first_span, listed)
+    return [by_text, removed, np.diff(begins) - removed, binary_array(kept, offsets)]

@@ -168,7 +168,7 @@ class KernelMachine:
         return cls(landmarks, whitening @ normal[:-1], float(normal[-1]))
 
     def folded(self) -> np.ndarray:
-        """The weighted sum of the landmarks' feature vectors. With it a margin costs the same for any number of them."""
+        """The weighted sum of the landmarks' feature vectors, with which their number does not slow a margin."""
         landmark, numbers, weights = self.landmarks.features()
         table = np.zeros(2**_FEATURE_BITS, np.float32)
         np.add.at(table, numbers, (weights * self.coefficients[landmark]).astype(np.float32))

@@ -120,7 +120,8 @@ def _evidence(texts: Bags, toxic: np.ndarray) -> np.ndarray:
     _, family, family_sizes = np.unique(signatures, return_inverse=True, return_counts=True)
     text, word = np.divmod(np.unique(text_at * vocabulary + texts.words, return_counts=True)[0], vocabulary)
     in_toxic, in_clean = (
-        np.bincount(word, (side / family_sizes[family])[text], vocabulary)[texts.word_of_term] for side in (toxic, ~toxic)
+        np.bincount(word, (side / family_sizes[family])[text], vocabulary)[texts.word_of_term]
+        for side in (toxic, ~toxic)
     )
     balance = (in_toxic.sum() + 1) / (in_clean.sum() + 1)
 
@@ -159,7 +160,8 @@ def _fitted(
 
         insults = terms[positives]
         examples = sum((insults.with_insertion(share) for share in _INSERTIONS), terms[negatives] + insults)
-        weights = [np.maximum(against[negatives], 1), for_[positives], *[for_[positives] * _INSERTION_COST] * len(_INSERTIONS)]
+        of_insertions = np.tile(for_[positives] * _INSERTION_COST, len(_INSERTIONS))
+        weights = [np.maximum(against[negatives], 1), for_[positives], of_insertions]
         chosen = np.concatenate([positives[: (landmarks + 1) // 2], negatives])[:landmarks]
         is_insult = np.arange(len(examples)) >= len(negatives)
         machine = KernelMachine.fit(examples, is_insult, _COST * np.concatenate(weights), terms[chosen])

@@ -40,7 +40,7 @@ def odd_documents(long_words: int = 20_000) -> list[Document]:
         (9, "", "web"),
         (10, " \n\t\x0b\x0c\r ", "silent"),
         (11, "Short", "é"),
-        (12, "short \x00 😀", "é"),
+        (12, "short\u00a0\x00 😀", "é"),
         (13, "ha " * 150, "web"),
         (14, "z" * 700, "web"),
         (15, prose(7, 80), "news"),
@@ -59,7 +59,8 @@ def table(spark: SparkSession, rows: Sequence[Document], partitions: int = 3) ->
 
 
 def with_clashing_columns(docs: DataFrame) -> DataFrame:
-    return docs.withColumns({**{name: F.lit("mine") for name in CLASHING_NAMES}, "tags": F.create_map(F.lit("k"), "text")})
+    clashing = {name: F.lit("mine") for name in CLASHING_NAMES}
+    return docs.withColumns({**clashing, "tags": F.create_map(F.lit("k"), "text")})
 
 
 def bag(rows: DataFrame | Iterable[Sequence]) -> Counter:

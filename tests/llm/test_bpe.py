@@ -20,7 +20,7 @@ def library(vocabulary: bpe.Vocabulary, pattern: str = bpe.SPLIT_PATTERN) -> tik
 
 
 def test_tokens_equal_the_tiktoken_library_and_decode_to_the_text(spark, vocabulary):
-    tricky = ["it's I'LL  we'd\n\n  x ", "<|endoftext|>", "\x1c\x1f \x85 ​﻿ a", "१२३ Ⅷ ½ é 🇩🇪"]
+    tricky = ["it's I'LL  we'd\n\n  x ", "<|endoftext|>", "\x1c\x1f \x85\u2003\u200b\ufeff a", "१२३ Ⅷ ½ e\u0301 🇩🇪"]
     rows = odd_documents() + [(100, text, None) for text in tricky]
     docs = with_clashing_columns(table(spark, rows))
     result, encoding = bpe.round_trip(docs, vocabulary).collect(), library(vocabulary)
@@ -32,7 +32,8 @@ def test_tokens_equal_the_tiktoken_library_and_decode_to_the_text(spark, vocabul
 
 @pytest.mark.parametrize("max_arcs", [40, 100_000])
 def test_transducer_is_exact_however_little_it_remembers(vocabulary, max_arcs):
-    transducer, whole, chance = MergeTransducer(vocabulary.ranks(), max_arcs), library(vocabulary, "(?s).+"), random.Random(0)
+    transducer, whole = MergeTransducer(vocabulary.ranks(), max_arcs), library(vocabulary, "(?s).+")
+    chance = random.Random(0)
     for alphabet in ("a", "ab", "-=", " .", "etaoinshr ", "0123", "éß語😀", "\n "):
         for _ in range(40):
             piece = "".join(chance.choices(alphabet, k=chance.randint(1, 150)))
@@ -51,13 +52,14 @@ def test_decoding_replaces_what_is_no_text(spark):
     ranks = vocabulary.ranks()
     lists = [None, [], [ranks[b"a"], None, -1, 10**9], [ranks[b"\xc3"]], [ranks[b"\xc3"], ranks[b"\xa9"]]]
     rows = spark.createDataFrame([(ids,) for ids in lists], "token_ids array<int>")
-    assert [row.decoded for row in bpe.decode(rows, vocabulary).collect()] == ["", "", "a���", "�", "é"]
+    decoded = [row.decoded for row in bpe.decode(rows, vocabulary).collect()]
+    assert decoded == ["", "", "a\ufffd\ufffd\ufffd", "\ufffd", "é"]
     assert list(bpe.decode_stream([[token] for token in lists[-1]], vocabulary)) == ["", "é", ""]
     assert bpe.encode(table(spark, []), vocabulary).collect() == []
 
 
 @settings(max_examples=500, deadline=None, database=None)
-@given(st.lists(st.lists(st.sampled_from(b"a\x80\x8f\x90\x9f\xa0\xbf\xc0\xc2\xe0\xe1\xed\xf0\xf1\xf4\xff"), max_size=5)))
+@given(st.lists(st.lists(st.sampled_from(bytes.fromhex("61 80 8f 90 9f a0 bf c0 c2 e0 e1 ed f0 f1 f4 ff")))))
 def test_streamed_characters_do_not_depend_on_the_chunks(chunks):
     stream = Utf8Stream()
     streamed = "".join(stream.feed(bytes(chunk)) for chunk in chunks) + stream.finish()

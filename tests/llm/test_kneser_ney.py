@@ -62,7 +62,8 @@ def test_scores_equal_the_definition(spark, folder, order, shard_tokens):
     unseen = [(50, prose(50, 300), None), (51, "never SEEN ka lo", None)]
     kneser_ney.train(with_clashing_columns(table(spark, training)), order, folder / "a model", shard_tokens)
     model = kneser_ney.KneserNeyModel.load(folder / "a model")
-    textbook, counts = Textbook([row[1] for row in training], order), Counter(t for row in training for t in tokens(row[1]))
+    textbook = Textbook([text for _, text, _ in training], order)
+    counts = Counter(token for _, text, _ in training for token in tokens(text))
     assert (model.tokens, model.distinct_tokens) == (counts.total(), len(counts))
 
     scored = model.score(with_clashing_columns(table(spark, training + unseen))).collect()

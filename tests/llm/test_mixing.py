@@ -26,7 +26,8 @@ def reshared_targets(sizes: Counter) -> dict:
     weights = {source: (5, 2, 1)[turn % 3] for turn, source in enumerate(sorted(sizes, key=null_last))}
     full = {}
     while True:
-        level = (1.5 * sizes.total() - sum(full.values())) / sum(w for source, w in weights.items() if source not in full)
+        open_weight = sum(weight for source, weight in weights.items() if source not in full)
+        level = (1.5 * sizes.total() - sum(full.values())) / open_weight
         over = {s: 2 * sizes[s] for s, weight in weights.items() if s not in full and weight * level > 2 * sizes[s]}
         if not over:
             return {source: weight * level for source, weight in weights.items()} | full
@@ -55,7 +56,7 @@ def test_sources_meet_their_targets_to_the_word(mix):
 
 def test_shards_are_even_and_disjoint_and_each_is_a_fair_sample(mix):
     blocks, quotas = mix.blocks.collect(), dict(mix.sources.select("source_no", "quota").collect())
-    assert sorted(row[:2] for row in blocks) == [(source, n) for source in sorted(quotas) for n in range(quotas[source])]
+    assert bag(row[:2] for row in blocks) == bag((source, n) for source in quotas for n in range(quotas[source]))
     sizes = Counter(row.shard for row in blocks)
     assert len(sizes) == math.ceil(len(blocks) / 90) > 16 and max(sizes.values()) - min(sizes.values()) <= 1
     assert sorted(row[2:] for row in blocks) == [(shard, n) for shard in sorted(sizes) for n in range(sizes[shard])]

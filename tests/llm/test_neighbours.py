@@ -22,7 +22,8 @@ def brute_force(queries: list, rows: list) -> list[tuple]:
         unit = np.divide(query, math.hypot(*query))
         others = [(n, vector) for n, vector in rows if n != query_id and len(vector) == len(query)]
         scored = sorted((-round(unit @ np.divide(vector, math.hypot(*vector)), 12), n) for n, vector in others)
-        found += [(query_id, rank, n, pytest.approx(-score, abs=1e-11)) for rank, (score, n) in enumerate(scored[:5], 1)]
+        for rank, (score, n) in enumerate(scored[:5], 1):
+            found.append((query_id, rank, n, pytest.approx(-score, abs=1e-11)))
     return sorted(found, key=lambda row: row[:2])
 
 

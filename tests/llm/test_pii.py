@@ -65,7 +65,7 @@ def test_context_and_format_decide_the_uncertain_spans(spark, detector):
     cases = {
         "Please call 5550104477 tonight": "Please call [PHONE] tonight",
         "Your order 5550104477 is late": "Your order 5550104477 is late",
-        "😀 kim (at) example (dot) org﻿!": "😀 [EMAIL]﻿!",
+        "😀 kim (at) example (dot) org\ufeff!": "😀 [EMAIL]\ufeff!",
         "seen 2001:db8:aa::1f and 192.0.2.7": "seen [IP] and [IP]",
         "so +1 (202) 555-0143 4111111111111111 then": "so [PHONE] [CARD] then",
         "On 2024-01-15 at 12:30:45 look at example.com, v2.0.": "On 2024-01-15 at 12:30:45 look at example.com, v2.0.",
@@ -84,7 +84,8 @@ def test_held_out_examples_are_found(spark, detector):
 
 
 def test_very_long_texts_are_searched_whole(spark, detector):
-    texts = ["7" * 200_000, "a" * 200_000 + " @", "a@b" + ".c" * 100_000, "é 10.0.0.1; " * 5000, prose(0, 50_000) + " a@b.c"]
+    texts = ["7" * 200_000, "a" * 200_000 + " @", "a@b" + ".c" * 100_000]
+    texts += ["é 10.0.0.1; " * 5000, prose(0, 50_000) + " a@b.c"]
     expected = [*texts[:2], "[EMAIL]", "é [IP]; " * 5000, prose(0, 50_000) + " [EMAIL]"]
     assert redacted(spark, detector, texts) == expected
 

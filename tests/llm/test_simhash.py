@@ -38,7 +38,8 @@ def test_groups_and_survivors_equal_brute_force(spark):
     labels = groups(distances(prints) <= 4)
     names = {label: min((row[0] for row, own in zip(rows, labels) if own == label), key=null_last) for label in labels}
     docs = with_clashing_columns(table(spark, rows))
-    assert bag(near_duplicates(docs)) == bag((row[0], bits, names[label]) for row, bits, label in zip(rows, prints, labels))
+    expected = [(row[0], bits, names[label]) for row, bits, label in zip(rows, prints, labels)]
+    assert bag(near_duplicates(docs)) == bag(expected)
 
     survivors = drop_near_duplicates(docs)
     assert survivors.dtypes == docs.dtypes

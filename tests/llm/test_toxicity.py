@@ -17,7 +17,8 @@ def sentence(seed: int, insult: str = "") -> str:
 
 
 def labelled(spark, count: int):
-    texts = [f"{sentence(9 * n)} {sentence(9 * n + 2, INSULTS[n // 3 % 4] * (n % 3 == 0))} {sentence(9 * n + 4)}" for n in range(count)]
+    insults = [INSULTS[n // 3 % 4] if n % 3 == 0 else "" for n in range(count)]
+    texts = [f"{sentence(9 * n)} {sentence(9 * n + 2, word)} {sentence(9 * n + 4)}" for n, word in enumerate(insults)]
     labels = [(n, int(n % 3 == 0)) for n in range(count)] + [(0, 0), (1, None), (None, 1), (10**6, 1)]
     docs = table(spark, [(n, text, None) for n, text in enumerate(texts)] + [(2, None, None), (None, "x", None)])
     return with_clashing_columns(docs), spark.createDataFrame(labels, "doc_id long, toxic int")
@@ -34,7 +35,8 @@ def scores(spark, model, texts: list) -> list[float]:
 
 
 def test_unseen_and_disguised_insults_are_caught(spark, model):
-    disguised = ["IDIOT!", "i d i o t", "i.d.i.o.t", "id*iot", "idxiot", "worthhless", "dumm-kopf", "du-dummkopf", "imbé​cile"]
+    disguised = ["IDIOT!", "i d i o t", "i.d.i.o.t", "id*iot", "idxiot", "worthhless"]
+    disguised += ["dumm-kopf", "du-dummkopf", "imbé\N{ZERO WIDTH SPACE}cile"]
     assert min(scores(spark, model, [sentence(9000, word) for word in INSULTS + disguised])) > 0.5
     assert max(scores(spark, model, [sentence(9000 + 2 * n) for n in range(100)])) < 0.5
 
@@ -77,5 +79,6 @@ def test_kernel_equals_the_sum_over_shared_subsequences():
 
     words = ["idiot", "idxiot", "idiom", "banana", "a", "ßé"]
     terms = Bags.of(pa.array(words)).terms
-    expected = [sum(v * w for s, v in subsequences(a) for t, w in subsequences(b) if s == t) for a in words for b in words]
+    vectors = [subsequences(word) for word in words]
+    expected = [sum(v * w for s, v in left for t, w in right if s == t) for left in vectors for right in vectors]
     assert kernel(terms, terms).ravel() == pytest.approx(expected)
