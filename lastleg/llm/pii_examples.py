@@ -15,6 +15,7 @@ _AMOUNTS = ["A total of {}.", "It costs ${}.", "About {} people came.", "size={}
 _CALLS = ["Call me on {}.", "Phone: {}", "Tel. {}", "Mobile {} after six", "Fax {}", "Telefon: {}", "Teléfono {}."]
 _PAYMENTS = ["Card number {}", "Paid by Visa {}.", "amex: {}", "Kreditkarte {}", "Ma carte {} expire.", "tarjeta {}"]
 _MAILS = ["Write to {}.", "E-mail: {}", "Contact {} for details.", "Correo {}"]
+_RUN_ON = ["{} 4000000000000001", "and {} 5000000000000001 too", "{} 10.300.0.1 next"]
 _HOSTS = ["Login from {} failed.", "The server {} is down.", "IPv6 address: {}"]
 
 _BARE_NUMBERS = ["##########", "0#########", "###########", "###-####", "### ### ###"]
@@ -30,7 +31,9 @@ FAMILIES = [
     ("card", _UNCHECKED_CARDS, _PAYMENTS),
     ("phone", ["(###) ###-####", "###-###-####", "###.###.####", "0# ## ## ## ##", "0## #### ####"], _CALLS + _PLAIN),
     ("phone", ["+# (###) ###-####", "+## ## #### ####", "+## ###/#######", "(0##) ########"], _CALLS + _PLAIN),
+    ("phone", ["+# (###) ###-####", "+## ## #### ####", "(###) ###-####"], _RUN_ON),
     ("phone", [*_BARE_NUMBERS, "0###/######"], _CALLS),
+    (None, _UNCHECKED_CARDS, _PLAIN),
     (None, _BARE_NUMBERS, _PLAIN + _BUSINESS + _AMOUNTS),
     (None, [*_UNCHECKED_CARDS, "###-###-####", "978-#-###-#####-#", "###-#######-#######"], _BUSINESS),
     (None, ["20##-0#-1#", "1#.0#.19##", "0#/2#/20##", "19##-20##", "20## 20## 20## 20##", "20##-0#-2# 1#"], _PLAIN),
