@@ -1,6 +1,6 @@
 """Exact deduplication by a tree-merge of sorted digest runs, in DataFrame operations alone.
 
-Texts are read once and never shuffled. Each input partition yields a run: one entry per distinct text, in digest
+Texts are read once and need not move. Each input partition yields a run: one entry per distinct text, in digest
 order. Runs then merge along a k-nomial tree. In every exchange, ``fan_in`` neighbours hand their runs to the first of
 them, which keeps the best row of each text. Runs are cut into digest ranges that merge side by side, so the root is
 as parallel as the leaves, and a text with any number of copies has at most ``fan_in`` entries in a merge.
@@ -11,23 +11,30 @@ from pyspark.sql import functions as F
 
 from lastleg.llm.rows import BLANKS, ROW_KEY, fetch_rows, row_key, stored, text_or_empty
 
-# Entries merge only if their length and a second, unrelated hash verify what their SHA-256 digests claim.
+WHITE_SPACE = f"[{BLANKS}]+"
+
+# Entries merge only if their length and their witness verify what their SHA-256 digests claim.
 _IDENTITY = ["digest", "n_bytes", "witness"]
 
 # The leading bytes of a digest that name its range.
 _RANGE_BYTES = 2
 
 
-def exact_duplicates(docs: DataFrame, ignored: str | None = f"[{BLANKS}]+", fan_in: int = 8) -> DataFrame:
+def exact_duplicates(
+    docs: DataFrame, ignored: str | None = WHITE_SPACE, fan_in: int = 8, compare_texts: bool = False
+) -> DataFrame:
     """Group the documents whose texts are identical once the matches of ``ignored`` are deleted.
 
     Returns a row for every input row: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``. Of a
     group, the row with the most code points in its original text is kept, and of those the smallest id.
 
+    Every merge is verified by a witness. That is a second, unrelated hash, or with ``compare_texts`` the text itself,
+    which trusts no hash at all but moves each distinct text in every round.
+
     Null and empty texts are equal. A null id loses to any other. Repeated rows all count, and only one of them is
     kept. An empty table gives no rows. Other columns are not returned, whatever their names.
     """
-    digests = _digests(docs, ignored)
+    digests = _digests(docs, ignored, compare_texts)
     # Both sides are stored, so Spark is free to split the rows of a much-copied text over several tasks.
     return digests.join(stored(_merged_runs(digests, fan_in)), _IDENTITY).select(
         "rank.doc_id",
@@ -38,13 +45,15 @@ def exact_duplicates(docs: DataFrame, ignored: str | None = f"[{BLANKS}]+", fan_
     )
 
 
-def drop_exact_duplicates(docs: DataFrame, ignored: str | None = f"[{BLANKS}]+", fan_in: int = 8) -> DataFrame:
+def drop_exact_duplicates(
+    docs: DataFrame, ignored: str | None = WHITE_SPACE, fan_in: int = 8, compare_texts: bool = False
+) -> DataFrame:
     """The rows that :func:`exact_duplicates` keeps, with all their columns unchanged."""
-    keepers = _merged_runs(_digests(docs, ignored), fan_in).select(*(f"best.{part}" for part in ROW_KEY))
+    keepers = _merged_runs(_digests(docs, ignored, compare_texts), fan_in).select(*(f"best.{part}" for part in ROW_KEY))
     return fetch_rows(docs, keepers).select("row.*")
 
 
-def _digests(docs: DataFrame, ignored: str | None) -> DataFrame:
+def _digests(docs: DataFrame, ignored: str | None, compare_texts: bool) -> DataFrame:
     """Each row's identity, its ``run`` and its ``rank`` among equals. Storing them fixes the row numbers."""
     normal = F.regexp_replace(text_or_empty(), ignored, "") if ignored else text_or_empty()
     rank = F.struct(
@@ -59,7 +68,7 @@ def _digests(docs: DataFrame, ignored: str | None) -> DataFrame:
         ranked.select(
             F.unhex(F.sha2("normal", 256)).alias("digest"),
             F.octet_length("normal").alias("n_bytes"),
-            F.xxhash64("normal").alias("witness"),
+            (F.col("normal") if compare_texts else F.xxhash64("normal")).alias("witness"),
             "rank",
             "run",
         )

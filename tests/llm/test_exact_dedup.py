@@ -17,10 +17,11 @@ def expected(rows: list) -> list[tuple]:
     ]
 
 
-@pytest.mark.parametrize("partitions, fan_in", [(1, 8), (11, 2), (11, 3)])
-def test_groups_equal_brute_force_for_any_merge_tree(spark, partitions, fan_in):
+@pytest.mark.parametrize("partitions, fan_in, compare_texts", [(1, 8, False), (11, 2, False), (11, 3, True)])
+def test_groups_equal_brute_force_for_any_merge_tree(spark, partitions, fan_in, compare_texts):
     rows = odd_documents() + [(100 + copy, "much copied" + " " * (copy % 3), "web") for copy in range(40)]
-    result = exact_duplicates(with_clashing_columns(table(spark, rows, partitions)), fan_in=fan_in)
+    docs = with_clashing_columns(table(spark, rows, partitions))
+    result = exact_duplicates(docs, fan_in=fan_in, compare_texts=compare_texts)
     assert bag(result) == bag(expected(rows))
     assert not runs_python(result)
 
