@@ -14,13 +14,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lastleg.llm.batches import Batches, as_one_list, map_batches, run_starts, runs, whole_groups
-from lastleg.llm.rows import stored, stored_counted
+from lastleg.llm.batches import Batches, as_one_list, map_batches, run_starts, runs, slices, whole_groups
+from lastleg.llm.rows import stored
 
 # Rounding must never decide what is skipped. A chord near zero is the root of a rounded cosine, and so is less exact.
 _COSINE_SLACK = 1e-12
 _CHORD_SLACK = 1e-6
 
+_QUERY_COMPONENTS = 2**19
 _TREE = "shard long, dimension int, ids array<long>, vectors array<double>, radii array<double>, copies array<long>"
 
 
@@ -57,16 +58,17 @@ class VantageIndex:
         return ranked.select("query_id", "rank", "vec_id", "score")
 
 
-def build_index(rows: DataFrame, shard_rows: int = 8192, leaf_rows: int = 128) -> VantageIndex:
-    """Index every row's ``embedding`` under its ``vec_id``, in shards of about ``shard_rows``.
+def build_index(rows: DataFrame, shard_bytes: int = 2**22, leaf_rows: int = 128) -> VantageIndex:
+    """Index every row's ``embedding`` under its ``vec_id``, in shards of about ``shard_bytes``.
 
     Rows take no part if their id is null, or their vector is null, empty or zero or has a component that is null or
     not finite. Only vectors of one length are compared. Repeated rows are candidates of their own. An empty table
     gives an index that finds nothing. Other columns are ignored, whatever their names.
     """
     # Copies of a row travel as one, so that they cannot crowd a shard; copies of a vector are spread by their ids.
-    distinct, count = stored_counted(_usable(rows).groupBy("vec_id", "dimension", "vectors").count())
-    shards = max(1, math.ceil(count / shard_rows))
+    distinct = stored(_usable(rows).groupBy("vec_id", "dimension", "vectors").count())
+    components = distinct.agg(F.sum("dimension")).first()[0] or 1
+    shards = math.ceil(components * np.float64().nbytes / shard_bytes)
     dealt = distinct.withColumn("draw", F.xxhash64("vec_id", "vectors")).withColumn("shard", F.pmod("draw", shards))
     in_order = dealt.repartition(shards, "shard").sortWithinPartitions("shard", "dimension", "draw")
     trees = map_batches(in_order, partial(_trees, leaf_rows=leaf_rows), _TREE)
@@ -136,7 +138,7 @@ class _Tree:
 
 def _answers(batches: Batches, leaf_rows: int, neighbours: int, relaxation: float) -> Iterator[list[np.ndarray]]:
     held_shard, trees = None, {}
-    for batch in batches:
+    for batch in slices(batches, "vectors", _QUERY_COMPONENTS):
         for rows in _runs(batch, batch["ids"].is_null().to_numpy(zero_copy_only=False)):
             shard, dimension = rows["shard"][0].as_py(), rows["dimension"][0].as_py()
             if shard != held_shard:

@@ -36,8 +36,8 @@ def test_factor_one_is_exact_and_greater_factors_stay_within_their_bound(spark,
     rows = cloud(900, dimension)
     # A third of the rows are one vector.
     rows += [(1000 + copy, rows[0][1]) for copy in range(450)]
-    index, queries = build_index(vectors(spark, rows), shard_rows=700, leaf_rows=4), vectors(spark, rows[::25])
-    exact = brute_force(rows[::25], rows)
+    index = build_index(vectors(spark, rows), shard_bytes=700 * 8 * dimension, leaf_rows=4)
+    queries, exact = vectors(spark, rows[::25]), brute_force(rows[::25], rows)
     assert searched(index, queries) == exact
 
     relaxed = searched(index, queries, 30)
