@@ -3,9 +3,9 @@
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import cache
 from itertools import pairwise
 from pathlib import Path
+from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
@@ -23,12 +23,14 @@ SLICE_BYTES = 2**20
 
 Batches = Iterator[pa.RecordBatch]
 
+_supplied: WeakSet[SparkContext] = WeakSet()
+
 
 def map_batches(
     rows: DataFrame, function: Callable[[Batches], Iterable[Sequence]], schema: StructType | str
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields columns, as arrays or lists, in the order of the schema."""
-    _ship_library(rows.sparkSession.sparkContext)
+    _ship_library(rows.sparkSession)
     schema = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable()
     fields = to_arrow_schema(schema)
 
@@ -147,16 +149,16 @@ def _as_array(values: pa.Array | Sequence, kind: pa.DataType) -> pa.Array:
     return values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)
 
 
-@cache
-def _ship_library(context: SparkContext) -> None:
-    """Send this library to the executors once, so that they need not have it installed."""
-    package = Path(__file__).parents[1]
-    if not package.is_dir():
-        return  # It was imported from an archive, which spark-submit ships by itself.
+def _ship_library(spark: SparkSession) -> None:
+    """Send this library to the executors once, unless it came from an archive, which spark-submit ships by itself."""
+    package, context = Path(__file__).parents[1], spark.sparkContext
+    if context in _supplied or not package.is_dir():
+        return
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         for source in sorted(package.rglob("*.py")):
             archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    target = scratch_folder(SparkSession(context), "code") / "lastleg-library.zip"
+    target = scratch_folder(spark, "code") / "lastleg-library.zip"
     target.create_bytes(content.getvalue())
     context.addPyFile(target.path)
+    _supplied.add(context)

@@ -21,14 +21,14 @@ from lastleg.llm import (
 )
 from lastleg.llm.pii_candidates import KINDS
 from lastleg.llm.pii_examples import annotated_examples
-from lastleg.sources.datasets import read_input
+from lastleg.sources.datasets import on_all_cores, read_input
 
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every text, and return its number of tokens with digests of the ids and the decoded text."""
-    encoded = bpe.round_trip(_texts(spark, data_dir), bpe.Vocabulary.read(VOCABULARY_FILE, tokenizer_dir))
+    encoded = bpe.round_trip(_spread_texts(spark, data_dir), bpe.Vocabulary.read(VOCABULARY_FILE, tokenizer_dir))
     return encoded.select("doc_id", *token_digests())
 
 
@@ -43,7 +43,7 @@ def token_digests() -> list[Column]:
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint every text by its four-word shingles, and group those that are linked within four bits."""
-    groups = simhash.near_duplicates(_texts(spark, data_dir), shingle_words=4, max_distance=4)
+    groups = simhash.near_duplicates(_spread_texts(spark, data_dir), shingle_words=4, max_distance=4)
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
@@ -68,7 +68,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn toxicity from the labels of four fifths of the documents, and score all of them."""
-    scored = toxicity_model(spark, data_dir).score(_texts(spark, data_dir))
+    scored = toxicity_model(spark, data_dir).score(_spread_texts(spark, data_dir))
     predicted = (F.col("score") >= toxicity.THRESHOLD).cast("int")
     return scored.select("doc_id", in_fold(0, of=5).alias("held_out"), "score", predicted.alias("predicted"))
 
@@ -80,7 +80,7 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove every run of 35 words that occurs twice, and return the counts and a digest of what is left."""
-    return substring_dedup.remove_repeated_words(_texts(spark, data_dir), window=35).select(
+    return substring_dedup.remove_repeated_words(_spread_texts(spark, data_dir), window=35).select(
         "doc_id",
         (F.col("n_kept") + F.col("n_removed")).alias("n_words"),
         "n_removed",
@@ -90,7 +90,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, data_dir: str, order: int = 3) -> DataFrame:
     """Learn a Kneser-Ney model from six sevenths of the documents, and score all of them."""
-    docs = _texts(spark, data_dir).withColumn("held_out", in_fold(2, of=7))
+    docs = _spread_texts(spark, data_dir).withColumn("held_out", in_fold(2, of=7))
     model = kneser_ney.train(docs.where(~F.col("held_out")), order)
     train_tokens = F.lit(model.tokens).cast("long").alias("train_tokens")
     return model.score(docs).select(
@@ -121,7 +121,7 @@ def nearest_neighbours(spark: SparkSession, data_dir: str, relaxation: float = 4
 
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove every string of 200 bytes that occurs twice, and return the counts and a digest of what is left."""
-    return suffix_dedup.remove_repeated_bytes(_texts(spark, data_dir), length=200).select(
+    return suffix_dedup.remove_repeated_bytes(_spread_texts(spark, data_dir), length=200).select(
         "doc_id",
         (F.col("n_kept") + F.col("n_removed")).alias("n_bytes"),
         "n_removed",
@@ -137,3 +137,7 @@ def in_fold(fold: int, of: int) -> Column:
 
 def _texts(spark: SparkSession, data_dir: str, *more: str) -> DataFrame:
     return read_input(spark, data_dir, "documents").select("doc_id", "text", *more)
+
+
+def _spread_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return on_all_cores(_texts(spark, data_dir))
