@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lastleg.llm import bpe, exact_dedup, jobs, simhash, toxicity
 from lastleg.llm.rows import stored
-from lastleg.sources.datasets import read_input
+from lastleg.sources.datasets import on_all_cores, read_input
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a model rejects that has learned from the dataset's labelled documents, less its held-out fifth."""
-    return jobs.toxicity_model(spark, sf_dir).drop_toxic(docs, toxicity.THRESHOLD)
+    return jobs.toxicity_model(spark, sf_dir).drop_toxic(on_all_cores(docs), toxicity.THRESHOLD)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
