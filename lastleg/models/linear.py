@@ -58,7 +58,7 @@ def _fit_and_score(
     """Fit on the training examples and score the rest. With no two different labels, predict a constant."""
     spark = examples.sparkSession
     folder = scratch_folder(spark, "model") / "examples"
-    write_parquet(examples.withColumn("label", label), folder)
+    write_parquet(examples.withColumn("label", label), folder, partition_by=("is_training",))
     schema = examples.withColumn("label", label).schema
     scored = spark.read.schema(schema).parquet(folder.path).where("NOT is_training").drop("label")
     # A model carries its training session to the executors, which fails for one that has observed metrics.

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from lastleg.session import shuffle_partitions
-from lastleg.sources.scratch import materialize, materialize_counted
+from lastleg.sources.scratch import Iteration, materialize
 
 # Paths are extended by this many hops between two writes.
 HOPS_PER_STEP = 4
@@ -27,8 +27,8 @@ def connected_components(edges: DataFrame, scope: Sequence[str] = ()) -> DataFra
     to the neighbour, or itself, with the least hash, and edges within a name vanish. The graph only
     shrinks, and is gone after a logarithmic number of steps even if it is one long chain.
     """
-    links = materialize(_undirected(edges, scope))
-    labels = None
+    graphs, labels = Iteration(), None
+    links, _ = graphs.step(_undirected(edges, scope))
     for step in count():
         source, target = (
             F.struct(F.xxhash64(F.lit(step), end).alias("draw"), F.col(end).alias("name")) for end in _ENDS
@@ -39,7 +39,7 @@ def connected_components(edges: DataFrame, scope: Sequence[str] = ()) -> DataFra
         names = materialize(ends.groupBy(*scope, "node").agg(F.min(offer)["name"].alias("component")))
         labels = names if labels is None else _renamed(labels, "component", names, scope)
         contracted = _renamed(_renamed(links, "source", names, scope), "target", names, scope)
-        links, remaining = materialize_counted(_undirected(contracted.where("source != target"), scope))
+        links, remaining = graphs.step(_undirected(contracted.where("source != target"), scope))
         if not remaining:
             return labels.select(*scope, "node", "component")
 
@@ -54,13 +54,13 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     edges = edges.where("source != target").select(*_ENDS, "cost")
     stays = edges.select("target", "target", F.lit(0)).distinct()
     hops = materialize(edges.union(stays).toDF("target", "next", "hop_cost").withColumn("improved", F.lit(True)))
-    paths = edges.withColumn("improved", F.lit(True))
+    paths, rounds = edges.withColumn("improved", F.lit(True)), Iteration()
     while True:
         paths = paths.repartition(shuffle_partitions(edges.sparkSession), "source")
         for _ in range(HOPS_PER_STEP):
             paths = _one_hop_further(paths, hops)
         progress = Observation()
-        paths = materialize(paths.observe(progress, F.count_if("improved").alias("improved")))
+        paths, _ = rounds.step(paths.observe(progress, F.count_if("improved").alias("improved")))
         if not progress.get["improved"]:
             return paths.drop("improved")
 

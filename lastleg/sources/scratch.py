@@ -61,9 +61,7 @@ def split_into_files(rows: DataFrame, files: int) -> AbstractContextManager[None
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """Like :func:`materialize`, with the number of rows."""
-    folder = scratch_folder(rows.sparkSession, "step") / "rows"
-    count = write_parquet(rows, folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path), count
+    return _written_to(scratch_folder(rows.sparkSession, "step"), rows)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -75,6 +73,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     return materialize_counted(rows)[0]
 
 
+class Iteration:
+    """Materializes one step after another, and frees each once the next, its only reader, is written."""
+
+    def __init__(self):
+        self._last: OwnFolder | None = None
+
+    def step(self, rows: DataFrame) -> tuple[DataFrame, int]:
+        """The rows as written, and their number."""
+        folder = scratch_folder(rows.sparkSession, "step")
+        written = _written_to(folder, rows)
+        if self._last:
+            self._last.discard()
+        self._last = folder
+        return written
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors for the length of a block. Lost blocks are computed again."""
@@ -87,3 +101,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def _written_to(folder: Location, rows: DataFrame) -> tuple[DataFrame, int]:
+    count = write_parquet(rows, folder / "rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows"), count
