@@ -8,7 +8,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-INPUT_TABLES = ("shipment_events", "landing_lines", "stored_state", "shipment_bookings", "shipment_disputes")
+INPUT_TABLES = "shipment_events landing_lines stored_state shipment_bookings shipment_disputes documents".split()
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
