@@ -109,7 +109,9 @@ def mix_sources(
     sources = stored(_with_quotas(_with_targets(sizes, weight, budget, max_repeats), block_words))
     all_blocks = sources.agg(F.sum("quota")).first()[0] or 0
     shares = _split_quotas(sources, max(1, math.ceil(all_blocks / shard_blocks)), seed)
-    return Mix(docs, sources, stored(_laid_out(sized, sources, seed)), _drawn_blocks(shares, seed), block_words)
+    # The blocks grow out of one row, so Spark would take them for small and broadcast them unless they are stored.
+    layout, blocks = stored(_laid_out(sized, sources, seed)), stored(_drawn_blocks(shares, seed))
+    return Mix(docs, sources, layout, blocks, block_words)
 
 
 def hypergeometric(marked: Column, total: Column, draws: Column, uniform: Callable[[Column], Column]) -> Column:
@@ -231,7 +233,7 @@ def _drawn_blocks(shares: DataFrame, seed: int) -> DataFrame:
     quota = F.col("quota")
     # A stride near the golden section of the quota takes consecutive draws far apart.
     strides = (F.lit(prime) % quota for prime in _PRIMES)
-    by_misfit = (F.struct(F.abs(step / quota - _GOLDEN_SECTION).alias("misfit"), step.alias("step")) for step in strides)
+    by_misfit = (F.struct(F.abs(step / quota - _GOLDEN_SECTION).alias("off"), step.alias("step")) for step in strides)
     draws = shares.repartition("shard").withColumn("stride", F.least(*by_misfit)["step"].cast("decimal(18,0)"))
     draws = draws.withColumn("draw", F.explode(F.sequence("first", F.col("first") + F.col("count") - 1)))
     shift = F.pmod(F.xxhash64(F.lit(seed), "source_no"), quota)
