@@ -30,7 +30,9 @@ from lastleg.sources.folders import Journal, Location, OwnFolder
 from lastleg.sources.scratch import write_parquet
 
 _LOAD = "_load"
-_SMALL_PAGES = {"parquet.page.row.count.limit": "2000"}
+
+# A lookup reads whole pages, and the whole dictionary of every column that has one.
+_SMALL_PAGES = {"parquet.page.row.count.limit": "2000", "parquet.dictionary.page.size": "16384"}
 
 _log = logging.getLogger(__name__)
 

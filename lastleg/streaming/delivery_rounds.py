@@ -13,6 +13,7 @@ from lastleg.operators.joins import near_times
 from lastleg.operators.sessions import join_pieces, session_pieces
 from lastleg.sources.folders import Location
 from lastleg.sources.keyed_tables import DELETED, KeyedTable
+from lastleg.sources.scratch import cached
 from lastleg.sources.tables import Batch
 from lastleg.streaming.runner import drain
 from lastleg.vocabulary import DELIVERED, EVENT_TIME, FAILED_DELIVERY, OUT_FOR_DELIVERY
@@ -38,7 +39,8 @@ def stream_delivery_rounds(events: DataFrame, folder: Location, pause_minutes: i
     def update(new_scans: DataFrame, batch: Batch) -> None:
         pieces = _pieces(new_scans, gap)
         # A piece lasts at most one gap, and can join only rounds within another. A round's end never moves back.
-        with table.rows_for(pieces, _AREA, lambda: near_times(pieces, "round_start", 2 * gap, _SPAN)) as stored:
+        nearby = table.rows_for(pieces, _AREA, lambda: near_times(pieces, "round_start", 2 * gap, _SPAN))
+        with nearby as rounds, cached(rounds) as stored:
             joined = join_pieces(stored.unionByName(pieces), _AREA, _SPAN, gap, _COUNTS)
             table.upsert(_differences(stored, joined), batch)
 

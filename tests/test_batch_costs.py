@@ -51,7 +51,9 @@ def history(spark):
 def test_a_few_events_cost_a_small_share_of_the_stored_bytes(spark, tmp_path, history, job):
     data_dir = write_dataset(tmp_path / "data", {"stored_state": []})
     history.write.parquet(f"{data_dir}/shipment_events.parquet")
-    all_jobs()[job](spark, data_dir, str(tmp_path / "output"))
+    # Every seek fills a 64 KB buffer, so a lookup has a fixed cost per file, which real files are large enough to hide.
+    with overridden(spark, {"spark.sql.shuffle.partitions": "2"}):
+        all_jobs()[job](spark, data_dir, str(tmp_path / "output"))
 
     stored = sum(file.stat().st_size for file in (tmp_path / "output").rglob("*.parquet"))
     known = history.first().shipment_id
