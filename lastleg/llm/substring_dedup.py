@@ -9,8 +9,9 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lastleg.llm.anchors import Anchors
 from lastleg.llm.batches import Batches, map_batches, ranges, slices, whole_groups
-from lastleg.llm.de_bruijn import Graph
+from lastleg.llm.de_bruijn import compacted_paths
 from lastleg.llm.spans import FOUND_SPANS, distinct_excerpts, found_spans, without_spans
 from lastleg.llm.words import Words
 
@@ -26,7 +27,7 @@ def remove_repeated_words(docs: DataFrame, window: int = 35, path_bytes: int = 2
     A null text has no words, and one shorter than the window loses none. Null ids do not matter. A repeated row is
     a copy like any other. An empty table gives no rows. Other columns stay, unless they have the name of a new one.
     """
-    excerpts = Graph(Words, window, edge_length=max(1, window * 2 // 5)).excerpts(docs, path_bytes)
+    excerpts = Anchors(Words, window, edge_length=max(1, window * 3 // 7)).excerpts(docs, compacted_paths, path_bytes)
     by_path = distinct_excerpts(excerpts).repartition("path").sortWithinPartitions("path")
     found = map_batches(by_path, partial(_verified_spans, window=window), FOUND_SPANS)
     return without_spans(docs, excerpts, found, Words).withColumn("kept", F.rtrim(F.col("kept").cast("string")))

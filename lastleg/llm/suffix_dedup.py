@@ -1,9 +1,9 @@
 """Removing repeated byte strings, found as intervals of merged Burrows-Wheeler transforms.
 
 One transform of a whole corpus would need a shuffle of every byte for each pass of refinement. But suffixes can only
-share a long prefix if they walk the same path of the corpus's de Bruijn graph. So the paths' excerpts are dealt into
-buckets that have no such prefix in common. Spark transforms the shards of each bucket in one stage, and in the next
-merges them, from the transforms alone and without sorting a suffix again.
+share a long prefix if it has the same anchor. So the excerpts around repeated anchors are dealt into buckets that have
+no such prefix in common. Spark transforms the shards of each bucket in one stage, and in the next merges them, from
+the transforms alone and without sorting a suffix again.
 """
 
 import math
@@ -12,16 +12,19 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lastleg.llm import bwt
+from lastleg.llm.anchors import Anchors
 from lastleg.llm.batches import Batches, as_one_list, bytes_of, each_group, map_batches, offsets_of
-from lastleg.llm.de_bruijn import Graph
-from lastleg.llm.rows import stored
+from lastleg.llm.rows import ROW_KEY, stored
 from lastleg.llm.spans import FOUND_SPANS, distinct_excerpts, found_spans, without_spans
 from lastleg.llm.words import Bytes
 
+# A home is a page of 2**_PAGE_BITS bytes of one text.
+_PAGE_BITS = 12
+
 
 def remove_repeated_bytes(
     docs: DataFrame, length: int = 200, shard_bytes: int = 2**16, shards_per_merge: int = 4, path_bytes: int = 2**20
@@ -35,7 +38,7 @@ def remove_repeated_bytes(
     A null text is empty, and one shorter than ``length`` loses nothing. Null ids do not matter. A repeated row is a
     copy like any other. An empty table gives no rows. Other columns stay, unless they have the name of a new one.
     """
-    excerpts = Graph(Bytes, length, edge_length=max(1, length * 8 // 25)).excerpts(docs, path_bytes)
+    excerpts = Anchors(Bytes, length, edge_length=max(1, length * 9 // 20)).excerpts(docs, _paths_by_home, path_bytes)
     strings = stored(distinct_excerpts(excerpts))
     all_bytes = strings.agg(F.sum(F.length("excerpt"))).first()[0] or 1
     bucket = F.pmod(F.xxhash64("path"), math.ceil(all_bytes / (shard_bytes * shards_per_merge)))
@@ -50,6 +53,20 @@ def remove_repeated_bytes(
     return without_spans(docs, excerpts, found, Bytes)
 
 
+def _paths_by_home(steps: DataFrame) -> DataFrame:
+    """A repeated edge belongs to one of the pages that hold it. The edges of a passage tend to choose the same."""
+    page = F.shiftleft("key_hash", 32 - _PAGE_BITS).bitwiseOR(F.shiftright("first", _PAGE_BITS))
+    homes = steps.groupBy("edge").agg(F.count("*").alias("steps"), F.min(page).alias("path")).where("steps > 1")
+    # Rows that repeat each other have one key, and from here on are followed once.
+    repeated = steps.join(stored(homes.drop("steps")), "edge").dropDuplicates([*ROW_KEY, "first"])
+    along = Window.partitionBy(*ROW_KEY).orderBy("first")
+    reached = F.lag(F.col("first") + F.col("windows")).over(along)
+    goes_on = (reached == F.col("first")) & (F.lag("path").over(along) == F.col("path"))
+    headed = repeated.withColumn("head", F.when(goes_on, None).otherwise(F.col("first")))
+    walks = headed.withColumn("first", F.max("head").over(along)).groupBy(*ROW_KEY, "first", "path")
+    return walks.agg(F.sum("windows").alias("windows"))
+
+
 def _shard_transforms(batches: Batches) -> Iterator[list]:
     for shard in each_group(batches, "shard"):
         symbols = bwt.transform(*bytes_of(shard["excerpt"]))

@@ -9,8 +9,9 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from lastleg.llm import bwt
+from lastleg.llm.anchors import Anchors
 from lastleg.llm.batches import offsets_of
-from lastleg.llm.de_bruijn import Graph
+from lastleg.llm.de_bruijn import compacted_paths
 from lastleg.llm.substring_dedup import remove_repeated_words
 from lastleg.llm.suffix_dedup import remove_repeated_bytes
 from lastleg.llm.words import Words
@@ -80,14 +81,14 @@ def test_bytes_stay_exact_over_many_shards_and_split_paths(spark):
 
 def test_a_passage_in_many_documents_does_not_crowd_one_path(spark):
     rows = [(n, f"{prose(n, 40)} {prose(-1, 50)} {prose(1000 + n, 40)}", None) for n in range(2, 300)]
-    excerpts = Graph(Words, 35, 14).excerpts(table(spark, rows), path_bytes=5000)
+    excerpts = Anchors(Words, 35, 15).excerpts(table(spark, rows), compacted_paths, path_bytes=5000)
     sizes = excerpts.select("path", "excerpt").distinct().groupBy("path").agg(F.sum(F.length("excerpt")).alias("size"))
     assert sizes.agg(F.max("size")).first()[0] <= 5000
 
 
 def test_copies_compact_into_few_long_paths(spark):
     rows = [(1, prose(0, 3000), None), (2, prose(0, 3000), None), (3, prose(1, 3000), None)]
-    excerpts = Graph(Words, 35, 14).excerpts(table(spark, rows), path_bytes=2**20).collect()
+    excerpts = Anchors(Words, 35, 15).excerpts(table(spark, rows), compacted_paths, path_bytes=2**20).collect()
     assert {row.key_id for row in excerpts} == {1, 2}
     assert len({row.path for row in excerpts}) == len(excerpts) / 2 < 25
 
