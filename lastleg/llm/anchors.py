@@ -60,7 +60,8 @@ class Anchors:
         """
         texts = docs.select(*row_key(docs), text_or_empty().cast("binary").alias("text"))
         steps = stored(map_batches(texts, self._walk, f"{_SOURCE}, windows int, edge long"))
-        walks = paths_of(steps).groupBy(*ROW_KEY).agg(F.collect_list(F.struct("first", "windows", "path")).alias("paths"))
+        walk = F.struct("first", "windows", "path")
+        walks = paths_of(steps).groupBy(*ROW_KEY).agg(F.collect_list(walk).alias("paths"))
         schema = f"{_SOURCE}, path long, excerpt binary"
         pending = stored(map_batches(texts.join(stored(walks), ROW_KEY), self._cut_out, schema))
         ready, finer = pending.limit(0), self

@@ -5,98 +5,175 @@ byte's symbol is its value plus one. Each string ends in a terminator of its own
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 
 from lastleg.llm.batches import offsets_of
 
-_SYMBOL_BITS = 9
+# So many symbols of so many bits fit into one integer.
 _SYMBOLS_PER_KEY = 7
+_SYMBOL_BITS = 9
+
+_SAMPLE_DISTANCE = 64
+
 
+class Transform(NamedTuple):
+    """The ``symbols`` of all rows, and some ``sampled_rows`` with the positions of their suffixes."""
 
-def transform(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The transform of strings laid end to end. Suffixes are sorted by prefix doubling, of the tied ones only."""
+    symbols: np.ndarray
+    sampled_rows: np.ndarray
+    sampled_positions: np.ndarray
+
+
+def transform(data: np.ndarray, offsets: np.ndarray) -> Transform:
+    """The transform of strings laid end to end. Suffixes are sorted by prefix doubling, of the tied ones only.
+
+    Positions count the terminators too.
+    """
     text = np.insert(data.astype(np.uint16) + 1, offsets[1:], 0)
-    keys, padded, ended = np.zeros(len(text), np.int64), np.pad(text, (0, _SYMBOLS_PER_KEY)), text == 0
+    keys, padded, goes_on = np.zeros(len(text), np.int64), np.pad(text, (0, _SYMBOLS_PER_KEY)), text != 0
     for ahead in range(_SYMBOLS_PER_KEY):
-        ended |= padded[ahead : ahead + len(text)] == 0
-        keys = keys << _SYMBOL_BITS | np.where(ended, 0, padded[ahead : ahead + len(text)])
-    # Suffixes that reach their terminators are told apart by their strings' order, which a stable sort keeps.
-    suffixes = np.argsort(keys, kind="stable")
-    places, opens = np.arange(len(text)), _changes(keys[suffixes]) | ended[suffixes]
+        goes_on &= padded[ahead : ahead + len(text)] != 0
+        keys <<= _SYMBOL_BITS
+        keys |= padded[ahead : ahead + len(text)] * goes_on
+    suffixes, ending = np.argsort(keys), np.flatnonzero(~goes_on)
+    # Suffixes that are equal up to their terminators go in the order of their strings.
+    ends = ~goes_on[suffixes]
+    suffixes[ends] = ending[np.argsort(keys[ending], kind="stable")]
+
+    places, opens = np.arange(len(text)), _changes(keys[suffixes]) | ends
     ranks, known = np.empty(len(text), np.int64), _SYMBOLS_PER_KEY
     while len(places):
-        ranks[suffixes[places]] = _carried(places, opens)
-        places = places[~(opens & np.roll(opens, -1))]
+        ranks[suffixes[places]] = np.maximum.accumulate(places * opens)
+        places = places.compress(~(opens & np.roll(opens, -1)))
         tied = suffixes[places]
         keys = ranks[tied] * len(text) + ranks[tied + known]
         order = np.argsort(keys)
         suffixes[places], opens, known = tied[order], _changes(keys[order]), 2 * known
-    return text[suffixes - 1]
+
+    sampled = text == 0
+    sampled[::_SAMPLE_DISTANCE] = True
+    return Transform(text[suffixes - 1], ranks[sampled], np.flatnonzero(sampled))
+
+
+class Interleave(NamedTuple):
+    """Each row's interval of the merged order, and for each place the prefix in ``common`` with the one before."""
+
+    starts: np.ndarray
+    sizes: np.ndarray
+    common: np.ndarray
 
 
 class Shards:
-    """Several transforms side by side. Rows and strings are numbered through, shard after shard."""
+    """Several transforms side by side. Rows and positions are numbered through, shard after shard."""
 
-    def __init__(self, transforms: Sequence[np.ndarray]):
-        self.symbols = np.concatenate(transforms)
+    def __init__(self, transforms: Sequence[Transform]):
+        shards = list(zip(offsets_of([len(shard.symbols) for shard in transforms]), transforms))
+        self._symbols = np.concatenate([shard.symbols for shard in transforms])
+        self._samples = np.hstack([first + np.stack(shard[1:]) for first, shard in shards])
         # The row of the suffix that is one symbol longer: the last-to-first mapping of each shard.
-        self.longer = np.empty(len(self.symbols), np.int32)
-        for first, symbols in zip(offsets_of([len(symbols) for symbols in transforms]), transforms):
-            self.longer[first + np.argsort(symbols, kind="stable")] = first + np.arange(len(symbols))
+        self._longer = np.empty(len(self._symbols), np.int64)
+        for first, shard in shards:
+            self._longer[first + np.argsort(shard.symbols, kind="stable")] = first + np.arange(len(shard.symbols))
 
-    def interleave(self, depth: int) -> tuple[np.ndarray, np.ndarray]:
-        """The rows in merged order, and the length of the prefix that each shares with the one before it.
+    def interleave(self, depth: int) -> Interleave:
+        """Merge the rows by their first ``depth`` symbols.
 
         This is the refinement of Holt and McMillan (2014). Given the rows in the order of their first h symbols,
         dealing them out by their transform symbol puts the longer suffixes in the order of h + 1. Rows that are still
         tied form a block, and the pass that parts two rows is their common prefix (Egidi and Manzini, 2017). Only a
-        block that has just split can split another, so each pass deals out those rows alone. No text is compared.
-
-        Refinement stops at ``depth`` symbols: longer prefixes count as ``depth``, and their rows stay in shard order.
+        block that has just split can split another, and one of its parts, usually the largest, is implied by the
+        others. So each pass deals out those others alone.
         """
-        by_symbol = np.argsort(self.symbols, kind="stable")
-        order, places = self.longer[by_symbol], np.arange(len(by_symbol), dtype=np.int32)
-        opens = _changes(self.symbols[by_symbol]) | (self.symbols[by_symbol] == 0)
-        common = np.where(opens, 0, depth).astype(np.int32)
-        block = np.empty_like(places)
-        block[order] = _carried(places, opens)
-
-        moved = order
-        for shared in range(1, depth):
-            symbols = self.symbols[moved]
-            moved = moved[np.argsort(symbols, kind="stable")[np.count_nonzero(symbols == 0) :]]
-            if not len(moved):
+        order, common = self._first_passes(known := min(depth, _SYMBOLS_PER_KEY))
+        blocks = _Blocks(order, common, known, depth)
+        for shared in range(known, depth):
+            symbols = self._symbols[blocks.moved]
+            dealt = np.argsort(symbols, kind="stable")[len(symbols) - np.count_nonzero(symbols) :]
+            if not len(dealt):
                 break
-            rows, counter = self.longer[moved], places[: len(moved)]
-            old_block = block[rows]
-            was_open = _changes(old_block)
-            parted = _changes(block[moved]) & ~was_open
-            place = old_block + counter - _carried(counter, was_open)
-            order[place], common[place[parted]] = rows, shared
-            block[rows] = _carried(place, was_open | parted)
-            firsts = np.flatnonzero(was_open)
-            moved = rows[np.repeat(np.logical_or.reduceat(parted, firsts), np.diff(firsts, append=len(rows)))]
+            shorter = blocks.moved[dealt]
+            blocks.split(self._longer[shorter], blocks.of_row[shorter], blocks.is_late[dealt], shared)
+        return Interleave(blocks.starts[blocks.of_row], blocks.sizes[blocks.of_row], blocks.common)
+
+    def positions(self) -> np.ndarray:
+        """Where each row's suffix begins, by walking backwards from all samples at once."""
+        rows, positions = self._samples
+        found = np.empty_like(self._longer)
+        for _ in range(_SAMPLE_DISTANCE):
+            found[rows] = positions
+            goes_on = self._symbols[rows] != 0
+            rows, positions = self._longer[rows[goes_on]], positions[goes_on] - 1
+        return found
+
+    def _first_passes(self, count: int) -> tuple[np.ndarray, np.ndarray]:
+        """At first nearly every block splits. Rows then carry the symbols that they were dealt by, and no blocks."""
+        order, keys = np.arange(len(self._symbols)), np.zeros(len(self._symbols), np.int64)
+        for dealt in range(count):
+            symbols = self._symbols[order]
+            keys |= symbols.astype(np.int64) << _SYMBOL_BITS * dealt
+            by_symbol = np.argsort(symbols, kind="stable")
+            order, keys = self._longer[order[by_symbol]], keys[by_symbol]
+            keys[: len(keys) - np.count_nonzero(symbols)] = 0
+
+        common, differences = np.zeros(len(keys), np.int32), keys[1:] ^ keys[:-1]
+        for dealt in range(count):
+            unit = 1 << _SYMBOL_BITS * dealt
+            common[1:] += (differences < unit) & (keys[1:] & (unit << _SYMBOL_BITS) - unit != 0)
         return order, common
 
-    def locate(self) -> tuple[np.ndarray, np.ndarray]:
-        """Each row's string and the length of its suffix, by walking all strings backwards from their terminators."""
-        rows = self.longer[self.symbols == 0]
-        strings, length = np.arange(len(rows)), 0
-        string_of, length_of = np.empty_like(self.longer), np.empty_like(self.longer)
-        while len(rows):
-            string_of[rows], length_of[rows] = strings, length
-            goes_on = self.symbols[rows] != 0
-            rows, strings, length = self.longer[rows[goes_on]], strings[goes_on], length + 1
-        return string_of, length_of
+
+class _Blocks:
+    """The blocks of a merged order that is being refined.
+
+    The parts of a block are a family. One part keeps the block's number, and the rows of the others have ``moved``.
+    ``is_late`` says of each of those whether it lies after the part that stayed.
+    """
+
+    def __init__(self, order: np.ndarray, common: np.ndarray, known: int, depth: int):
+        starts = np.flatnonzero(common < known)
+        sizes = np.diff(starts, append=len(order))
+        self.common, self._count = np.where(common < known, common, depth), len(starts)
+        self.of_row, self.starts, self.sizes = np.empty((3, len(order)), np.int64)
+        self.of_row[order] = np.repeat(np.arange(len(starts)), sizes)
+        self.starts[: len(starts)], self.sizes[: len(starts)] = starts, sizes
+        families = np.flatnonzero((common[starts] < known - 1) | (starts == 0))
+        side = np.repeat(_side_of_largest(sizes, families), sizes)
+        self.moved, self.is_late = order[side != 0], side[side != 0] > 0
+
+    def split(self, rows: np.ndarray, part_of: np.ndarray, is_late: np.ndarray, shared: int) -> None:
+        """Take rows, given in their new order, out of their blocks: to the front of what remains, or to its end."""
+        parents = self.of_row[rows]
+        firsts = np.flatnonzero(_changes(parents) | _changes(part_of))
+        sizes, is_late = np.diff(firsts, append=len(rows)), is_late[firsts]
+        opens_family = _changes(parents[firsts])
+        families, family = np.flatnonzero(opens_family), np.cumsum(opens_family) - 1
+        parents = parents[firsts[families]]
+
+        remaining = self.sizes[parents] - np.add.reduceat(sizes, families)
+        starts = (self.starts[parents] - firsts[families])[family] + firsts + is_late * remaining[family]
+        self.starts[parents] += np.add.reduceat(sizes * ~is_late, families)
+        self.sizes[parents] = remaining
+        borders = np.concatenate([starts, self.starts[parents[remaining > 0]]])
+        self.common[borders] = np.minimum(self.common[borders], shared)
+
+        side = np.where(remaining[family], 2 * is_late - 1, _side_of_largest(sizes, families))
+        moves = side != 0
+        numbers = np.where(moves, self._count + np.cumsum(moves) - 1, parents[family])
+        self._count += np.count_nonzero(moves)
+        self.starts[numbers], self.sizes[numbers], self.of_row[rows] = starts, sizes, np.repeat(numbers, sizes)
+        self.moved, self.is_late = rows[np.repeat(moves, sizes)], np.repeat(side[moves] > 0, sizes[moves])
+
+
+def _side_of_largest(sizes: np.ndarray, families: np.ndarray) -> np.ndarray:
+    """By how many places each part comes after its family's largest."""
+    parts = np.arange(len(sizes))
+    largest = np.maximum.reduceat(sizes << 32 | parts, families) & 2**32 - 1
+    return parts - np.repeat(largest, np.diff(families, append=len(sizes)))
 
 
 def _changes(values: np.ndarray) -> np.ndarray:
     changes = np.ones(len(values), bool)
-    changes[1:] = values[1:] != values[:-1]
+    np.not_equal(values[1:], values[:-1], out=changes[1:])
     return changes
-
-
-def _carried(rising: np.ndarray, opens: np.ndarray) -> np.ndarray:
-    """At every position, the value at the start of its run."""
-    return np.maximum.accumulate(rising * opens)

@@ -34,4 +34,5 @@ def compacted_paths(walks: DataFrame) -> DataFrame:
     glued = F.col("one_before") & F.lag("one_after").over(along) & (F.xxhash64("edge") % _EDGES_PER_PATH != 0)
     head = F.last(F.when(~F.col("glued"), F.struct("first", "edge")), ignorenulls=True).over(along)
     headed = steps.join(stored(degrees), "edge").withColumn("glued", glued).withColumn("head", head)
-    return headed.groupBy(*ROW_KEY, "head.first", F.col("head.edge").alias("path")).agg(F.sum("windows").alias("windows"))
+    by_path = headed.groupBy(*ROW_KEY, "head.first", F.col("head.edge").alias("path"))
+    return by_path.agg(F.sum("windows").alias("windows"))

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lastleg.llm.batches import binary_array, offsets_of, with_computed
+from lastleg.llm.batches import binary_array, offsets_of, run_starts, with_computed
 from lastleg.llm.rows import ROW_KEY, named, other_columns, row_key, stored, text_or_empty
 from lastleg.llm.words import Bytes, Words
 
@@ -21,8 +21,9 @@ def distinct_excerpts(excerpts: DataFrame) -> DataFrame:
 
 
 def found_spans(digests: pa.Array, text_starts: np.ndarray, repeated: np.ndarray, window: int) -> list:
-    """The columns of ``FOUND_SPANS`` for windows that begin at these positions of excerpts laid end to end."""
-    text, starts, ends = _merged(text_starts, repeated, repeated + window)
+    """The columns of ``FOUND_SPANS`` for windows that begin at these rising positions of excerpts laid end to end."""
+    firsts = np.union1d(run_starts(repeated - np.arange(len(repeated))), np.searchsorted(repeated, text_starts))
+    text, starts, ends = _merged(text_starts, repeated[firsts[:-1]], repeated[firsts[1:] - 1] + window)
     return [digests.take(text), starts - text_starts[text], ends - text_starts[text]]
 
 

@@ -4,13 +4,12 @@ from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
-import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lastleg.llm.anchors import Anchors
-from lastleg.llm.batches import Batches, map_batches, ranges, slices, whole_groups
+from lastleg.llm.batches import Batches, map_batches, ranges, rows_as_strings, slices, whole_groups
 from lastleg.llm.de_bruijn import compacted_paths
 from lastleg.llm.spans import FOUND_SPANS, distinct_excerpts, found_spans, without_spans
 from lastleg.llm.words import Words
@@ -40,7 +39,6 @@ def _verified_spans(batches: Batches, window: int) -> Iterator[list]:
         windows = words.counts - window + 1
         starts = ranges(words.text_starts[:-1], windows)
         spelled = sliding_window_view(words.distinct()[1], window)[starts]
-        as_strings = pa.Array.from_buffers(pa.binary(spelled[0].nbytes), len(spelled), [None, pa.py_buffer(spelled)])
-        classes = as_strings.dictionary_encode().indices.to_numpy()
+        classes = rows_as_strings(spelled).dictionary_encode().indices.to_numpy()
         occurrences = np.bincount(classes, np.repeat(batch["copies"].to_numpy(), windows))
         yield found_spans(batch["digest"], words.text_starts, starts[occurrences[classes] > 1], window)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from lastleg.llm import bwt
 from lastleg.llm.anchors import Anchors
-from lastleg.llm.batches import Batches, as_one_list, bytes_of, each_group, map_batches, offsets_of
+from lastleg.llm.batches import Batches, as_one_list, bytes_of, each_group, map_batches, offsets_of, ranges
 from lastleg.llm.rows import ROW_KEY, stored
 from lastleg.llm.spans import FOUND_SPANS, distinct_excerpts, found_spans, without_spans
 from lastleg.llm.words import Bytes
@@ -25,9 +25,14 @@ from lastleg.llm.words import Bytes
 # A home is a page of 2**_PAGE_BITS bytes of one text.
 _PAGE_BITS = 12
 
+_SHARD = """
+    bucket long, symbols binary, sampled_rows array<int>, sampled_positions array<int>,
+    digests array<binary>, copies array<long>, sizes array<int>
+"""
+
 
 def remove_repeated_bytes(
-    docs: DataFrame, length: int = 200, shard_bytes: int = 2**16, shards_per_merge: int = 4, path_bytes: int = 2**20
+    docs: DataFrame, length: int = 200, shard_bytes: int = 2**15, shards_per_merge: int = 10, path_bytes: int = 2**20
 ) -> DataFrame:
     """Remove each byte in a string of ``length`` UTF-8 bytes that also starts anywhere else, even overlapping it.
 
@@ -46,7 +51,7 @@ def remove_repeated_bytes(
     transforms = map_batches(
         strings.withColumns({"bucket": bucket, "shard": shard}).repartition("shard").sortWithinPartitions("shard"),
         _shard_transforms,
-        "bucket long, transform binary, digests array<binary>, copies array<long>",
+        _SHARD,
     )
     by_bucket = transforms.repartition("bucket").sortWithinPartitions("bucket")
     found = map_batches(by_bucket, partial(_repeated_intervals, length=length), FOUND_SPANS)
@@ -69,19 +74,25 @@ def _paths_by_home(steps: DataFrame) -> DataFrame:
 
 def _shard_transforms(batches: Batches) -> Iterator[list]:
     for shard in each_group(batches, "shard"):
-        symbols = bwt.transform(*bytes_of(shard["excerpt"]))
-        yield [shard["bucket"][:1], [symbols.tobytes()], as_one_list(shard["digest"]), as_one_list(shard["copies"])]
+        data, offsets = bytes_of(shard["excerpt"])
+        symbols, *samples = bwt.transform(data, offsets)
+        of_strings = shard["digest"], shard["copies"], np.diff(offsets) + 1
+        yield [shard["bucket"][:1], [symbols.tobytes()], *map(as_one_list, (*samples, *of_strings))]
 
 
 def _repeated_intervals(batches: Batches, length: int) -> Iterator[list[pa.Array]]:
     """An interval is a run of merged rows that share ``length`` bytes. It is a repeat if it stands for two places."""
     for bucket in each_group(batches, "bucket"):
-        shards = bwt.Shards([np.frombuffer(symbols, np.uint16) for symbols in bucket["transform"].to_pylist()])
-        order, common = shards.interleave(length)
-        string, remaining = (of_row[order] for of_row in shards.locate())
-        interval = np.cumsum(common < length)
-        places = np.bincount(interval, bucket["copies"].flatten().to_numpy()[string])
-        repeated = (places[interval] > 1) & (remaining >= length)
-        offsets = offsets_of(np.bincount(string) - 1)
-        starts = offsets[string[repeated] + 1] - remaining[repeated]
-        yield found_spans(bucket["digests"].flatten(), offsets, starts, length)
+        shards = bwt.Shards([_transform_in(bucket, row) for row in range(len(bucket))])
+        sizes, copies = (bucket[name].flatten().to_numpy() for name in ("sizes", "copies"))
+        offsets = offsets_of(sizes)
+        repeated = np.zeros(offsets[-1], bool)
+        repeated[shards.positions()] = shards.interleave(length).sizes > 1
+        # Each row of a string with copies is an interval of that many places by itself.
+        repeated[ranges(offsets[:-1][copies > 1], sizes[copies > 1] - length)] = True
+        yield found_spans(bucket["digests"].flatten(), offsets, np.flatnonzero(repeated), length)
+
+
+def _transform_in(shards: pa.RecordBatch, row: int) -> bwt.Transform:
+    symbols, *samples = (shards[name][row] for name in bwt.Transform._fields)
+    return bwt.Transform(np.frombuffer(symbols.as_py(), np.uint16), *(sample.values.to_numpy() for sample in samples))

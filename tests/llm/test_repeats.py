@@ -64,7 +64,7 @@ def test_words_equal_brute_force_on_odd_rows(spark):
 
 
 def test_bytes_equal_brute_force_on_odd_rows(spark):
-    rows = odd_documents() + [(20, "x" * 200, None), (21, "y" * 201, None), (22, "w" * 150, None), (23, "w" * 150, None)]
+    rows = odd_documents() + [(20, text, None) for text in ("x" * 200, "y" * 201, "w" * 150, "w" * 150)]
     assert found(remove_repeated_bytes(with_clashing_columns(table(spark, rows)))) == bytes_by_brute_force(rows, 200)
 
 
@@ -98,18 +98,21 @@ def test_empty_table(spark, remove):
     assert remove(table(spark, [])).collect() == []
 
 
-strings = st.lists(st.sampled_from(b"\x00a\xff"), max_size=30).map(bytes)
+strings = st.lists(st.sampled_from([b"\x00", b"a", b"\xff", b"a" * 9, b"abracadabra"]), max_size=15).map(b"".join)
 
 
 @settings(max_examples=150, deadline=None, database=None)
-@given(st.lists(st.lists(strings, min_size=1, max_size=4), min_size=1, max_size=4), st.sampled_from([1, 3, 40]))
+@given(st.lists(st.lists(strings, min_size=1, max_size=4), min_size=1, max_size=4), st.sampled_from([1, 7, 8, 20, 200]))
 def test_merged_transforms_equal_sorting_all_suffixes(shards, depth):
     merged = bwt.Shards(
         [bwt.transform(np.frombuffer(b"".join(shard), np.uint8), offsets_of(list(map(len, shard)))) for shard in shards]
     )
-    order, common = merged.interleave(depth)
+    starts, sizes, common = merged.interleave(depth)
+    order = np.argsort(starts)
+    assert np.array_equal(np.bincount(starts)[starts], sizes) and set(starts) == set(np.flatnonzero(common < depth))
     texts = [text for shard in shards for text in shard]
-    suffixes = [texts[n][len(texts[n]) - length :][:depth] for n, length in zip(*(part[order] for part in merged.locate()))]
-    assert suffixes == sorted(text[at:][:depth] for text in texts for at in range(len(text) + 1))
+    by_position = [text[at:][:depth] for text in texts for at in range(len(text) + 1)]
+    suffixes = [by_position[at] for at in merged.positions()[order]]
+    assert suffixes == sorted(by_position)
     shared = [max(n for n in range(min(len(a), len(b)) + 1) if a[:n] == b[:n]) for a, b in zip(suffixes, suffixes[1:])]
     assert common.tolist() == [0, *shared]
