@@ -145,7 +145,7 @@ def source_file_quality(raw: DataFrame) -> DataFrame:
 
 
 def city_spellings(raw: DataFrame) -> DataFrame:
-    """The spellings of a city that differ from its most frequent one only in case or outer white space.
+    """The spellings of a city that differ from its most frequent one only in case, padding or Unicode form.
 
     Lanes and service areas compare names exactly, so each of these splits a city in two.
     """
@@ -155,7 +155,7 @@ def city_spellings(raw: DataFrame) -> DataFrame:
         .dropna()
         .groupBy("spelling")
         .agg(F.count("*").alias("mention_count"))
-        .withColumn("city", city)
+        .withColumn("city", F.collate(city, "UNICODE"))
     )
     usual = spellings.groupBy("city").agg(
         F.min(F.struct(-F.col("mention_count"), "spelling"))["spelling"].alias("usual_spelling"),

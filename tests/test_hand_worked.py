@@ -108,3 +108,9 @@ def test_the_latest_booking_is_reconciled(run):
 def test_redeliveries_flatter_the_success_rate(run):
     events = [event(status="delivered")] * 3 + [event(status="failed_delivery")]
     assert_same_rows(run("redelivery_impact", events), [(at(0), "swift", "standard", 4, 75.0, 2, 50.0)])
+
+
+def test_a_city_in_another_unicode_form_is_a_stray_spelling(run):
+    composed, decomposed = "\N{LATIN CAPITAL LETTER E WITH ACUTE}lm", "E\N{COMBINING ACUTE ACCENT}lm"
+    events = [event(origin_city=name) for name in (composed, composed, decomposed, "Elm")]
+    assert_same_rows(run("city_spelling_audit", events), [(decomposed, 1, composed, 2)])
