@@ -19,15 +19,15 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lastleg.llm.batches import bytes_of, offsets_of, with_computed
+from lastleg.llm.batches import binary_array, bytes_of, offsets_of, with_computed
 from lastleg.llm.rows import text_or_empty
 from lastleg.llm.transducer import MergeTransducer, Utf8Stream
 
 # The pattern that the public 50,000-token byte-level vocabularies were trained with. No token spans two matches.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# A worker remembers the tokens of so many pieces, of so many characters at most.
-_REMEMBERED_PIECES = 300_000
+# A worker remembers the tokens of so many words, of so many bytes at most.
+_REMEMBERED_WORDS = 300_000
 _REMEMBERED_LENGTH = 64
 
 _DECODED_AT_ONCE = 4096
@@ -92,35 +92,46 @@ def decode_stream(chunks: Iterable[Sequence[int]], vocabulary: Vocabulary) -> It
     return _codec(vocabulary).stream(chunks)
 
 
-class _PieceTokens(dict):
-    """The tokens of pieces as packed 32-bit integers. Most pieces recur, and then skip the transducer."""
+class _WordTokens(dict):
+    """The tokens of words as packed 32-bit integers. A word that recurs skips the pattern and the transducer."""
 
-    def __init__(self, transducer: MergeTransducer):
-        self._transducer = transducer
+    def __init__(self, pattern: str, transducer: MergeTransducer):
+        self._split, self._transducer = regex.compile(pattern).findall, transducer
 
-    def __missing__(self, piece: str) -> bytes:
-        tokens = array("i", self._transducer.encode(piece.encode())).tobytes()
-        if len(self) >= _REMEMBERED_PIECES:
-            self.clear()
-        if len(piece) <= _REMEMBERED_LENGTH:
-            self[piece] = tokens
-        return tokens
+    def __missing__(self, word: bytes) -> bytes:
+        tokens = array("i")
+        for piece in self._split(word.decode(errors="replace")):
+            tokens.fromlist(self._transducer.encode(piece.encode()))
+        if len(self) >= _REMEMBERED_WORDS:
+            # Common words come early, so the later ones make room.
+            for _ in range(_REMEMBERED_WORDS // 8):
+                self.popitem()
+        packed = tokens.tobytes()
+        if len(word) <= _REMEMBERED_LENGTH:
+            self[word] = packed
+        return packed
 
 
 class _Codec:
     def __init__(self, vocabulary: Vocabulary):
         ranks = vocabulary.ranks()
-        self._split = regex.compile(vocabulary.pattern).findall
-        self._tokens_of = _PieceTokens(MergeTransducer(ranks)).__getitem__
+        self._has_standard_pattern = vocabulary.pattern == SPLIT_PATTERN
+        self._tokens_of = _WordTokens(vocabulary.pattern, MergeTransducer(ranks)).__getitem__
         self._unknown = max(ranks.values()) + 1
         spellings = {rank: token for token, rank in ranks.items()}
         self._spellings = pa.array([spellings.get(rank, "\ufffd".encode()) for rank in range(self._unknown + 1)])
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        pieces = (self._split(text.decode(errors="replace"), concurrent=False) for text in texts.to_pylist())
-        packed = [b"".join(map(self._tokens_of, of_text)) for of_text in pieces]
-        offsets = offsets_of([len(tokens) // 4 for tokens in packed])
-        return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), np.int32))
+        data, offsets = bytes_of(texts)
+        begins = np.zeros(len(data) + 1, bool)
+        if self._has_standard_pattern:
+            begins[1:-1] = _sure_to_split(data)
+        begins[offsets] = True
+        starts = np.flatnonzero(begins)
+        words = binary_array(data, starts).dictionary_encode()
+        distinct = pa.array(list(map(self._tokens_of, words.dictionary.to_numpy(zero_copy_only=False))), pa.binary())
+        packed, word_offsets = bytes_of(distinct.take(words.indices))
+        return pa.ListArray.from_arrays(word_offsets[np.searchsorted(starts, offsets)] // 4, packed.view(np.int32))
 
     def decode(self, token_ids: pa.Array) -> list[str]:
         ids = token_ids.flatten().fill_null(-1).to_numpy()
@@ -139,6 +150,20 @@ class _Codec:
         yield characters.finish()
 
 
+def _sure_to_split(data: np.ndarray) -> np.ndarray:
+    """Between which bytes the standard pattern begins a match, whatever lies further on either side.
+
+    That is so where ASCII letters end, and where white space follows a visible character. What lies between two such
+    places is a *word*. With any other pattern, a whole text is one.
+    """
+    is_letter = (data | 0x20) - np.uint8(ord("a")) < 26
+    is_blank, is_ascii = (data == ord(" ")) | (data == ord("\n")), data < 0x80
+    ends_visible = is_ascii & (data > ord(" "))
+    # No character from U+00C0 to U+07FF, which take two bytes, is white space.
+    ends_visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
+    return is_letter[:-1] & (is_ascii & ~is_letter)[1:] | ends_visible[:-1] & is_blank[1:]
+
+
 @lru_cache(maxsize=1)
 def _codec(vocabulary: Vocabulary) -> _Codec:
     return _Codec(vocabulary)

@@ -23,14 +23,14 @@ class MergeTransducer:
     States and arcs are made when first reached. Beyond ``max_arcs`` all are forgotten, which bounds the memory.
     """
 
-    def __init__(self, ranks: Mapping[bytes, int], max_arcs: int = 250_000):
+    def __init__(self, ranks: Mapping[bytes, int], max_arcs: int = 550_000):
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary must have a token for every byte")
         self._ranks = ranks
         self._spellings = {rank: token for token, rank in ranks.items()}
         self._beginnings = {token[:end] for token in ranks for end in range(1, len(token) + 1)}
         self._max_arcs = max_arcs
-        self._is_encoding = lru_cache(maxsize=2**17)(self._survives_merging)
+        self._is_encoding = lru_cache(maxsize=2**16)(self._survives_merging)
         # A state is named by the bytes not yet emitted, and holds the last token of the encoding of each prefix.
         self._states: list[tuple[bytes, Tokens]] = []
         self._numbers: dict[bytes, int] = {}
@@ -147,4 +147,4 @@ class Utf8Stream:
     def finish(self) -> str:
         """End the stream, and return to the initial state."""
         held, self._held = self._held, b""
-        return "�" if held else ""
+        return "\ufffd" if held else ""

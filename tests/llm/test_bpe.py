@@ -21,6 +21,8 @@ def library(vocabulary: bpe.Vocabulary, pattern: str = bpe.SPLIT_PATTERN) -> tik
 
 def test_tokens_equal_the_tiktoken_library_and_decode_to_the_text(spark, vocabulary):
     tricky = ["it's I'LL  we'd\n\n  x ", "<|endoftext|>", "\x1c\x1f \x85\u2003\u200b\ufeff a", "१२३ Ⅷ ½ e\u0301 🇩🇪"]
+    chance = random.Random(0)
+    tricky += ["".join(chance.choices("    \n\t\xa0'sé1!a", k=chance.randint(0, 9))) for _ in range(3000)]
     rows = odd_documents() + [(100, text, None) for text in tricky]
     docs = with_clashing_columns(table(spark, rows))
     result, encoding = bpe.round_trip(docs, vocabulary).collect(), library(vocabulary)
@@ -30,6 +32,12 @@ def test_tokens_equal_the_tiktoken_library_and_decode_to_the_text(spark, vocabul
         assert (row.tags["k"] or "", row["a.b"], row["_0"]) == (row.decoded, "mine", "mine")
 
 
+def test_another_split_pattern(spark):
+    vocabulary = bpe.Vocabulary.read("byte_bpe_50k.tiktoken", pattern=r"\S+ ?|\s")
+    (row,) = bpe.encode(table(spark, [(1, "spaces go  last here", None)]), vocabulary).collect()
+    assert row.token_ids == library(vocabulary, vocabulary.pattern).encode_ordinary("spaces go  last here")
+
+
 @pytest.mark.parametrize("max_arcs", [40, 100_000])
 def test_transducer_is_exact_however_little_it_remembers(vocabulary, max_arcs):
     transducer, whole = MergeTransducer(vocabulary.ranks(), max_arcs), library(vocabulary, "(?s).+")
