@@ -68,8 +68,10 @@ def _paths_by_home(steps: DataFrame) -> DataFrame:
     reached = F.lag(F.col("first") + F.col("windows")).over(along)
     goes_on = (reached == F.col("first")) & (F.lag("path").over(along) == F.col("path"))
     headed = repeated.withColumn("head", F.when(goes_on, None).otherwise(F.col("first")))
-    walks = headed.withColumn("first", F.max("head").over(along)).groupBy(*ROW_KEY, "first", "path")
-    return walks.agg(F.sum("windows").alias("windows"))
+    # A text that repeats itself can stay on one path for ever, so walks are cut after two pages.
+    lap = F.shiftright(F.col("first") - F.col("head"), _PAGE_BITS + 1)
+    walks = headed.withColumn("head", F.max("head").over(along)).groupBy(*ROW_KEY, "head", lap, "path")
+    return walks.agg(F.min("first").alias("first"), F.sum("windows").alias("windows"))
 
 
 def _shard_transforms(batches: Batches) -> Iterator[list]:

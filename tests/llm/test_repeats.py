@@ -79,6 +79,12 @@ def test_bytes_stay_exact_over_many_shards_and_split_paths(spark):
     assert found(result) == bytes_by_brute_force(rows, 20)
 
 
+def test_a_very_long_text_that_repeats_itself_keeps_only_its_ends(spark):
+    docs = table(spark, [(1, "FIRST " + (prose(0, 90) + " ") * 5000 + "LAST", None), (2, "=" * 2_000_000, None)])
+    assert bag(remove_repeated_bytes(docs).select("doc_id", "kept")) == bag([(1, b"FIRSTLAST"), (2, b"")])
+    assert bag(remove_repeated_words(docs).select("doc_id", F.length("kept"))) == bag([(1, 10), (2, 2_000_000)])
+
+
 def test_a_passage_in_many_documents_does_not_crowd_one_path(spark):
     rows = [(n, f"{prose(n, 40)} {prose(-1, 50)} {prose(1000 + n, 40)}", None) for n in range(2, 300)]
     excerpts = Anchors(Words, 35, 15).excerpts(table(spark, rows), compacted_paths, path_bytes=5000)
