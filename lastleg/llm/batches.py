@@ -124,6 +124,7 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 def bytes_of(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of strings that are not null, end to end and without a copy, and their offsets."""
+    strings = strings.cast(pa.binary())
     _, offsets, data = strings.buffers()
     offsets = np.frombuffer(offsets, np.int32, len(strings) + 1, 4 * strings.offset).astype(np.int64)
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]

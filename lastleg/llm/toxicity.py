@@ -30,6 +30,9 @@ _STRONG_EVIDENCE = 3.0
 _STEM_LENGTHS = (5, 7)
 _VOTES_PER_TERM = 8
 
+# Terms of more characters than this are scored like any other, but are no words to learn from.
+_LONGEST_EXAMPLE = 100
+
 _ROUNDS = 4
 _NEGATIVES_PER_ROUND = 1000
 _COST = 10.0
@@ -146,13 +149,14 @@ def _fitted(
     The worst terms of clean sentences add up over the rounds, like cutting planes. Up to half the landmarks are the
     terms that stand for most toxic sentences, and the others are the clean terms that last came closest to them.
     """
-    terms, has_terms = sentences.terms, sentences.strongest(evidence) >= 0
+    terms, is_word = sentences.terms, np.diff(sentences.terms.starts) <= _LONGEST_EXAMPLE
+    has_terms = sentences.count(is_word) > 0
     toxic, clean = toxic & has_terms, clean & has_terms
     if not toxic.any() or not clean.any():
         return None
     margins, negatives = evidence, np.zeros(0, np.int64)
     for _ in range(_ROUNDS):
-        worst = sentences.strongest(margins)
+        worst = sentences.strongest(np.where(is_word, margins, -np.inf))
         for_, against = (np.bincount(worst[side], minlength=len(terms)) for side in (toxic, clean))
         positives = _descending(np.flatnonzero(for_), for_)
         newcomers = _descending(np.setdiff1d(np.flatnonzero(against), negatives), margins)

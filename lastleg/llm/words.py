@@ -26,7 +26,7 @@ class Words:
     @classmethod
     def of(cls, texts: pa.Array, lower: bool = False) -> "Words":
         """Split texts that are not null. ``lower`` changes A to Z only."""
-        texts = texts.view(pa.string())
+        texts = texts.cast(pa.binary()).view(pa.string())
         data, offsets = bytes_of(pc.binary_join_element_wise(pc.ascii_lower(texts) if lower else texts, "", " "))
         blank = (data == _SPACE) | (data - np.uint8(9) < 5)
         keep = ~blank

@@ -36,8 +36,9 @@ def sha256(text: str) -> str:
 def corpora(spark, datasets, tmp_path_factory) -> dict[str, str]:
     # The insults are planted in made-up prose.
     labelled = [(100 + n, f"{prose(n, 20)} {'idiot' * (n % 2)} {prose(n + 500, 9)}", "web") for n in range(20, 100)]
-    folders = {name: str(tmp_path_factory.mktemp(name)) for name in ("odd", "no rows")}
-    for name, rows in {"odd": odd_documents(3000) + labelled, "no rows": []}.items():
+    contents = {"odd": odd_documents(3000) + labelled, "no text": [(100, None, None), (101, "", None)], "no rows": []}
+    folders = {name: str(tmp_path_factory.mktemp(name)) for name in contents}
+    for name, rows in contents.items():
         docs = table(spark, rows)
         with_clashing_columns(docs).write.parquet(f"{folders[name]}/documents.parquet")
         labels = docs.where("doc_id >= 100").selectExpr("doc_id", "int(doc_id % 2) AS toxic")
@@ -55,6 +56,23 @@ def test_job_matches_its_sql(spark, corpora, corpus, job, statement):
     assert_same_rows(job(spark, corpora[corpus]), sql(statement, corpora[corpus]))
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        jobs.bpe_round_trip,
+        jobs.simhash_groups,
+        jobs.toxicity_scores,
+        jobs.repeated_passages,
+        jobs.language_model_scores,
+        jobs.source_mix,
+        jobs.repeated_bytes,
+    ],
+)
+def test_a_corpus_without_any_text_gets_a_full_row_per_document(spark, corpora, job):
+    rows = job(spark, corpora["no text"]).drop("source").collect()
+    assert sorted(row.doc_id for row in rows) == [100, 101] and not any(None in tuple(row) for row in rows)
+
+
 def test_the_language_model_beats_the_unigram_baseline_on_held_out_texts(spark, corpora):
     ids = [doc_id for (doc_id,) in sql("SELECT doc_id FROM documents", corpora["supplied"])]
     folds = pa.table({"doc_id": ids, "held_out": [zlib.crc32(str(doc_id).encode()) % 7 == 2 for doc_id in ids]})
