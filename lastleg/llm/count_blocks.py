@@ -13,7 +13,7 @@ import pyarrow as pa
 from lastleg.llm.batches import run_starts
 from lastleg.llm.hash_arrays import order_by_shard
 
-BLOCKS = "shard long, records int, widths binary, block binary"
+BLOCKS = "shard long, records int, widths binary, rising int, block binary"
 
 # A shard's blocks are added up whenever they hold so many records more than their last sum.
 _PENDING_RECORDS = 2**20
@@ -29,14 +29,21 @@ def summed(records: np.ndarray, identifying: int, sort_keys: np.ndarray) -> np.n
     return sums
 
 
-def packed(records: np.ndarray, shards: np.ndarray) -> list[list]:
-    """The columns of ``BLOCKS``, one block per shard. Bytes of equal significance compress best side by side."""
+def packed(records: np.ndarray, shards: np.ndarray, rising: int | None = None) -> list[list]:
+    """The columns of ``BLOCKS``, one block per shard. A row that is known to be ``rising`` is kept as steps."""
     order = order_by_shard(shards)
+    records, starts = records.take(order, axis=1), run_starts(shards[order])
+    if rising is not None:
+        steps = np.diff(records[rising], prepend=0)
+        steps[starts] = records[rising, starts]
+        records[rising] = steps
     widths = bytes((int(row.view(np.uint64).max()).bit_length() + 7) // 8 for row in records)
-    planes = np.vstack([row[order].view(np.uint8).reshape(-1, 8).T[:width] for row, width in zip(records, widths)])
-    bounds = [*run_starts(shards[order]), len(order)]
+    # Bytes of equal significance compress best side by side.
+    planes = np.vstack([row.view(np.uint8).reshape(-1, 8).T[:width] for row, width in zip(records, widths)])
+    bounds = [*starts, len(order)]
     blocks = [pa.compress(planes[:, start:end].tobytes(), "zstd", asbytes=True) for start, end in pairwise(bounds)]
-    return [shards[order[bounds[:-1]]].tolist(), np.diff(bounds).tolist(), [widths] * len(blocks), blocks]
+    count = len(blocks)
+    return [shards[order[starts]].tolist(), np.diff(bounds).tolist(), [widths] * count, [rising] * count, blocks]
 
 
 def shard_totals(
@@ -62,9 +69,13 @@ def _joined(parts: list[np.ndarray]) -> np.ndarray:
 
 def _unpacked(block: dict) -> np.ndarray:
     count, widths = block["records"], block["widths"]
-    planes = iter(np.frombuffer(pa.decompress(block["block"], count * sum(widths), "zstd"), np.uint8).reshape(-1, count))
+    content = pa.decompress(block["block"], count * sum(widths), "zstd")
+    planes = iter(np.frombuffer(content, np.uint8).reshape(-1, count))
     records = np.zeros((len(widths), count, 8), np.uint8)
     for row, width in zip(records, widths):
         for byte in range(width):
             row[:, byte] = next(planes)
-    return records.view(np.int64)[:, :, 0]
+    records = records.view(np.int64)[:, :, 0]
+    if block["rising"] is not None:
+        records[block["rising"]] = np.cumsum(records[block["rising"]])
+    return records

@@ -11,7 +11,7 @@ from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem, LocalFileSystem
+from pyarrow.fs import FileSystem, FileType, LocalFileSystem
 
 from lastleg.llm.batches import as_one_list, offsets_of, rows_as_strings, run_starts
 
@@ -24,6 +24,8 @@ class HashTable:
 
     def __init__(self, uri: str, width: int):
         self._files, self._folder = FileSystem.from_uri(uri)
+        if self._files.get_file_info(self._folder.rpartition("/")[0]).type != FileType.Directory:
+            raise FileNotFoundError(f"this machine cannot see the folder that holds {uri}")
         self._width = width
         self._shard = lru_cache(_OPEN_SHARDS if isinstance(self._files, LocalFileSystem) else 1)(self._open)
 

@@ -31,6 +31,10 @@ from lastleg.sources.scratch import scratch_folder
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
 _START, _UNKNOWN, _FIRST_WORD = 0, 1, 2
+
+# So many of the commonest words of each shard of the vocabulary get small numbers, which compress well.
+_RANKED_WORDS = 4096
+
 _TEXT_BYTES = 3 * 2**20
 _DESCRIPTION = "model.json"
 
@@ -92,8 +96,10 @@ def train(docs: DataFrame, order: int = 3, folder: Location | None = None, shard
     folder = folder or scratch_folder(docs.sparkSession, "model")
     if folder.names():
         raise FileExistsError(f"{folder} is not empty")
+    folder.make_folder()
     texts = docs.select(text_or_empty().alias("text"))
-    model = _with_vocabulary(KneserNeyModel(folder.uri(), order, shuffle_partitions(docs.sparkSession)), texts, shard_tokens)
+    blank = KneserNeyModel(folder.uri(), order, word_shards=shuffle_partitions(docs.sparkSession))
+    model = _with_vocabulary(blank, texts, shard_tokens)
 
     counts = map_batches(texts, partial(_longest_ngrams, model=model), _COUNTS)
     for length in range(order, 0, -1):
@@ -148,25 +154,28 @@ class _Tables:
 
     def __init__(self, model: KneserNeyModel):
         self.model = model
-        self.vocabulary = HashTable(f"{model.uri}/vocabulary", 1)
-        self.ngrams = {n: HashTable(f"{model.uri}/{n}-grams", 5 if n < model.order else 1) for n in range(1, model.order + 1)}
+        self.vocabulary = HashTable(f"{model.uri}/vocabulary", 2)
+        self.ngrams = {
+            n: HashTable(f"{model.uri}/{n}-grams", 5 if n < model.order else 1) for n in range(1, model.order + 1)
+        }
         self._frequent, self._spreads = np.array([(_START, model.shards), *model.frequent]).T
 
     def numbered(self, tokens: _Tokens) -> tuple[np.ndarray, np.ndarray]:
         """The number and the training count of each distinct token."""
         shards = (tokens.hashes % self.model.word_shards).view(np.int64)
-        positions, (counts,) = self.vocabulary.find(shards, tokens.hashes)
-        numbers = np.where(counts, self.word_numbers(shards, positions), _UNKNOWN)
+        positions, (counts, ranks) = self.vocabulary.find(shards, tokens.hashes)
+        numbers = np.where(counts, self.word_numbers(shards, positions, ranks), _UNKNOWN)
         return np.insert(numbers, 0, _START), np.insert(counts, 0, 0)
 
-    def word_numbers(self, shards: np.ndarray | int, positions: np.ndarray) -> np.ndarray:
-        return _FIRST_WORD + positions * self.model.word_shards + shards
+    def word_numbers(self, shards: np.ndarray | int, positions: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+        places = np.where(ranks < _RANKED_WORDS, ranks, _RANKED_WORDS + positions)
+        return _FIRST_WORD + places * self.model.word_shards + shards
 
     def shards_of(self, ngrams: np.ndarray, hashes: np.ndarray) -> np.ndarray:
         """An n-gram goes where the last word of its context does, so most of what it adds to shorter n-grams is summed
         before the next shuffle. The n-grams of a frequent word are salted over as many shards as its count needs.
         """
-        pivots = _pivots(ngrams)
+        pivots = ngrams[_pivot(len(ngrams))]
         at = np.searchsorted(self._frequent, pivots, side="right") - 1
         spreads = np.where(self._frequent[at] == pivots, self._spreads[at], 1).view(np.uint64)
         return (hash_columns(pivots) // 2 + hashes % spreads) % self.model.shards
@@ -177,14 +186,14 @@ class _Tables:
 
     def blocks_of(self, records: np.ndarray, length: int) -> list[list]:
         """Sum records of n-grams and pack them by shard, in an order that compresses well."""
-        keys = _pivots(records[:length]).view(np.uint64) << 32 ^ hash_columns(*records[:length]) >> 32
-        records = summed(records, length, keys)
-        columns = packed(records, self.shards_of(records[:length], hash_columns(*records[:length])))
+        pivot = _pivot(length)
+        records = summed(records, length, records[pivot].view(np.uint64) << 32 ^ hash_columns(*records[:length]) >> 32)
+        columns = packed(records, self.shards_of(records[:length], hash_columns(*records[:length])), pivot)
         return [*columns, [None] * len(columns[0])]
 
 
-def _pivots(ngrams: np.ndarray) -> np.ndarray:
-    return ngrams[max(len(ngrams) - 2, 0)]
+def _pivot(length: int) -> int:
+    return max(length - 2, 0)
 
 
 def _rows(batches: Batches) -> Iterator[dict]:
@@ -201,9 +210,11 @@ def _word_counts(batches: Batches, shards: int) -> Iterator[list]:
 def _store_vocabulary(batches: Batches, model: KneserNeyModel, share: int) -> Iterator[list]:
     tables = _Tables(model)
     for shard, (hashes, counts) in shard_totals(_rows(batches), lambda rows: summed(rows, 1, rows[0].view(np.uint64))):
-        tables.vocabulary.write(shard, hashes.view(np.uint64), counts[None], np.uint64)
+        ranks, commonest = np.full_like(counts, _RANKED_WORDS), np.argsort(-counts, kind="stable")[:_RANKED_WORDS]
+        ranks[commonest] = np.arange(len(commonest))
+        tables.vocabulary.write(shard, hashes.view(np.uint64), np.stack([counts, ranks]), np.uint64)
         heavy = np.flatnonzero(counts > share)
-        frequent = np.column_stack([tables.word_numbers(shard, heavy), -(-counts[heavy] // share)])
+        frequent = np.column_stack([tables.word_numbers(shard, heavy, ranks[heavy]), -(-counts[heavy] // share)])
         yield [[counts.sum()], [len(counts)], [frequent.tolist()]]
 
 
@@ -235,7 +246,7 @@ def _store_order(batches: Batches, model: KneserNeyModel, length: int) -> Iterat
         if length > 1 and seen.size:
             for shorter in _shorter_ngrams(seen[:length], seen[length]):
                 yield tables.blocks_of(shorter, length - 1)
-    yield [*[[None] * len(tallies)] * 4, tallies]
+    yield [*[[None] * len(tallies)] * 5, tallies]
 
 
 def _shorter_ngrams(ngrams: np.ndarray, counts: np.ndarray) -> Iterator[np.ndarray]:
