@@ -18,10 +18,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lastleg.llm.rows import BLANKS, ROW_KEY, fetch_rows, row_key, stored, text_or_empty
+from lastleg.session import shuffle_partitions
 
 # A source's documents are summed in 2**_STRETCH_BITS stretches side by side, however large the source is.
 _STRETCH_BITS = 12
 
+# Rows that are equal in every column are told apart by a number, and are handled in lots of at most so many.
+_DOCUMENT = [*ROW_KEY, "copy"]
+_LOT_ROWS = 1024
+
 # The largest primes below 2**48 to 2**55. Each is coprime to any quota, so multiplying by it permutes the blocks.
 _PRIMES = (2**48 - 59, 2**49 - 81, 2**50 - 27, 2**51 - 129, 2**52 - 47, 2**53 - 111, 2**54 - 33, 2**55 - 55)
 _GOLDEN_SECTION = (math.sqrt(5) - 1) / 2
@@ -33,7 +38,7 @@ class Mix:
 
     docs: DataFrame
     sources: DataFrame  # source, source_no, source_size, target, wanted (whole words) and quota (blocks)
-    layout: DataFrame  # every row with its source's figures, its size and its offset in the source's line
+    layout: DataFrame  # every row with its source's figures, its copy number, size and offset in the source's line
     blocks: DataFrame  # source_no, block, shard and position within the shard
     block_words: int
 
@@ -43,9 +48,8 @@ class Mix:
 
     def usage(self) -> DataFrame:
         """For every input row: ``doc_id``, ``size``, ``source_size``, ``target``, ``taken`` words and ``source``."""
-        line = ["source_no", "offset", "size"]
-        taken = self._pieces().groupBy(*line).agg(F.sum("words").alias("taken"))
-        report = self.layout.join(taken, line, "left").fillna({"taken": 0})
+        taken = self._pieces().groupBy(*_DOCUMENT).agg(F.sum("words").alias("taken"))
+        report = self.layout.join(taken, _DOCUMENT, "left").fillna({"taken": 0})
         return report.select("doc_id", "size", "source_size", "target", "taken", "source")
 
     def documents(self) -> DataFrame:
@@ -55,22 +59,31 @@ class Mix:
         one document.
         """
         middle = F.col("start") + F.expr("size div 2")
-        copies = self._copies().where(middle < F.col("wanted")).withColumn("block", self._block_of(middle))
-        picks = copies.join(self.blocks, ["source_no", "block"]).select(*ROW_KEY, "shard", "position", "start")
-        shards = fetch_rows(self.docs, picks).repartition("shard")
+        passes = self._passes().where(middle < F.col("wanted")).withColumn("block", self._block_of(middle))
+        picks = passes.join(self.blocks, ["source_no", "block"]).select(*_DOCUMENT, "shard", "position", "start")
+        shards = self._with_rows(picks).repartition("shard")
         return shards.sortWithinPartitions("shard", "position", "start").select("row.*")
 
-    def _copies(self) -> DataFrame:
+    def _with_rows(self, picks: DataFrame) -> DataFrame:
+        """Add each pick's ``row``. One with very many copies is sent to each further lot, which repeats it there."""
+        lot, in_first_lot = [*ROW_KEY, "lot"], F.col("copy") < _LOT_ROWS
+        further = picks.where(~in_first_lot).withColumn("lot", F.expr(f"copy div {_LOT_ROWS}"))
+        sent = fetch_rows(self.docs, further.select(*lot).distinct())
+        # So few rows would be coalesced into one task unless the number of tasks is given.
+        repeated = sent.repartition(shuffle_partitions(picks.sparkSession), *lot).join(further, lot).drop("lot")
+        return fetch_rows(self.docs, picks.where(in_first_lot)).unionByName(repeated)
+
+    def _passes(self) -> DataFrame:
         """Each pass over a document, with its ``start`` in the repeated line."""
         reached = self.layout.where((F.col("size") > 0) & (F.col("offset") < F.col("wanted")))
         return reached.withColumn("start", F.explode(F.sequence("offset", F.col("wanted") - 1, "source_size")))
 
     def _pieces(self) -> DataFrame:
-        copies = self._copies().withColumn("end", F.least(F.col("start") + F.col("size"), "wanted"))
+        passes = self._passes().withColumn("end", F.least(F.col("start") + F.col("size"), "wanted"))
         spanned = F.sequence(self._block_of(F.col("start")), self._block_of(F.col("end") - 1))
         first = F.greatest("start", F.col("block") * self.block_words)
         last = F.least("end", (F.col("block") + 1) * self.block_words)
-        drawn = copies.withColumn("block", F.explode(spanned)).join(self.blocks, ["source_no", "block"])
+        drawn = passes.withColumn("block", F.explode(spanned)).join(self.blocks, ["source_no", "block"])
         return drawn.withColumns({"first_word": first - F.col("start"), "words": last - first})
 
     def _block_of(self, word: Column) -> Column:
@@ -104,7 +117,7 @@ def mix_sources(
     if min(block_words, shard_blocks) < 1 or min(budget, max_repeats) < 0:
         raise ValueError("sizes must be positive, and the budget and repeats not negative")
     size = F.regexp_count(text_or_empty(), F.lit(f"[^{BLANKS}]+")).cast("long")
-    sized = stored(docs.select(*row_key(docs), "doc_id", "source", size.alias("size")))
+    sized = stored(_numbered(docs.select(*row_key(docs), "doc_id", "source", size.alias("size"))))
     sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     sources = stored(_with_quotas(_with_targets(sizes, weight, budget, max_repeats), block_words))
     all_blocks = sources.agg(F.sum("quota")).first()[0] or 0
@@ -136,6 +149,14 @@ def hypergeometric(marked: Column, total: Column, draws: Column, uniform: Callab
     return F.aggregate(F.sequence(least, most), start, visit)["held"]
 
 
+def _numbered(rows: DataFrame) -> DataFrame:
+    """Add ``copy``, a row's number among its equals. They are only counted, and then counted out again lot by lot."""
+    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+    lots = counted.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1, F.lit(_LOT_ROWS))))
+    of_lot = F.sequence("copy", F.least(F.col("copy") + _LOT_ROWS, "copies") - 1)
+    return lots.repartition(*_DOCUMENT).withColumn("copy", F.explode(of_lot)).drop("copies")
+
+
 def _with_targets(sizes: DataFrame, weight: Column, budget: float, max_repeats: float) -> DataFrame:
     """Water-filling. Sources fill up in the order of cap per weight, and the rest share one level per weight."""
     weighed = sizes.withColumns(
@@ -159,7 +180,7 @@ def _with_quotas(targets: DataFrame, block_words: int) -> DataFrame:
 
 def _laid_out(sized: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
     """Add each row's ``offset``: the words before it in a seeded order of its source."""
-    drawn = sized.withColumn("draw", F.xxhash64(F.lit(seed), *ROW_KEY))
+    drawn = sized.withColumn("draw", F.xxhash64(F.lit(seed), *_DOCUMENT))
     drawn = drawn.join(sources.withColumnRenamed("source", "name"), F.col("source").eqNullSafe(F.col("name")))
     drawn = drawn.withColumn("stretch", F.shiftright("draw", 64 - _STRETCH_BITS))
 
@@ -170,7 +191,7 @@ def _laid_out(sized: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
     stretch = ["source_no", "stretch"]
     totals = drawn.groupBy(*stretch).agg(F.sum("size").alias("size"))
     starts = totals.select(*stretch, words_before(["source_no"], "stretch").alias("offset"))
-    offset = F.col("offset") + words_before(stretch, "draw", *ROW_KEY)
+    offset = F.col("offset") + words_before(stretch, "draw", *_DOCUMENT)
     return drawn.join(starts, stretch).withColumn("offset", offset).drop("name", "draw", "stretch")
 
 

@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from lastleg.llm.mixing import hypergeometric, mix_sources, repeating_weights
+from lastleg.session import overridden
+from tests.executed_plans import AS_ON_A_CLUSTER, shuffles_of
 from tests.llm.corpora import bag, null_last, odd_documents, prose, runs_python, table, with_clashing_columns
 
 ROWS = odd_documents(3000) + [(100 + n, prose(n, 5 + n % 40), ["web", "news", None][n % 3]) for n in range(200)]
@@ -80,6 +82,21 @@ def test_reruns_agree_however_the_input_is_partitioned(spark, mix):
     assert bag(small_mix(spark, 7).pieces()) == bag(mix.pieces())
 
 
+def test_no_task_gets_all_copies_of_a_row(spark):
+    number = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
+    docs = spark.range(0, 120_000, 1, 4).select(number.alias("doc_id"), F.lit("a b").alias("text"))
+    with overridden(spark, AS_ON_A_CLUSTER):
+        mix = mix_sources(docs.withColumn("source", F.lit("web")), F.lit(1), 2, 2, block_words=64, shard_blocks=32)
+        drawn = mix.documents()
+        taken = Counter(drawn.toArrow()["doc_id"].to_pylist())
+    assert taken.pop(0) == 80_000 and len(taken) == 80_000 and set(taken.values()) == {2}
+    shuffles = list(shuffles_of(drawn._jdf.queryExecution().executedPlan()))
+    assert max(map(max, shuffles)) < 0.15 * max(map(sum, shuffles))
+
+    tenths = mix.layout.where("doc_id = 0").groupBy(F.expr("offset div 24000")).count().collect()
+    assert [count for _, count in tenths] == pytest.approx([4000] * 10, rel=0.1)
+
+
 def test_sources_without_weight_give_nothing(spark):
     usage = mix_sources(table(spark, ROWS), F.when(F.col("source") == "web", 1), budget=5, max_repeats=3).usage()
     assert all(row.taken == (3 * row.size if row.source == "web" else 0) for row in usage.collect())
