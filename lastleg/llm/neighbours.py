@@ -11,16 +11,18 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lastleg.llm.batches import Batches, as_one_list, map_batches, run_starts, runs, slices, whole_groups
 from lastleg.llm.rows import stored
+from lastleg.session import shuffle_partitions
 
 # Rounding must never decide what is skipped. A chord near zero is the root of a rounded cosine, and so is less exact.
 _COSINE_SLACK = 1e-12
 _CHORD_SLACK = 1e-6
 
+_TREES_PER_FOREST = 8
 _QUERY_COMPONENTS = 2**19
 _TREE = "shard long, dimension int, ids array<long>, vectors array<double>, radii array<double>, copies array<long>"
 
@@ -33,23 +35,25 @@ class VantageIndex:
     shards: int
     leaf_rows: int
 
-    def search(self, queries: DataFrame, neighbours: int, relaxation: float = 1.0) -> DataFrame:
+    def search(
+        self, queries: DataFrame, neighbours: int, relaxation: float = 1.0, block_bytes: int = 2**26
+    ) -> DataFrame:
         """Each query's nearest rows: ``query_id``, ``rank`` from 1, ``vec_id`` and their cosine as ``score``.
 
         A branch is skipped if ``relaxation`` times the least chord to it exceeds the chord to the last neighbour so
         far. At 1 the search is exact; above, no neighbour is more than that factor farther than the true one.
 
+        The work is cut into tiles, each a forest of a few trees against about ``block_bytes`` of queries. So no tile
+        grows with either side, and a query is shuffled once for each forest and not for each tree.
+
         Ties go to the smaller id. Rows with the query's own id are no candidates, and if there are too few others,
         all are returned. Queries are screened like indexed rows, and a repeated query is answered once.
         """
         if neighbours < 1 or relaxation < 1:
             raise ValueError("the number of neighbours and the relaxation must be at least 1")
-        asked = _usable(queries).distinct().withColumn("query_hash", F.xxhash64("vectors"))
-        visits = asked.withColumn("shard", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(self.shards - 1))))
-        # A task holds the trees of one shard at a time, while the queries stream past in batches.
-        stream = self.trees.unionByName(visits, allowMissingColumns=True).repartition(self.shards, "shard")
+        asked = stored(_usable(queries).distinct().withColumn("query_hash", F.xxhash64("vec_id", "vectors")))
         found = map_batches(
-            stream.sortWithinPartitions("shard", F.col("ids").isNull(), "dimension"),
+            self._tiles(asked, block_bytes),
             partial(_answers, leaf_rows=self.leaf_rows, neighbours=neighbours, relaxation=relaxation),
             "query_id long, query_hash long, vec_id long, score double",
         )
@@ -57,6 +61,18 @@ class VantageIndex:
         ranked = found.withColumn("rank", F.row_number().over(nearest_first)).where(F.col("rank") <= neighbours)
         return ranked.select("query_id", "rank", "vec_id", "score")
 
+    def _tiles(self, asked: DataFrame, block_bytes: int) -> DataFrame:
+        """Each ``tile``'s trees, which a task holds, and then its queries, which stream past in a fixed order."""
+        partitions, blocks = shuffle_partitions(asked.sparkSession), _parts(asked, block_bytes)
+        # Trees share a forest only where that leaves no task idle.
+        forests = min(self.shards, math.ceil(max(self.shards / _TREES_PER_FOREST, partitions / blocks)))
+        trees = self.trees.withColumns({"forest": F.col("shard") % forests, "block": _each_below(blocks)})
+        visits = asked.withColumns({"forest": _each_below(forests), "block": F.pmod("query_hash", blocks)})
+        both = trees.unionByName(visits, allowMissingColumns=True)
+        tiled = both.withColumn("tile", F.col("forest") * blocks + F.col("block")).drop("shard", "forest", "block")
+        spread = tiled.repartition(min(forests * blocks, max(forests, blocks, partitions)), "tile")
+        return spread.sortWithinPartitions("tile", F.col("ids").isNull(), "dimension", "query_hash")
+
 
 def build_index(rows: DataFrame, shard_bytes: int = 2**22, leaf_rows: int = 128) -> VantageIndex:
     """Index every row's ``embedding`` under its ``vec_id``, in shards of about ``shard_bytes``.
@@ -67,8 +83,7 @@ def build_index(rows: DataFrame, shard_bytes: int = 2**22, leaf_rows: int = 128)
     """
     # Copies of a row travel as one, so that they cannot crowd a shard; copies of a vector are spread by their ids.
     distinct = stored(_usable(rows).groupBy("vec_id", "dimension", "vectors").count())
-    components = distinct.agg(F.sum("dimension")).first()[0] or 1
-    shards = math.ceil(components * np.float64().nbytes / shard_bytes)
+    shards = _parts(distinct, shard_bytes)
     dealt = distinct.withColumn("draw", F.xxhash64("vec_id", "vectors")).withColumn("shard", F.pmod("draw", shards))
     in_order = dealt.repartition(shards, "shard").sortWithinPartitions("shard", "dimension", "draw")
     trees = map_batches(in_order, partial(_trees, leaf_rows=leaf_rows), _TREE)
@@ -82,6 +97,16 @@ def _usable(rows: DataFrame) -> DataFrame:
     return usable.withColumn("dimension", F.size("vectors"))
 
 
+def _parts(rows: DataFrame, part_bytes: int) -> int:
+    """How many parts of this size the rows' vectors fill, and at least one."""
+    components = rows.agg(F.sum("dimension")).first()[0] or 1
+    return math.ceil(components * np.float64().nbytes / part_bytes)
+
+
+def _each_below(count: int) -> Column:
+    return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1)))
+
+
 class _Vectors:
     """Rows of a matrix, each scaled by a power of two. That changes no cosine, and keeps squares within range."""
 
@@ -105,13 +130,13 @@ def _halves(start: int, end: int) -> tuple[tuple[int, int], tuple[int, int]]:
     return (start + 1, middle), (middle, end)
 
 
-def _runs(batch: pa.RecordBatch, *keys: np.ndarray) -> Batches:
-    return runs(batch, batch["shard"].to_numpy(), batch["dimension"].to_numpy(), *keys)
+def _runs(batch: pa.RecordBatch, group: str, *keys: np.ndarray) -> Batches:
+    return runs(batch, batch[group].to_numpy(), batch["dimension"].to_numpy(), *keys)
 
 
 def _trees(batches: Batches, leaf_rows: int) -> Iterator[list]:
     for batch in whole_groups(batches, "shard"):
-        for rows in _runs(batch):
+        for rows in _runs(batch, "shard"):
             units = _Vectors(rows["vectors"].flatten(), rows["dimension"][0].as_py()).units
             order, radii, nodes = np.arange(len(rows)), np.zeros(len(rows)), [(0, len(rows))]
             while nodes:
@@ -137,17 +162,19 @@ class _Tree:
 
 
 def _answers(batches: Batches, leaf_rows: int, neighbours: int, relaxation: float) -> Iterator[list[np.ndarray]]:
-    held_shard, trees = None, {}
+    held_tile, forest = None, {}
     for batch in slices(batches, "vectors", _QUERY_COMPONENTS):
-        for rows in _runs(batch, batch["ids"].is_null().to_numpy(zero_copy_only=False)):
-            shard, dimension = rows["shard"][0].as_py(), rows["dimension"][0].as_py()
-            if shard != held_shard:
-                held_shard, trees = shard, {}
+        for rows in _runs(batch, "tile", batch["ids"].is_null().to_numpy(zero_copy_only=False)):
+            tile, dimension = rows["tile"][0].as_py(), rows["dimension"][0].as_py()
+            if tile != held_tile:
+                held_tile, forest = tile, {}
+            trees = forest.setdefault(dimension, [])
             if rows["ids"][0].is_valid:
-                trees[dimension] = _Tree(rows)
-            elif dimension in trees:
-                search = _Search(trees[dimension], rows, leaf_rows, neighbours, relaxation)
-                search.visit(np.arange(len(rows)), 0, len(search.tree.ids))
+                trees.extend(_Tree(rows.slice(row, 1)) for row in range(len(rows)))
+                continue
+            for tree in trees:
+                search = _Search(tree, rows, leaf_rows, neighbours, relaxation)
+                search.visit(np.arange(len(rows)), 0, len(tree.ids))
                 query, place = np.nonzero(search.scores > -np.inf)
                 asked = (rows[name].to_numpy()[query] for name in ("vec_id", "query_hash"))
                 yield [*asked, search.found[query, place], search.scores[query, place]]

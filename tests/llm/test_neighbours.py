@@ -46,6 +46,14 @@ def test_factor_one_is_exact_and_greater_factors_stay_within_their_bound(spark,
         assert 1 - found[3] <= 30**2 * (1 - best[3].expected) + 1e-9
 
 
+@pytest.mark.parametrize("shard_bytes, block_bytes", [(2**22, 500), (300, 2**26), (300, 2000)])
+def test_results_do_not_depend_on_how_trees_and_queries_are_tiled(spark, shard_bytes, block_bytes):
+    rows = cloud(200, 3) + [(1000 + n, vector) for n, vector in cloud(100, 5)]
+    index = build_index(vectors(spark, rows), shard_bytes, leaf_rows=2)
+    found = index.search(vectors(spark, rows), 5, block_bytes=block_bytes)
+    assert sorted(map(tuple, found.collect())) == brute_force(rows, rows)
+
+
 def test_odd_vectors_and_ties(spark):
     usable = [(1, [1.0, 0.0]), (2, [2.0, 0.0]), (3, [1e300, 1e300]), (4, [0.0, -1e-300]), (5, [1.0, 2.0, 3.0])]
     unusable = [(6, None), (7, []), (8, [0.0, 0.0]), (9, [1.0, None]), (10, [math.nan, 1.0]), (11, [math.inf, 1.0])]
