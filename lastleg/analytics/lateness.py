@@ -19,16 +19,20 @@ LATENESS_MINUTES = 30
 
 def late_event_audit(events: DataFrame, limit_minutes: int = LATENESS_MINUTES) -> DataFrame:
     """Per carrier: the median reporting delay, and the events that a lateness limit would lose."""
-    counts = _with_newest_before(events).groupBy("carrier_id").agg(*_late_counts(limit_minutes))
-    lags = events.select("carrier_id", micros_between(EVENT_TIME, INGESTED_AT).alias("lag"))
-    medians = exact_quantiles(lags, ["carrier_id"], "lag", {"median": 0.5})
+    lag, is_late = micros_between(EVENT_TIME, INGESTED_AT).alias("lag"), _is_late(limit_minutes).alias("is_late")
+    # Counts and medians share these few bytes of each event, so the events are not read and cleaned for each.
+    arrivals = materialize(_with_newest_before(events).select("carrier_id", "status", lag, is_late))
+    counts = arrivals.groupBy("carrier_id").agg(*_late_counts(F.col("is_late")))
+    medians = exact_quantiles(arrivals, ["carrier_id"], "lag", {"median": 0.5})
     in_minutes = medians.select("carrier_id", (F.col("median") / MINUTE).alias("median_lag_minutes"))
     return look_up(counts, in_minutes, ["carrier_id"])
 
 
 def losses_by_limit(events: DataFrame, limits_minutes: Sequence[int]) -> DataFrame:
     """For each of several lateness limits: the events, and the deliveries among them, that it would lose."""
-    losses = (F.struct(F.lit(limit).alias("limit_minutes"), *_late_counts(limit)) for limit in limits_minutes)
+    losses = (
+        F.struct(F.lit(limit).alias("limit_minutes"), *_late_counts(_is_late(limit))) for limit in limits_minutes
+    )
     return (
         _with_newest_before(events)
         .agg(F.array(*losses).alias("losses"))
@@ -43,8 +47,11 @@ def _with_newest_before(events: DataFrame) -> DataFrame:
     return events.join(materialize(max_before(loads, INGESTED_AT, "newest")), INGESTED_AT)
 
 
-def _late_counts(limit_minutes: int) -> list[Column]:
-    is_late = micros_between(EVENT_TIME, "newest") > limit_minutes * MINUTE
+def _is_late(limit_minutes: int) -> Column:
+    return micros_between(EVENT_TIME, "newest") > limit_minutes * MINUTE
+
+
+def _late_counts(is_late: Column) -> list[Column]:
     return [
         F.count("*").alias("event_count"),
         F.count_if(is_late).alias("late_count"),
