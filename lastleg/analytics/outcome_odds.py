@@ -4,7 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lastleg.functions.statuses import first_time_of
+from lastleg.functions.times import MINUTE, micros_between
 from lastleg.operators.sequences import with_previous
+from lastleg.session import shuffle_partitions
 from lastleg.sources.scratch import materialize
 from lastleg.vocabulary import DELIVERED, EVENT_TIME, KNOWN_STATUSES, UNKNOWN
 
@@ -52,17 +54,22 @@ def delivery_odds(track: DataFrame) -> DataFrame:
 
 def _steps(track: DataFrame) -> DataFrame:
     """Every step up to a shipment's first delivery, or on to the undelivered end, with its last carrier."""
-    linked = materialize(with_previous(track, ["shipment_id"], EVENT_TIME, ["status"]))
+    # A shipment can only have very many scans if they follow closely. Those are salted, and ordinary ones need no salt.
+    follows_closely = micros_between(f"previous.{EVENT_TIME}", EVENT_TIME) < MINUTE
+    salt = F.when(follows_closely, F.pmod(F.hash(EVENT_TIME), shuffle_partitions(track.sparkSession))).otherwise(0)
+    timed = with_previous(track, ["shipment_id"], EVENT_TIME, ["status", EVENT_TIME])
+    linked = materialize(timed.withColumns({"salt": salt, "previous": F.col("previous").dropFields(EVENT_TIME)}))
     shipments = materialize(
         linked.groupBy("shipment_id").agg(
             F.max_by(F.struct("carrier_id", "status"), EVENT_TIME).alias("last"),
             first_time_of(DELIVERED).alias("delivered_at"),
+            F.collect_set("salt").alias("salts"),
         )
     )
     undelivered = F.col("delivered_at").isNull()
     taken = (
         linked.where(F.col("previous").isNotNull())
-        .join(shipments, "shipment_id")
+        .join(shipments.withColumn("salt", F.explode("salts")), ["shipment_id", "salt"])
         .where(undelivered | (F.col(EVENT_TIME) <= F.col("delivered_at")))
         .select("last.carrier_id", "previous.status", "status")
     )
