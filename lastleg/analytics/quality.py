@@ -13,7 +13,7 @@ from lastleg.analytics.state import latest_per_shipment
 from lastleg.functions.statuses import has_status, normalize_status
 from lastleg.functions.times import instant, is_valid_time
 from lastleg.operators.joins import look_up, narrow_to_keys
-from lastleg.sources.scratch import materialize
+from lastleg.sources.scratch import materialize_counted
 from lastleg.vocabulary import EVENT_FIELDS, EVENT_TIME, INGESTED_AT, PROMISED_TIME, SOURCE_FILE, UNKNOWN
 
 # Spaces, tabs and no-break spaces, with which carriers pad their values.
@@ -61,9 +61,9 @@ def duplicate_event_ids(raw: DataFrame) -> DataFrame:
 
     The ids are found first, so whole events are shuffled and compared only for the few that repeat.
     """
-    repeated = materialize(repeated_keys(raw, "event_id").select("event_id"))
+    repeated, count = materialize_counted(repeated_keys(raw, "event_id").select("event_id"))
     return (
-        narrow_to_keys(raw, repeated)
+        narrow_to_keys(raw, repeated, count)
         .join(repeated, "event_id", "left_semi")
         .groupBy("event_id")
         .agg(

@@ -17,6 +17,9 @@ MAX_STRETCHES = 32
 FILTER_ADDRESS_BITS = 22
 FILTER_BITS_PER_KEY = 3
 
+# With more keys than this, the filter would let most other rows through.
+MAX_FILTER_KEYS = 2**27
+
 
 def same_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
     """A join condition under which null equals null."""
@@ -54,13 +57,16 @@ def near_times(news: DataFrame, time: str, reach: int, span: tuple[str, str]) ->
     return reduce(operator.or_, near, F.lit(False))
 
 
-def narrow_to_keys(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+def narrow_to_keys(rows: DataFrame, wanted: DataFrame, key_count: int | None = None) -> DataFrame:
     """Drop rows that cannot match ``wanted`` in its columns, without shuffling them.
 
     All matching rows are kept, and others may be: this only saves work for a join that follows.
     What is broadcast is a Bloom filter of bounded size, in which a key sets a few bits of one word.
     It lets about 2% of the other rows through with 25 million keys, and a third with 100 million.
+    If the caller knows the ``key_count``, a filter that would be too full is not built.
     """
+    if key_count is not None and key_count > MAX_FILTER_KEYS:
+        return rows
     fingerprint = F.xxhash64(*wanted.columns)
     address = F.shiftrightunsigned(fingerprint, 64 - FILTER_ADDRESS_BITS)
     places = (F.shiftright(fingerprint, 6 * index).bitwiseAND(63).cast("int") for index in range(FILTER_BITS_PER_KEY))

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
-from lastleg.operators.joins import narrow_to_keys, same_keys
+from lastleg.operators.joins import MAX_FILTER_KEYS, narrow_to_keys, same_keys
 from lastleg.sources.folders import Location
 from lastleg.sources.scratch import cached
 from lastleg.sources.tables import Batch, Part, Table, Version, widened
@@ -89,7 +89,10 @@ class KeyedTable(Table):
                 rows = rows.where(within())
             if self.order in keys:
                 rows = rows.where(_among(news.select(self.order)))
-            yield current(narrow_to_keys(rows, news.select(*keys)))
+            # Counting the keys takes a job, which pays only where a useless filter would be tried on very many rows.
+            distinct = F.approx_count_distinct(F.xxhash64(*keys))
+            key_count = news.agg(distinct).first()[0] if head.stored_rows > MAX_FILTER_KEYS else None
+            yield current(narrow_to_keys(rows, news.select(*keys), key_count))
 
     def remove(self, unwanted: DataFrame) -> Version:
         raise TypeError(f"removing a change could bring an older row back; upsert with {DELETED}")
