@@ -1,44 +1,28 @@
 """Properties of the plans that matter on a cluster and that small results would never reveal."""
 
 import re
-from collections.abc import Iterator
 from unittest.mock import patch
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lastleg.analytics import bookings, disputes, journeys, network, performance, quality, sla
+from lastleg.analytics import bookings, disputes, journeys, network, outcome_odds, performance, quality, sla
 from lastleg.analytics.cleaning import clean_events, dedup_events
 from lastleg.analytics.state import latest_per_shipment
+from lastleg.functions.times import HOUR
+from lastleg.operators import joins
 from lastleg.operators.sequences import max_so_far, min_from_now
 from lastleg.plans import all_jobs
 from lastleg.session import overridden
 from lastleg.sources import keyed_tables
 from lastleg.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_folder
+from lastleg.streaming import dispatches
 from lastleg.streaming.state import StateTable
 from lastleg.vocabulary import EVENT_TIME, INGESTED_AT, KNOWN_STATUSES
+from tests.executed_plans import AS_ON_A_CLUSTER, plan_of, shuffles_of
 from tests.samples import NOON, clean, event
 
-# With these, every shuffle keeps the partitions that a table too large to broadcast would have.
-AS_ON_A_CLUSTER = {"spark.sql.shuffle.partitions": "24", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-
-
-def plan_of(rows: DataFrame) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
-
-
-def shuffles_of(node) -> Iterator[list[int]]:
-    """The bytes in each partition of every shuffle below a node of an executed plan."""
-    if node.nodeName() == "ShuffleQueryStage" and node.mapStats().isDefined():
-        yield list(node.mapStats().get().bytesByPartitionId())
-    if node.nodeName() == "AdaptiveSparkPlan":
-        yield from shuffles_of(node.executedPlan())
-    elif node.nodeName().endswith("QueryStage"):
-        yield from shuffles_of(node.plan())
-    for index in range(node.children().size()):
-        yield from shuffles_of(node.children().apply(index))
-
 
 @pytest.fixture(scope="module")
 def skewed(spark) -> DataFrame:
@@ -94,7 +78,22 @@ def test_no_task_gets_a_hot_key_whole(spark, skewed, report):
     assert max(map(max, shuffles)) < 0.15 * max(map(sum, shuffles))
 
 
+def evidence_for_each(events: DataFrame) -> DataFrame:
+    asked = events.select(F.col("id").alias("dispute_id"), "shipment_id", F.col(EVENT_TIME).alias("disputed_at"))
+    return disputes.dispute_evidence(asked.where("dispute_id % 3 != 0"), events)
+
+
+def first_batch_of_dispatches(events: DataFrame) -> DataFrame:
+    news = dispatches._moments(events)
+    return dispatches._changed_matches(news, news.withColumn("stored", F.col("result")).limit(0), 12 * HOUR)
+
+
 TIMELINES = {
+    "transitions": lambda events: journeys.status_transitions(journeys.tracks(events)),
+    "handoffs": lambda events: journeys.carrier_handoffs(journeys.tracks(events)),
+    "odds": lambda events: outcome_odds.delivery_odds(journeys.tracks(events)),
+    "evidence": evidence_for_each,
+    "dispatches": first_batch_of_dispatches,
     "runs": lambda events: journeys.status_intervals(journeys.tracks(events)),
     "previous": lambda events: journeys.sequence_violations(journeys.tracks(events)),
     "revisions": lambda events: journeys.promise_revisions(journeys.tracks(events)),
@@ -107,8 +106,9 @@ TIMELINES = {
 def test_no_task_gets_a_burst_whole(spark, skewed, timeline):
     within_a_minute = F.timestamp_micros(1_704_067_200_000_000 + F.pmod(F.xxhash64("id"), F.lit(60_000_000)))
     time = F.when(F.col("shipment_id") == "placeholder", within_a_minute).otherwise(F.col(EVENT_TIME))
+    carrier = F.pmod(F.xxhash64("event_id"), F.lit(3)).cast("string")
     with overridden(spark, AS_ON_A_CLUSTER):
-        result = TIMELINES[timeline](clean_events(skewed).withColumn(EVENT_TIME, time))
+        result = TIMELINES[timeline](clean_events(skewed).withColumns({EVENT_TIME: time, "carrier_id": carrier}))
         result.toArrow()
     shuffles = list(shuffles_of(result._jdf.queryExecution().executedPlan()))
     assert max(map(max, shuffles)) < 0.15 * max(map(sum, shuffles))
@@ -152,6 +152,17 @@ def test_a_large_state_is_filtered_before_it_is_shuffled(spark, folder, skewed,
         assert sum(map(sum, shuffles_of(rows._jdf.queryExecution().executedPlan()))) < 2_000
 
 
+def test_a_key_filter_that_would_be_full_is_not_built(spark, folder, monkeypatch):
+    monkeypatch.setattr(keyed_tables, "MIN_ROWS_TO_NARROW", 1)
+    for module in (joins, keyed_tables):
+        monkeypatch.setattr(module, "MAX_FILTER_KEYS", 5)
+    state = StateTable(folder)
+    state.merge(clean(spark, [event(f"s{number}") for number in range(20)]))
+    for keys in (2, 10):
+        with state.rows_for(clean(spark, [event(f"s{number}") for number in range(keys)])) as rows:
+            assert ("bit_or" in plan_of(rows), rows.count()) == (keys <= 5, keys)
+
+
 def test_working_files_go_to_the_shared_folder(spark):
     (written,) = materialize(spark.range(0, 5, 1, 1)).inputFiles()
     assert spark.conf.get(CHECKPOINT_SETTING) in written
