@@ -26,9 +26,12 @@ def clean_events_stream(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 def clean_stream_bounded(
-    spark: SparkSession, data_dir: str, batch_rows: int = 5_000, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, batch_rows: int | None = None, output_dir: str | None = None
 ) -> DataFrame:
-    """Drop redeliveries with bounded state from the events in arrival order, in batches of whole loads."""
+    """Drop redeliveries with bounded state from the events in arrival order, in batches of whole loads.
+
+    Unless ``batch_rows`` is given, a longer backlog gets larger batches, up to a fixed bound.
+    """
     folder = output_folder(spark, output_dir) / "first_copies"
     raw = inputs.raw_event_stream(spark, data_dir, folder / "arrivals", whole=True)
     table = Table(folder / "table", cleaning.clean_events(raw).schema)

@@ -4,7 +4,10 @@ This is how restarts, schema changes and resets are rehearsed on real traffic be
 The archive is read once. Each load then appears whole, by a rename within scratch space.
 """
 
-from collections.abc import Iterator, Sequence
+import math
+from collections import deque
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 from itertools import count
 
@@ -14,7 +17,7 @@ from pyspark.sql import functions as F
 from lastleg.functions.times import instant
 from lastleg.operators.joins import look_up
 from lastleg.operators.ranges import with_running_totals
-from lastleg.session import shuffle_partitions
+from lastleg.session import overridden, shuffle_partitions
 from lastleg.sources.datasets import file_stream
 from lastleg.sources.folders import Location, OwnFolder
 from lastleg.sources.scratch import materialize, materialize_counted, scratch_folder, split_into_files, write_parquet
@@ -23,6 +26,15 @@ from lastleg.vocabulary import INGESTED_AT
 # A longer file is landed in pieces, so that no task has to write a large share of the feed.
 LINES_PER_PIECE = 10_000
 
+# Every batch has a fixed cost, so a backlog is cut into about this many, within a least and a greatest size.
+# The greatest size bounds what a stream must remember, however long the backlog is.
+BATCHES_PER_BACKLOG = 8
+MIN_BATCH_ROWS = 5_000
+MAX_BATCH_ROWS = 2_000_000
+
+# A reader may still need the batch just delivered and the one it is committing, which after a failure can be two.
+_BATCHES_IN_USE = 3
+
 _LOAD = "_load"
 
 
@@ -87,20 +99,43 @@ def replay_loads(rows: DataFrame, cutoffs: Sequence[datetime]) -> Iterator[DataF
         yield file_stream(spark, None).schema(rows.schema).parquet(feed.path)
 
 
-def replay_in_batches(rows: DataFrame, batch_rows: int, feed: Location) -> Iterator[tuple[DataFrame, bool]]:
-    """Let rows appear in ``feed`` in batches of whole loads, and yield its stream after each, with whether more follow.
+def rows_per_batch(backlog_rows: int) -> int:
+    """The size of the batches in which a backlog of so many rows is worked off."""
+    return min(MAX_BATCH_ROWS, max(MIN_BATCH_ROWS, math.ceil(backlog_rows / BATCHES_PER_BACKLOG)))
+
 
-    A batch ends with the load that takes it to ``batch_rows``. Its files are removed once the reader asks for the next.
+@contextmanager
+def replay_in_batches(
+    rows: DataFrame, batch_rows: int | None, feed: Location
+) -> Iterator[tuple[DataFrame, Callable[[], None]]]:
+    """Let rows appear in ``feed`` in batches of whole loads, for the length of a block.
+
+    Gives the feed's stream, which holds the first batch, and a function that the reader calls after each batch to get
+    the next. A batch ends with the load that takes it to ``batch_rows``, by default :func:`rows_per_batch`.
+    If the block fails, the files of the last batches stay, since the reader's checkpoint may name them.
     """
+    spark = rows.sparkSession
     loads, load_count = materialize_counted(rows.groupBy(INGESTED_AT).count())
+    if batch_rows is None:
+        batch_rows = rows_per_batch(loads.agg(F.sum("count")).first()[0] or 0)
     totals = with_running_totals(loads, INGESTED_AT, {"so_far": "count"}, load_count)
     batches = materialize(totals.select(INGESTED_AT, F.expr(f"(so_far - count) div {batch_rows}").alias(_LOAD)))
     waiting = OwnFolder(feed, "_waiting")
-    write_parquet(look_up(rows, batches, [INGESTED_AT]), waiting, partition_by=(_LOAD,))
-    numbers = sorted(int(name.removeprefix(f"{_LOAD}=")) for name in waiting.names())
-    for number in numbers:
-        batch = OwnFolder(feed, "batch")
-        (waiting / f"{_LOAD}={number}").publish_as(batch)
-        yield file_stream(feed.spark, None).schema(rows.schema).parquet(feed.path), number < numbers[-1]
-        batch.discard()
-    waiting.discard()
+    # A large batch in a single file would be read by a single task.
+    file_rows = max(MIN_BATCH_ROWS, math.ceil(batch_rows / spark.sparkContext.defaultParallelism))
+    with overridden(spark, {"spark.sql.files.maxRecordsPerFile": str(file_rows)}):
+        write_parquet(look_up(rows, batches, [INGESTED_AT]), waiting, partition_by=(_LOAD,))
+    numbers = deque(sorted(int(name.removeprefix(f"{_LOAD}=")) for name in waiting.names()))
+    delivered: deque[OwnFolder] = deque()
+
+    def deliver() -> None:
+        if numbers:
+            delivered.append(OwnFolder(feed, "batch"))
+            (waiting / f"{_LOAD}={numbers.popleft()}").publish_as(delivered[-1])
+        if len(delivered) > _BATCHES_IN_USE:
+            delivered.popleft().discard()
+
+    deliver()
+    yield file_stream(feed.spark, None).schema(rows.schema).parquet(feed.path), deliver
+    for folder in (*delivered, waiting):
+        folder.discard()

@@ -1,11 +1,14 @@
 """Silver: raw events become clean events, with or without their redeliveries."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lastleg.analytics.cleaning import EVENT_KEY, clean_events
 from lastleg.analytics.lateness import LATENESS_MINUTES
 from lastleg.functions.times import plus_hours
+from lastleg.session import shuffle_partitions
 from lastleg.sources.folders import Location
 from lastleg.sources.replay import replay_in_batches
 from lastleg.sources.tables import Batch, Table
@@ -15,6 +18,9 @@ from lastleg.vocabulary import EVENT_TIME, PROCESSED_AT
 # A watermark starts at 1970. Times are moved past that, so that no event of the first batch is late.
 _HEAD_START_HOURS = 2000 * 366 * 24
 
+# Every partition of the state is committed in every batch. So there is at most one per core, or this many on few cores.
+_STATE_PARTITIONS = 12
+
 _BOUNDED_STATE_SETTINGS = {
     # The state holds a batch's worth of events, which need not fit on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
@@ -22,6 +28,10 @@ _BOUNDED_STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Forgotten events would otherwise linger in 64 MB of memory per partition, and on disk for 100 batches.
+    "spark.sql.streaming.stateStore.rocksdb.writeBufferSizeMB": "16",
+    "spark.sql.streaming.minBatchesToRetain": "2",
+    "spark.sql.streaming.noDataMicroBatches.enabled": "true",
     # With a single stateful step, the limit can apply from the very next batch and not one later.
     "spark.sql.streaming.statefulOperator.allowMultiple": "false",
 }
@@ -33,13 +43,18 @@ def stream_clean_events(raw: DataFrame, table: Table, progress: Location) -> Non
 
 
 def stream_first_copies(
-    raw: DataFrame, table: Table, progress: Location, limit_minutes: int = LATENESS_MINUTES, more_follows: bool = False
+    raw: DataFrame,
+    table: Table,
+    progress: Location,
+    limit_minutes: int = LATENESS_MINUTES,
+    refill: Callable[[], object] | None = None,
 ) -> None:
     """Append each usable event once, remembering only those within the lateness limit.
 
     The price of the bounded state: a row that is further than the limit behind the newest event
     time of earlier batches is dropped, even if it is no copy. Each batch forgets what the one before
-    has left behind the limit. Unless ``more_follows``, a last batch without data does so at the end.
+    has left behind the limit. A last batch without data does so at the end, once ``refill``, which is
+    called after each batch, adds nothing more to the stream.
 
     This is an aggregation and not ``dropDuplicates``, which would shuffle every copy of an event to
     one task. An event is new if its first copy and its last were processed in the same batch.
@@ -59,21 +74,25 @@ def stream_first_copies(
             consume(events)
         table.append(events, batch)
 
-    settings = {**_BOUNDED_STATE_SETTINGS, "spark.sql.streaming.noDataMicroBatches.enabled": str(not more_follows)}
-    drain(copies.where("is_new").select("event.*"), progress, append, "update", settings)
+    spark = raw.sparkSession
+    partitions = min(shuffle_partitions(spark), max(_STATE_PARTITIONS, spark.sparkContext.defaultParallelism))
+    settings = {**_BOUNDED_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(partitions)}
+    drain(copies.where("is_new").select("event.*"), progress, append, "update", settings, refill)
 
 
-def stream_backlog(raw: DataFrame, table: Table, folder: Location, batch_rows: int) -> None:
+def stream_backlog(raw: DataFrame, table: Table, folder: Location, batch_rows: int | None = None) -> None:
     """Like :func:`stream_first_copies`, for a stream whose files hold many loads in any order.
 
     What is new is put in the order of loading and fed in batches of whole loads, each with at most ``batch_rows``
-    rows besides its last load. The progress through ``raw`` is kept in ``arrivals``, and the state in ``progress``.
+    rows besides its last load. By default that size follows the backlog, up to a fixed bound. One running stream takes
+    all batches, so the state is loaded once. The progress through ``raw`` is kept in ``arrivals``, and the state in
+    ``progress``.
     """
 
     def feed(backlog: DataFrame, _: Batch) -> None:
         # Feeding rows again after a failure is harmless: each is by then either remembered or too late.
-        for stream, more_follows in replay_in_batches(backlog, batch_rows, folder / "feed"):
-            stream_first_copies(stream, table, folder / "progress", more_follows=more_follows)
+        with replay_in_batches(backlog, batch_rows, folder / "feed") as (stream, deliver):
+            stream_first_copies(stream, table, folder / "progress", refill=deliver)
 
     drain(raw, folder / "arrivals", feed)
 

@@ -19,11 +19,14 @@ def drain(
     handle: BatchHandler,
     output_mode: str = "append",
     settings: Mapping[str, str] | None = None,
+    refill: Callable[[], object] | None = None,
 ) -> None:
     """Hand everything that is new since the last run to ``handle``, batch by batch, and return.
 
     After a failure Spark repeats the unfinished batch under the same :class:`Batch`, by which a
     table knows to skip it. If ``handle`` raises an error, the stream stops and this call raises it.
+
+    ``refill`` is called after each batch. What it adds to the source is the next batch of the same run.
     """
     writer = _writer_name(progress)
     failures: list[Exception] = []
@@ -31,15 +34,23 @@ def drain(
     def on_batch(rows: DataFrame, number: int) -> None:
         try:
             handle(rows, Batch(writer, number))
+            if refill:
+                refill()
         except Exception as failure:
             failures.append(failure)
             raise
 
-    sink = stream.writeStream.foreachBatch(on_batch).outputMode(output_mode).trigger(availableNow=True)
+    trigger = {"processingTime": "0 seconds"} if refill else {"availableNow": True}
+    sink = stream.writeStream.foreachBatch(on_batch).outputMode(output_mode).trigger(**trigger)
     with overridden(stream.sparkSession, settings or {}):
         query = sink.start(checkpointLocation=progress.path)
     try:
-        query.awaitTermination()
+        if refill:
+            query.processAllAvailable()
+            if not query.isActive:
+                raise RuntimeError(f"the stream at {progress} was stopped before it had caught up")
+        else:
+            query.awaitTermination()
     except StreamingQueryException:
         if not failures:
             raise

@@ -3,13 +3,15 @@
 import random
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from lastleg.plans import all_jobs, inputs
 from lastleg.plans.sql import equivalent_sql
-from lastleg.sources import keyed_tables
+from lastleg.sources import keyed_tables, replay
 from lastleg.sources.folders import Location
 from lastleg.sources.tables import Table
 from lastleg.streaming.clean import stream_first_copies
@@ -121,6 +123,52 @@ def test_bounded_cleaning_keeps_one_copy_of_every_timely_event(spark, datasets,
     assert Table(folder / "first_copies/table").head().number > len(sent) // 5_000
 
 
+def hourly_loads(hours: range, events_per_load: int) -> list[dict]:
+    """Events that are loaded within the hour, and again an hour later."""
+    return [
+        event(event_id=f"{hour}-{number}", hours=hour, _ingested_at=at(hour + delay))
+        for hour in hours
+        for number in range(events_per_load)
+        for delay in (1, 2)
+    ]
+
+
+def test_a_long_backlog_takes_few_batches_of_one_running_stream(spark, folder, tmp_path):
+    data_dir = write_dataset(tmp_path / "data", {"shipment_events": hourly_loads(range(60), 500)})
+    with mock.patch.object(DataStreamWriter, "start", autospec=True, side_effect=DataStreamWriter.start) as start:
+        kept = JOBS["clean_stream_bounded"](spark, data_dir, output_dir=folder.path)
+    assert kept.count() == kept.select("event_id").distinct().count() == 30_000
+    assert Table(folder / "first_copies/table").head().number == 9
+    progress = f"{folder}/first_copies/progress"
+    assert [call.kwargs["checkpointLocation"] for call in start.call_args_list].count(progress) == 1
+    assert spark.read.format("statestore").load(progress).count() == 500
+    assert (folder / "first_copies/feed").names() == []
+
+
+def test_batches_stay_bounded_however_long_the_backlog_is():
+    sizes = [replay.rows_per_batch(rows) for rows in (0, 40_000, 400_000, 10**8, 10**12)]
+    assert sizes == [5_000, 5_000, 50_000, 2_000_000, 2_000_000]
+
+
+@pytest.mark.parametrize("fatal_batch", [0, 4])
+def test_a_backlog_that_died_midway_is_finished_without_loss_or_repeats(spark, folder, tmp_path, fatal_batch):
+    events, commit = hourly_loads(range(6), 2), Table.commit
+    too_late = event(event_id="too_late", hours=0, _ingested_at=at(6))
+    data_dir = write_dataset(tmp_path / "data", {"shipment_events": [*events, too_late]})
+
+    def run():
+        return JOBS["clean_stream_bounded"](spark, data_dir, batch_rows=1, output_dir=folder.path)
+
+    def commit_or_fail(table, base, *arguments):
+        if base.number == fatal_batch:
+            raise OSError("storage is away")
+        return commit(table, base, *arguments)
+
+    with mock.patch.object(Table, "commit", commit_or_fail), pytest.raises(OSError, match="storage is away"):
+        run()
+    assert_same_rows(run().select("event_id"), list({(row["event_id"],) for row in events}))
+
+
 def test_the_clean_stream_passes_on_a_column_that_appears_later(spark, feed, tmp_path):
     feed("clean_events_stream", event("old"))
     widened = raw(spark, [event("new")]).withColumn("depot", F.lit(4))
