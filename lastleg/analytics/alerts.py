@@ -1,5 +1,6 @@
 """Changes of the monitor: the moments at which shipments become at risk, overdue or resolved."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -9,9 +10,9 @@ from lastleg.analytics.sla import hours_until_sla, sla_monitor, sla_status, turn
 from lastleg.functions.precedence import latest_event
 from lastleg.functions.statuses import is_active
 from lastleg.functions.times import instant
-from lastleg.operators.sequences import max_so_far, min_from_now, with_previous
+from lastleg.operators.sequences import along_timelines, max_so_far, min_from_now, with_previous
 from lastleg.sources.scratch import materialize
-from lastleg.vocabulary import INGESTED_AT, PROMISED_TIME
+from lastleg.vocabulary import EVENT_TIME, INGESTED_AT, PROMISED_TIME
 
 RESOLVED = "RESOLVED"
 
@@ -44,21 +45,40 @@ def alerts_over_loads(events: DataFrame, told: DataFrame, last_check: datetime |
     events = events.where(F.col(INGESTED_AT) <= instant(clock))
     is_new = F.col("time") > instant(last_check) if last_check else F.lit(True)
     loads = events.groupBy("shipment_id", F.col(INGESTED_AT).alias("from"))
-    news = materialize(loads.agg(latest_event().alias("known")))
+    # Time and seniority alone rank the events of different loads, so the other tie-breakers can stay behind.
+    known = F.struct(*(f"latest.{name}" for name in (EVENT_TIME, "seniority", "status", *_CONTEXT))).alias("known")
+    news = materialize(loads.agg(latest_event().alias("latest")).select("shipment_id", "from", known))
     checks = news.select(F.col("from").alias("time")).union(events.sparkSession.range(1).select(instant(clock)))
-    turns = F.explode(F.array(*map(F.timestamp_micros, turning_points(f"known.{PROMISED_TIME}"))))
-    deadlines = news.where(is_active("known.status")).select("shipment_id", turns.alias("from")).dropna()
-    occasions = news.unionByName(deadlines, allowMissingColumns=True)
+    checks = materialize(checks.where(is_new).distinct())
+
+    promises = news.where(is_active("known.status")).select("shipment_id", f"known.{PROMISED_TIME}").dropna().distinct()
+    turns = F.explode(F.array(*map(F.timestamp_micros, turning_points(PROMISED_TIME))))
+    deadlines = _with_next_check(materialize(promises).select("shipment_id", turns.alias("from")), checks)
+
+    # A new load is a check itself, and the first new check sees all older loads.
+    seen_at = F.greatest("from", checks.agg(F.min("time")).scalar())
+    open_alerts = told.select("shipment_id", F.col("alerted_at").alias("time"), _judgement().alias("told"))
+    occasions = (
+        news.select("shipment_id", seen_at.alias("time"), "known")
+        .unionByName(materialize(deadlines.drop("from")), allowMissingColumns=True)
+        .unionByName(open_alerts, allowMissingColumns=True)
+    )
+    return _notifications(along_timelines(occasions, _BY_SHIPMENT, _changes_over).where(is_new))
+
 
-    checked = _with_next_check(occasions, checks.where(is_new))
-    moments = checked.groupBy("shipment_id", "time").agg(F.max("known").alias("known"))
-    states = max_so_far(moments, _BY_SHIPMENT, "time", "known", F.lit(True)).select("shipment_id", "time", "known.*")
+def _changes_over(occasions: DataFrame, slices: Sequence[int]) -> DataFrame:
+    """The checks at which a shipment's alert changes, each with the ``previous`` change."""
+    moments = occasions.groupBy("shipment_id", "time").agg(F.max("known").alias("known"), F.max("told").alias("told"))
+    states = max_so_far(moments, _BY_SHIPMENT, "time", "known", F.lit(True), slices)
     hours = hours_until_sla(F.col("time"))
-    judged = states.withColumns({"alert": sla_status(hours), "hours_until_sla": hours})
-    seen = judged.select("shipment_id", "time", "alert", "hours_until_sla", _context())
-    timelines = seen.union(told.select("shipment_id", "alerted_at", "alert", "hours_until_sla", _context()))
-    changes = _changed(with_previous(timelines, _BY_SHIPMENT, "time", ["alert"]))
-    return _notifications(with_previous(changes, _BY_SHIPMENT, "time", ["alert", "context"]).where(is_new))
+    timelines = (
+        states.select("shipment_id", "time", "told", "known.*")
+        .withColumns({"alert": sla_status(hours), "hours_until_sla": hours})
+        .withColumn("judgement", F.coalesce("told", _judgement()))
+        .select("shipment_id", "time", "judgement.*")
+    )
+    changes = _changed(with_previous(timelines, _BY_SHIPMENT, "time", ["alert"], slices))
+    return with_previous(changes, _BY_SHIPMENT, "time", ["alert", "context"], slices)
 
 
 def _with_next_check(occasions: DataFrame, checks: DataFrame) -> DataFrame:
@@ -72,6 +92,10 @@ def _context() -> Column:
     return F.struct(*_CONTEXT).alias("context")
 
 
+def _judgement() -> Column:
+    return F.struct("alert", "hours_until_sla", _context())
+
+
 def _changed(alerts: DataFrame) -> DataFrame:
     return alerts.where(~F.col("alert").eqNullSafe(F.col("previous.alert")))
 

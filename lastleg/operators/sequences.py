@@ -6,22 +6,45 @@ of it. Each sees at most two rows of a slice of the level below, and the shortes
 for only so many microseconds. So no window grows with the volume, not even in a burst. Results are
 exact for any slice lengths of which each divides the next.
 
+Each level costs a shuffle or two of all rows. :func:`along_timelines` spares the short timelines that.
+
 All operators expect at most one row per key and time, and no null time.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lastleg.functions.times import MINUTE, SECOND, period_number
-from lastleg.operators.joins import look_up
+from lastleg.operators.joins import look_up, same_keys
+from lastleg.sources.scratch import materialize_counted
 
 SLICE_LENGTHS = (SECOND // 50, 5 * MINUTE)
 
+# A timeline of up to this many rows is no more work for a window than one full slice.
+MAX_UNSLICED_ROWS = 20_000
+
 _SCOPE = ("_slice", "_settled_in")
 
 
+def along_timelines(
+    rows: DataFrame, keys: Sequence[str], follow: Callable[[DataFrame, Sequence[int]], DataFrame]
+) -> DataFrame:
+    """Apply ``follow``, a chain of these operators that is given rows and their slices, to every key's timeline.
+
+    Only long timelines are sliced. All others are shuffled once, by key, for the whole chain. The rows are read up to
+    three times, so they should come from storage.
+    """
+    lengths = rows.groupBy(*keys).agg(F.count("*").alias("_length"))
+    hot, hot_count = materialize_counted(lengths.where(F.col("_length") > MAX_UNSLICED_ROWS).select(*keys))
+    if not hot_count:
+        return follow(rows.repartition(*keys), ())
+    # There is at most one hot key for every MAX_UNSLICED_ROWS rows, and a shuffled join would put each into one task.
+    short, long = (rows.join(F.broadcast(hot), same_keys(rows, hot, keys), how) for how in ("left_anti", "left_semi"))
+    return follow(short.repartition(*keys), ()).unionByName(follow(long, SLICE_LENGTHS))
+
+
 def with_previous(
     rows: DataFrame, keys: Sequence[str], time: str, columns: Sequence[str], slices: Sequence[int] = SLICE_LENGTHS
 ) -> DataFrame:
@@ -137,5 +160,5 @@ def _scope(time: str, slices: Sequence[int], level: int, is_settled: Column) ->
     """The columns by which a key's rows meet at a level. Settled rows stay spread over the shortest slices."""
     return {
         "_slice": period_number(time, slices[level]) if level < len(slices) else F.lit(0),
-        "_settled_in": F.when(is_settled, period_number(time, slices[0])),
+        "_settled_in": F.when(is_settled, period_number(time, slices[0])) if slices else F.lit(0),
     }

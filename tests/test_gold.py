@@ -10,11 +10,14 @@ from lastleg.analytics.performance import carrier_performance
 from lastleg.analytics.sla import sla_monitor
 from lastleg.analytics.state import latest_per_shipment
 from lastleg.gold import MonitorTable, PerformanceTable
+from lastleg.operators import sequences
+from lastleg.plans.sla import live_sla_alerts
+from lastleg.plans.sql import equivalent_sql
 from lastleg.sources.compaction import compact
 from lastleg.sources.tables import Batch, Table
 from lastleg.streaming.alerts import SlaAlerts
 from lastleg.vocabulary import LAST_UPDATED, PROMISED_TIME
-from tests.comparison import assert_same_rows, rows_of
+from tests.comparison import assert_matches_sql, assert_same_rows, rows_of
 from tests.samples import NOON, START, as_table, at, clean, event, time_text
 
 
@@ -134,6 +137,12 @@ def test_catching_up_tells_what_a_check_after_every_load_would_have(spark, folde
     )
 
 
+def test_alerts_are_the_same_when_some_timelines_are_sliced(spark, datasets, monkeypatch):
+    monkeypatch.setattr(sequences, "MAX_UNSLICED_ROWS", 12)
+    data_dir = datasets["awkward"]
+    assert_matches_sql(live_sla_alerts(spark, data_dir), equivalent_sql("live_sla_alerts"), data_dir)
+
+
 def test_a_check_that_died_is_finished_by_the_next(spark, folder, monkeypatch):
     state, doomed = state_of(spark, {"late": at(10)}), SlaAlerts(folder)
 

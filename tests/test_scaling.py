@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lastleg.analytics import bookings, disputes, journeys, network, outcome_odds, performance, quality, sla
+from lastleg.analytics import alerts, bookings, disputes, journeys, network, outcome_odds, performance, quality, sla
 from lastleg.analytics.cleaning import clean_events, dedup_events
 from lastleg.analytics.state import latest_per_shipment
 from lastleg.functions.times import HOUR
@@ -114,6 +114,25 @@ def test_no_task_gets_a_burst_whole(spark, skewed, timeline):
     assert max(map(max, shuffles)) < 0.15 * max(map(sum, shuffles))
 
 
+def shuffles_of_alerts(events: DataFrame) -> list[list[int]]:
+    spark = events.sparkSession
+    with overridden(spark, AS_ON_A_CLUSTER):
+        result = alerts.alerts_over_loads(events, spark.createDataFrame([], alerts.ALERT_COLUMNS), None, NOON)
+        result.toArrow()
+    return list(shuffles_of(result._jdf.queryExecution().executedPlan()))
+
+
+def test_alerts_shuffle_short_timelines_once(skewed):
+    sizes = list(map(sum, shuffles_of_alerts(clean_events(skewed))))
+    assert sum(sizes) < 1.1 * max(sizes)
+
+
+def test_no_task_gets_the_alerts_of_a_shipment_in_very_many_loads_whole(skewed):
+    own_load = F.timestamp_micros(F.unix_micros(INGESTED_AT) + F.col("id"))
+    shuffles = shuffles_of_alerts(clean_events(skewed).withColumn(INGESTED_AT, own_load))
+    assert max(map(max, shuffles)) < 0.15 * max(map(sum, shuffles))
+
+
 @pytest.mark.parametrize("join", JOINS)
 def test_spark_can_split_a_join_on_a_hot_key(spark, skewed, join):
     small_enough_to_count_as_skew = {
